@@ -82,11 +82,15 @@ def approx_frequent_charges(
             F.expr(f"approx_top_k_accumulate(charge, {tracked}) AS sketch"),
             F.expr("count(*) AS charges"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(charges) AS charges")
+        # Under a constant key, a task without sketches sends none; Spark can't merge an empty one.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(charges) AS charges"),
+        )
     )
     return (
-        merged.where("charges > 0")
-        .selectExpr("charges", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
+        merged.selectExpr("charges", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
         .where(F.col("count") >= F.col("charges") * cut)
         .selectExpr("item AS charge", "count AS row_estimate")
     )

@@ -112,7 +112,7 @@ def zip_risk_segments(
         .where(F.col("vehicle_count") >= min_vehicles)
         .withColumns({name: F.col(name) / F.col("vehicle_count") for name in tests})
     )
-    if zips.isEmpty():
+    if len(zips.select(*tests).distinct().take(2)) < 2:
         return zips.withColumn("segment", F.lit(0))
 
     # One sorted partition of the bounded list makes the seeds pick the same start on every run.

@@ -108,6 +108,7 @@ def casualty_reconciliation(units: DataFrame, persons: DataFrame) -> DataFrame:
     )
     return (
         per_vehicle(units, *casualty_counts())
-        .join(listed, UNIT_KEY)
+        .join(listed, UNIT_KEY, "left")
+        .fillna(0, ["killed_persons", "injured_persons"])
         .where("killed_persons > deaths OR injured_persons > injuries")
     )

@@ -7,6 +7,6 @@ WITH people AS (
 )
 SELECT crash_id, unit_nbr, deaths, injuries, count(*) FILTER (killed) AS killed_persons,
     count(*) FILTER (injured AND NOT killed) AS injured_persons
-FROM ({{casualties_per_vehicle}}) JOIN people USING (crash_id, unit_nbr)
+FROM ({{casualties_per_vehicle}}) LEFT JOIN people USING (crash_id, unit_nbr)
 GROUP BY ALL
 HAVING killed_persons > deaths OR injured_persons > injuries
