@@ -42,7 +42,9 @@ def label_above(column: str, label: str, unknown: Sequence[str] = ()) -> Column:
 
 def is_non_numeric(column: str) -> Column:
     """The code doesn't read as a 32-bit integer. Null passes."""
-    return F.col(column).try_cast("int").isNull()
+    code = F.col(column)
+    # A cast that fails costs an exception inside Spark, so codes without a digit never reach it.
+    return F.when(code.rlike("[0-9]"), code.try_cast("int")).isNull()
 
 
 def matches_pattern(column: str, pattern: str) -> Column:
@@ -112,7 +114,8 @@ def has_usable_vin() -> Column:
 
 def damage_level(column: str) -> Column:
     """Units: the number in a scale such as 'DAMAGED 7 WRECKED'; null for other labels."""
-    return F.regexp_extract(column, r"\ADAMAGED ([0-9]{1,2})(?![0-9])", 1).try_cast("int")
+    digits = F.regexp_extract(column, r"\ADAMAGED ([0-9]{1,2})(?![0-9])", 1)
+    return F.nullif(digits, F.lit("")).cast("int")
 
 
 def damage_level_from_zero(column: str) -> Column:

@@ -25,19 +25,22 @@ def shared_pairs(holdings: DataFrame, holder: Sequence[str], item: str) -> DataF
     lookup per pair finds whether that owner has the other.
     """
     holder = list(holder)
-    sizes = holdings.groupBy(*holder).agg(F.count("*").alias("size"))
-    sized = skew_join(holdings, sizes, holder).select(
-        F.struct("size", *holder).alias("holder"), F.col(item).alias("item")
-    )
-    sized = materialize(sized, "holdings")
+    holdings = holdings.select(*holder, F.col(item).alias("item"))
+    sizes = holdings.groupBy(*holder).agg(F.count("*").alias("size")).where("size > 1")
+    by_size = F.struct("size", *holder).alias("holder")
+    sized = materialize(skew_join(holdings, sizes, holder).select(by_size, "item"), "holdings")
     owners = (
         sized.groupBy("item")
-        .agg(F.max("holder").alias("owner"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+        .agg(F.max("holder").alias("owner"))
+        .join(holdings.groupBy("item").agg(F.count("*").alias("holders")), "item")
+    )
+    not_owned = (
+        skew_join(sized, owners, ["item"])
+        .where("holder != owner")
+        .selectExpr("holder", "holder.size AS size", "struct(item, owner, holders) AS entry")
     )
-    not_owned = skew_join(sized, owners, ["item"]).where(F.col("holder") != F.col("owner"))
 
-    produced = _pairs_by_blocks(not_owned).groupBy("a", "b").count()
+    produced = pairs_in_blocks(not_owned, ["holder"]).groupBy("a", "b").count()
     a_has_smaller_owner = F.col("a.owner") < F.col("b.owner")
     lookups = produced.withColumns(
         {
@@ -58,18 +61,23 @@ def shared_pairs(holdings: DataFrame, holder: Sequence[str], item: str) -> DataF
     )
 
 
-def _pairs_by_blocks(entries: DataFrame) -> DataFrame:
-    """Join a holder's remaining items to each other, over a grid of tasks if it has many."""
-    blocks = F.ceil(F.col("holder.size") / PAIR_BLOCK_ITEMS.get(entries.sparkSession))
-    own_block = F.pmod(F.xxhash64("item"), blocks)
+def pairs_in_blocks(entries: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The pairs ``a`` < ``b`` of each group's ``entry`` values, once pruned to those that matter.
+
+    ``size`` is at least the number of the group's entries. A large group is cut into blocks, and
+    each pair of blocks is joined on its own, so its result comes from many tasks.
+    """
+    blocks = F.ceil(F.col("size") / PAIR_BLOCK_ITEMS.get(entries.sparkSession))
+    own_block = F.pmod(F.xxhash64("entry"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
 
     def side(name: str, row: Column, column: Column) -> DataFrame:
-        entry = F.struct("item", "owner", "holders").alias(name)
-        return entries.select("holder", row.alias("row"), column.alias("column"), entry)
+        entry = F.col("entry").alias(name)
+        return entries.select(*group, row.alias("row"), column.alias("column"), entry)
 
     return (
         side("a", own_block, every_block)
-        .join(side("b", every_block, own_block), ["holder", "row", "column"])
-        .where(F.col("a.item") < F.col("b.item"))
+        .join(side("b", every_block, own_block), [*group, "row", "column"])
+        .where("a < b")
+        .select(*group, "a", "b")
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wreckoner.functions import conditions, labels
 from wreckoner.operators.cleaning import drop_duplicates, drop_nulls
 from wreckoner.operators.combining import union_all
+from wreckoner.operators.counting import count_distinct_keys, id_bit, id_block
 from wreckoner.plans.vehicles import casualty_counts, per_vehicle
-from wreckoner.schema import UNIT_KEY
+from wreckoner.schema import CRASH_KEY, UNIT_KEY
 
 # Each dimension of the cube, and what it adds to ``total_level`` when it is totalled over.
 _CUBE_LEVELS = {"crash_year": 4, "make": 2, "body_style": 1}
@@ -31,24 +32,28 @@ def casualty_cube(units: DataFrame) -> DataFrame:
     """Exact crashes, vehicles and fatal crashes by year, make and body style, with all subtotals.
 
     ``total_level`` tells a subtotal's nulls from real ones. Distinct counts don't add up, so each
-    crash and each vehicle has to be counted once in every cell that it touches. Its few distinct
-    descriptions are brought together first, so the eightfold expansion is never shuffled.
+    crash and each vehicle has to be counted once in every cell that it touches. The descriptions
+    of a block of crash ids are brought together first, so the eightfold expansion is never
+    shuffled.
     """
-    dimensions = list(_CUBE_LEVELS)
+    dimensions, counted = list(_CUBE_LEVELS), ["block", "unit_nbr"]
+    merged = [F.expr("bit_or(crashes) AS crashes"), F.expr("bit_or(fatal) AS fatal")]
     descriptions = (
         drop_nulls(units, UNIT_KEY)
-        .select(
-            "crash_id",
+        .selectExpr(
+            f"{id_block('crash_id')} AS block",
+            f"{id_bit('crash_id')} AS crashes",
             # Every row describes its vehicle and, under a null unit number, its crash.
-            F.expr("explode(array(unit_nbr, NULL)) AS unit_nbr"),
-            F.year("crash_ts").alias("crash_year"),
-            F.col("veh_make_id").alias("make"),
-            F.col("veh_body_styl_id").alias("body_style"),
-            conditions.has_death().alias("fatal"),
+            "explode(array(unit_nbr, NULL)) AS unit_nbr",
+            "year(crash_ts) AS crash_year",
+            "veh_make_id AS make",
+            "veh_body_styl_id AS body_style",
+            "death_cnt",
         )
-        .groupBy(*UNIT_KEY, *dimensions)
-        .agg(F.bool_or("fatal").alias("fatal"))
-        .repartition(*UNIT_KEY)
+        .withColumn("fatal", F.when(conditions.has_death(), F.col("crashes")).otherwise(0))
+        .groupBy(*counted, *dimensions)
+        .agg(*merged)
+        .repartition(*counted)
     )
     cell = {
         name: F.expr(f"if(total_level & {level} = 0, {name}, NULL)")
@@ -57,13 +62,13 @@ def casualty_cube(units: DataFrame) -> DataFrame:
     return (
         descriptions.selectExpr("*", "explode(sequence(0, 7)) AS total_level")
         .withColumns(cell)
-        .groupBy(*UNIT_KEY, "total_level", *dimensions)
-        .agg(F.bool_or("fatal").alias("fatal"))
+        .groupBy(*counted, "total_level", *dimensions)
+        .agg(*merged)
         .groupBy("total_level", *dimensions)
         .agg(
-            F.expr("count_if(unit_nbr IS NULL) AS crash_count"),
-            F.expr("count(unit_nbr) AS vehicle_count"),
-            F.expr("count_if(unit_nbr IS NULL AND fatal) AS fatal_crash_count"),
+            F.expr("sum(if(unit_nbr IS NULL, bit_count(crashes), 0)) AS crash_count"),
+            F.expr("sum(if(unit_nbr IS NULL, 0, bit_count(crashes))) AS vehicle_count"),
+            F.expr("sum(if(unit_nbr IS NULL, bit_count(fatal), 0)) AS fatal_crash_count"),
         )
     )
 
@@ -78,18 +83,15 @@ def factor_outcomes(units: DataFrame) -> DataFrame:
         for column in ("contrib_factr_1_id", "contrib_factr_2_id")
     ]
     # Every vehicle also counts under a null factor, whose row then holds the grand totals.
-    totals = (
-        per_vehicle(units, *casualty_counts(), F.array_union(*factors).alias("factors"))
-        .selectExpr("*", "explode(array_append(factors, CAST(NULL AS string))) AS factor")
-        .groupBy("factor")
-        .agg(
-            F.expr("count(*) AS vehicle_count"),
-            F.expr("count(DISTINCT if(factor IS NULL, NULL, crash_id)) AS crash_count"),
-            F.expr("sum(deaths) AS deaths"),
-            F.expr("sum(injuries) AS injuries"),
-            F.expr("count_if(deaths > 0) AS fatal"),
-        )
+    vehicles = per_vehicle(units, *casualty_counts(), F.array_union(*factors).alias("factors"))
+    listed = vehicles.selectExpr(
+        "*",
+        "explode(array_append(factors, CAST(NULL AS string))) AS factor",
+        "1 AS vehicle_count",
+        "int(deaths > 0) AS fatal",
     )
+    sums = ["vehicle_count", "deaths", "injuries", "fatal"]
+    totals = count_distinct_keys(listed, ["factor"], CRASH_KEY, "crash_count", sums)
 
     def among_others(count: str) -> Column:
         one_row_per_label = Window.partitionBy()
@@ -98,7 +100,9 @@ def factor_outcomes(units: DataFrame) -> DataFrame:
     own_risk = F.col("fatal") / F.col("vehicle_count")
     others_risk = F.try_divide(among_others("fatal"), among_others("vehicle_count"))
     compared = totals.withColumn("relative_risk", F.try_divide(own_risk, others_risk))
-    return drop_nulls(compared, ["factor"]).drop("fatal")
+    return drop_nulls(compared, ["factor"]).select(
+        "factor", "vehicle_count", "crash_count", "deaths", "injuries", "relative_risk"
+    )
 
 
 def collision_style_matrix(units: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions
@@ -10,6 +10,7 @@ from wreckoner.functions.times import MICROS_PER_SECOND, clock_micros, floor_to
 from wreckoner.operators import ordered
 from wreckoner.operators.cleaning import complete_combinations, drop_nulls
 from wreckoner.operators.graph import connected_components
+from wreckoner.operators.pairs import pairs_in_blocks
 from wreckoner.operators.skew import skew_join
 from wreckoner.schema import CRASH_KEY
 from wreckoner.sources.scratch import materialize
@@ -63,20 +64,20 @@ def twice_reported_crashes(units: DataFrame, minutes: float = 30) -> DataFrame:
         .selectExpr("vin", "crash_id", "explode(ends) AS micros")
     )
     start = floor_to(F.col("micros"), step)
+    window = Window.partitionBy("vin", "window")
     visits = (
         per_second.withColumn("window", F.explode(F.array(start - step, start)))
-        .repartition("vin", "window")
-        .groupBy("vin", "window", "crash_id")
-        .agg(F.collect_list(F.struct("micros", "crash_id")).alias("times"))
+        .withColumn("size", F.count("*").over(window))
+        .where("size > 1")
+        .groupBy("vin", "window", "size", "crash_id")
+        .agg(F.expr("struct(crash_id, collect_list(struct(micros, crash_id)) AS times) AS entry"))
     )
-    others = visits.withColumnsRenamed({"crash_id": "other_crash_id", "times": "other_times"})
     smallest_gap = """array_min(zip_with(merged, slice(merged, 2, size(merged)),
         (this, next) -> if(this.crash_id != next.crash_id, next.micros - this.micros, NULL)))"""
     return (
-        visits.join(others, ["vin", "window"])
-        .where("crash_id < other_crash_id")
-        .withColumn("merged", F.sort_array(F.concat("times", "other_times")))
-        .withColumn("gap", F.expr(smallest_gap))
+        pairs_in_blocks(materialize(visits, "visits"), ["vin", "window"])
+        .withColumn("merged", F.sort_array(F.concat("a.times", "b.times")))
+        .selectExpr("a.crash_id", "b.crash_id AS other_crash_id", "vin", f"{smallest_gap} AS gap")
         .where(F.col("gap") <= limit)
         .groupBy("crash_id", "other_crash_id")
         .agg(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckoner.operators.cleaning import drop_nulls
+from wreckoner.operators.counting import count_distinct_keys
+from wreckoner.schema import CRASH_KEY
 
 _BASELINE_DAYS = 28
 
@@ -18,12 +20,10 @@ def daily_crash_trend(
     A ``spike`` has at least ``spike_crashes`` and over ``spike_factor`` times that mean. Days
     without a crash count as 0. The windows see one row per day, however large the state.
     """
-    daily = (
-        drop_nulls(units, ["crash_id", "crash_ts", "veh_lic_state_id"])
-        .selectExpr("veh_lic_state_id AS state", "CAST(crash_ts AS date) AS crash_date", "crash_id")
-        .groupBy("state", "crash_date")
-        .agg(F.count_distinct("crash_id").alias("crash_count"))
+    dated = drop_nulls(units, ["crash_id", "crash_ts", "veh_lic_state_id"]).selectExpr(
+        "veh_lic_state_id AS state", "CAST(crash_ts AS date) AS crash_date", "crash_id"
     )
+    daily = count_distinct_keys(dated, ["state", "crash_date"], CRASH_KEY, "crash_count")
     days = Window.partitionBy("state").orderBy(F.unix_date("crash_date"))
     crashes = F.col("crash_count")
     before = F.coalesce(F.sum(crashes).over(days.rangeBetween(-_BASELINE_DAYS, -1)), F.lit(0))

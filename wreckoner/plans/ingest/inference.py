@@ -38,14 +38,19 @@ def infer_types(spark: SparkSession, inputs: Sequence[CsvInput]) -> DataFrame:
     Every value is tested, not a sample. One 'NA' makes a column text; leading zeros don't, so an
     all-digit ZIP column becomes a number.
     """
-    narrowest = " ".join(
-        f"WHEN {parsed('value', kind)} IS NOT NULL THEN {width}"
-        for width, kind in enumerate(_CANDIDATES.values())
-    )
     names = [*_CANDIDATES, "string"]
-    time, text = names.index("timestamp"), names.index("string")
-    widths = union_all(in_parallel(spark, _cells, inputs)).withColumn(
-        "width", F.expr(f"CASE WHEN value IS NULL THEN NULL {narrowest} ELSE {text} END")
+    small, large, decimal, time, text = range(len(names))
+    width = f"""CASE
+        WHEN value IS NULL THEN NULL
+        WHEN whole BETWEEN {-(2**31)} AND {2**31 - 1} THEN {small}
+        WHEN whole IS NOT NULL THEN {large}
+        WHEN {parsed("value", "double")} IS NOT NULL THEN {decimal}
+        WHEN {parsed("value", "timestamp_ntz")} IS NOT NULL THEN {time}
+        ELSE {text} END"""
+    widths = (
+        union_all(in_parallel(spark, _cells, inputs))
+        .selectExpr("*", f"{parsed('value', 'bigint')} AS whole")
+        .selectExpr("*", f"{width} AS width")
     )
     # Each numeric type holds the narrower ones, but only text holds both numbers and times.
     widest = F.when((F.max("width") < time) | (F.min("width") == time), F.max("width"))

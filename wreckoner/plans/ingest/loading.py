@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from wreckoner.errors import InputError
 from wreckoner.functions.sql_text import identifier, literal
 from wreckoner.operators.combining import new_rows, union_all
+from wreckoner.operators.counting import count_distinct_keys
 from wreckoner.plans.questions import report
-from wreckoner.schema import TABLES, Table
+from wreckoner.schema import CRASH_KEY, TABLES, Table
 from wreckoner.session import in_parallel
 from wreckoner.sources.csv import CsvInput, StoredFiles, header_faults, read_typed
 from wreckoner.sources.manifest import open_inputs
@@ -141,11 +142,5 @@ def _totals_per_source(
     """The sums of ``counters`` and the distinct crashes of all six inputs, even empty ones."""
     names = ", ".join(literal(table.source_name) for table in TABLES)
     every_source = spark.sql(f"SELECT explode(array({names})) AS source_name")
-    return (
-        union_all([every_source, *parts])
-        .groupBy("source_name")
-        .agg(
-            F.count_distinct("crash_id").alias("crash_count"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters),
-        )
-    )
+    stacked = union_all([every_source, *parts])
+    return count_distinct_keys(stacked, ["source_name"], CRASH_KEY, "crash_count", counters)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,65 +14,93 @@ from wreckoner.functions.labels import MISSING_TOKENS, STAND_INS
 from wreckoner.functions.sql_text import identifier, is_one_of, literal
 from wreckoner.operators import ordered
 from wreckoner.operators.cleaning import drop_nulls, text_columns
-from wreckoner.operators.combining import union_all
+from wreckoner.operators.combining import rows_per_key, union_all
+from wreckoner.operators.counting import count_distinct_keys
+from wreckoner.operators.skew import skew_join
 from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
 from wreckoner.sources.scratch import materialize
 
-# The keys that might identify a row of each table.
+# The keys that might identify a row, and the tables to try each on.
 CANDIDATE_KEYS = {
-    "units": {
-        "unit": UNIT_KEY,
-        "unit_damage_areas": [*UNIT_KEY, "veh_dmag_area_1_id", "veh_dmag_area_2_id"],
-    },
-    "persons": {"unit": UNIT_KEY, "person": PERSON_KEY},
-    "charges": {"unit": UNIT_KEY, "person": PERSON_KEY},
-    "damages": {"crash": CRASH_KEY},
-    "endorsements": {"unit": UNIT_KEY},
-    "restrictions": {"unit": UNIT_KEY},
+    "crash": (CRASH_KEY, ["damages"]),
+    "unit": (UNIT_KEY, ["units", "persons", "charges", "endorsements", "restrictions"]),
+    "person": (PERSON_KEY, ["persons", "charges"]),
+    "unit_damage_areas": ([*UNIT_KEY, "veh_dmag_area_1_id", "veh_dmag_area_2_id"], ["units"]),
 }
 
-_COLUMN = ["table_name", "column_name"]
-
-
-def surplus_rows(rows: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Total, distinct and surplus rows by whole ``row`` and by each named grain, in one scan."""
-    columns = [name.lower() for name in rows.columns]
-    # Spark numbers a grouping set with one bit, from the left, for each column that it leaves out.
-    set_ids = {
-        grain: int("".join("0" if name in key else "1" for name in columns), 2)
-        for grain, key in {"row": columns, **grains}.items()
-    }
-    sets = {set_ids["row"]: columns, **{set_ids[grain]: key for grain, key in grains.items()}}
-    groups = rows.groupingSets(
-        [list(map(identifier, key)) for key in sets.values()], *map(identifier, columns)
-    ).agg(F.expr("grouping_id() AS _set"), F.expr("count(*) AS _rows"))
-    distinct = ", ".join(f"{literal(grain)}, count_if(_set = {n})" for grain, n in set_ids.items())
+
+class _Column(NamedTuple):
+    """A column of some table. Its cells are shuffled under its number rather than its names."""
+
+    number: int
+    table: str
+    name: str
+    kind: str
+
+
+def _columns(tables: Mapping[str, DataFrame]) -> list[_Column]:
+    found = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    return [_Column(number, *column) for number, column in enumerate(found)]
+
+
+def _names(columns: Sequence[_Column]) -> list[str]:
+    """SQL that turns ``column_nbr`` back into ``table_name`` and ``column_name``."""
+    tables = ", ".join(literal(column.table.lower()) for column in columns)
+    names = ", ".join(literal(column.name.lower()) for column in columns)
+    return [
+        f"array({tables})[column_nbr] AS table_name",
+        f"array({names})[column_nbr] AS column_name",
+    ]
+
+
+def _cells(tables: Mapping[str, DataFrame], columns: Sequence[_Column], *keep: str) -> DataFrame:
+    """One row of ``column_nbr`` and ``value`` per cell of ``columns``, which are of one type."""
+    parts = []
+    for table, own in groupby(columns, key=attrgetter("table")):
+        cells = [f"{column.number}, {identifier(column.name)}" for column in own]
+        stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_nbr, value)"
+        parts.append(tables[table].selectExpr(stacked, *keep))
+    return union_all(parts)
+
+
+def surplus_rows(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Per table, its total rows, distinct ``keys`` and the surplus, from one shared shuffle."""
+    counts = ", ".join(
+        f"""struct({literal(name)} AS table_name, coalesce(sum({name}), 0) AS total_rows,
+                   count_if({name} > 0) AS distinct_rows)"""
+        for name in tables
+    )
     return (
-        groups.selectExpr(
-            "coalesce(sum(_rows) FILTER (WHERE _set = 0), 0) AS total_rows",
-            f"map({distinct}) AS per_grain",
-        )
-        .selectExpr("total_rows", "explode(per_grain) AS (grain, distinct_rows)")
-        .selectExpr(
-            "grain", "total_rows", "distinct_rows", "total_rows - distinct_rows AS surplus_rows"
-        )
+        rows_per_key(tables, [identifier(key) for key in keys])
+        .selectExpr(f"array({counts}) AS tables")
+        .selectExpr("inline(tables)")
+        .selectExpr("*", "total_rows - distinct_rows AS surplus_rows")
     )
 
 
 def duplicate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``surplus_rows`` of every table by its candidate keys. No surplus means a true key."""
-    return union_all(
-        surplus_rows(rows, CANDIDATE_KEYS.get(name, {})).selectExpr(
-            f"{literal(name)} AS table_name", "*"
-        )
-        for name, rows in tables.items()
+    """``surplus_rows`` of the six tables by whole 'row' and by candidate key. 0 means a true key."""
+    trials = [("row", rows.columns, [name]) for name, rows in tables.items()]
+    trials += [(grain, keys, names) for grain, (keys, names) in CANDIDATE_KEYS.items()]
+    profile = union_all(
+        surplus_rows({name: tables[name] for name in names}, keys).withColumn("grain", F.lit(grain))
+        for grain, keys, names in trials
     )
+    return profile.select("table_name", "grain", "total_rows", "distinct_rows", "surplus_rows")
 
 
 def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The complete keys whose rows are not all copies, and the columns in which they differ."""
+    """The complete keys whose rows are not all copies, and the columns in which they differ.
+
+    A first pass over the keys alone spares most rows the comparison of every column.
+    """
     others = sorted(name.lower() for name in rows.columns if name.lower() not in keys)
-    versions = drop_nulls(rows, keys).groupBy(*keys, *map(identifier, others)).count()
+    repeated = drop_nulls(rows, keys).groupBy(*keys).count().where("count > 1").select(*keys)
+    versions = (
+        skew_join(rows, repeated, keys, "left_semi")
+        .groupBy(*keys, *map(identifier, others))
+        .agg(F.count("*").alias("_copies"))
+    )
 
     def name_if_differing(name: str) -> str:
         column = identifier(name)
@@ -80,7 +111,7 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         versions.groupBy(*keys)
         .agg(
-            F.expr("sum(count) AS row_count"),
+            F.expr("sum(_copies) AS row_count"),
             F.expr("count(*) AS version_count"),
             F.expr(f"array({differing}) AS differing_columns"),
         )
@@ -89,68 +120,53 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _cells(name: str, rows: DataFrame) -> DataFrame:
-    """One row per cell as text, and a row of weight 0 per column so that empty tables show."""
-    table = f"{literal(name.lower())} AS table_name"
-    cells = ", ".join(
-        f"{literal(column.lower())}, {kind == 'string'}, CAST({identifier(column)} AS string)"
-        for column, kind in rows.dtypes
-    )
-    names = ", ".join(literal(column.lower()) for column in rows.columns)
-    stacked = f"stack({len(rows.columns)}, {cells}) AS (column_name, is_text, value)"
-    columns = rows.sparkSession.range(1, numPartitions=1).selectExpr(
-        table, f"explode(array({names})) AS column_name", "0 AS weight"
-    )
-    return union_all([rows.selectExpr(table, stacked, "1 AS weight"), columns])
-
-
 def missing_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: its rows, nulls, missing-value tokens, stand-in labels and distinct values."""
-    values = (
-        union_all(_cells(name, rows) for name, rows in tables.items())
-        .groupBy(*_COLUMN, "is_text", "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    counted = {
-        "row_count": "true",
-        "null_count": "value IS NULL",
-        "token_count": f"is_text AND {is_one_of('value', MISSING_TOKENS)}",
-        "stand_in_count": f"is_text AND {is_one_of('value', STAND_INS)}",
-    }
-    return values.groupBy(*_COLUMN).agg(
-        *(F.expr(f"sum(if({test}, weight, 0)) AS {name}") for name, test in counted.items()),
-        F.count("value").alias("distinct_count"),
-    )
-
-
-def _labels(name: str, rows: DataFrame) -> DataFrame:
-    columns = [column for column in text_columns(rows) if column.lower().endswith("_id")]
-    cells = ", ".join(f"{literal(column.lower())}, {identifier(column)}" for column in columns)
-    return rows.selectExpr(
-        f"{literal(name.lower())} AS table_name",
-        f"stack({len(columns)}, {cells}) AS (column_name, label)",
-        "crash_id",
+    """Per column: its rows, nulls, missing-value tokens, stand-in labels and distinct values.
+
+    The columns of one type are counted together, and only their distinct values are examined.
+    """
+    columns = _columns(tables)
+    spark = next(iter(tables.values())).sparkSession
+    # Starting from the list of columns gives those of an empty table their row too.
+    parts = [spark.range(len(columns), numPartitions=1).selectExpr("int(id) AS column_nbr")]
+    for kind in sorted({column.kind for column in columns}):
+        cells = _cells(tables, [column for column in columns if column.kind == kind])
+        tests = {"row_count": "true", "null_count": "value IS NULL"}
+        if kind == "string":
+            tests["token_count"] = is_one_of("value", MISSING_TOKENS)
+            tests["stand_in_count"] = is_one_of("value", STAND_INS)
+        counts = (f"if({test}, count, 0) AS {name}" for name, test in tests.items())
+        values = cells.groupBy("column_nbr", "value").count()
+        parts.append(values.selectExpr("column_nbr", *counts, "nvl2(value, 1, 0) AS distinct_count"))
+
+    measures = ["row_count", "null_count", "token_count", "stand_in_count", "distinct_count"]
+    return (
+        union_all(parts)
+        .groupBy("column_nbr")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+        .selectExpr(*_names(columns), *measures)
     )
 
 
 def label_frequencies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every value of every label column, with its rows, crashes, share and position."""
-    counts = (
-        union_all(_labels(name, rows) for name, rows in tables.items())
-        .groupBy(*_COLUMN, "label")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("crash_id").alias("crash_count"))
+    columns = _columns(tables)
+    labelled = [c for c in columns if c.kind == "string" and c.name.lower().endswith("_id")]
+    cells = _cells(tables, labelled, "crash_id", "1 AS row_count")
+    counts = count_distinct_keys(
+        cells, ["column_nbr", "value"], CRASH_KEY, "crash_count", ["row_count"]
     )
     counts = materialize(counts, "labels")
     # A column that has filled up with free text is what this job is there to find, so its labels
     # are not assumed to fit one task.
-    by_frequency = [-F.col("row_count"), F.col("label").isNull(), "label"]
+    by_frequency = [-F.col("row_count"), F.col("value").isNull(), "value"]
     numbered = ordered.scan_in_order(
-        counts, _COLUMN, by_frequency, {"label_position": ordered.position()}
+        counts, ["column_nbr"], by_frequency, {"label_position": ordered.position()}
     )
-    one_row_per_column = counts.groupBy(*_COLUMN).agg(F.sum("row_count").alias("table_rows"))
-    return numbered.join(F.broadcast(one_row_per_column), _COLUMN).selectExpr(
-        *_COLUMN,
-        "label",
+    one_row_per_column = counts.groupBy("column_nbr").agg(F.sum("row_count").alias("table_rows"))
+    return numbered.join(F.broadcast(one_row_per_column), "column_nbr").selectExpr(
+        *_names(columns),
+        "value AS label",
         "row_count",
         "crash_count",
         "row_count / table_rows AS row_share",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions, labels
 from wreckoner.operators.cleaning import complete_combinations, drop_nulls
+from wreckoner.operators.counting import id_bit, id_block
 from wreckoner.operators.ranking import position_band_per_group, rank_band
 from wreckoner.operators.skew import skew_join
 from wreckoner.plans.questions import common
@@ -22,23 +23,32 @@ from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
 def fatal_crashes_by_gender(persons: DataFrame) -> DataFrame:
     """Question 1 for every gender: crashes, crashes in which such a person died, and the dead."""
     killed = conditions.or_false(F.col("prsn_injry_sev_id") == labels.KILLED)
-    # Survivors need no person key, so those of one crash collapse before the shuffle.
+    # Survivors need no person key, so far fewer rows are left of them to shuffle.
     facts = persons.select(
         F.col("prsn_gndr_id").alias("gender"),
-        "crash_id",
+        F.expr(f"{id_block('crash_id')} AS block"),
+        F.expr(f"{id_bit('crash_id')} AS crashes"),
         killed.alias("killed"),
         F.when(killed, F.col("unit_nbr")).alias("unit_nbr"),
         F.when(killed, F.col("prsn_nbr")).alias("prsn_nbr"),
     )
-    per_crash = facts.groupBy("gender", "crash_id").agg(
-        F.bool_or("killed").alias("fatal"),
-        F.count_distinct("unit_nbr", "prsn_nbr").alias("killed"),
-    )
-    identified = F.col("crash_id").isNotNull()
-    return per_crash.groupBy("gender").agg(
-        F.count("crash_id").alias("crash_count"),
-        F.count_if(identified & F.col("fatal")).alias("fatal_crash_count"),
-        F.sum(F.when(identified, F.col("killed")).otherwise(0)).alias("killed_count"),
+    identified = "unit_nbr IS NOT NULL AND prsn_nbr IS NOT NULL"
+    return (
+        facts.groupBy("gender", "block", "killed", "unit_nbr", "prsn_nbr")
+        .agg(F.expr("bit_or(crashes) AS crashes"))
+        .groupBy("gender", "block")
+        .agg(
+            F.expr("bit_count(bit_or(crashes)) AS crash_count"),
+            F.expr("bit_count(bit_or(crashes) FILTER (WHERE killed)) AS fatal_crash_count"),
+            F.expr(f"sum(bit_count(crashes)) FILTER (WHERE {identified}) AS killed_count"),
+        )
+        .groupBy("gender")
+        .agg(
+            *(
+                F.expr(f"coalesce(sum({count}), 0) AS {count}")
+                for count in ("crash_count", "fatal_crash_count", "killed_count")
+            )
+        )
     )
 
 

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions
 from wreckoner.operators.cleaning import complete_combinations, drop_nulls
+from wreckoner.operators.counting import count_distinct_keys
 from wreckoner.operators.skew import skew_join
-from wreckoner.schema import PERSON_KEY, UNIT_KEY
+from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
 
 
 def crashes_per_licence_state(persons: DataFrame, gender: str) -> DataFrame:
     """``state``, ``crash_count``: the crashes involving a person of ``gender``."""
-    return (
-        persons.where(F.col("prsn_gndr_id") == gender)
-        .groupBy(F.col("drvr_lic_state_id").alias("state"))
-        .agg(F.count_distinct("crash_id").alias("crash_count"))
-    )
+    involved = persons.where(F.col("prsn_gndr_id") == gender)
+    states = involved.selectExpr("crash_id", "drvr_lic_state_id AS state")
+    return count_distinct_keys(states, ["state"], CRASH_KEY, "crash_count")
 
 
 def injuries_in_fatal_vehicles(units: DataFrame) -> DataFrame:
@@ -84,6 +83,5 @@ def speeding_vehicle_rows(units: DataFrame, charges: DataFrame, persons: DataFra
 
 def vehicles_per_make(units: DataFrame) -> DataFrame:
     """``make``, ``vehicle_count``: the distinct complete vehicle keys."""
-    return units.groupBy(F.col("veh_make_id").alias("make")).agg(
-        F.count_distinct(*UNIT_KEY).alias("vehicle_count")
-    )
+    makes = units.selectExpr(*UNIT_KEY, "veh_make_id AS make")
+    return count_distinct_keys(makes, ["make"], UNIT_KEY, "vehicle_count")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions, labels
 from wreckoner.operators.cleaning import complete_combinations, drop_duplicates
+from wreckoner.operators.counting import count_distinct_keys
 from wreckoner.operators.ranking import keep_top_n, nth_per_group, rank_band, top_n
 from wreckoner.plans.questions import common
 from wreckoner.schema import CRASH_KEY, UNIT_KEY
@@ -21,7 +22,7 @@ from wreckoner.schema import CRASH_KEY, UNIT_KEY
 def crashes_by_gender(persons: DataFrame, gender: str = "MALE") -> DataFrame:
     """Question 1: how many crashes involve a person of ``gender``, hurt or not."""
     involved = persons.where(F.col("prsn_gndr_id") == gender)
-    return involved.agg(F.count_distinct("crash_id").alias("crash_count"))
+    return count_distinct_keys(involved, [], CRASH_KEY, "crash_count")
 
 
 def vehicles_by_body_style(units: DataFrame, style: str = "MOTORCYCLE") -> DataFrame:
@@ -83,11 +84,9 @@ def insured_no_property_damage(
 
 def top_vehicle_colours(units: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` recorded colours with most distinct vehicles."""
-    counts = (
-        units.where(F.col("veh_color_id") != labels.NOT_AVAILABLE)
-        .groupBy(F.col("veh_color_id").alias("colour"))
-        .agg(F.count_distinct(*UNIT_KEY).alias("vehicle_count"))
-    )
+    recorded = units.where(F.col("veh_color_id") != labels.NOT_AVAILABLE)
+    colours = recorded.selectExpr(*UNIT_KEY, "veh_color_id AS colour")
+    counts = count_distinct_keys(colours, ["colour"], UNIT_KEY, "vehicle_count")
     return top_n(counts, "vehicle_count", "colour", n)
 
 

@@ -47,7 +47,7 @@ def count_crashes_by_gender_state(persons: DataFrame, output: str, name: str) ->
         ranked = counts.withColumn("state_rank", F.rank().over(states).cast("bigint"))
         write_table(ranked, output, name, number=number)
 
-    return sinks.with_cached_batches(first_seen(crashes), update)
+    return sinks.once_per_batch(first_seen(crashes), update, output, name)
 
 
 def count_alcohol_crashes_by_zip(
@@ -66,7 +66,7 @@ def count_alcohol_crashes_by_zip(
         counts = sinks.totals_after(new, ["zip"], output, name, number)
         write_table(counts, output, name, number=number)
 
-    return sinks.with_cached_batches(first_seen(matches.select("zip", "crash_id")), update)
+    return sinks.once_per_batch(first_seen(matches.select("zip", "crash_id")), update, output, name)
 
 
 def report_speeding_charges(
@@ -78,18 +78,28 @@ def report_speeding_charges(
     """
     speeding = drop_nulls(charges.where(conditions.is_speeding_charge()), PERSON_KEY)
 
-    def enrich(batch: DataFrame, number: int) -> None:
+    def update(batch: DataFrame, number: int) -> None:
         units, persons = read_tables(batch.sparkSession, stored_dir, "units", "persons")
-        wanted = batch.select(*UNIT_KEY)
-        licensed = narrow_to(persons.where(conditions.is_licensed()), wanted)
-        vehicles = narrow_to(units, wanted).selectExpr(
-            *UNIT_KEY, "veh_make_id AS make", "veh_color_id AS colour", "veh_lic_state_id AS state"
-        )
-        kept = skew_join(batch, complete_combinations(licensed, PERSON_KEY), PERSON_KEY, "left_semi")
-        described = skew_join(kept, vehicles.distinct(), UNIT_KEY, "left", sample_from=batch)
-        append_rows(described, output, name, number=number)
-
-    return sinks.with_cached_batches(first_seen(speeding.select(*PERSON_KEY, "charge")), enrich)
+        try:
+            # Once cached and counted, the batch has a known size for planning the joins.
+            batch.persist().count()
+            append_rows(_with_vehicles(batch, units, persons), output, name, number=number)
+        finally:
+            batch.unpersist()
+
+    new_charges = first_seen(speeding.select(*PERSON_KEY, "charge"))
+    return sinks.once_per_batch(new_charges, update, output, name)
+
+
+def _with_vehicles(charges: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
+    """The charges against licensed persons, with each description of their vehicle."""
+    wanted = charges.select(*UNIT_KEY)
+    licensed = narrow_to(persons.where(conditions.is_licensed()), wanted)
+    vehicles = narrow_to(units, wanted).selectExpr(
+        *UNIT_KEY, "veh_make_id AS make", "veh_color_id AS colour", "veh_lic_state_id AS state"
+    )
+    kept = skew_join(charges, complete_combinations(licensed, PERSON_KEY), PERSON_KEY, "left_semi")
+    return skew_join(kept, vehicles.distinct(), UNIT_KEY, "left", sample_from=charges)
 
 
 def _fold_vehicle_days(reports: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wreckoner.session import BATCHES_PER_COMPACTION
-from wreckoner.sources.tables import append_rows, read_table, table_path, write_table
+from wreckoner.sources.tables import append_rows, last_write, read_table, table_path, write_table
 
 Step = Callable[[DataFrame, int], object]
 Fold = Callable[[DataFrame], DataFrame]
@@ -23,20 +23,18 @@ def appending(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", table_path(folder, name))
 
 
-def with_cached_batches(rows: DataFrame, step: Step) -> DataStreamWriter:
-    """Run ``step(batch, number)`` on each micro-batch of a stateful stream.
+def once_per_batch(rows: DataFrame, step: Step, folder: str, name: str) -> DataStreamWriter:
+    """Run ``step(batch, number)``, which writes the table ``name``, on a stateful stream.
 
-    The batch is computed in full first. That saves the stream's state even if the step finds its
-    work already done, and gives Spark the batch's true size for planning joins.
+    A replayed batch whose write is already complete is only computed, because that is what saves
+    the stream's state.
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        if last_write(batch.sparkSession, folder, name) == number:
             batch.write.format("noop").mode("append").save()
+        else:
             step(batch, number)
-        finally:
-            batch.unpersist()
 
     return rows.writeStream.foreachBatch(run)
 
