@@ -36,6 +36,7 @@ _SCALES = [
 ]
 _COVERS = ["LIABILITY INSURANCE", "INSURANCE CARD SHOWN", "NO INSURANCE", "BOND"]
 _LICENCES = ["DRIVER LICENSE", "DRIVER LICENSE", "COMMERCIAL DRIVER LIC.", "EXPIRED DRIVER LICENSE"]
+_RESTRICTIONS = ["DAYLIGHT ONLY", "BREATH LOCK", "ÉTÉ", "NONE"]
 _ZIPS = [*(f"0{code}" for code in range(1230, 1242)), "01234-5678", "01234-56", "1234", "١٢٣٤٥"]
 _CHARGES = [
     *["SPEEDING", "SPEEDING", "UNSAFE SPEED", "DID NOT GIVE WAY", "DROVE WHILE DRUNK"] * 3,
@@ -140,7 +141,7 @@ class _Maker(Random):
         return {**self.unit_key(), "drvr_lic_endors_id": self.label(["MOTORCYCLE", "BUS", "NONE"])}
 
     def restriction(self) -> dict:
-        return {**self.unit_key(), "drvr_lic_restric_id": self.label(["EYEGLASSES", "ÉTÉ", "NONE"])}
+        return {**self.unit_key(), "drvr_lic_restric_id": self.label(_RESTRICTIONS)}
 
     def amendment(self, number: int) -> dict:
         change = self.choice(["UPSERT", "UPSERT", "UPSERT", "DELETE", "delete"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from random import Random
 from string import ascii_uppercase
 
-from tests.support import assert_rows, data_dir, frame, rows_of, run_sql
+from tests.support import assert_rows, data_dir, frame, rows_of, run_sql, store
 from wreckoner.plans.text import offences, queries
 
 MEANINGS = {
@@ -72,3 +72,23 @@ def test_nearly_all_supplied_charges_are_typed_and_more_speeding_is_found(spark)
     rows = charges.groupby("offence_type").row_count.sum()
     assert rows.get("unclassified", 0) <= 0.002 * rows.sum()
     assert rows["speeding"] > 1.1 * charges.row_count[charges.mentions_speed].sum()
+
+
+def test_speeders_are_counted_by_meaning(spark, as_if_large, tmp_path):
+    cases = [
+        (1, "A", "DRIVER LICENSE", ["SPEEDING", "SPEEDING", "EXCESS SPD"]),
+        (2, "A", "DRIVER LICENSE", ["too fast"] * 30),
+        (3, "A", "DRIVER LICENSE", ["BROKEN SPEEDOMETER", None]),
+        (4, "A", "UNLICENSED", ["SPEEDING"]),
+        (5, None, "COMMERCIAL DRIVER LIC.", ["SPEEDING"]),
+        (6, "B", "DRIVER LICENSE", ["COVER LAPSED"]),
+        (None, "B", "DRIVER LICENSE", ["SPEEDING"]),
+    ]
+    tables = {"units": [], "persons": [], "charges": []}
+    for crash, make, licence, wordings in cases:
+        key = {"crash_id": crash, "unit_nbr": 1}
+        tables["units"] += [{**key, "veh_make_id": make}] * 2
+        tables["persons"] += [{**key, "prsn_nbr": 1, "drvr_lic_type_id": licence}] * 2
+        tables["charges"] += [{**key, "prsn_nbr": 1, "charge": wording} for wording in wordings]
+    result = queries.speeding_makes_by_meaning(spark, store(tmp_path, **tables))
+    assert_rows(result, [("A", 2, 1, 1), (None, 1, 0, 0)])

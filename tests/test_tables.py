@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, store
 from wreckoner.errors import InputError
-from wreckoner.sources import scratch
+from wreckoner.sources import scratch, storage
 from wreckoner.sources.tables import append_rows, read_table, write_table
 
 
@@ -57,6 +57,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_discarding_intermediates_spares_written_tables(spark):
+    intermediate = scratch.materialize(spark.range(3), "numbers")
+    output = scratch.scratch_folder(spark, "output")
+    write_table(intermediate, output, "numbers")
+    scratch.discard_intermediates(spark)
+    assert not any(storage.exists(spark, file) for file in intermediate.inputFiles())
+    assert read_table(spark, output, "numbers").count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

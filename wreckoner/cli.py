@@ -16,6 +16,7 @@ from wreckoner import catalog
 from wreckoner.errors import InputError
 from wreckoner.plans.ingest import loading
 from wreckoner.session import build_session
+from wreckoner.sources.scratch import discard_intermediates
 from wreckoner.sources.tables import write_table
 
 
@@ -110,4 +111,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InputError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    finally:
+        discard_intermediates(spark)
     return 0

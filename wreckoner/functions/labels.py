@@ -41,4 +41,5 @@ FULL_LICENCES = ("DRIVER LICENSE", "COMMERCIAL DRIVER LIC.")
 
 # Injury severities of a person.
 KILLED = "KILLED"
-INJURED = ("MINOR INJURY", "SERIOUS INJURY")
+SERIOUSLY_INJURED = "SERIOUS INJURY"
+INJURED = ("MINOR INJURY", SERIOUSLY_INJURED)

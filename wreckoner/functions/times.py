@@ -26,3 +26,8 @@ def clock_micros(time: Column) -> Column:
 def floor_to(micros: Column, step: int) -> Column:
     """The latest multiple of ``step`` that is not after ``micros``."""
     return micros - F.pmod(micros, F.lit(step))
+
+
+def months_apart(start: Column, end: Column) -> Column:
+    """How many calendar months ``end`` lies after ``start``; 0 within the same month."""
+    return 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wreckoner.operators.skew import hot_keys, null_safe_join
+from wreckoner.session import shuffle_tasks
 from wreckoner.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -118,7 +119,7 @@ def _scan_in_ranges(
     outputs: Mapping[str, Output],
 ) -> DataFrame:
     # The cuts come from a sample, so they are stored once for both of the passes below.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     in_ranges = rows.repartitionByRange(tasks, *keys, *order)
     in_ranges = materialize(in_ranges.withColumn(_RANGE, F.spark_partition_id()), "ranges")
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.operators.skew import skew_join
-from wreckoner.session import PAIR_BLOCK_ITEMS
+from wreckoner.session import PAIR_BLOCK_ITEMS, shuffle_tasks
 from wreckoner.sources.scratch import materialize
 
 
@@ -67,7 +68,10 @@ def pairs_in_blocks(entries: DataFrame, group: Sequence[str]) -> DataFrame:
     ``size`` is at least the number of the group's entries. A large group is cut into blocks, and
     each pair of blocks is joined on its own, so its result comes from many tasks.
     """
-    blocks = F.ceil(F.col("size") / PAIR_BLOCK_ITEMS.get(entries.sparkSession))
+    spark = entries.sparkSession
+    tasks, cell = shuffle_tasks(spark), [*group, "row", "column"]
+    # Every entry is copied once per block, so the grid stops growing at 16 cells per task.
+    blocks = F.least(F.ceil(F.col("size") / PAIR_BLOCK_ITEMS.get(spark)), F.lit(isqrt(16 * tasks)))
     own_block = F.pmod(F.xxhash64("entry"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
 
@@ -77,7 +81,8 @@ def pairs_in_blocks(entries: DataFrame, group: Sequence[str]) -> DataFrame:
 
     return (
         side("a", own_block, every_block)
-        .join(side("b", every_block, own_block), [*group, "row", "column"])
+        .repartition(tasks, *cell)
+        .join(side("b", every_block, own_block).hint("merge"), cell)
         .where("a < b")
         .select(*group, "a", "b")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions.sql_text import identifier
-from wreckoner.session import HOT_KEY_ROWS
+from wreckoner.session import HOT_KEY_ROWS, shuffle_tasks
 
 PIECES = "_pieces"
 _SALT = "_salt"
@@ -63,7 +63,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     hot_rows = HOT_KEY_ROWS.get(spark)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
-    most_pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = 4 * shuffle_tasks(spark)
     times_hot = F.col("count") / (fraction * hot_rows)
     found = (
         rows.select(*keys)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckoner.plans.crashes import outcomes, tables, trails, trends
+from wreckoner.plans.crashes import outcomes, people, tables, trails, trends
 from wreckoner.sources.scratch import scratch_folder
 from wreckoner.sources.tables import read_table, read_tables, write_table
 
@@ -72,6 +72,28 @@ def daily_crash_trend(spark: SparkSession, data_dir: str, **options) -> DataFram
     return trends.daily_crash_trend(read_table(spark, data_dir, "units"), **options)
 
 
+def weekly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the hours of the week when crashes, alcohol and deaths peak, for planning patrols."""
+    return trends.weekly_risk_profile(read_table(spark, data_dir, "units"))
+
+
+def monthly_crash_nowcast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Estimate each month's final number of crashes, allowing for reports not yet filed."""
+    return trends.monthly_crash_nowcast(read_table(spark, data_dir, "units"), **options)
+
+
+def age_band_outcomes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Compare deaths, serious injuries and alcohol between age bands."""
+    units, persons = read_tables(spark, data_dir, "units", "persons")
+    return people.age_band_outcomes(units, persons, **options)
+
+
+def restriction_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find vehicles driven against a licence restriction, and whether anyone was charged."""
+    inputs = read_tables(spark, data_dir, "units", "restrictions", "charges")
+    return people.restriction_breaches(*inputs)
+
+
 def repeat_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace vehicles that crash again, with each crash's predecessor and the days between."""
     return trails.repeat_vehicles(read_table(spark, data_dir, "units"))

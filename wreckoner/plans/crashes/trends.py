@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wreckoner.functions import conditions
+from wreckoner.functions.times import months_apart
 from wreckoner.operators.cleaning import drop_nulls
 from wreckoner.operators.counting import count_distinct_keys
 from wreckoner.schema import CRASH_KEY
+from wreckoner.sources.scratch import materialize
 
 _BASELINE_DAYS = 28
 
@@ -33,3 +38,81 @@ def daily_crash_trend(
             "baseline": before / _BASELINE_DAYS,
         }
     ).withColumn("spike", (crashes >= spike_crashes) & (crashes > spike_factor * F.col("baseline")))
+
+
+def weekly_risk_profile(units: DataFrame) -> DataFrame:
+    """Crashes per ``weekday`` (1 is Monday) and hour, and the shares with alcohol and a death.
+
+    A crash counts once, at the earliest time in its rows.
+    """
+    crashes = (
+        drop_nulls(units, CRASH_KEY)
+        .groupBy("crash_id")
+        .agg(
+            F.min("crash_ts").alias("crash_ts"),
+            conditions.ever(conditions.involves_alcohol()).alias("alcohol"),
+            conditions.ever(conditions.has_death()).alias("fatal"),
+        )
+    )
+    return (
+        drop_nulls(crashes, ["crash_ts"])
+        .groupBy(F.expr("weekday(crash_ts) + 1 AS weekday"), F.hour("crash_ts").alias("crash_hour"))
+        .agg(
+            F.expr("count(*) AS crash_count"),
+            F.expr("count_if(alcohol) / count(*) AS alcohol_share"),
+            F.expr("count_if(fatal) / count(*) AS fatal_share"),
+        )
+    )
+
+
+def monthly_crash_nowcast(units: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each month's crashes filed by the month ``as_of``, and how many to expect in the end.
+
+    Reports come late, so recent months always look safer than they were. The chain-ladder method
+    learns from older months what share of a month's crashes is on file at each age, which is its
+    ``completeness``. ``as_of`` is the latest month with a crash unless given. ``recorded_count``
+    includes what was filed after it, so an earlier ``as_of`` shows how well the method does.
+    """
+    filings = (
+        drop_nulls(units, ["crash_id", "crash_ts", "filed_ts"])
+        .groupBy("crash_id")
+        .agg(F.min("crash_ts").alias("crash_ts"), F.min("filed_ts").alias("filed_ts"))
+        .groupBy(
+            F.trunc("crash_ts", "month").alias("crash_month"),
+            months_apart(F.col("crash_ts"), F.greatest("crash_ts", "filed_ts")).alias("delay"),
+        )
+        .count()
+    )
+    # From here on there is one row per month and delay, so only the calendar limits the windows.
+    filings = materialize(filings, "filings")
+    last_month = F.lit(as_of) if as_of else filings.agg(F.max("crash_month")).scalar()
+    months = (
+        filings.groupBy("crash_month")
+        .agg(F.sum("count").alias("recorded_count"))
+        .withColumn("age", months_apart(F.col("crash_month"), last_month))
+        .where("age >= 0")
+    )
+    triangle = (
+        months.withColumn("delay", F.explode(F.sequence(F.lit(0), "age")))
+        .join(filings, ["crash_month", "delay"], "left")
+        .fillna({"count": 0})
+        .withColumn("filed", F.sum("count").over(Window.partitionBy("crash_month").orderBy("delay")))
+    )
+    longer_delays = Window.orderBy(F.desc("delay")).rowsBetween(Window.unboundedPreceding, -1)
+    on_file = F.coalesce(F.product("share_filed_before").over(longer_delays), F.lit(1.0))
+    by_delay = (
+        triangle.groupBy("delay")
+        .agg(F.expr("try_divide(sum(filed - count), sum(filed)) AS share_filed_before"))
+        .select("delay", on_file.alias("completeness"))
+    )
+    return (
+        triangle.where("delay = age")
+        .join(by_delay, "delay")
+        .selectExpr(
+            "crash_month",
+            "filed AS filed_count",
+            "completeness",
+            "try_divide(filed, completeness) AS expected_count",
+            "recorded_count",
+        )
+    )

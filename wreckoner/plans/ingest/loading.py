@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from wreckoner.session import in_parallel
 from wreckoner.sources.csv import CsvInput, StoredFiles, header_faults, read_typed
 from wreckoner.sources.manifest import open_inputs
 from wreckoner.sources.scratch import materialize
-from wreckoner.sources.tables import write_dataset, write_table
+from wreckoner.sources.tables import append_rows, read_dataset, write_dataset, write_table
 
 _LOG = logging.getLogger(__name__)
 
@@ -100,19 +100,25 @@ def report_from_manifest(
 
 
 def merge_inputs(
-    spark: SparkSession, inputs: Sequence[CsvInput], stored: Mapping[str, DataFrame], output: str
+    spark: SparkSession, inputs: Sequence[CsvInput], stored_dir: str, output: str
 ) -> DataFrame:
     """Write each stored table plus the delivered rows that it doesn't have yet, and count them.
 
-    Each table is replaced all at once and a row is added only if it is absent, so the job can be
-    stopped and run again, also on its own output.
+    Each table changes all at once and a row is added only if it is absent, so the job can be
+    stopped and run again. If ``output`` is ``stored_dir``, only the new rows are written.
     """
+    stored = read_dataset(spark, stored_dir)
 
     def merge(files: CsvInput) -> DataFrame:
-        before = stored[files.table.name]
+        name = files.table.name
+        before = stored[name]
+        # Stacking under an empty frame lines up the columns, which either side may have more of.
         delivered = materialize(union_all([before.limit(0), read_typed(files)]), "delivered")
-        before = union_all([before, delivered.limit(0)])
-        after = write_table(before.union(new_rows(delivered, before)), output, files.table.name)
+        if output == stored_dir and delivered.dtypes == before.dtypes:
+            after = before.union(append_rows(new_rows(delivered, before), output, name))
+        else:
+            widened = union_all([before, delivered.limit(0)])
+            after = write_table(widened.union(new_rows(delivered, widened)), output, name)
         return union_all(
             [
                 _tagged(before, files.table, "1 AS stored_rows"),

@@ -16,7 +16,7 @@ from wreckoner.sources.csv import DeliveredFiles, read_typed
 from wreckoner.sources.manifest import open_inputs, write_manifest
 from wreckoner.sources.scratch import scratch_folder
 from wreckoner.sources.storage import child
-from wreckoner.sources.tables import read_dataset, read_table, table_path
+from wreckoner.sources.tables import read_table, table_path
 
 
 def _delivery_manifest(spark: SparkSession, data_dir: str) -> str:
@@ -78,5 +78,4 @@ def delivery_append(
 ) -> DataFrame:
     """Merge the CSV inputs into the six stored tables, adding only rows that are new."""
     inputs = open_inputs(spark, manifest or _delivery_manifest(spark, data_dir))
-    stored = read_dataset(spark, data_dir)
-    return loading.merge_inputs(spark, inputs, stored, output or scratch_folder(spark, "merged"))
+    return loading.merge_inputs(spark, inputs, data_dir, output or scratch_folder(spark, "merged"))

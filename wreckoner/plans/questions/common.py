@@ -68,11 +68,16 @@ def damaged_insured_cars(units: DataFrame, above: str, unknown: Sequence[str]) -
     )
 
 
+def licensed_persons(persons: DataFrame) -> DataFrame:
+    """The distinct keys of persons with a full licence."""
+    return complete_combinations(persons.where(conditions.is_licensed()), PERSON_KEY)
+
+
 def speeding_vehicles(charges: DataFrame, persons: DataFrame) -> DataFrame:
     """The distinct keys of vehicles in which a licensed person was charged with speeding."""
     charged = complete_combinations(charges.where(conditions.is_speeding_charge()), PERSON_KEY)
-    licensed = complete_combinations(persons.where(conditions.is_licensed()), PERSON_KEY)
-    return charged.join(licensed, PERSON_KEY, "left_semi").select(*UNIT_KEY).distinct()
+    licensed = charged.join(licensed_persons(persons), PERSON_KEY, "left_semi")
+    return licensed.select(*UNIT_KEY).distinct()
 
 
 def speeding_vehicle_rows(units: DataFrame, charges: DataFrame, persons: DataFrame) -> DataFrame:

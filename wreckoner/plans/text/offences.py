@@ -16,7 +16,10 @@ from wreckoner.functions import conditions
 from wreckoner.functions.labels import MISSING_TOKENS, STAND_INS
 from wreckoner.functions.sql_text import is_one_of, literal
 from wreckoner.operators.skew import skew_join
+from wreckoner.plans.questions.common import licensed_persons
 from wreckoner.plans.text.wordings import rows_per_charge
+from wreckoner.plans.vehicles import per_vehicle
+from wreckoner.schema import PERSON_KEY, UNIT_KEY
 from wreckoner.sources.scratch import materialize
 
 # Per offence type, a regular expression of phrases that name it. A phrase is matched from the
@@ -127,3 +130,34 @@ def charge_offence_types(charges: DataFrame, cues: Mapping[str, str] = OFFENCE_C
         "row_count",
         conditions.is_speeding_charge().alias("mentions_speed"),
     )
+
+
+def speeding_makes_by_meaning(
+    units: DataFrame, charges: DataFrame, persons: DataFrame, types: DataFrame
+) -> DataFrame:
+    """Per make, the vehicles with a licensed person charged with speeding, however it is worded.
+
+    ``types`` is the result of ``charge_offence_types``. The plain search for 'SPEED' overlooks
+    ``missed_count`` of these vehicles and takes in ``mistaken_count`` others, such as those with a
+    broken speedometer.
+    """
+    wordings = types.selectExpr("charge", "offence_type = 'speeding' AS meant", "mentions_speed")
+    wordings = materialize(wordings.where("meant OR mentions_speed"), "speed-wordings")
+    either = [F.bool_or(flag).alias(flag) for flag in ("meant", "mentions_speed")]
+    charged = (
+        skew_join(charges.select(*PERSON_KEY, "charge"), wordings, ["charge"])
+        .groupBy(*PERSON_KEY)
+        .agg(*either)
+        .join(licensed_persons(persons), PERSON_KEY, "left_semi")
+    )
+    return (
+        units.selectExpr(*UNIT_KEY, "veh_make_id AS make")
+        .distinct()
+        .join(per_vehicle(charged, *either), UNIT_KEY)
+        .groupBy("make")
+        .agg(
+            F.expr("count_if(meant) AS vehicle_count"),
+            F.expr("count_if(meant AND NOT mentions_speed) AS missed_count"),
+            F.expr("count_if(mentions_speed AND NOT meant) AS mistaken_count"),
+        )
+    )

@@ -35,3 +35,10 @@ def charge_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_offence_types(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Give each charge an offence type, so that speeding counts however it is worded."""
     return offences.charge_offence_types(read_table(spark, data_dir, "charges"), **options)
+
+
+def speeding_makes_by_meaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each make's licensed speeders by offence type, and what the plain search gets wrong."""
+    units, charges, persons = read_tables(spark, data_dir, "units", "charges", "persons")
+    types = offences.charge_offence_types(charges)
+    return offences.speeding_makes_by_meaning(units, charges, persons, types)

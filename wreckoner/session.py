@@ -32,6 +32,11 @@ BYTES_PER_BATCH = Setting("spark.wreckoner.bytesPerBatch", 256 * 2**30)
 BATCHES_PER_COMPACTION = Setting("spark.wreckoner.batchesPerCompaction", 32)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     app_name: str = "wreckoner", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -9,7 +9,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.errors import InputError
-from wreckoner.sources.storage import child
+from wreckoner.sources.storage import child, locate
+
+_MATERIALIZED: list[str] = []
 
 
 @cache
@@ -41,4 +43,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    _MATERIALIZED.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Remove the scratch tables that ``materialize`` made in this process, and nothing else.
+
+    Call it once all results are stored or shown, because they may still read these tables.
+    """
+    while _MATERIALIZED:
+        files, location = locate(spark, _MATERIALIZED.pop())
+        files.delete(location, True)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for ``path``, with the session's credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -17,31 +19,31 @@ def child(folder: str, name: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.isFile(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
-    files, location = _locate(spark, pattern)
+    files, location = locate(spark, pattern)
     return sorted(match.getPath().toString() for match in files.globStatus(location) or ())
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches ``pattern``."""
-    files, location = _locate(spark, pattern)
+    files, location = locate(spark, pattern)
     return bool(files.globStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a manifest."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -51,7 +53,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. Fails if it exists."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
