@@ -106,7 +106,8 @@ def test_the_sample_has_the_right_rates_and_all_rows_of_its_crashes(spark, folde
     sizes, taken = Counter(strata.values()), Counter(kind for _, kind, _ in drawn)
     assert taken["fatal"] == sizes["fatal"]
     for kind, rate in rates.items():
-        assert abs(taken[kind] - sizes[kind] * rate) <= 2 + 4 * sqrt(sizes[kind] * rate * (1 - rate))
+        expected = sizes[kind] * rate
+        assert abs(taken[kind] - expected) <= 2 + 4 * sqrt(expected * (1 - rate))
 
     ids = [crash for crash, _, _ in drawn]
     for table in TABLES:

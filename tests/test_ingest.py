@@ -49,7 +49,9 @@ def awkward_manifest(tmp_path_factory, awkward) -> str:
     return manifest_of(tmp_path_factory.mktemp("files"), files)
 
 
-def test_the_command_line_reports_on_csv_files(spark, awkward_dir, awkward_manifest, tmp_path, capsys):
+def test_the_command_line_reports_on_csv_files(
+    spark, awkward_dir, awkward_manifest, tmp_path, capsys
+):
     assert cli.main(["report", awkward_manifest, "--output", str(tmp_path)]) == 0
     assert "top_speeding_makes" in capsys.readouterr().out
     report = read_table(spark, str(tmp_path), "crash_report")
@@ -63,7 +65,7 @@ def test_files_split_over_tasks_load_like_delivered_ones(spark, awkward_dir, awk
 
 
 def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('﻿Damaged_Property,"OWNER, IF ANY",CRASH_ID\nGATE,NA,1\n')
+    (tmp_path / "a.csv").write_text('\ufeffDamaged_Property,"OWNER, IF ANY",CRASH_ID\nGATE,NA,1\n')
     (tmp_path / "b.csv").write_text("CRASH_ID\n2\n")
     files = StoredFiles(spark, str(tmp_path), DAMAGES)
     rows = read_typed(files)
@@ -95,7 +97,7 @@ def test_a_missing_needed_column_stops_the_report(spark, tmp_path):
         queries.crash_report_from_csv(spark, "", manifest=manifest)
 
 
-def test_a_faulty_delivered_header_is_reported_and_a_rerun_replaces_the_load(spark, tmp_path, caplog):
+def test_a_faulty_header_is_reported_and_a_rerun_replaces_the_load(spark, tmp_path, caplog):
     folder = store(tmp_path / "in", csv_files=delivered(("Damages", "CRASH_ID,NOTE\r\n1,GATE")))
     output = str(tmp_path / "out")
     for _ in range(2):
@@ -108,7 +110,7 @@ def test_a_faulty_delivered_header_is_reported_and_a_rerun_replaces_the_load(spa
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
-        ("INPUT_FILENAME: {Charges: a, Damages: b, Endorse: c, Primary_Person: d}", "Units, Restrict"),
+        ("INPUT_FILENAME: {Charges: a, Damages: b, Endorse: c}", "Units, Primary_Person, Restrict"),
         ("- not a mapping", "INPUT_FILENAME"),
         ("INPUT_FILENAME: {", "not valid YAML"),
         (yaml.safe_dump({"INPUT_FILENAME": dict.fromkeys(HEADERS, "/absent")}), "no files.*Units"),
@@ -145,7 +147,8 @@ def test_every_data_line_lands_in_exactly_one_output(spark, awkward, awkward_dir
     faulty = queries.csv_quarantine(spark, awkward_dir, output=str(tmp_path))
     sound = read_dataset(spark, str(tmp_path))
     for table in TABLES:
-        texts = [f["csv_text"] for f in awkward["csv_files"] if f["source_name"] == table.source_name]
+        files = [file for file in awkward["csv_files"] if file["source_name"] == table.source_name]
+        texts = [file["csv_text"] for file in files]
         lines = sum(bool(line.strip(" \r")) for text in texts for line in text.split("\n")[1:])
         set_aside = faulty.where(faulty.source_name == table.source_name).count()
         assert sound[table.name].where("crash_id IS NOT NULL").count() + set_aside == lines

@@ -118,7 +118,12 @@ def test_no_other_prior_strength_is_more_likely(spark, folder):
 
 @pytest.mark.parametrize(
     ("trials", "hits", "strength"),
-    [([5, 3], [0, 0], 10_000), ([1, 1], [0, 1], 10_000), ([8, 8], [4, 4], 10_000), ([9, 9], [0, 9], 1)],
+    [
+        ([5, 3], [0, 0], 10_000),
+        ([1, 1], [0, 1], 10_000),
+        ([8, 8], [4, 4], 10_000),
+        ([9, 9], [0, 9], 1),
+    ],
 )
 def test_the_prior_strength_at_its_limits(trials, hits, strength):
     fitted = zip_codes.fit_beta_prior(np.array(trials, float), np.array(hits, float), np.ones(2))
@@ -171,7 +176,9 @@ def with_held_out_changed(awkward: dict, **changes) -> list[dict]:
     ]
 
 
-def test_every_vehicle_gets_a_risk_that_ignores_held_out_counts(spark, awkward, awkward_dir, tmp_path):
+def test_every_vehicle_gets_a_risk_that_ignores_held_out_counts(
+    spark, awkward, awkward_dir, tmp_path
+):
     scored = queries.injury_risk_model(spark, awkward_dir).toArrow()
     sql = f"""SELECT crash_id, unit_nbr, bool_or(death_cnt > 0 OR tot_injry_cnt > 0) IS TRUE,
                   crash_id % 5 = 0 FROM units WHERE {COMPLETE_KEY} GROUP BY 1, 2"""

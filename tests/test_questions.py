@@ -137,6 +137,9 @@ def test_the_report_names_what_is_missing(spark, tmp_path):
         report.build_report({**tables, "units": tables["units"].drop("death_cnt")})
     with pytest.raises(InputError, match="no analysis top_zips"):
         report.build_report(tables, parameters={"top_zips": {}})
-    (tmp_path / "data" / "restrictions.parquet").unlink()
-    with pytest.raises(InputError, match="table restrictions"):
+    with pytest.raises(InputError, match="takes n, not"):
+        report.build_report(tables, parameters={"top_alcohol_zips": {"limit": 3}})
+    for name in ("charges", "restrictions"):
+        (tmp_path / "data" / f"{name}.parquet").unlink()
+    with pytest.raises(InputError, match="table charges, table restrictions"):
         queries.crash_report(spark, folder)

@@ -70,7 +70,7 @@ def test_amendments_without_a_key_are_set_aside(spark, awkward, awkward_dir, tmp
 
 def test_a_table_written_by_the_library_streams_its_present_content(spark, tmp_path):
     folder = str(tmp_path)
-    with pytest.raises(InputError, match="table charges is missing"):
+    with pytest.raises(InputError, match="lacks table charges"):
         queries.stream_dedupe_charges(spark, folder)
     for write, crash in ((write_table, 1), (write_table, 2), (append_rows, 3)):
         write(frame(spark, "charges", {"crash_id": crash}), folder, "charges")

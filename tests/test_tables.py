@@ -29,7 +29,7 @@ def test_files_without_a_completion_marker_are_not_read(spark, tmp_path):
     folder = str(tmp_path)
     write_table(spark.range(2), folder, "numbers")
     next(tmp_path.glob("numbers.parquet/*/_SUCCESS")).unlink()
-    with pytest.raises(InputError, match="table numbers is missing"):
+    with pytest.raises(InputError, match="lacks table numbers"):
         read_table(spark, folder, "numbers")
 
 

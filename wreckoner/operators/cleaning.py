@@ -11,11 +11,6 @@ from wreckoner.functions.labels import MISSING_TOKENS
 from wreckoner.functions.sql_text import identifier, is_one_of
 
 
-def text_columns(rows: DataFrame) -> list[str]:
-    """The names of the string columns."""
-    return [name for name, kind in rows.dtypes if kind == "string"]
-
-
 def drop_nulls(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep the rows that have a value in all of ``columns`` (by default, in every column).
 
@@ -34,26 +29,26 @@ def nulls_for_tokens(
     rows: DataFrame, columns: Sequence[str] | None = None, tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Turn whole values such as 'NA' into nulls, in ``columns`` or else in every text column."""
+    columns = columns or [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns(
         {
             name: F.expr(f"CASE WHEN NOT {is_one_of(name, tokens)} THEN {identifier(name)} END")
-            for name in columns or text_columns(rows)
+            for name in columns
         }
     )
 
 
 def drop_duplicates(
-    rows: DataFrame, keys: Sequence[str] | None = None, *, latest_by: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str] = (), *, latest_by: Sequence[str] = ()
 ) -> DataFrame:
     """Keep one whole row per key, or without ``keys`` each distinct row. Null equals null.
 
     The row kept is the greatest by ``latest_by`` and then by its other columns, so reruns and
     retried tasks agree. Every task reduces its own rows first, however many copies a key has.
     """
-    names = {name.lower(): name for name in rows.columns}
-    taken = {name.lower() for name in [*(keys or names), *latest_by]}
-    others = [*latest_by, *(name for lower, name in names.items() if lower not in taken)]
-    if not others:
+    named = {name.lower() for name in [*keys, *latest_by]}
+    others = [*latest_by, *(name for name in rows.columns if name.lower() not in named)]
+    if not keys or not others:
         return rows.distinct()
     kept = F.expr(f"max(struct({', '.join(map(identifier, others))})) AS _kept")
     key_columns = [identifier(name) for name in keys]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions.sql_text import identifier
 from wreckoner.operators.skew import narrow_to
+from wreckoner.session import shuffle_tasks
 
 # The most rows that one row is expanded into in one step.
 _FAN_OUT = 100_000
@@ -65,5 +66,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
         )
 
     whole = rows.where(F.col(times) > 0).withColumn("_slice", F.xxhash64(*rows.columns))
-    slices = cut(cut(whole, _FAN_OUT**2), _FAN_OUT).repartition("_slice")
-    return cut(slices, 1).drop(times, "_start", "_slice")
+    slices = cut(cut(whole, _FAN_OUT**2), _FAN_OUT)
+    # The slices are tiny, so without a stated number of tasks Spark would merge them into one.
+    spread = slices.repartition(shuffle_tasks(rows.sparkSession), "_slice")
+    return cut(spread, 1).drop(times, "_start", "_slice")

@@ -97,8 +97,9 @@ def skew_join(
     table that it derives from as ``sample_from``.
     """
     keys = list(keys)
-    sampled = rows if sample_from is None else sample_from
-    hot = None if fits_broadcast(lookup) else hot_keys(sampled, keys)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    hot = hot_keys(rows if sample_from is None else sample_from, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
 
@@ -110,3 +111,18 @@ def skew_join(
         _SALT, F.explode(F.sequence(F.lit(0), pieces - 1))
     )
     return dealt.drop(PIECES).join(copied.drop(PIECES), [*keys, _SALT], how).drop(_SALT)
+
+
+def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Either side may have hot keys; null matches none."""
+    return skew_join(rows, _key_list(others, keys), keys, "left_semi")
+
+
+def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``with_match`` leaves out."""
+    return skew_join(rows, _key_list(others, keys), keys, "left_anti")
+
+
+def _key_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    listed = rows.select(*keys)
+    return listed if fits_broadcast(listed) else listed.distinct()

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.operators import ordered
-from wreckoner.operators.cleaning import complete_combinations, drop_duplicates, drop_nulls
+from wreckoner.operators.cleaning import drop_duplicates, drop_nulls
 from wreckoner.operators.combining import union_all
-from wreckoner.operators.skew import skew_join
+from wreckoner.operators.skew import without_match
 from wreckoner.schema import UNIT_KEY
 
 _ORDER = ["filed_ts", "amendment_id"]
@@ -31,8 +31,7 @@ def latest_amendments(amendments: DataFrame) -> DataFrame:
 
 def apply_amendments(units: DataFrame, amendments: DataFrame) -> DataFrame:
     """``units`` with all rows of each amended vehicle replaced by its last amendment, if any."""
-    amended = complete_combinations(amendments, UNIT_KEY)
-    untouched = skew_join(units, amended, UNIT_KEY, "left_anti")
+    untouched = without_match(units, amendments, UNIT_KEY)
     replacements = latest_amendments(amendments).where(is_upsert())
     return union_all([untouched, replacements.drop("amendment_id", "change_type")])
 

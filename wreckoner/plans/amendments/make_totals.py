@@ -25,7 +25,10 @@ def _contributions(units: DataFrame) -> DataFrame:
     return (
         units.where(conditions.has_death())
         .groupBy(*UNIT_KEY, F.col("veh_make_id").alias("make"))
-        .agg(F.expr("count(*) AS fatal_rows"), F.expr("sum(coalesce(tot_injry_cnt, 0)) AS injuries"))
+        .agg(
+            F.expr("count(*) AS fatal_rows"),
+            F.expr("sum(coalesce(tot_injry_cnt, 0)) AS injuries"),
+        )
     )
 
 

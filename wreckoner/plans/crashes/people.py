@@ -45,7 +45,9 @@ def age_band_outcomes(units: DataFrame, persons: DataFrame, years: int = 10) ->
     )
 
 
-def restriction_breaches(units: DataFrame, restrictions: DataFrame, charges: DataFrame) -> DataFrame:
+def restriction_breaches(
+    units: DataFrame, restrictions: DataFrame, charges: DataFrame
+) -> DataFrame:
     """The vehicles that crashed in circumstances which a restriction on the licence rules out.
 
     That is at night under 'DAYLIGHT ONLY', or with alcohol under 'BREATH LOCK'. Case and outer

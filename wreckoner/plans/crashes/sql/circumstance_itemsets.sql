@@ -7,7 +7,8 @@ WITH RECURSIVE cases AS (
             ['style', veh_body_styl_id], ['factor', contrib_factr_1_id],
             ['factor', contrib_factr_2_id], ['damage', veh_dmag_scl_1_id],
             ['cover', fin_resp_type_id],
-            ['outcome', CASE WHEN death_cnt > 0 THEN 'fatal' WHEN tot_injry_cnt > 0 THEN 'injury' END]
+            ['outcome', CASE WHEN death_cnt > 0 THEN 'fatal'
+                WHEN tot_injry_cnt > 0 THEN 'injury' END]
         ]) AS item
         FROM cases
     )

@@ -10,7 +10,8 @@ links AS (
 ), grouped AS (
     SELECT crash_id, min(origin) AS group_id FROM reached GROUP BY crash_id
 ), shared AS (
-    SELECT group_id, vin FROM grouped JOIN sightings USING (crash_id) GROUP BY ALL HAVING count(*) > 1
+    SELECT group_id, vin FROM grouped JOIN sightings USING (crash_id)
+    GROUP BY ALL HAVING count(*) > 1
 )
 SELECT *, count(*) OVER (PARTITION BY group_id) AS crash_count,
     (SELECT count(*) FROM shared WHERE shared.group_id = grouped.group_id) AS shared_vehicles

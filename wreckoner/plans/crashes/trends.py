@@ -92,11 +92,12 @@ def monthly_crash_nowcast(units: DataFrame, as_of: date | None = None) -> DataFr
         .withColumn("age", months_apart(F.col("crash_month"), last_month))
         .where("age >= 0")
     )
+    up_to_delay = Window.partitionBy("crash_month").orderBy("delay")
     triangle = (
         months.withColumn("delay", F.explode(F.sequence(F.lit(0), "age")))
         .join(filings, ["crash_month", "delay"], "left")
         .fillna({"count": 0})
-        .withColumn("filed", F.sum("count").over(Window.partitionBy("crash_month").orderBy("delay")))
+        .withColumn("filed", F.sum("count").over(up_to_delay))
     )
     longer_delays = Window.orderBy(F.desc("delay")).rowsBetween(Window.unboundedPreceding, -1)
     on_file = F.coalesce(F.product("share_filed_before").over(longer_delays), F.lit(1.0))

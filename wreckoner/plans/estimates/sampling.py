@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions
 from wreckoner.operators.cleaning import drop_nulls
-from wreckoner.operators.skew import skew_join
+from wreckoner.operators.skew import with_match
 from wreckoner.schema import CRASH_KEY
 
 _DRAW_RANGE = 2**53
@@ -44,6 +44,5 @@ def draw_crashes(
 
 
 def rows_of_crashes(tables: Mapping[str, DataFrame], crashes: DataFrame) -> dict[str, DataFrame]:
-    """Each table cut down to all its rows of the given distinct crashes."""
-    ids = crashes.select(*CRASH_KEY)
-    return {name: skew_join(rows, ids, CRASH_KEY, "left_semi") for name, rows in tables.items()}
+    """Each table cut down to all its rows of the given crashes."""
+    return {name: with_match(rows, crashes, CRASH_KEY) for name, rows in tables.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wreckoner.functions import conditions, labels
 from wreckoner.operators import ranking
 from wreckoner.operators.cleaning import complete_combinations, drop_nulls, nulls_for_tokens
-from wreckoner.operators.skew import skew_join
+from wreckoner.operators.skew import skew_join, with_match
 from wreckoner.plans.crashes import tables
 from wreckoner.plans.questions import common, standard
 from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
@@ -123,8 +123,7 @@ def charges_per_make_and_licence(spark: SparkSession, data_dir: str) -> DataFram
 def persons_in_alcohol_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, without multiplying them, the person rows of vehicles with alcohol as a factor."""
     units, persons = read_tables(spark, data_dir, "units", "persons")
-    vehicles = complete_combinations(units.where(conditions.involves_alcohol()), UNIT_KEY)
-    return skew_join(persons, vehicles, UNIT_KEY, "left_semi")
+    return with_match(persons, units.where(conditions.involves_alcohol()), UNIT_KEY)
 
 
 def vehicles_in_top_colours(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:

@@ -21,9 +21,8 @@ _CANDIDATES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp"
 def _cells(files: CsvInput) -> DataFrame:
     """One row per field, plus an uncounted row per file and column so that none goes missing."""
     fields = files.fields()
-    rows = union_all(
-        [fields.selectExpr("*", "true AS _counted"), files.headers().selectExpr("false AS _counted")]
-    )
+    one_per_file = files.headers().selectExpr("false AS _counted")
+    rows = union_all([fields.selectExpr("*", "true AS _counted"), one_per_file])
     cells = ", ".join(f"{literal(name.upper())}, {identifier(name)}" for name in fields.columns)
     return rows.selectExpr(
         f"{literal(files.table.source_name)} AS source_name",

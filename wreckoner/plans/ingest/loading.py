@@ -28,31 +28,45 @@ def load_inputs(
 ) -> dict[str, DataFrame]:
     """Write each input as a typed table, replacing an earlier load, and return the tables.
 
-    One more table, ``header_faults``, names each file whose header lacks a declared column.
+    One more table, ``header_faults``, names each file whose header lacks a declared column. A
+    summary of it is logged as a warning.
     """
     typed = in_parallel(spark, read_typed, inputs)
     tables = {files.table.name: rows for files, rows in zip(inputs, typed)}
     tables["header_faults"] = union_all(header_faults(files) for files in inputs)
-    return write_dataset(spark, tables, output)
+    tables = write_dataset(spark, tables, output)
+    for message in _describe_faults(tables["header_faults"]):
+        _LOG.warning(message)
+    return tables
 
 
-def warn_of_header_faults(faults: DataFrame) -> dict[tuple[str, str], str]:
-    """Log and return one message per input and declared column that some header lacks."""
+def _describe_faults(faults: DataFrame) -> list[str]:
+    """One message per input and declared column that some header lacks."""
     per_column = faults.groupBy("source_name", "missing_column").agg(F.count("*"), F.min("file"))
-    messages = {
-        (source, column): f"{files} {source} file(s) lack column {column.upper()}, such as {example}"
+    return [
+        f"{files} {source} file(s) lack column {column.upper()}, such as {example}"
         for source, column, files, example in sorted(per_column.collect())
-    }
-    for message in messages.values():
-        _LOG.warning(message)
-    return messages
+    ]
+
+
+def _require_needed_columns(inputs: Sequence[CsvInput]) -> None:
+    """Files on storage are matched by header, so a column missing there would be all null."""
+    faults = [
+        header_faults(files).where(
+            F.col("missing_column").isin(report.NEEDED_COLUMNS[files.table.name])
+        )
+        for files in inputs
+        if isinstance(files, StoredFiles)
+    ]
+    messages = _describe_faults(union_all(faults)) if faults else []
+    if messages:
+        raise InputError("; ".join(messages))
 
 
 def load_manifest(spark: SparkSession, manifest: str, output: str) -> DataFrame:
     """Load the manifest's inputs into ``output``; count each one's files, rows, crashes, nulls."""
     inputs = open_inputs(spark, manifest)
     tables = load_inputs(spark, inputs, output)
-    warn_of_header_faults(tables["header_faults"])
 
     parts = []
     for files in inputs:
@@ -76,27 +90,15 @@ def report_from_manifest(
 ) -> DataFrame:
     """The whole batch job: load the manifest's inputs into ``output`` and write the report there.
 
-    The text is parsed once; the questions then read the typed, columnar tables. Files on storage
-    are matched by header, so one that lacks a column which a question needs stops the job.
+    The text is parsed once; the questions then read the typed, columnar tables. An unknown
+    parameter or a missing input or column stops the job before any table is replaced.
     """
+    sections = report.EXPLORATORY if exploratory else report.STANDARD
+    report.check_parameters(sections, parameters)
     inputs = open_inputs(spark, manifest)
-    tables = load_inputs(spark, inputs, output)
-    faults = warn_of_header_faults(tables["header_faults"])
-    needed = [
-        (files.table.source_name, column)
-        for files in inputs
-        if isinstance(files, StoredFiles)
-        for column in report.NEEDED_COLUMNS[files.table.name]
-    ]
-    fatal = [faults[column] for column in needed if column in faults]
-    if fatal:
-        raise InputError("; ".join(fatal))
-
-    if exploratory:
-        answers = report.build_report(tables, report.EXPLORATORY, parameters)
-        return write_table(answers, output, "crash_report_ties")
-    answers = report.build_report(tables, report.STANDARD, parameters)
-    return write_table(answers, output, "crash_report")
+    _require_needed_columns(inputs)
+    answers = report.build_report(load_inputs(spark, inputs, output), sections, parameters)
+    return write_table(answers, output, "crash_report_ties" if exploratory else "crash_report")
 
 
 def merge_inputs(

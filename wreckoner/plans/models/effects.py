@@ -42,7 +42,7 @@ def fatality_odds_ratios(units: DataFrame) -> DataFrame:
 
 
 def damage_contests(units: DataFrame) -> DataFrame:
-    """Per ``winner`` and ``loser`` make, the two-vehicle crashes in which the first was less hurt."""
+    """Two-vehicle crashes per less damaged make, the ``winner``, and more damaged ``loser``."""
     vehicles = per_vehicle(
         units,
         F.max(conditions.damage_level_from_zero("veh_dmag_scl_1_id")).alias("level"),

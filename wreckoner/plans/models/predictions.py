@@ -25,7 +25,7 @@ def _held_out() -> Column:
 
 
 def injury_features(units: DataFrame) -> DataFrame:
-    """One row per vehicle with ``hurt``, ``held_out`` and the features, none of which is a count."""
+    """One row per vehicle with ``hurt``, ``held_out`` and the features to predict from."""
     first, second = (conditions.damage_level_from_zero(f"veh_dmag_scl_{n}_id") for n in (1, 2))
     style = conditions.known_label("veh_body_styl_id", labels.UNKNOWN_BODY_STYLES)
     return per_vehicle(

@@ -21,8 +21,10 @@ WEAKEST_PRIOR = 1.0
 STRONGEST_PRIOR = 10_000.0
 
 
-def vehicles_per_zip(units: DataFrame, persons: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
-    """Per five-digit ``zip``: its ``vehicle_count`` and the vehicles with a row passing each test."""
+def vehicles_per_zip(
+    units: DataFrame, persons: DataFrame, tests: Mapping[str, Column]
+) -> DataFrame:
+    """Per five-digit ``zip``: its ``vehicle_count``, and how many have a row passing each test."""
     vehicles = per_vehicle(units, *(conditions.ever(test).alias(n) for n, test in tests.items()))
     counts = (
         persons.where(F.col("drvr_zip").rlike(r"\A[0-9]{5}\z"))

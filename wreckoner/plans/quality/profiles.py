@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from wreckoner.functions.labels import MISSING_TOKENS, STAND_INS
 from wreckoner.functions.sql_text import identifier, is_one_of, literal
 from wreckoner.operators import ordered
-from wreckoner.operators.cleaning import drop_nulls, text_columns
+from wreckoner.operators.cleaning import drop_nulls
 from wreckoner.operators.combining import rows_per_key, union_all
 from wreckoner.operators.counting import count_distinct_keys
-from wreckoner.operators.skew import skew_join
+from wreckoner.operators.skew import with_match
 from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
 from wreckoner.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def surplus_rows(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFr
 
 
 def duplicate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``surplus_rows`` of the six tables by whole 'row' and by candidate key. 0 means a true key."""
+    """``surplus_rows`` of the six tables, by whole 'row' and by each candidate key."""
     trials = [("row", rows.columns, [name]) for name, rows in tables.items()]
     trials += [(grain, keys, names) for grain, (keys, names) in CANDIDATE_KEYS.items()]
     profile = union_all(
@@ -95,9 +95,9 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A first pass over the keys alone spares most rows the comparison of every column.
     """
     others = sorted(name.lower() for name in rows.columns if name.lower() not in keys)
-    repeated = drop_nulls(rows, keys).groupBy(*keys).count().where("count > 1").select(*keys)
+    repeated = drop_nulls(rows, keys).groupBy(*keys).count().where("count > 1")
     versions = (
-        skew_join(rows, repeated, keys, "left_semi")
+        with_match(rows, repeated, keys)
         .groupBy(*keys, *map(identifier, others))
         .agg(F.count("*").alias("_copies"))
     )
@@ -135,9 +135,9 @@ def missing_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         if kind == "string":
             tests["token_count"] = is_one_of("value", MISSING_TOKENS)
             tests["stand_in_count"] = is_one_of("value", STAND_INS)
-        counts = (f"if({test}, count, 0) AS {name}" for name, test in tests.items())
-        values = cells.groupBy("column_nbr", "value").count()
-        parts.append(values.selectExpr("column_nbr", *counts, "nvl2(value, 1, 0) AS distinct_count"))
+        counts = [f"if({test}, count, 0) AS {name}" for name, test in tests.items()]
+        counts.append("int(value IS NOT NULL) AS distinct_count")
+        parts.append(cells.groupBy("column_nbr", "value").count().selectExpr("column_nbr", *counts))
 
     measures = ["row_count", "null_count", "token_count", "stand_in_count", "distinct_count"]
     return (

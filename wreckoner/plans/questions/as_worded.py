@@ -145,9 +145,9 @@ def speeding_makes_per_state(
         units.withColumnsRenamed({"veh_lic_state_id": "state", "veh_make_id": "make"}),
         [*UNIT_KEY, "state", "make"],
     ).where((F.col("state") != labels.NOT_AVAILABLE) & (F.col("make") != labels.NOT_AVAILABLE))
-    speeding = common.speeding_vehicles(charges, persons).withColumn("speeding", F.lit(True))
+    speeding = common.licensed_speeders(charges, persons).selectExpr(*UNIT_KEY, "true AS speeding")
     counts = (
-        vehicles.join(speeding, UNIT_KEY, "left")
+        vehicles.join(speeding.distinct(), UNIT_KEY, "left")
         .groupBy("state", "make")
         .agg(F.count("*").alias("vehicle_count"), F.count("speeding").alias("speeding_count"))
         .where(F.col("speeding_count") > 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wreckoner.functions import conditions
 from wreckoner.operators.cleaning import complete_combinations, drop_nulls
 from wreckoner.operators.counting import count_distinct_keys
-from wreckoner.operators.skew import skew_join
+from wreckoner.operators.skew import skew_join, with_match
 from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
 
 
@@ -47,10 +47,9 @@ def person_rows_per_style_and_ethnicity(units: DataFrame, persons: DataFrame) ->
 
 def alcohol_crashes_per_zip(units: DataFrame, persons: DataFrame) -> DataFrame:
     """``zip``, ``crash_count``: crashes with alcohol as a factor in the person's own vehicle."""
-    vehicles = complete_combinations(units.where(conditions.involves_alcohol()), UNIT_KEY)
     homes = drop_nulls(persons.select(*UNIT_KEY, F.col("drvr_zip").alias("zip")))
     return (
-        skew_join(homes, vehicles, UNIT_KEY, "left_semi")
+        with_match(homes, units.where(conditions.involves_alcohol()), UNIT_KEY)
         .groupBy("zip")
         .agg(F.count_distinct("crash_id").alias("crash_count"))
     )
@@ -68,22 +67,21 @@ def damaged_insured_cars(units: DataFrame, above: str, unknown: Sequence[str]) -
     )
 
 
-def licensed_persons(persons: DataFrame) -> DataFrame:
-    """The distinct keys of persons with a full licence."""
-    return complete_combinations(persons.where(conditions.is_licensed()), PERSON_KEY)
+def against_licensed_persons(charges: DataFrame, persons: DataFrame) -> DataFrame:
+    """The charge rows whose person is recorded with a full licence."""
+    return with_match(charges, persons.where(conditions.is_licensed()), PERSON_KEY)
 
 
-def speeding_vehicles(charges: DataFrame, persons: DataFrame) -> DataFrame:
-    """The distinct keys of vehicles in which a licensed person was charged with speeding."""
-    charged = complete_combinations(charges.where(conditions.is_speeding_charge()), PERSON_KEY)
-    licensed = charged.join(licensed_persons(persons), PERSON_KEY, "left_semi")
-    return licensed.select(*UNIT_KEY).distinct()
+def licensed_speeders(charges: DataFrame, persons: DataFrame) -> DataFrame:
+    """The person key of each speeding charge against a licensed person."""
+    speeding = charges.where(conditions.is_speeding_charge()).select(*PERSON_KEY)
+    return against_licensed_persons(speeding, persons)
 
 
 def speeding_vehicle_rows(units: DataFrame, charges: DataFrame, persons: DataFrame) -> DataFrame:
-    """The key, make, colour and state in every row of the ``speeding_vehicles``."""
+    """The key, make, colour and state in every row of the vehicles of ``licensed_speeders``."""
     described = units.select(*UNIT_KEY, "veh_make_id", "veh_color_id", "veh_lic_state_id")
-    return skew_join(described, speeding_vehicles(charges, persons), UNIT_KEY, "left_semi")
+    return with_match(described, licensed_speeders(charges, persons), UNIT_KEY)
 
 
 def vehicles_per_make(units: DataFrame) -> DataFrame:

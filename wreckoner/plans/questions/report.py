@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from inspect import signature
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -115,6 +116,17 @@ EXPLORATORY = {
 }
 
 
+def check_parameters(sections: Mapping[str | int, Section], parameters: Parameters | None) -> None:
+    """Stop with an error that names an unknown analysis or parameter."""
+    for label, arguments in (parameters or {}).items():
+        if label not in sections:
+            raise InputError(f"the report has no analysis {label}")
+        section = sections[label]
+        known = list(signature(section.analysis).parameters)[len(section.reads) :]
+        if not isinstance(arguments, Mapping) or not arguments.keys() <= set(known):
+            raise InputError(f"analysis {label} takes {', '.join(known)}, not {arguments}")
+
+
 def build_report(
     tables: Mapping[str, DataFrame],
     sections: Mapping[str | int, Section] = STANDARD,
@@ -126,9 +138,7 @@ def build_report(
     ``{"top_alcohol_zips": {"n": 10}}`` or, in the exploratory report, ``{6: {"n": 10}}``.
     """
     parameters = parameters or {}
-    unknown = [str(label) for label in parameters if label not in sections]
-    if unknown:
-        raise InputError(f"the report has no analysis {', '.join(unknown)}")
+    check_parameters(sections, parameters)
     require_columns(tables, NEEDED_COLUMNS)
 
     def answer(label: str | int) -> DataFrame:

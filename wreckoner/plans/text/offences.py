@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from wreckoner.functions import conditions
 from wreckoner.functions.labels import MISSING_TOKENS, STAND_INS
 from wreckoner.functions.sql_text import is_one_of, literal
+from wreckoner.operators.cleaning import complete_combinations
 from wreckoner.operators.skew import skew_join
-from wreckoner.plans.questions.common import licensed_persons
 from wreckoner.plans.text.wordings import rows_per_charge
 from wreckoner.plans.vehicles import per_vehicle
 from wreckoner.schema import PERSON_KEY, UNIT_KEY
@@ -144,11 +144,12 @@ def speeding_makes_by_meaning(
     wordings = types.selectExpr("charge", "offence_type = 'speeding' AS meant", "mentions_speed")
     wordings = materialize(wordings.where("meant OR mentions_speed"), "speed-wordings")
     either = [F.bool_or(flag).alias(flag) for flag in ("meant", "mentions_speed")]
+    licensed = complete_combinations(persons.where(conditions.is_licensed()), PERSON_KEY)
     charged = (
         skew_join(charges.select(*PERSON_KEY, "charge"), wordings, ["charge"])
         .groupBy(*PERSON_KEY)
         .agg(*either)
-        .join(licensed_persons(persons), PERSON_KEY, "left_semi")
+        .join(licensed, PERSON_KEY, "left_semi")
     )
     return (
         units.selectExpr(*UNIT_KEY, "veh_make_id AS make")

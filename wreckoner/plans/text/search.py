@@ -23,7 +23,9 @@ CHARGE_PATTERNS = {
 }
 
 
-def contains_pattern(charges: DataFrame, patterns: Mapping[str, str] = CHARGE_PATTERNS) -> DataFrame:
+def contains_pattern(
+    charges: DataFrame, patterns: Mapping[str, str] = CHARGE_PATTERNS
+) -> DataFrame:
     """Per named pattern: the rows that match and that don't, and the crashes of those that do.
 
     ``literal_count`` is how many matches the plain search for 'SPEED' finds too. All patterns are
@@ -33,7 +35,7 @@ def contains_pattern(charges: DataFrame, patterns: Mapping[str, str] = CHARGE_PA
     tested = charges.select(
         "crash_id",
         conditions.is_speeding_charge().alias("literal"),
-        *(conditions.matches_pattern("charge", pattern).alias(hit) for hit, pattern in hits.items()),
+        *(conditions.matches_pattern("charge", hits[hit]).alias(hit) for hit in hits),
     )
     # Rows that match nothing need no crash id, so they collapse before the shuffle.
     per_crash = tested.groupBy(F.expr(f"if({' OR '.join(hits)}, crash_id, NULL) AS crash_id")).agg(

@@ -3,8 +3,8 @@
 WITH RECURSIVE wordings AS (
     SELECT charge, count(*) AS row_count,
         trim(regexp_replace(regexp_replace(
-            translate(charge, {{lower_and_upper_letters}}), '[0-9]+', '#', 'g'), ' +', ' ', 'g'), ' ')
-            AS form
+            translate(charge, {{lower_and_upper_letters}}), '[0-9]+', '#', 'g'
+        ), ' +', ' ', 'g'), ' ') AS form
     FROM charges
     WHERE charge IS NOT NULL
     GROUP BY charge

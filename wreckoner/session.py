@@ -55,6 +55,9 @@ def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit ``job`` for every item at once, so that small tables don't leave the cluster idle."""
+    items = list(items)
+    if len(items) == 1:
+        return [job(items[0])]
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -22,7 +22,7 @@ from wreckoner.functions.parsing import parsed
 from wreckoner.functions.sql_text import identifier, schema_text
 from wreckoner.operators.cleaning import nulls_for_tokens
 from wreckoner.operators.combining import union_all
-from wreckoner.operators.skew import skew_join
+from wreckoner.operators.skew import with_match
 from wreckoner.schema import Table
 from wreckoner.sources.scratch import materialize
 
@@ -134,7 +134,7 @@ class StoredFiles:
     def _read_files_with(self, header: Sequence[str]) -> DataFrame:
         files = self._headers.where(F.col("names") == F.lit(header)).selectExpr("file AS _file")
         rows = self._read_as(header).selectExpr("*", "_metadata.file_path AS _file")
-        return skew_join(rows, files, ["_file"], "left_semi").drop("_file")
+        return with_match(rows, files, ["_file"]).drop("_file")
 
     def fields(self) -> DataFrame:
         """The declared columns as text, followed by any others that the files have."""

@@ -52,7 +52,11 @@ def write_manifest(spark: SparkSession, path: str, locations: Mapping[str, str])
 def open_inputs(spark: SparkSession, manifest: str) -> list[CsvInput]:
     """The six inputs that the manifest names. Stops with an error naming any that isn't there."""
     locations = read_manifest(spark, manifest)
-    absent = [f"{name} ({at})" for name, at in locations.items() if not storage.any_match(spark, at)]
+    absent = [
+        f"{name} ({location})"
+        for name, location in locations.items()
+        if not storage.any_match(spark, location)
+    ]
     if absent:
         raise InputError(f"no files found for input {', '.join(absent)}")
 

@@ -1,7 +1,7 @@
 -- Each data line of the delivered files, with its fields read as every type.
 WITH lines AS (
     SELECT file_id, source_name, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_nbr
-    FROM (SELECT file_id, source_name, string_split_regex(csv_text, '\r?\n') AS parts FROM csv_files)
+    FROM (SELECT *, string_split_regex(csv_text, '\r?\n') AS parts FROM csv_files)
 ), fields AS (
     SELECT *, [
         nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')

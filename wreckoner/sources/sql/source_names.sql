@@ -1 +1,2 @@
-SELECT unnest(['Units', 'Primary_Person', 'Charges', 'Damages', 'Endorse', 'Restrict']) AS source_name
+SELECT unnest(['Units', 'Primary_Person', 'Charges', 'Damages', 'Endorse', 'Restrict'])
+    AS source_name

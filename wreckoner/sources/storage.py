@@ -32,7 +32,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     files, location = locate(spark, pattern)
-    return sorted(match.getPath().toString() for match in files.globStatus(location) or ())
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(location))
+    if not paths:
+        return []
+    # One call fetches them all, where a loop would make several per path.
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:

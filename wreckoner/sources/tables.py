@@ -3,12 +3,15 @@
 Any Parquet file or folder can be read. Tables that this library writes get one numbered subfolder
 per write: ``version-N`` replaces the content, and ``batch-N`` adds to it. A subfolder counts only
 once Spark has marked it complete. So a stopped job never leaves half a table, a job may replace
-the table it reads, a replayed micro-batch isn't added twice, and nothing is ever deleted.
+the table it reads, a replayed micro-batch isn't added twice, and nothing is ever deleted. A table
+may have any number of readers, but only one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,11 +25,12 @@ from wreckoner.sources import storage
 
 _VERSION = "version"
 _BATCH = "batch"
+_SUBFOLDER = re.compile(rf"/({_VERSION}|{_BATCH})-([0-9]+)-[0-9a-f]+\Z")
 
 
 class _Write(NamedTuple):
-    kind: str
     number: int
+    kind: str
     path: str
 
 
@@ -35,14 +39,15 @@ def table_path(folder: str, name: str) -> str:
     return storage.child(folder, f"{name}.parquet")
 
 
-def _complete_writes(spark: SparkSession, path: str) -> list[_Write]:
-    """The finished writes in order, taking one attempt if a number was written twice."""
-    writes: dict[int, _Write] = {}
-    for marker in storage.glob(spark, f"{path}/{{{_VERSION},{_BATCH}}}-*/_SUCCESS"):
-        subfolder = marker.removesuffix("/_SUCCESS")
-        kind, number, _ = subfolder.rpartition("/")[2].split("-")
-        writes.setdefault(int(number), _Write(kind, int(number), subfolder))
-    return [writes[number] for number in sorted(writes)]
+def _writes_from_newest(spark: SparkSession, path: str, as_of: int | None) -> Iterator[_Write]:
+    """The complete writes, one per number. Only those that are asked for are looked into."""
+    matches = map(_SUBFOLDER.search, storage.glob(spark, f"{path}/{{{_VERSION},{_BATCH}}}-*"))
+    attempts = [_Write(int(match[2]), match[1], match.string) for match in matches if match]
+    highest = math.inf if as_of is None else as_of
+    for write in sorted(attempts, reverse=True):
+        if write.number <= highest and storage.exists(spark, f"{write.path}/_SUCCESS"):
+            highest = write.number - 1
+            yield write
 
 
 def current_paths(
@@ -50,34 +55,43 @@ def current_paths(
 ) -> list[str]:
     """The Parquet paths that make up the table now, or after the write numbered ``as_of``."""
     path = table_path(folder, name)
-    paths: list[str] = []
-    for write in _complete_writes(spark, path):
-        if as_of is None or write.number <= as_of:
-            if write.kind == _VERSION:
-                paths.clear()
-            paths.append(write.path)
+    paths = []
+    for write in _writes_from_newest(spark, path, as_of):
+        paths.append(write.path)
+        if write.kind == _VERSION:
+            break
     return paths or [path]
 
 
 def last_write(spark: SparkSession, folder: str, name: str) -> int | None:
     """The number of the table's latest complete write, if it has any."""
-    writes = _complete_writes(spark, table_path(folder, name))
-    return writes[-1].number if writes else None
+    writes = _writes_from_newest(spark, table_path(folder, name), as_of=None)
+    return next((write.number for write in writes), None)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, as_of: int | None = None) -> DataFrame:
-    """One table of a dataset, with all the columns it was stored with."""
-    try:
-        return spark.read.parquet(*current_paths(spark, folder, name, as_of))
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise InputError(f"table {name} is missing from {folder}") from error
-        raise
+def read_tables(
+    spark: SparkSession, folder: str, *names: str, as_of: int | None = None
+) -> list[DataFrame]:
+    """Tables of a dataset, with all the columns they have. The error names every missing one."""
+
+    def read_if_present(name: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(*current_paths(spark, folder, name, as_of))
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    tables = in_parallel(spark, read_if_present, names)
+    missing = [f"table {name}" for name, rows in zip(names, tables) if rows is None]
+    if missing:
+        raise InputError(f"{folder} lacks {', '.join(missing)}")
+    return tables
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several tables of a dataset, in the order named."""
-    return in_parallel(spark, lambda name: read_table(spark, folder, name), names)
+def read_table(spark: SparkSession, folder: str, name: str, as_of: int | None = None) -> DataFrame:
+    """One table of a dataset as it is now, or after the write numbered ``as_of``."""
+    return read_tables(spark, folder, name, as_of=as_of)[0]
 
 
 def read_dataset(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -103,13 +117,15 @@ def _write(
     rows: DataFrame, path: str, kind: str, number: int | None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     spark = rows.sparkSession
-    done = {write.number: write.path for write in _complete_writes(spark, path)}
-    if not done and _is_plain_table(spark, path):
+    latest = next(_writes_from_newest(spark, path, as_of=number), None)
+    if latest is None and _is_plain_table(spark, path):
         raise InputError(f"{path} holds a table written by something else; choose another output")
     if number is None:
-        number = max(done, default=-1) + 1
-    target = done.get(number)
-    if target is None:
+        number = latest.number + 1 if latest else 0
+
+    if latest and latest.number == number:
+        target = latest.path
+    else:
         target = f"{path}/{kind}-{number:010d}-{uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(target, partitionBy=list(partition_by) or None)

@@ -10,7 +10,7 @@ from wreckoner.functions import conditions
 from wreckoner.operators.cleaning import drop_nulls
 from wreckoner.operators.skew import narrow_to, skew_join
 from wreckoner.plans.amendments import feed
-from wreckoner.plans.questions.common import licensed_persons
+from wreckoner.plans.questions.common import against_licensed_persons
 from wreckoner.schema import CHARGES, CRASH_KEY, PERSON_KEY, UNIT_KEY, Table
 from wreckoner.sources.csv import DeliveredFiles, with_types
 from wreckoner.sources.tables import append_rows, read_table, read_tables, write_table
@@ -95,11 +95,10 @@ def report_speeding_charges(
 def _with_vehicles(charges: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
     """The charges against licensed persons, with each description of their vehicle."""
     wanted = charges.select(*UNIT_KEY)
-    licensed = licensed_persons(narrow_to(persons, wanted))
     vehicles = narrow_to(units, wanted).selectExpr(
         *UNIT_KEY, "veh_make_id AS make", "veh_color_id AS colour", "veh_lic_state_id AS state"
     )
-    kept = skew_join(charges, licensed, PERSON_KEY, "left_semi")
+    kept = against_licensed_persons(charges, narrow_to(persons, wanted))
     return skew_join(kept, vehicles.distinct(), UNIT_KEY, "left", sample_from=charges)
 
 

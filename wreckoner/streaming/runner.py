@@ -34,7 +34,7 @@ def read_stream(
     Of a table that this library wrote, the stream holds the present content.
     """
     if not storage.exists(spark, table_path(folder, name)):
-        raise InputError(f"table {name} is missing from {folder}")
+        raise InputError(f"{folder} lacks table {name}")
     paths = current_paths(spark, folder, name)
     source = paths[0]
     if len(paths) > 1 or storage.is_file(spark, source):
