@@ -17,7 +17,7 @@ from wreckoner.errors import InputError
 from wreckoner.functions.labels import MISSING_TOKENS
 from wreckoner.plans.ingest import queries
 from wreckoner.schema import DAMAGES, PERSONS, TABLES, UNITS
-from wreckoner.sources.csv import StoredFiles, header_faults, read_typed
+from wreckoner.sources.csv import DeliveredFiles, StoredFiles, header_faults, read_typed
 from wreckoner.sources.manifest import open_inputs
 from wreckoner.sources.tables import read_dataset, read_table
 
@@ -155,6 +155,23 @@ def test_every_data_line_lands_in_exactly_one_output(spark, awkward, awkward_dir
         assert dict(sound[table.name].dtypes) == table.columns
 
 
+def test_endless_lines_are_judged_like_any_other(spark, tmp_path):
+    note = 'GATE, "OLD" ' * 30_000
+    quoted = '"' + note.replace('"', '""') + '"'
+    lines = [HEADERS["Damages"], f"1,{quoted}", f"2,{quoted}" + ",x" * 30_000]
+    folder = store(tmp_path / "in", csv_files=delivered(("Damages", "\n".join(lines))))
+    faulty = queries.csv_quarantine(spark, folder, output=str(tmp_path))
+    assert_rows(faulty, [(0, 3, "Damages", "field_count", None, lines[2])])
+    assert_rows(read_table(spark, str(tmp_path), "damages"), [(1, note)])
+
+
+def test_odd_characters_stay_within_their_line(spark, tmp_path):
+    lines = [HEADERS["Damages"], "1,a\uffffb", '2,""""""', "3,a\rb", "4,\0x", '5,"open', "6,#"]
+    folder = store(tmp_path, csv_files=delivered(("Damages", "\n".join(lines))))
+    rows = read_typed(DeliveredFiles(read_table(spark, folder, "csv_files"), DAMAGES))
+    assert_rows(rows, enumerate(["a\ufffdb", '""', "a\rb", "\0x", "open", "#"], start=1))
+
+
 def test_merging_the_same_files_again_adds_nothing(spark, awkward_dir, awkward_manifest, tmp_path):
     output = str(tmp_path)
     first = queries.delivery_append(spark, awkward_dir, output=output)

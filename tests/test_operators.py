@@ -82,6 +82,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, as_if_la
     assert sum(sizes) == 30_000 and max(sizes) < 6_000
 
 
+def test_a_hot_key_is_reduced_before_it_is_shuffled(spark, as_if_large):
+    def is_shuffled_whole(key: str) -> bool:
+        rows = skew.clustered(spark.range(3_000).selectExpr(f"{key} AS k"), ["k"])
+        return "Repartition" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+    assert is_shuffled_whole("id DIV 20")
+    assert not is_shuffled_whole("if(id % 3 = 0, 0, id)")
+
+
 def test_an_ordered_scan_carries_values_across_the_cuts_of_hot_groups(spark, as_if_large):
     random = Random(1)
     keys = ["hot"] * 300 + [None] * 120 + [f"small {n % 40}" for n in range(100)]

@@ -50,7 +50,6 @@ def test_only_the_two_top_lists_are_broadcast_for_question_8(spark):
         ("makes_by_casualty_rank", 1),
         ("top_state_by_gender_ties", 1),
         ("top_alcohol_zips_ties", 2),
-        ("top_speeding_makes_ties", 5),
         ("factor_outcomes", 1),
         ("contains_pattern", 1),
     ],
@@ -59,6 +58,15 @@ def test_a_result_used_twice_is_computed_once(spark, name, scans):
     assert plan_of(spark, name).count("FileScan") == scans
 
 
+def test_question_8_with_ties_reads_each_table_once_after_storing_its_totals(spark):
+    scans = re.findall(r"FileScan.*sf0.01/(\w+).parquet", plan_of(spark, "top_speeding_makes_ties"))
+    assert sorted(scans) == ["charges", "persons", "units"]
+
+
+def test_without_hot_keys_each_table_is_shuffled_once(spark):
+    assert plan_of(spark, "top_offence_states").count("Exchange hashpartitioning(crash_id") == 2
+
+
 def test_the_cube_expands_after_its_last_large_shuffle(spark):
     above_expansion = plan_of(spark, "casualty_cube").split("Generate")[0]
     assert above_expansion.count("Exchange") == 1

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wreckoner.operators.skew import null_safe_join
+from wreckoner.operators.skew import fits_broadcast, null_safe_join, skew_join
+from wreckoner.sources.scratch import materialize
 
 
 def best_first(measure: str, key: str) -> list[Column]:
@@ -24,21 +25,28 @@ def top_n(rows: DataFrame, measure: str, key: str, n: int) -> DataFrame:
     return rows.orderBy(*best_first(measure, key)).limit(n)
 
 
+def _largest_measures(rows: DataFrame, measure: str, n: int) -> DataFrame:
+    return rows.select(measure).orderBy(F.desc_nulls_last(measure)).limit(n)
+
+
 def top_n_with_ties(rows: DataFrame, measure: str, n: int) -> DataFrame:
-    """The first ``n`` rows and all that tie with the last of them."""
-    return rank_band(rows, measure, 1, n, "_rank").drop("_rank")
+    """The first ``n`` rows and all that tie with the last of them.
+
+    The ``n`` largest measures are broadcast to pick the rows, so any number of tied rows stay
+    where they are. Both uses of ``rows`` share its last shuffle.
+    """
+    wanted = F.broadcast(_largest_measures(rows, measure, n))
+    return null_safe_join(rows, wanted, [measure], "left_semi")
 
 
 def rank_band(rows: DataFrame, measure: str, first: int, last: int, name: str) -> DataFrame:
     """The rows ranked ``first`` to ``last``, with their rank as ``name``.
 
-    The ``last`` largest measures settle every rank in the band. Only they are ranked, and then
-    broadcast to pick the rows, so any number of tied rows stay where they are.
+    The ``last`` largest measures settle every rank in the band, so only they are ranked. They then
+    pick the rows as in ``top_n_with_ties``.
     """
     ranks = (
-        rows.select(measure)
-        .orderBy(F.desc_nulls_last(measure))
-        .limit(last)
+        _largest_measures(rows, measure, last)
         .withColumn(name, F.rank().over(Window.orderBy(F.desc_nulls_last(measure))).cast("bigint"))
         .where(F.col(name) >= first)
         .distinct()
@@ -77,7 +85,7 @@ def with_rank(rows: DataFrame, measure: str, name: str, within: Sequence[str] =
     """Every row with its rank as ``name``, overall or among the rows alike in ``within``.
 
     Only the distinct measures are put in order. Counts that sum to N have fewer than sqrt(2N) + 1
-    distinct values, however many rows there are. ``rows`` is read twice.
+    distinct values, however many rows there are. ``rows`` should be cheap to read again.
     """
     larger = (
         Window.partitionBy(*within)
@@ -86,8 +94,13 @@ def with_rank(rows: DataFrame, measure: str, name: str, within: Sequence[str] =
     )
     rank = F.coalesce(F.sum("_tied").over(larger), F.lit(0)) + 1
     tiers = rows.groupBy(*within, measure).agg(F.count("*").alias("_tied"))
-    ranks = tiers.select(*within, measure, rank.alias(name))
-    return null_safe_join(rows, ranks, [*within, measure])
+    # Inside a struct, null equals null.
+    tier = F.struct(*within, measure).alias("_tier")
+    ranks = tiers.select(tier, rank.alias(name))
+    if not fits_broadcast(ranks):
+        # Spark expects as many ranks as rows until it has measured them.
+        ranks = materialize(ranks, "ranks")
+    return skew_join(rows.select("*", tier), ranks, ["_tier"]).drop("_tier")
 
 
 def keep_top_n(rows: DataFrame, column: str, leaders: DataFrame, key: str) -> DataFrame:

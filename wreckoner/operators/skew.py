@@ -9,20 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wreckoner.functions.sql_text import identifier
+from wreckoner.operators.cleaning import drop_nulls
 from wreckoner.session import HOT_KEY_ROWS, shuffle_tasks
 
 PIECES = "_pieces"
 _SALT = "_salt"
 
-# A key outside the 1,000 largest holds under 0.1% of the rows, and is joined without salt.
-_MAX_HOT_KEYS = 1_000
-# How often a key that is just hot is expected to appear in the sample.
+# Pieces land on tasks at random, so they are kept well below a task's fair share of the rows.
+_PIECES_PER_SHARE = 8
+# How often the smallest key that can be hot is expected to appear in the sample.
 _SAMPLED_PER_HOT_KEY = 50
 
 
@@ -35,7 +39,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on ``keys`` in which null matches null."""
+    """An inner, left, semi or anti join on ``keys`` in which null matches null."""
     twins = {key: f"_right_{place}" for place, key in enumerate(keys)}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
@@ -55,28 +59,42 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, each with the ``PIECES`` to split it into.
 
-    Returns None if there are none. The list comes from a sample, has a fixed upper size and is
-    held as local data, so every use of it sees the same keys even after an executor is lost.
+    A key is hot if it has over half of a task's fair share of the rows, so there are fewer than
+    two per task; if there are none, the result is None. The list comes from a sample and is held
+    as local data, so every use of it sees the same keys even after an executor is lost.
     """
-    if fits_broadcast(rows):
-        return None
     spark = rows.sparkSession
-    hot_rows = HOT_KEY_ROWS.get(spark)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
-    most_pieces = 4 * shuffle_tasks(spark)
-    times_hot = F.col("count") / (fraction * hot_rows)
-    found = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .count()
-        .where(times_hot >= 1)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(4 * times_hot), F.lit(most_pieces)).alias(PIECES))
-        .toArrow()
+    tasks, least_rows = shuffle_tasks(spark), HOT_KEY_ROWS.get(spark)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    total_then_largest = (
+        sample.groupingSets([list(keys), []], *keys)
+        .agg(F.expr("grouping_id() > 0 AS _is_total"), F.expr("count(*) AS _rows"))
+        .where(F.col("_rows") >= fraction * least_rows)
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        .take(2 * tasks)
     )
-    return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
+    hot = []
+    for key in total_then_largest[1:]:
+        fair_shares = tasks * key["_rows"] / total_then_largest[0]["_rows"]
+        if fair_shares > 0.5:
+            hot.append({**key.asDict(True), PIECES: ceil(_PIECES_PER_SHARE * fair_shares)})
+    if not hot:
+        return None
+    schema = to_arrow_schema(sample.withColumn(PIECES, F.lit(0)).schema)
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(hot, schema)))
+
+
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a complete key, laid out for several steps that all group or join on it.
+
+    If no key is hot, the rows are shuffled by key once and those steps need no shuffle of their
+    own. Otherwise they are left where they are, and each step reduces them before it shuffles.
+    """
+    rows = drop_nulls(rows, keys)
+    if fits_broadcast(rows) or hot_keys(rows, keys) is not None:
+        return rows
+    return rows.repartition(*keys)
 
 
 def skew_join(
@@ -97,9 +115,8 @@ def skew_join(
     table that it derives from as ``sample_from``.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(lookup, keys, how)
-    hot = hot_keys(rows if sample_from is None else sample_from, keys)
+    sampled = rows if sample_from is None else sample_from
+    hot = None if fits_broadcast(lookup) else hot_keys(sampled, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
 

@@ -10,7 +10,7 @@ from wreckoner.operators import ordered
 from wreckoner.operators.cleaning import drop_nulls
 from wreckoner.operators.combining import union_all
 from wreckoner.operators.ranking import with_rank
-from wreckoner.operators.skew import skew_join
+from wreckoner.operators.skew import clustered, skew_join
 from wreckoner.plans.vehicles import casualty_counts, per_vehicle
 from wreckoner.schema import CHARGES, CRASH_KEY, PERSON_KEY, UNIT_KEY
 from wreckoner.sources.scratch import materialize
@@ -95,9 +95,10 @@ def charge_details(charges: DataFrame, units: DataFrame, persons: DataFrame) ->
     of_vehicle = ["veh_make_id", "veh_color_id", "veh_lic_state_id"]
     of_person = ["drvr_lic_type_id", "drvr_zip"]
     charges = drop_nulls(charges, PERSON_KEY).select(*CHARGES.columns)
-    vehicles = units.select(*UNIT_KEY, *of_vehicle).distinct()
-    people = persons.select(*PERSON_KEY, *of_person).distinct()
-    details = skew_join(charges.distinct(), people, PERSON_KEY, sample_from=charges)
+    vehicles = clustered(units.select(*UNIT_KEY, *of_vehicle), UNIT_KEY).distinct()
+    people = clustered(persons.select(*PERSON_KEY, *of_person), PERSON_KEY).distinct()
+    details = clustered(charges, PERSON_KEY).distinct()
+    details = skew_join(details, people, PERSON_KEY, sample_from=charges)
     details = skew_join(details, vehicles, UNIT_KEY, sample_from=charges)
     return details.select(*CHARGES.columns, *of_vehicle, *of_person)
 

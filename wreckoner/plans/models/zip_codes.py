@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions
+from wreckoner.operators.skew import clustered
 from wreckoner.plans.vehicles import per_vehicle
 from wreckoner.schema import UNIT_KEY
 from wreckoner.session import in_parallel
@@ -26,9 +27,9 @@ def vehicles_per_zip(
 ) -> DataFrame:
     """Per five-digit ``zip``: its ``vehicle_count``, and how many have a row passing each test."""
     vehicles = per_vehicle(units, *(conditions.ever(test).alias(n) for n, test in tests.items()))
+    homes = persons.selectExpr(*UNIT_KEY, "drvr_zip AS zip")
     counts = (
-        persons.where(F.col("drvr_zip").rlike(r"\A[0-9]{5}\z"))
-        .select(*UNIT_KEY, F.col("drvr_zip").alias("zip"))
+        clustered(homes.where(F.col("zip").rlike(r"\A[0-9]{5}\z")), UNIT_KEY)
         .distinct()
         .join(vehicles, UNIT_KEY)
         .groupBy("zip")

@@ -14,7 +14,7 @@ from wreckoner.functions import conditions, labels
 from wreckoner.operators.cleaning import complete_combinations, drop_nulls
 from wreckoner.operators.counting import id_bit, id_block
 from wreckoner.operators.ranking import position_band_per_group, rank_band
-from wreckoner.operators.skew import skew_join
+from wreckoner.operators.skew import clustered, skew_join
 from wreckoner.plans.questions import common
 from wreckoner.plans.vehicles import casualty_counts, per_vehicle
 from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
@@ -141,10 +141,9 @@ def speeding_makes_per_state(
     units: DataFrame, charges: DataFrame, persons: DataFrame, n: int = 5
 ) -> DataFrame:
     """Question 8 for each registration state: its ``n`` makes with most licensed speeders."""
-    vehicles = complete_combinations(
-        units.withColumnsRenamed({"veh_lic_state_id": "state", "veh_make_id": "make"}),
-        [*UNIT_KEY, "state", "make"],
-    ).where((F.col("state") != labels.NOT_AVAILABLE) & (F.col("make") != labels.NOT_AVAILABLE))
+    described = units.selectExpr(*UNIT_KEY, "veh_lic_state_id AS state", "veh_make_id AS make")
+    recorded = (F.col("state") != labels.NOT_AVAILABLE) & (F.col("make") != labels.NOT_AVAILABLE)
+    vehicles = clustered(described.where(recorded), UNIT_KEY).distinct()
     speeding = common.licensed_speeders(charges, persons).selectExpr(*UNIT_KEY, "true AS speeding")
     counts = (
         vehicles.join(speeding.distinct(), UNIT_KEY, "left")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions
-from wreckoner.operators.cleaning import complete_combinations, drop_nulls
+from wreckoner.operators.cleaning import drop_nulls
 from wreckoner.operators.counting import count_distinct_keys
-from wreckoner.operators.skew import skew_join, with_match
+from wreckoner.operators.skew import clustered, skew_join, with_match
 from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
 
 
@@ -32,7 +32,7 @@ def injuries_in_fatal_vehicles(units: DataFrame) -> DataFrame:
 
 def persons_with_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Each person row's key and ``ethnicity``, once per ``body_style`` of its vehicle."""
-    styles = complete_combinations(units, [*UNIT_KEY, "veh_body_styl_id"])
+    styles = clustered(drop_nulls(units.select(*UNIT_KEY, "veh_body_styl_id")), UNIT_KEY).distinct()
     people = drop_nulls(persons, ["prsn_ethnicity_id"]).select(*PERSON_KEY, "prsn_ethnicity_id")
     return skew_join(people, styles, UNIT_KEY).withColumnsRenamed(
         {"veh_body_styl_id": "body_style", "prsn_ethnicity_id": "ethnicity"}

@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from wreckoner.functions import conditions
 from wreckoner.functions.labels import MISSING_TOKENS
 from wreckoner.functions.sql_text import is_one_of
-from wreckoner.operators.cleaning import (
-    complete_combinations,
-    drop_duplicates,
-    drop_nulls,
-    nulls_for_tokens,
-)
+from wreckoner.operators.cleaning import drop_duplicates, drop_nulls, nulls_for_tokens
 from wreckoner.operators.combining import repeat_rows, rows_per_key
 from wreckoner.operators.ranking import nth_per_group, position_band, top_n_with_ties
+from wreckoner.operators.skew import clustered
 from wreckoner.plans.questions import common, standard
 from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
+from wreckoner.sources.scratch import materialize
 
 
 def _recorded(rows: DataFrame, *columns: str) -> DataFrame:
@@ -107,23 +104,23 @@ def top_speeding_makes_ties(
     """
     described = ["veh_color_id", "veh_lic_state_id", "veh_make_id"]
     units = _recorded(units, *described)
-    descriptions = complete_combinations(units, [*UNIT_KEY, *described])
-    charge_counts = (
-        complete_combinations(_recorded(charges, "charge"), [*PERSON_KEY, "charge"])
-        .groupBy(*UNIT_KEY)
-        .count()
-    )
-    per_state = (
-        descriptions.join(charge_counts, UNIT_KEY)
-        .groupBy("veh_lic_state_id")
-        .agg(F.sum("count").alias("count"))
-    )
-    per_colour = descriptions.groupBy("veh_color_id").count()
-
-    # Ties leave the two lists without a fixed size, so Spark measures them before it broadcasts.
-    speeding = (
-        common.speeding_vehicle_rows(units, charges, persons)
-        .join(top_n_with_ties(per_colour, "count", colours), "veh_color_id", "left_semi")
-        .join(top_n_with_ties(per_state, "count", states), "veh_lic_state_id", "left_semi")
+    descriptions = clustered(units.select(*UNIT_KEY, *described), UNIT_KEY).distinct()
+    worded = drop_nulls(_recorded(charges, "charge").select(*PERSON_KEY, "charge"))
+    charge_counts = clustered(worded, UNIT_KEY).distinct().groupBy(*UNIT_KEY).count()
+    totals = (
+        descriptions.join(charge_counts, UNIT_KEY, "left")
+        .groupBy("veh_color_id", "veh_lic_state_id")
+        .agg(F.count("*").alias("descriptions"), F.sum("count").alias("charges"))
     )
+    # Ties leave the two lists without a fixed size. Storing the totals behind both lets Spark
+    # check their size before it broadcasts them.
+    totals = materialize(totals, "label-totals")
+
+    speeding = common.speeding_vehicle_rows(units, charges, persons)
+    for label, measure, n in (
+        ("veh_color_id", "descriptions", colours),
+        ("veh_lic_state_id", "charges", states),
+    ):
+        per_label = drop_nulls(totals, [measure]).groupBy(label).agg(F.sum(measure).alias(measure))
+        speeding = speeding.join(top_n_with_ties(per_label, measure, n), label, "left_semi")
     return top_n_with_ties(common.vehicles_per_make(speeding), "vehicle_count", makes)

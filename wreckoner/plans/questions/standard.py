@@ -15,6 +15,7 @@ from wreckoner.functions import conditions, labels
 from wreckoner.operators.cleaning import complete_combinations, drop_duplicates
 from wreckoner.operators.counting import count_distinct_keys
 from wreckoner.operators.ranking import keep_top_n, nth_per_group, rank_band, top_n
+from wreckoner.operators.skew import clustered
 from wreckoner.plans.questions import common
 from wreckoner.schema import CRASH_KEY, UNIT_KEY
 
@@ -92,14 +93,16 @@ def top_vehicle_colours(units: DataFrame, n: int = 10) -> DataFrame:
 
 def top_offence_states(units: DataFrame, charges: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` non-numeric registration states whose vehicles got most distinct citations."""
-    registrations = (
-        units.where(conditions.is_non_numeric("veh_lic_state_id"))
-        .select(*UNIT_KEY, F.col("veh_lic_state_id").alias("state"))
-        .distinct()
+    lettered = units.where(conditions.is_non_numeric("veh_lic_state_id"))
+    registrations = clustered(lettered.selectExpr(*UNIT_KEY, "veh_lic_state_id AS state"), UNIT_KEY)
+    citations = (
+        clustered(charges.select(*UNIT_KEY, "citation_nbr"), UNIT_KEY)
+        .groupBy(*UNIT_KEY)
+        .agg(F.count_distinct("citation_nbr").alias("citations"))
     )
-    citations = charges.groupBy(*UNIT_KEY).agg(F.count_distinct("citation_nbr").alias("citations"))
     counts = (
-        registrations.join(citations, UNIT_KEY)
+        registrations.distinct()
+        .join(citations, UNIT_KEY)
         .groupBy("state")
         .agg(F.sum("citations").alias("offence_count"))
     )

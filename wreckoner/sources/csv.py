@@ -28,6 +28,8 @@ from wreckoner.sources.scratch import materialize
 
 _DIALECT = {"escape": '"'}
 _MAX_HEADER_LAYOUTS = 50
+# Spark's CSV parser raises an error on a line with more fields than this.
+_PARSER_MAX_FIELDS = 20_480
 
 
 def _as_text(names: Sequence[str]) -> str:
@@ -40,6 +42,18 @@ def _header_names(line: Column) -> Column:
     return F.transform(names, lambda name: F.btrim(name, F.lit('" \r\ufeff')))
 
 
+def _parsable(line: Column, width: int) -> Column:
+    """The line without the two things that Spark's parser can't take.
+
+    Too many fields would fail the job, so a very long line's surplus ones are reduced to one. The
+    noncharacter U+FFFF would spill the rest of the line into the next, so it becomes U+FFFD.
+    """
+    declared_fields = rf'\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{width}}}'
+    shortened = F.regexp_substr(line, F.lit(declared_fields))
+    line = F.coalesce(F.when(F.octet_length(line) >= _PARSER_MAX_FIELDS, shortened), line)
+    return F.replace(line, F.lit("\uffff"), F.lit("\ufffd"))
+
+
 def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert the text columns named in ``types``; a field that doesn't fit becomes null."""
     return fields.selectExpr(
@@ -78,12 +92,13 @@ class DeliveredFiles:
         """
         lines = (
             self._files()
-            .selectExpr("file_id", r"posexplode(split(csv_text, '\r?\n')) AS (place, line)")
+            .selectExpr("file_id", r"split(replace(csv_text, '\r\n', '\n'), '\n') AS lines")
+            .selectExpr("file_id", "posexplode_outer(lines) AS (place, line)")
             .where("place > 0 AND trim(line) != ''")
             .selectExpr("file_id", "place + 1L AS line_nbr", "line")
         )
         fields = F.from_csv(
-            "line",
+            _parsable(F.col("line"), len(self.table.columns)),
             _as_text([*self.table.columns, "ragged_line"]),
             {**_DIALECT, "columnNameOfCorruptRecord": "ragged_line"},
         )
