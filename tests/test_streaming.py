@@ -42,6 +42,14 @@ def forget_last_commit(output: Path) -> None:
         file.unlink()
 
 
+def forget_last_write(output: Path) -> None:
+    """Leave the output as if the job had died while it wrote its last micro-batch's result."""
+    forget_last_commit(output)
+    table = next(output.glob("progress/*")).name
+    for marker in sorted(output.glob(f"{table}.parquet/*/_SUCCESS"))[-1:]:
+        marker.unlink()
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_stream_resumes_and_replays_without_losing_or_doubling(spark, awkward, tmp_path, name):
     folder, output = tmp_path / "in", tmp_path / "out"
@@ -58,7 +66,9 @@ def test_a_stream_resumes_and_replays_without_losing_or_doubling(spark, awkward,
     with settings(spark, FREQUENT_COMPACTION):
         assert_matches_sql(run_after(0, 1), str(folder), name)
         forget_last_commit(output)
-        assert_matches_sql(run_after(2, 3), str(folder), name)
+        assert_matches_sql(run_after(2), str(folder), name)
+        forget_last_write(output)
+        assert_matches_sql(run_after(3), str(folder), name)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

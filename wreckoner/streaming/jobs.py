@@ -48,7 +48,7 @@ def count_crashes_by_gender_state(persons: DataFrame, output: str, name: str) ->
         ranked = counts.withColumn("state_rank", F.rank().over(states).cast("bigint"))
         write_table(ranked, output, name, number=number)
 
-    return sinks.once_per_batch(first_seen(crashes), update, output, name)
+    return sinks.stateful_batches(first_seen(crashes), update, output, name)
 
 
 def count_alcohol_crashes_by_zip(
@@ -67,7 +67,8 @@ def count_alcohol_crashes_by_zip(
         counts = sinks.totals_after(new, ["zip"], output, name, number)
         write_table(counts, output, name, number=number)
 
-    return sinks.once_per_batch(first_seen(matches.select("zip", "crash_id")), update, output, name)
+    new_crashes = first_seen(matches.select("zip", "crash_id"))
+    return sinks.stateful_batches(new_crashes, update, output, name)
 
 
 def report_speeding_charges(
@@ -78,18 +79,16 @@ def report_speeding_charges(
     Every micro-batch looks at ``units`` and ``persons`` as they are then stored in ``stored_dir``.
     """
     speeding = drop_nulls(charges.where(conditions.is_speeding_charge()), PERSON_KEY)
+    arrivals = f"{name}_arrivals"
 
     def update(batch: DataFrame, number: int) -> None:
+        # Once stored, the batch can be read repeatedly and has a known size for planning joins.
+        arrived = append_rows(batch, output, arrivals, number=number)
         units, persons = read_tables(batch.sparkSession, stored_dir, "units", "persons")
-        try:
-            # Once cached and counted, the batch has a known size for planning the joins.
-            batch.persist().count()
-            append_rows(_with_vehicles(batch, units, persons), output, name, number=number)
-        finally:
-            batch.unpersist()
+        append_rows(_with_vehicles(arrived, units, persons), output, name, number=number)
 
     new_charges = first_seen(speeding.select(*PERSON_KEY, "charge"))
-    return sinks.once_per_batch(new_charges, update, output, name)
+    return sinks.stateful_batches(new_charges, update, output, arrivals)
 
 
 def _with_vehicles(charges: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:

@@ -23,18 +23,17 @@ def appending(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", table_path(folder, name))
 
 
-def once_per_batch(rows: DataFrame, step: Step, folder: str, name: str) -> DataStreamWriter:
-    """Run ``step(batch, number)``, which writes the table ``name``, on a stateful stream.
+def stateful_batches(rows: DataFrame, step: Step, folder: str, name: str) -> DataStreamWriter:
+    """Run ``step(batch, number)``, which reads each batch once, to write the table ``name``.
 
-    A replayed batch whose write is already complete is only computed, because that is what saves
-    the stream's state.
+    The stream's state is saved by computing the batch. A replay skips a write that is already
+    complete, so then the batch is computed here.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         if last_write(batch.sparkSession, folder, name) == number:
             batch.write.format("noop").mode("append").save()
-        else:
-            step(batch, number)
+        step(batch, number)
 
     return rows.writeStream.foreachBatch(run)
 
