@@ -184,6 +184,15 @@ def test_merging_the_same_files_again_adds_nothing(spark, awkward_dir, awkward_m
     assert_rows(again, expected)
 
 
+def test_a_delivery_with_a_new_column_widens_the_table(spark, tmp_path):
+    folder = store(tmp_path / "in", damages=[{"crash_id": 1, "damaged_property": "GATE"}] * 2)
+    text = "OWNER,CRASH_ID,DAMAGED_PROPERTY\n,1,GATE\nCITY,1,GATE\n"
+    manifest = manifest_of(tmp_path / "files", [("Damages", text)])
+    queries.delivery_append(spark, folder, manifest=manifest, output=str(tmp_path))
+    merged = read_table(spark, str(tmp_path), "damages")
+    assert_rows(merged, [(1, "GATE", None), (1, "GATE", None), (1, "GATE", "CITY")])
+
+
 def test_the_command_line_runs_and_saves_any_query(spark, tmp_path):
     command = ["run", "top_vehicle_colours", data_dir("sf0.001"), "--set", "n=3"]
     assert cli.main([*command, "--save", str(tmp_path)]) == 0

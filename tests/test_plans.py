@@ -16,7 +16,9 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def final_plan(result) -> str:
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # Subqueries print their own first draft too, indented below its heading.
+    return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 
 
 def plan_of(spark, name: str) -> str:
@@ -50,7 +52,8 @@ def test_only_the_two_top_lists_are_broadcast_for_question_8(spark):
         ("makes_by_casualty_rank", 1),
         ("top_state_by_gender_ties", 1),
         ("top_alcohol_zips_ties", 2),
-        ("factor_outcomes", 1),
+        ("ethnicity_shares_by_body_style", 2),
+        ("circumstance_itemsets", 1),
         ("contains_pattern", 1),
     ],
 )

@@ -17,6 +17,11 @@ def ascii_upper(text: Column) -> Column:
     )
 
 
+def ascii_lower(text: Column) -> Column:
+    """Turn A-Z to lower case and leave every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def spelling_form(text: Column) -> Column:
     """Ignore case, spacing and the values of numbers: 'rule  12.5 ' becomes 'RULE #.#'."""
     without_numbers = F.regexp_replace(ascii_upper(text), "[0-9]+", "#")

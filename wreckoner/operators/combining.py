@@ -25,6 +25,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_columns_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``other`` first, null where it lacks one, and then its own."""
+    return union_all([other.where("false"), rows])
+
+
 def rows_per_key(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key found in any table, with a column per table that counts its rows."""
     marked = (rows.selectExpr(*keys, f"true AS {name}") for name, rows in tables.items())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions, labels
@@ -82,25 +82,23 @@ def factor_outcomes(units: DataFrame) -> DataFrame:
         F.collect_set(conditions.known_label(column, labels.NO_ENTRY))
         for column in ("contrib_factr_1_id", "contrib_factr_2_id")
     ]
-    # Every vehicle also counts under a null factor, whose row then holds the grand totals.
+    # A vehicle's set holds each label once, however many rows it has.
     vehicles = per_vehicle(units, *casualty_counts(), F.array_union(*factors).alias("factors"))
     listed = vehicles.selectExpr(
-        "*",
-        "explode(array_append(factors, CAST(NULL AS string))) AS factor",
-        "1 AS vehicle_count",
-        "int(deaths > 0) AS fatal",
+        "*", "explode(factors) AS factor", "1 AS vehicle_count", "int(deaths > 0) AS fatal"
     )
     sums = ["vehicle_count", "deaths", "injuries", "fatal"]
-    totals = count_distinct_keys(listed, ["factor"], CRASH_KEY, "crash_count", sums)
+    per_factor = count_distinct_keys(listed, ["factor"], CRASH_KEY, "crash_count", sums)
 
-    def among_others(count: str) -> Column:
-        one_row_per_label = Window.partitionBy()
-        return F.max(count).over(one_row_per_label) - F.col(count)
+    def vehicles_in(rows: DataFrame) -> Column:
+        return count_distinct_keys(rows, [], UNIT_KEY, "vehicles").scalar()
 
+    others_risk = F.try_divide(
+        vehicles_in(units.where(conditions.has_death())) - F.col("fatal"),
+        vehicles_in(units) - F.col("vehicle_count"),
+    )
     own_risk = F.col("fatal") / F.col("vehicle_count")
-    others_risk = F.try_divide(among_others("fatal"), among_others("vehicle_count"))
-    compared = totals.withColumn("relative_risk", F.try_divide(own_risk, others_risk))
-    return drop_nulls(compared, ["factor"]).select(
+    return per_factor.withColumn("relative_risk", F.try_divide(own_risk, others_risk)).select(
         "factor", "vehicle_count", "crash_count", "deaths", "injuries", "relative_risk"
     )
 

@@ -49,7 +49,8 @@ def twice_reported_crashes(units: DataFrame, minutes: float = 30) -> DataFrame:
     """Pairs of crashes that have the same vehicle at most ``minutes`` apart.
 
     Time is cut into overlapping windows of twice that length, and only crashes that share a
-    vehicle and a window are compared. Their number is within a constant factor of the matches.
+    vehicle and a window are compared. All crashes in either half of a window match each other, so
+    the comparisons grow no faster than the rows and the matches.
     """
     limit = int(minutes * 60 * MICROS_PER_SECOND)
     step = (limit // MICROS_PER_SECOND + 1) * MICROS_PER_SECOND

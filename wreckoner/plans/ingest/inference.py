@@ -66,11 +66,13 @@ def load_with_inferred_types(
     column_types = write_table(infer_types(spark, inputs), output, "column_types")
     types: dict[str, dict[str, str]] = {}
     for source, column, inferred, _ in column_types.collect():
-        types.setdefault(source, {})[column.lower()] = _CANDIDATES.get(inferred, "string")
+        types.setdefault(source, {})[column] = _CANDIDATES.get(inferred, "string")
+
+    def read(files: CsvInput) -> DataFrame:
+        fields, inferred = files.fields(), types[files.table.source_name]
+        return with_types(fields, {name: inferred[name.upper()] for name in fields.columns})
 
     present = [files for files in inputs if files.table.source_name in types]
-    typed = in_parallel(
-        spark, lambda files: with_types(files.fields(), types[files.table.source_name]), present
-    )
+    typed = in_parallel(spark, read, present)
     write_dataset(spark, {files.table.name: rows for files, rows in zip(present, typed)}, output)
     return column_types

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.errors import InputError
 from wreckoner.functions.sql_text import identifier, literal
-from wreckoner.operators.combining import new_rows, union_all
+from wreckoner.operators.combining import new_rows, union_all, with_columns_of
 from wreckoner.operators.counting import count_distinct_keys
 from wreckoner.plans.questions import report
 from wreckoner.schema import CRASH_KEY, TABLES, Table
@@ -107,19 +107,19 @@ def merge_inputs(
     """Write each stored table plus the delivered rows that it doesn't have yet, and count them.
 
     Each table changes all at once and a row is added only if it is absent, so the job can be
-    stopped and run again. If ``output`` is ``stored_dir``, only the new rows are written.
+    stopped and run again. If ``output`` is ``stored_dir`` and the files bring no new column, only
+    the new rows are written.
     """
     stored = read_dataset(spark, stored_dir)
 
     def merge(files: CsvInput) -> DataFrame:
         name = files.table.name
         before = stored[name]
-        # Stacking under an empty frame lines up the columns, which either side may have more of.
-        delivered = materialize(union_all([before.limit(0), read_typed(files)]), "delivered")
+        delivered = materialize(with_columns_of(read_typed(files), before), "delivered")
         if output == stored_dir and delivered.dtypes == before.dtypes:
             after = before.union(append_rows(new_rows(delivered, before), output, name))
         else:
-            widened = union_all([before, delivered.limit(0)])
+            widened = with_columns_of(before, delivered)
             after = write_table(widened.union(new_rows(delivered, widened)), output, name)
         return union_all(
             [

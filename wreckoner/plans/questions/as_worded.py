@@ -21,7 +21,10 @@ from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
 
 
 def fatal_crashes_by_gender(persons: DataFrame) -> DataFrame:
-    """Question 1 for every gender: crashes, crashes in which such a person died, and the dead."""
+    """Question 1 for every gender: crashes, crashes in which such a person died, and the dead.
+
+    All three are distinct counts, taken in one pass with blocks of crash ids as bit sets.
+    """
     killed = conditions.or_false(F.col("prsn_injry_sev_id") == labels.KILLED)
     # Survivors need no person key, so far fewer rows are left of them to shuffle.
     facts = persons.select(
@@ -79,11 +82,11 @@ def ethnicity_shares_by_body_style(units: DataFrame, persons: DataFrame) -> Data
         F.count_distinct(*PERSON_KEY).alias("person_count")
     )
 
-    # The windows see one row per pair of labels, however many people there are.
+    # Each window sees one row per label, however many people there are.
     in_style = Window.partitionBy("body_style")
     total = F.sum("person_count")
     style_share = F.col("person_count") / total.over(in_style)
-    overall_share = total.over(Window.partitionBy("ethnicity")) / total.over(Window.partitionBy())
+    overall_share = total.over(Window.partitionBy("ethnicity")) / counts.agg(total).scalar()
     rank = F.rank().over(in_style.orderBy(F.desc("person_count")))
     return counts.withColumns(
         {

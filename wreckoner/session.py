@@ -32,6 +32,11 @@ BYTES_PER_BATCH = Setting("spark.wreckoner.bytesPerBatch", 256 * 2**30)
 BATCHES_PER_COMPACTION = Setting("spark.wreckoner.batchesPerCompaction", 32)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wreckoner.errors import InputError
 from wreckoner.functions.parsing import parsed
 from wreckoner.functions.sql_text import identifier, schema_text
+from wreckoner.functions.text import ascii_lower
 from wreckoner.operators.cleaning import nulls_for_tokens
 from wreckoner.operators.combining import union_all
 from wreckoner.operators.skew import with_match
@@ -38,7 +39,7 @@ def _as_text(names: Sequence[str]) -> str:
 
 def _header_names(line: Column) -> Column:
     """The lower-case column names in a header line, without quotes or a byte order mark."""
-    names = F.split(F.lower(line), r',(?=[^"]*(?:"[^"]*"[^"]*)*\z)')
+    names = F.split(ascii_lower(line), r',(?=[^"]*(?:"[^"]*"[^"]*)*\z)')
     return F.transform(names, lambda name: F.btrim(name, F.lit('" \r\ufeff')))
 
 

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.errors import InputError
+from wreckoner.session import is_local
 from wreckoner.sources.storage import child, locate
 
 _MATERIALIZED: list[str] = []
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
     return _single_machine_folder()
 

@@ -144,6 +144,7 @@ def total_daily_casualties(units: DataFrame, output: str, name: str) -> DataStre
         arrived = sinks.log_changes(batch, _fold_vehicle_days, output, memory, number)
         changes = _daily_shares(arrived, 1)
         if number > 0:
+            # The calendar bounds this list, and as constants the days reach the scan.
             days = [row.crash_date for row in arrived.select("crash_date").distinct().collect()]
             earlier = read_table(batch.sparkSession, output, memory, as_of=number - 1)
             earlier = earlier.where(F.col("crash_date").isin(days))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wreckoner.errors import InputError
 from wreckoner.functions.sql_text import schema_text
 from wreckoner.operators import kernels
-from wreckoner.session import BYTES_PER_BATCH
+from wreckoner.session import BYTES_PER_BATCH, is_local
 from wreckoner.sources import storage
 from wreckoner.sources.tables import current_paths, table_path
 
@@ -76,5 +76,9 @@ def start(
     It stops once it has caught up, unless ``every`` gives an interval such as '1 minute'.
     """
     job = job.trigger(processingTime=every) if every else job.trigger(availableNow=True)
-    with _defaults(spark, _STATE_ON_DISK):
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every partition has state stores of its own, and one machine has no use for 200 of each.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, defaults):
         return job.start(checkpointLocation=storage.child(output, f"progress/{name}"))
