@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.definitions import sql_definition
@@ -90,6 +92,33 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session of its own with these settings, for use beside others."""
+    session = spark.newSession()
+    for key, value in values.items():
+        session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[Callable]:
+    """Start ``check`` for the parameters of all selected tests that use the requesting fixture.
+
+    Small Spark jobs leave most cores idle, so a few run at a time. The function that is yielded
+    takes one test's parameters, waits for its check, and raises what that raised.
+    """
+    pool = ThreadPoolExecutor(5)
+    running = {
+        frozenset(item.callspec.params.items()): pool.submit(check, **item.callspec.params)
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    }
+    try:
+        yield lambda **parameters: running[frozenset(parameters.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def in_any_order(rows: Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples in a fixed order that tolerates nulls and ignores fractions."""
 

@@ -7,8 +7,16 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings
+from pyspark.sql import SparkSession
+
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    session_with,
+    side_by_side,
+)
 from wreckoner.errors import InputError
 from wreckoner.sources.tables import append_rows, read_table, write_table
 from wreckoner.streaming import queries
@@ -50,28 +58,44 @@ def forget_last_write(output: Path) -> None:
         marker.unlink()
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_resumes_and_replays_without_losing_or_doubling(spark, awkward, tmp_path, name):
-    folder, output = tmp_path / "in", tmp_path / "out"
-    shuffled = {table: Random(6).sample(rows, len(rows)) for table, rows in awkward.items()}
-    for table in awkward.keys() - STREAMED_TABLES[name]:
-        deliver(folder, table, 0, awkward[table])
+def stop_and_resume(spark: SparkSession, tables: dict, workspace: Path, name: str) -> None:
+    """Deliver the rows shuffled and in parts, with a failure before each of the last two."""
+    folder, output = workspace / "in", workspace / "out"
+    shuffled = {table: Random(6).sample(rows, len(rows)) for table, rows in tables.items()}
+    for table in tables.keys() - STREAMED_TABLES[name]:
+        deliver(folder, table, 0, tables[table])
 
-    def run_after(*numbers: int):
+    def check_after(*numbers: int) -> None:
         for number in numbers:
             for table in STREAMED_TABLES[name]:
                 deliver(folder, table, number, shuffled[table][number::DELIVERIES])
-        return getattr(queries, name)(spark, str(folder), output=str(output))
-
-    with settings(spark, FREQUENT_COMPACTION):
-        assert_matches_sql(run_after(0, 1), str(folder), name)
-        forget_last_commit(output)
-        assert_matches_sql(run_after(2), str(folder), name)
-        forget_last_write(output)
-        assert_matches_sql(run_after(3), str(folder), name)
+        result = getattr(queries, name)(spark, str(folder), output=str(output))
+        assert_matches_sql(result, str(folder), name)
+
+    check_after(0, 1)
+    forget_last_commit(output)
+    check_after(2)
+    forget_last_write(output)
+    check_after(3)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.fixture(scope="module")
+def recovery(request, spark, awkward, tmp_path_factory):
+    workspace = tmp_path_factory.mktemp("streams")
+
+    def check(name: str) -> None:
+        stop_and_resume(session_with(spark, FREQUENT_COMPACTION), awkward, workspace / name, name)
+
+    with side_by_side(request, check) as outcome:
+        yield outcome
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_stream_resumes_and_replays_without_losing_or_doubling(recovery, name):
+    recovery(name=name)
+
+
 def test_amendments_without_a_key_are_set_aside(spark, awkward, awkward_dir, tmp_path):
     queries.stream_latest_amendments(spark, awkward_dir, output=str(tmp_path))
     keyless = [r for r in awkward["unit_amendments"] if None in (r["crash_id"], r["unit_nbr"])]

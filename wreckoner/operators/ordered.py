@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,22 @@ from wreckoner.sources.scratch import materialize
 _RANGE = "_range"
 
 
+class Output(Protocol):
+    """A column that a scan can compute over a whole group, or piece together from its ranges."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        """The value when the window holds the whole group."""
+
+    def summary(self, place: Column) -> Column:
+        """Aggregate: what the other ranges need to know of this one. ``place`` orders its rows."""
+
+    def carried(self, summary: str, ranges: WindowSpec) -> Column:
+        """What a range takes over from the others, given a window over their summaries."""
+
+    def resumed(self, rows: WindowSpec, carried: Column) -> Column:
+        """The value when the window holds one range, given what that range took over."""
+
+
 @dataclass(frozen=True)
 class RunningTotal:
     """The sum of a non-null ``value`` up to and including the row."""
@@ -60,9 +77,6 @@ class Neighbour:
         return F.when(at_cut, carried).otherwise(self.over(rows))
 
 
-Output = RunningTotal | Neighbour
-
-
 def position() -> RunningTotal:
     """The row's place in its group, from 1."""
     return RunningTotal(F.lit(1))

@@ -86,5 +86,6 @@ def speeding_vehicle_rows(units: DataFrame, charges: DataFrame, persons: DataFra
 
 def vehicles_per_make(units: DataFrame) -> DataFrame:
     """``make``, ``vehicle_count``: the distinct complete vehicle keys."""
-    makes = units.selectExpr(*UNIT_KEY, "veh_make_id AS make")
-    return count_distinct_keys(makes, ["make"], UNIT_KEY, "vehicle_count")
+    # After a join on the vehicle key, Spark's own distinct count needs no further large shuffle.
+    makes = units.groupBy(F.col("veh_make_id").alias("make"))
+    return makes.agg(F.count_distinct(*UNIT_KEY).alias("vehicle_count"))
