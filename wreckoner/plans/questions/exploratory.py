@@ -15,7 +15,7 @@ from wreckoner.functions.sql_text import is_one_of
 from wreckoner.operators.cleaning import drop_duplicates, drop_nulls, nulls_for_tokens
 from wreckoner.operators.combining import repeat_rows, rows_per_key
 from wreckoner.operators.ranking import nth_per_group, position_band, top_n_with_ties
-from wreckoner.operators.skew import clustered
+from wreckoner.operators.skew import clustered, skew_join
 from wreckoner.plans.questions import common, standard
 from wreckoner.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
 from wreckoner.sources.scratch import materialize
@@ -112,15 +112,16 @@ def top_speeding_makes_ties(
         .groupBy("veh_color_id", "veh_lic_state_id")
         .agg(F.count("*").alias("descriptions"), F.sum("count").alias("charges"))
     )
-    # Ties leave the two lists without a fixed size. Storing the totals behind both lets Spark
-    # check their size before it broadcasts them.
+    # Ties leave the two lists without a fixed size. Storing the totals behind both gives the
+    # joins below a true size to check.
     totals = materialize(totals, "label-totals")
 
-    speeding = common.speeding_vehicle_rows(units, charges, persons)
+    speeding = common.speeding_vehicle_rows(units, charges, persons).distinct()
     for label, measure, n in (
         ("veh_color_id", "descriptions", colours),
         ("veh_lic_state_id", "charges", states),
     ):
         per_label = drop_nulls(totals, [measure]).groupBy(label).agg(F.sum(measure).alias(measure))
-        speeding = speeding.join(top_n_with_ties(per_label, measure, n), label, "left_semi")
+        leaders = top_n_with_ties(per_label, measure, n)
+        speeding = skew_join(speeding, leaders, [label], "left_semi", sample_from=units)
     return top_n_with_ties(common.vehicles_per_make(speeding), "vehicle_count", makes)
