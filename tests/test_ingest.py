@@ -165,6 +165,13 @@ def test_endless_lines_are_judged_like_any_other(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "damages"), [(1, note)])
 
 
+def test_a_delivered_file_without_line_feeds_is_one_faulty_header(spark, tmp_path):
+    text = "\r".join([HEADERS["Damages"], *['1,"GATE, OLD"'] * 100_000])
+    folder = store(tmp_path, csv_files=delivered(("Damages", text)))
+    files = DeliveredFiles(read_table(spark, folder, "csv_files"), DAMAGES)
+    assert_rows(header_faults(files), [("Damages", "0", "damaged_property")])
+
+
 def test_odd_characters_stay_within_their_line(spark, tmp_path):
     lines = [HEADERS["Damages"], "1,a\uffffb", '2,""""""', "3,a\rb", "4,\0x", '5,"open', "6,#"]
     folder = store(tmp_path, csv_files=delivered(("Damages", "\n".join(lines))))

@@ -11,8 +11,10 @@ WITH crashes AS (
     GROUP BY step
 ), months AS (
     SELECT crash_month, count(*) FILTER (delay <= age) AS filed_count,
-        (SELECT coalesce(product(share_filed_before), 1) FROM steps WHERE step > age)
-            AS completeness,
+        (
+            SELECT coalesce(product(share_filed_before ORDER BY step DESC), 1)
+            FROM steps WHERE step > age
+        ) AS completeness,
         count(*) AS recorded_count
     FROM crashes
     GROUP BY crash_month, age

@@ -28,6 +28,8 @@ from wreckoner.schema import Table
 from wreckoner.sources.scratch import materialize
 
 _DIALECT = {"escape": '"'}
+# One field, quoted or not. The pattern never backtracks, so it is linear on lines of any length.
+_FIELD = '(?:"[^"]*+")*+[^,]*+'
 _MAX_HEADER_LAYOUTS = 50
 # Spark's CSV parser raises an error on a line with more fields than this.
 _PARSER_MAX_FIELDS = 20_480
@@ -39,7 +41,7 @@ def _as_text(names: Sequence[str]) -> str:
 
 def _header_names(line: Column) -> Column:
     """The lower-case column names in a header line, without quotes or a byte order mark."""
-    names = F.split(ascii_lower(line), r',(?=[^"]*(?:"[^"]*"[^"]*)*\z)')
+    names = F.regexp_extract_all(F.concat(F.lit(","), ascii_lower(line)), F.lit(f",({_FIELD})"), 1)
     return F.transform(names, lambda name: F.btrim(name, F.lit('" \r\ufeff')))
 
 
@@ -49,8 +51,7 @@ def _parsable(line: Column, width: int) -> Column:
     Too many fields would fail the job, so a very long line's surplus ones are reduced to one. The
     noncharacter U+FFFF would spill the rest of the line into the next, so it becomes U+FFFD.
     """
-    declared_fields = rf'\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{width}}}'
-    shortened = F.regexp_substr(line, F.lit(declared_fields))
+    shortened = F.regexp_substr(line, F.lit(rf"\A(?:{_FIELD},){{{width}}}"))
     line = F.coalesce(F.when(F.octet_length(line) >= _PARSER_MAX_FIELDS, shortened), line)
     return F.replace(line, F.lit("\uffff"), F.lit("\ufffd"))
 
