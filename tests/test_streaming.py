@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import (
+    AS_IF_LARGE,
     arrow_table,
     assert_matches_sql,
     assert_rows,
@@ -96,6 +98,21 @@ def test_a_stream_resumes_and_replays_without_losing_or_doubling(recovery, name)
     recovery(name=name)
 
 
+def test_a_late_report_revises_its_day_when_batches_are_too_large_to_broadcast(spark, tmp_path):
+    day = datetime(2023, 1, 1)
+    first = {"crash_id": 1, "unit_nbr": 1, "crash_ts": day, "filed_ts": datetime(2023, 3, 1)}
+    deliveries = [
+        [{**first, "death_cnt": 1}, {**first, "unit_nbr": 2, "tot_injry_cnt": 4}],
+        [{"crash_id": 2}],
+        [{**first, "death_cnt": 3, "filed_ts": day}],
+    ]
+    session = session_with(spark, AS_IF_LARGE)
+    for number, rows in enumerate(deliveries):
+        deliver(tmp_path / "in", "units", number, rows)
+        days = queries.stream_daily_casualties(session, f"{tmp_path}/in", output=str(tmp_path))
+    assert_rows(days, [(day.date(), 2, 3, 4, 1)])
+
+
 def test_amendments_without_a_key_are_set_aside(spark, awkward, awkward_dir, tmp_path):
     queries.stream_latest_amendments(spark, awkward_dir, output=str(tmp_path))
     keyless = [r for r in awkward["unit_amendments"] if None in (r["crash_id"], r["unit_nbr"])]

@@ -114,6 +114,14 @@ def _fold_vehicle_days(reports: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_revised(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """At least the earlier rows of the vehicles that arrived. The shares of others cancel out."""
+    # The calendar bounds this list, and as constants the days reach the scan.
+    days = [f"DATE '{day}'" for (day,) in arrived.select("crash_date").distinct().collect()]
+    same_days = earlier.where(f"crash_date IN ({', '.join(days) or 'NULL'})")
+    return narrow_to(same_days, arrived.select(*_VEHICLE_DAY))
+
+
 def _daily_shares(vehicle_days: DataFrame, sign: int) -> DataFrame:
     late = f"datediff(filed_date, crash_date) > {_LATE_AFTER_DAYS}"
     return vehicle_days.selectExpr(
@@ -144,11 +152,8 @@ def total_daily_casualties(units: DataFrame, output: str, name: str) -> DataStre
         arrived = sinks.log_changes(batch, _fold_vehicle_days, output, memory, number)
         changes = _daily_shares(arrived, 1)
         if number > 0:
-            # The calendar bounds this list, and as constants the days reach the scan.
-            days = [row.crash_date for row in arrived.select("crash_date").distinct().collect()]
             earlier = read_table(batch.sparkSession, output, memory, as_of=number - 1)
-            earlier = earlier.where(F.col("crash_date").isin(days))
-            before = _fold_vehicle_days(narrow_to(earlier, arrived.select(*_VEHICLE_DAY)))
+            before = _fold_vehicle_days(_possibly_revised(earlier, arrived))
             after = _fold_vehicle_days(before.unionByName(arrived))
             changes = _daily_shares(after, 1).union(_daily_shares(before, -1))
         totals = sinks.totals_after(changes, ["crash_date"], output, name, number)
