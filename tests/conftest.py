@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, store
-from wreckoner.session import build_session
+from tests.support import AS_IF_LARGE, store
+from wreckoner.session import build_session, settings
 
 
 @pytest.fixture(scope="session")

@@ -41,6 +41,8 @@ AS_IF_LARGE = {
 
 def data_dir(scale: str) -> str:
     """The folder of the supplied tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -68,30 +70,12 @@ def store(folder: Path, **tables: Iterable[Mapping]) -> str:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB, with the dataset's tables as views."""
     with duckdb.connect() as connection:
-        for name in COLUMNS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
     """A session of its own with these settings, for use beside others."""
     session = spark.newSession()

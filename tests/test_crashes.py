@@ -7,8 +7,9 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, data_dir, frame, settings
+from tests.support import assert_rows, data_dir, frame
 from wreckoner.plans.crashes import outcomes, queries, trails
+from wreckoner.session import settings
 
 VIN = "ABCDEFGHJ01234567"
 

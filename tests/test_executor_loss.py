@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tests.support import in_any_order, rows_of, run_sql, settings
+from tests.support import in_any_order, rows_of, run_sql
 from wreckoner.definitions import sql_definition
 from wreckoner.plans.amendments import feed
 from wreckoner.plans.crashes import tables, trails
 from wreckoner.plans.text import wordings
+from wreckoner.session import settings
 from wreckoner.sources.tables import read_tables
 
 # The jobs that deal rows out by salts, sampled ranges or generated ids.

@@ -11,12 +11,13 @@ from pathlib import Path
 import pytest
 import yaml
 
-from tests.support import assert_matches_sql, assert_rows, data_dir, rows_of, settings, store
+from tests.support import assert_matches_sql, assert_rows, data_dir, rows_of, store
 from wreckoner import cli
 from wreckoner.errors import InputError
 from wreckoner.functions.labels import MISSING_TOKENS
 from wreckoner.plans.ingest import queries
 from wreckoner.schema import DAMAGES, PERSONS, TABLES, UNITS
+from wreckoner.session import settings
 from wreckoner.sources.csv import DeliveredFiles, StoredFiles, header_faults, read_typed
 from wreckoner.sources.manifest import open_inputs
 from wreckoner.sources.tables import read_dataset, read_table

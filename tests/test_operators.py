@@ -13,8 +13,9 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of
 from wreckoner.operators import cleaning, combining, graph, kernels, ordered, pairs, ranking, skew
+from wreckoner.session import settings
 
 ONE_TASK_PER_PARTITION = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 MEASURES = [("b", 9), ("a", 9), ("c", 5), (None, 5), ("d", 5), ("e", 1), ("f", None), ("g", None)]

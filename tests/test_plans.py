@@ -6,9 +6,10 @@ import re
 
 import pytest
 
-from tests.support import data_dir, settings
+from tests.support import data_dir
 from wreckoner import catalog
 from wreckoner.plans.questions import report
+from wreckoner.session import settings
 from wreckoner.sources.tables import read_dataset
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

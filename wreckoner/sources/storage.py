@@ -45,6 +45,13 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(files.globStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name on the same file system."""
+    files, location = locate(spark, path)
+    if not files.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a manifest."""
     files, location = locate(spark, path)
