@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, store
+from tests.support import assert_rows, run_sql, store
 from wreckoner.errors import InputError
 from wreckoner.sources import scratch, storage
-from wreckoner.sources.tables import append_rows, read_table, write_table
+from wreckoner.sources.tables import append_rows, expire_superseded, read_table, write_table
 
 
 def test_a_failed_write_leaves_the_old_content_and_a_rerun_succeeds(spark, tmp_path):
@@ -20,17 +21,52 @@ def test_a_failed_write_leaves_the_old_content_and_a_rerun_succeeds(spark, tmp_p
     with pytest.raises(PySparkException):
         write_table(failing, folder, "numbers")
     assert_rows(read_table(spark, folder, "numbers"), [(0,), (1,)])
+    assert_rows(spark.read.parquet(f"{folder}/numbers.parquet"), [(0,), (1,)])
 
     write_table(read_table(spark, folder, "numbers").selectExpr("id + 5 AS id"), folder, "numbers")
     assert_rows(read_table(spark, folder, "numbers"), [(5,), (6,)])
 
 
-def test_files_without_a_completion_marker_are_not_read(spark, tmp_path):
+def stop_before_publishing(monkeypatch, rows, folder: str) -> None:
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(storage, "rename", lambda *_: 1 / 0)
+        write_table(rows, folder, "numbers")
+
+
+def test_files_without_a_completion_marker_are_not_read(spark, tmp_path, monkeypatch):
+    stop_before_publishing(monkeypatch, spark.range(2), str(tmp_path))
+    next(tmp_path.glob("numbers.parquet/_writes/*/_SUCCESS")).unlink()
+    with pytest.raises(InputError, match="lacks table numbers"):
+        read_table(spark, str(tmp_path), "numbers")
+
+
+def test_a_complete_write_counts_even_if_its_publication_stopped(spark, tmp_path, monkeypatch):
     folder = str(tmp_path)
     write_table(spark.range(2), folder, "numbers")
-    next(tmp_path.glob("numbers.parquet/*/_SUCCESS")).unlink()
-    with pytest.raises(InputError, match="lacks table numbers"):
-        read_table(spark, folder, "numbers")
+    stop_before_publishing(monkeypatch, spark.range(5, 7), folder)
+    assert_rows(read_table(spark, folder, "numbers"), [(5,), (6,)])
+    append_rows(spark.range(7, 8), folder, "numbers")
+    assert_rows(spark.read.parquet(f"{folder}/numbers.parquet"), [(5,), (6,), (7,)])
+
+
+def test_any_reader_sees_exactly_the_current_rows(spark, tmp_path):
+    folder = str(tmp_path)
+    for write, number in ((write_table, 1), (append_rows, 2), (write_table, 3), (append_rows, 4)):
+        write(spark.range(number, number + 1), folder, "numbers")
+    for reader in (spark.read, spark.read.option("recursiveFileLookup", "true")):
+        assert_rows(reader.parquet(f"{folder}/numbers.parquet"), [(3,), (4,)])
+    assert_rows(run_sql(folder, "FROM numbers"), [(3,), (4,)])
+    assert_rows(pq.read_table(f"{folder}/numbers.parquet"), [(3,), (4,)])
+
+
+def test_only_superseded_writes_of_this_run_expire(spark, tmp_path):
+    folder, writes = str(tmp_path), tmp_path / "numbers.parquet" / "_writes"
+    spark.range(1).write.parquet(str(writes / "version-0000000000-0a"))
+    for size in (2, 3, 4):
+        write_table(spark.range(size), folder, "numbers")
+    expire_superseded(spark, folder, "numbers", as_of=2)
+    assert sorted(int(write.name.split("-")[1]) for write in writes.iterdir()) == [0, 2, 3]
+    assert read_table(spark, folder, "numbers", as_of=2).count() == 3
 
 
 def test_numbered_writes_happen_once_and_earlier_states_stay_readable(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Stored injury totals per make, kept current from the feed without reading the vehicles again.
 
-The table has two partitions. ``grain = 'make'`` holds the totals over rows with a death.
+The table has two parts. ``grain = 'make'`` holds the totals over rows with a death.
 ``grain = 'vehicle'`` holds what each fatal vehicle put into them, which is what an amendment has
 to withdraw. Being one table, the two are always replaced together.
 """
@@ -42,7 +42,8 @@ def _store(totals_from: DataFrame, contributions: DataFrame, folder: str) -> Dat
         contributions.selectExpr("*", "'vehicle' AS grain"),
         totals.selectExpr("*", "'make' AS grain"),
     ]
-    return write_table(union_all(both), folder, TABLE, partition_by=["grain"])
+    # Each grain is written by tasks of its own, so a scan for one skips the files of the other.
+    return write_table(union_all(both), folder, TABLE)
 
 
 def _at_grain(stored: DataFrame, grain: str) -> DataFrame:

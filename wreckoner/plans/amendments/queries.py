@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.plans.amendments import feed, make_totals
-from wreckoner.sources.scratch import scratch_folder
-from wreckoner.sources.tables import read_table, read_tables, write_dataset, write_table
+from wreckoner.sources.scratch import materialize, scratch_folder
+from wreckoner.sources.tables import last_write, read_table, read_tables, write_dataset, write_table
 
 
 def units_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -34,9 +36,9 @@ def make_totals_refresh(
     """
     output = output or scratch_folder(spark, "totals")
     if rebuild:
-        before = make_totals.store_totals(read_table(spark, data_dir, "units"), output)
-    else:
-        before = read_table(spark, output, make_totals.TABLE)
+        make_totals.store_totals(read_table(spark, data_dir, "units"), output)
+    version = last_write(spark, output, make_totals.TABLE)
+    stored = partial(read_table, spark, output, make_totals.TABLE, as_of=version)
     amendments = read_table(spark, data_dir, "unit_amendments")
-    after = make_totals.refresh_totals(before, amendments, output)
-    return make_totals.compare_rankings(before, after)
+    after = make_totals.refresh_totals(stored(), amendments, output)
+    return materialize(make_totals.compare_rankings(stored(), after), "ranking-moves")

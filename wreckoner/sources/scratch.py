@@ -36,14 +36,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{application}/{purpose}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, it also tells
     Spark the true size of the result and lets later steps read only the columns they need.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     _MATERIALIZED.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

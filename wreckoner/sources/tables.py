@@ -1,17 +1,22 @@
 """Parquet tables in a dataset folder, each at ``<folder>/<name>.parquet``.
 
-Any Parquet file or folder can be read. Tables that this library writes get one numbered subfolder
-per write: ``version-N`` replaces the content, and ``batch-N`` adds to it. A subfolder counts only
-once Spark has marked it complete. So a stopped job never leaves half a table, a job may replace
-the table it reads, a replayed micro-batch isn't added twice, and nothing is ever deleted. A table
-may have any number of readers, but only one writer at a time.
+Any Parquet file or folder can be read. The folder of a table that this library writes holds exactly
+its current files, so any Parquet reader can use it too.
+
+Each write first goes to a numbered folder under ``_writes``, which readers ignore: ``version-N``
+replaces the content, and ``batch-N`` adds to it. Only once Spark has marked it complete are its
+files moved up into the table, and those it supersedes moved back to their own write's folder. So a
+stopped job never leaves half a write, a job may replace the table it reads, a replayed micro-batch
+isn't added twice, and earlier states stay readable. ``read_table`` finds a write's files in either
+place, so it is right even after a stop between two moves. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -25,13 +30,19 @@ from wreckoner.sources import storage
 
 _VERSION = "version"
 _BATCH = "batch"
-_SUBFOLDER = re.compile(rf"/({_VERSION}|{_BATCH})-([0-9]+)-[0-9a-f]+\Z")
+_WRITES = "_writes"
+_WRITE_NAME = rf"({_VERSION}|{_BATCH})-([0-9]+)-[0-9a-f]+"
+_MARKER = re.compile(rf"/({_WRITE_NAME})/_SUCCESS\Z")
+_DATA_FILE = re.compile(rf"/(?P<write>{_WRITE_NAME})(?P<separator>[-/])(?P<part>part-[^/]+)\Z")
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
-    path: str
+    name: str
+
+
+_WRITTEN_IN_THIS_RUN: dict[str, list[_Write]] = defaultdict(list)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,15 +50,27 @@ def table_path(folder: str, name: str) -> str:
     return storage.child(folder, f"{name}.parquet")
 
 
-def _writes_from_newest(spark: SparkSession, path: str, as_of: int | None) -> Iterator[_Write]:
-    """The complete writes, one per number. Only those that are asked for are looked into."""
-    matches = map(_SUBFOLDER.search, storage.glob(spark, f"{path}/{{{_VERSION},{_BATCH}}}-*"))
-    attempts = [_Write(int(match[2]), match[1], match.string) for match in matches if match]
-    highest = math.inf if as_of is None else as_of
-    for write in sorted(attempts, reverse=True):
-        if write.number <= highest and storage.exists(spark, f"{write.path}/_SUCCESS"):
-            highest = write.number - 1
-            yield write
+def _current_writes(spark: SparkSession, path: str, as_of: int | None = None) -> list[_Write]:
+    """The complete writes that make up the table, one per number, from the newest."""
+    markers = map(_MARKER.search, storage.glob(spark, f"{path}/{_WRITES}/*/_SUCCESS"))
+    complete = [_Write(int(match[3]), match[2], match[1]) for match in markers if match]
+    current, highest = [], math.inf if as_of is None else as_of
+    for write in sorted(complete, reverse=True):
+        if write.number <= highest:
+            current.append(write)
+            highest = write.number - 1 if write.kind == _BATCH else -1
+    return current
+
+
+def _data_files(spark: SparkSession, path: str) -> list[re.Match]:
+    """The files of all writes, whether they lie in the table or in their write's folder."""
+    files = storage.glob(spark, f"{path}/{{*-part-*,{_WRITES}/*/part-*}}")
+    return list(filter(None, map(_DATA_FILE.search, files)))
+
+
+def _files_of(spark: SparkSession, path: str, writes: Iterable[_Write]) -> list[str]:
+    names = {write.name for write in writes}
+    return [file.string for file in _data_files(spark, path) if file["write"] in names]
 
 
 def current_paths(
@@ -55,18 +78,16 @@ def current_paths(
 ) -> list[str]:
     """The Parquet paths that make up the table now, or after the write numbered ``as_of``."""
     path = table_path(folder, name)
-    paths = []
-    for write in _writes_from_newest(spark, path, as_of):
-        paths.append(write.path)
-        if write.kind == _VERSION:
-            break
-    return paths or [path]
+    writes = _current_writes(spark, path, as_of)
+    if not writes and as_of is not None:
+        raise InputError(f"{path} has no write numbered {as_of} or lower")
+    return _files_of(spark, path, writes) if writes else [path]
 
 
 def last_write(spark: SparkSession, folder: str, name: str) -> int | None:
     """The number of the table's latest complete write, if it has any."""
-    writes = _writes_from_newest(spark, table_path(folder, name), as_of=None)
-    return next((write.number for write in writes), None)
+    writes = _current_writes(spark, table_path(folder, name))
+    return writes[0].number if writes else None
 
 
 def read_tables(
@@ -113,42 +134,51 @@ def require_columns(tables: Mapping[str, DataFrame], needed: Mapping[str, Iterab
         raise InputError(f"the dataset lacks {', '.join(missing)}")
 
 
-def _write(
-    rows: DataFrame, path: str, kind: str, number: int | None, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def _write(rows: DataFrame, path: str, kind: str, number: int | None) -> DataFrame:
     spark = rows.sparkSession
-    latest = next(_writes_from_newest(spark, path, as_of=number), None)
-    if latest is None and _is_plain_table(spark, path):
+    earlier = _current_writes(spark, path, as_of=number)
+    if not earlier and _is_plain_table(spark, path):
         raise InputError(f"{path} holds a table written by something else; choose another output")
     if number is None:
-        number = latest.number + 1 if latest else 0
+        number = earlier[0].number + 1 if earlier else 0
 
-    if latest and latest.number == number:
-        target = latest.path
+    if earlier and earlier[0].number == number:
+        write = earlier[0]
     else:
-        target = f"{path}/{kind}-{number:010d}-{uuid4().hex[:8]}"
+        write = _Write(number, kind, f"{kind}-{number:010d}-{uuid4().hex[:8]}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(target, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(target)
+        writer.parquet(f"{path}/{_WRITES}/{write.name}")
+        _WRITTEN_IN_THIS_RUN[path].append(write)
+    _publish(spark, path)
+    return spark.read.schema(rows.schema).parquet(*_files_of(spark, path, [write]))
+
+
+def _publish(spark: SparkSession, path: str) -> None:
+    """Leave exactly the current files in the table's folder, finishing any interrupted attempt."""
+    current = {write.name for write in _current_writes(spark, path)}
+    leaving, entering = [], []
+    for file in _data_files(spark, path):
+        write, separator, part = file.group("write", "separator", "part")
+        if separator == "-" and write not in current:
+            leaving.append((file.string, f"{path}/{_WRITES}/{write}/{part}"))
+        elif separator == "/" and write in current:
+            entering.append((file.string, f"{path}/{write}-{part}"))
+    for moves in (leaving, entering):
+        in_parallel(spark, lambda move: storage.rename(spark, *move), moves)
 
 
 def _is_plain_table(spark: SparkSession, path: str) -> bool:
-    return storage.is_file(spark, path) or storage.any_match(spark, f"{path}/{{*.parquet,*=*}}")
+    contents = storage.glob(spark, f"{path}/{{*.parquet,*=*}}")
+    return storage.is_file(spark, path) or not all(map(_DATA_FILE.search, contents))
 
 
-def write_table(
-    rows: DataFrame,
-    folder: str,
-    name: str,
-    *,
-    number: int | None = None,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, *, number: int | None = None) -> DataFrame:
     """Replace the table's content with ``rows``, all at once, and return what was written.
 
-    With a ``number``, such as a micro-batch's, the write happens at most once.
+    With a ``number``, such as a micro-batch's, the write happens at most once. A frame that was
+    read from the table before must be read again, with ``as_of``, to be used afterwards.
     """
-    return _write(rows, table_path(folder, name), _VERSION, number, partition_by)
+    return _write(rows, table_path(folder, name), _VERSION, number)
 
 
 def append_rows(rows: DataFrame, folder: str, name: str, *, number: int | None = None) -> DataFrame:
@@ -165,3 +195,17 @@ def write_dataset(
     """Replace several tables side by side and return them as written."""
     written = in_parallel(spark, lambda name: write_table(tables[name], folder, name), tables)
     return dict(zip(tables, written))
+
+
+def expire_superseded(
+    spark: SparkSession, folder: str, name: str, as_of: int | None = None
+) -> None:
+    """Remove the writes of this run that the table no longer needs, now or as of ``as_of``.
+
+    Superseded writes of earlier runs stay under ``_writes``.
+    """
+    path = table_path(folder, name)
+    needed, own = _current_writes(spark, path, as_of), _WRITTEN_IN_THIS_RUN[path]
+    while needed and own and own[0].number < needed[-1].number:
+        files, location = storage.locate(spark, f"{path}/{_WRITES}/{own.pop(0).name}")
+        files.delete(location, True)
