@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -16,12 +18,16 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     frame,
+    rows_of,
     session_with,
     side_by_side,
 )
 from wreckoner.errors import InputError
+from wreckoner.operators.pruning import within_ranges_of
+from wreckoner.schema import CHARGES
 from wreckoner.sources.tables import append_rows, read_table, write_table
-from wreckoner.streaming import queries
+from wreckoner.streaming import jobs, queries, sinks
+from wreckoner.streaming.runner import read_stream, start
 
 STREAMED_TABLES = {
     "stream_csv_ingest": ["csv_files"],
@@ -33,6 +39,7 @@ STREAMED_TABLES = {
     "stream_latest_amendments": ["unit_amendments"],
 }
 DELIVERIES = 4
+BACKDATED = 2
 FREQUENT_COMPACTION = {
     "spark.sql.shuffle.partitions": "2",
     "spark.wreckoner.bytesPerBatch": "1",
@@ -42,7 +49,11 @@ FREQUENT_COMPACTION = {
 
 def deliver(folder: Path, table: str, number: int, rows: list[dict]) -> None:
     (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet" / f"{number}.parquet")
+    file = folder / f"{table}.parquet" / f"{number}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    if number == BACKDATED:
+        a_year_ago = time.time() - 365 * 24 * 3600
+        os.utime(file, (a_year_ago, a_year_ago))
 
 
 def forget_last_commit(output: Path) -> None:
@@ -56,12 +67,14 @@ def forget_last_write(output: Path) -> None:
     """Leave the output as if the job had died while it wrote its last micro-batch's result."""
     forget_last_commit(output)
     table = next(output.glob("progress/*")).name
-    for marker in sorted(output.glob(f"{table}.parquet/*/_SUCCESS"))[-1:]:
-        marker.unlink()
+    markers = output.glob(f"{table}.parquet/_writes/*/_SUCCESS")
+    for marker in sorted(markers, key=os.path.getmtime)[-1:]:
+        for file in [marker, *output.glob(f"{table}.parquet/{marker.parent.name}-*")]:
+            file.unlink()
 
 
 def stop_and_resume(spark: SparkSession, tables: dict, workspace: Path, name: str) -> None:
-    """Deliver the rows shuffled and in parts, with a failure before each of the last two."""
+    """Deliver the rows shuffled and in parts, one backdated, with a failure before the last two."""
     folder, output = workspace / "in", workspace / "out"
     shuffled = {table: Random(6).sample(rows, len(rows)) for table, rows in tables.items()}
     for table in tables.keys() - STREAMED_TABLES[name]:
@@ -73,6 +86,8 @@ def stop_and_resume(spark: SparkSession, tables: dict, workspace: Path, name: st
                 deliver(folder, table, number, shuffled[table][number::DELIVERIES])
         result = getattr(queries, name)(spark, str(folder), output=str(output))
         assert_matches_sql(result, str(folder), name)
+        table = next(output.glob("progress/*")).name
+        assert_rows(spark.read.parquet(f"{output}/{table}.parquet"), rows_of(result))
 
     check_after(0, 1)
     forget_last_commit(output)
@@ -126,3 +141,38 @@ def test_a_table_written_by_the_library_streams_its_present_content(spark, tmp_p
     for write, crash in ((write_table, 1), (write_table, 2), (append_rows, 3)):
         write(frame(spark, "charges", {"crash_id": crash}), folder, "charges")
     assert_rows(queries.stream_dedupe_charges(spark, folder).select("crash_id"), [(2,), (3,)])
+
+
+def test_a_running_stream_sees_rows_appended_later(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+    folder, output = str(tmp_path / "in"), str(tmp_path / "out")
+    write_table(frame(session, "charges", {"crash_id": 1}), folder, "charges")
+    charges = read_stream(session, folder, "charges", CHARGES.columns)
+    job = jobs.pass_on_once(charges, output, "seen")
+    running = start(session, job, output, "seen", every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        append_rows(frame(session, "charges", {"crash_id": 2}), folder, "charges")
+        # The first wait can end on a listing that began before the append.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(read_table(spark, output, "seen").select("crash_id"), [(1,), (2,)])
+
+
+def test_a_compaction_hands_back_only_the_batchs_own_rows(spark, tmp_path):
+    session, folder = session_with(spark, FREQUENT_COMPACTION), str(tmp_path)
+    for number in range(3):
+        batch = session.range(number, number + 2)
+        arrived = sinks.log_changes(batch, lambda rows: rows.distinct(), folder, "log", number)
+    assert_rows(arrived, [(2,), (3,)])
+    assert_rows(sinks.logged_before(session, folder, "log", 2), [(0,), (1,), (2,)])
+
+
+def test_a_batchs_ids_reach_the_scan_as_a_few_narrow_ranges(spark, tmp_path):
+    wanted = spark.range(50_000, 51_000).union(spark.sql("VALUES (7L), (9999999999L), (NULL)"))
+    stored = write_table(spark.range(100_000), str(tmp_path), "ids")
+    nearby = stored.where(within_ranges_of(wanted, "id"))
+    assert nearby.count() == 1_001
+    assert "PushedFilters: [Or(" in nearby._jdf.queryExecution().executedPlan().toString()

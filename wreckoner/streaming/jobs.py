@@ -8,12 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wreckoner.functions import conditions
 from wreckoner.operators.cleaning import drop_nulls
-from wreckoner.operators.skew import narrow_to, skew_join
+from wreckoner.operators.combining import union_all
+from wreckoner.operators.pruning import within_ranges_of
+from wreckoner.operators.skew import narrow_to, skew_join, with_match, without_match
 from wreckoner.plans.amendments import feed
 from wreckoner.plans.questions.common import against_licensed_persons
 from wreckoner.schema import CHARGES, CRASH_KEY, PERSON_KEY, UNIT_KEY, Table
 from wreckoner.sources.csv import DeliveredFiles, with_types
-from wreckoner.sources.tables import append_rows, read_table, read_tables, write_table
+from wreckoner.sources.tables import read_tables
 from wreckoner.streaming import sinks
 from wreckoner.streaming.runner import first_seen
 
@@ -46,7 +48,7 @@ def count_crashes_by_gender_state(persons: DataFrame, output: str, name: str) ->
         counts = sinks.totals_after(new, keys, output, name, number)
         states = Window.partitionBy("gender").orderBy(F.desc("crash_count"))
         ranked = counts.withColumn("state_rank", F.rank().over(states).cast("bigint"))
-        write_table(ranked, output, name, number=number)
+        sinks.replace(ranked, output, name, number)
 
     return sinks.stateful_batches(first_seen(crashes), update, output, name)
 
@@ -65,7 +67,7 @@ def count_alcohol_crashes_by_zip(
     def update(batch: DataFrame, number: int) -> None:
         new = batch.selectExpr("zip", "1L AS crash_count")
         counts = sinks.totals_after(new, ["zip"], output, name, number)
-        write_table(counts, output, name, number=number)
+        sinks.replace(counts, output, name, number)
 
     new_crashes = first_seen(matches.select("zip", "crash_id"))
     return sinks.stateful_batches(new_crashes, update, output, name)
@@ -76,21 +78,28 @@ def report_speeding_charges(
 ) -> DataStreamWriter:
     """Append each new speeding charge of a licensed person, per description of their vehicle.
 
-    Every micro-batch looks at ``units`` and ``persons`` as they are then stored in ``stored_dir``.
+    Every micro-batch looks at ``units`` and ``persons`` as they are then stored in ``stored_dir``,
+    and skips the parts of them whose crash ids are far from its own.
     """
     speeding = drop_nulls(charges.where(conditions.is_speeding_charge()), PERSON_KEY)
     arrivals = f"{name}_arrivals"
 
     def update(batch: DataFrame, number: int) -> None:
         # Once stored, the batch can be read repeatedly and has a known size for planning joins.
-        arrived = append_rows(batch, output, arrivals, number=number)
+        arrived = sinks.replace(batch, output, arrivals, number)
         units, persons = read_tables(batch.sparkSession, stored_dir, "units", "persons")
-        append_rows(_with_vehicles(arrived, units, persons), output, name, number=number)
+        nearby = within_ranges_of(arrived, "crash_id")
+        reported = _with_vehicles(arrived, units.where(nearby), persons.where(nearby))
+        sinks.log_changes(reported, _in_fewer_files, output, name, number)
 
     new_charges = first_seen(speeding.select(*PERSON_KEY, "charge"))
     return sinks.stateful_batches(new_charges, update, output, arrivals)
 
 
+def _in_fewer_files(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
 def _with_vehicles(charges: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
     """The charges against licensed persons, with each description of their vehicle."""
     wanted = charges.select(*UNIT_KEY)
@@ -114,6 +123,12 @@ def _fold_vehicle_days(reports: DataFrame) -> DataFrame:
     )
 
 
+def _compact_vehicle_days(reports: DataFrame) -> DataFrame:
+    """``_fold_vehicle_days`` in files that each hold one span of days."""
+    by_day = _fold_vehicle_days(reports).repartitionByRange(*_VEHICLE_DAY)
+    return by_day.sortWithinPartitions("crash_date")
+
+
 def _possibly_revised(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """At least the earlier rows of the vehicles that arrived. The shares of others cancel out."""
     # The calendar bounds this list, and as constants the days reach the scan.
@@ -149,33 +164,44 @@ def total_daily_casualties(units: DataFrame, output: str, name: str) -> DataStre
     )
 
     def update(batch: DataFrame, number: int) -> None:
-        arrived = sinks.log_changes(batch, _fold_vehicle_days, output, memory, number)
+        folded = _fold_vehicle_days(batch)
+        arrived = sinks.log_changes(folded, _compact_vehicle_days, output, memory, number)
         changes = _daily_shares(arrived, 1)
         if number > 0:
-            earlier = read_table(batch.sparkSession, output, memory, as_of=number - 1)
+            earlier = sinks.logged_before(batch.sparkSession, output, memory, number)
             before = _fold_vehicle_days(_possibly_revised(earlier, arrived))
             after = _fold_vehicle_days(before.unionByName(arrived))
             changes = _daily_shares(after, 1).union(_daily_shares(before, -1))
         totals = sinks.totals_after(changes, ["crash_date"], output, name, number)
-        write_table(totals, output, name, number=number)
+        sinks.replace(totals, output, name, number)
 
     return reports.writeStream.foreachBatch(update)
 
 
 def track_amendments(amendments: DataFrame, output: str, name: str) -> DataStreamWriter:
-    """Keep each amended vehicle's last amendment; read the table through ``current_vehicles``.
+    """Keep a table with the current row of every amended vehicle that isn't deleted.
 
-    Deletions stay in the table, so that an older amendment which arrives late can't undo them.
-    Amendments without a key go to the table ``<name>_rejected``.
+    Deletions are remembered in ``<name>_deleted``, so that an older amendment which arrives late
+    can't undo them. Amendments without a key go to ``<name>_rejected``. Only the vehicles that a
+    micro-batch names are compared; the others are copied over.
     """
+    deleted = f"{name}_deleted"
+
+    def latest_after(arrived: DataFrame, number: int) -> DataFrame:
+        known = arrived.where("false")
+        if number > 0:
+            present, gone = read_tables(known.sparkSession, output, name, deleted, as_of=number - 1)
+            known = union_all([known, present.withColumn("change_type", F.lit("UPSERT")), gone])
+        winners = feed.latest_amendments(arrived.unionByName(with_match(known, arrived, UNIT_KEY)))
+        return winners.unionByName(without_match(known, arrived, UNIT_KEY))
 
     def update(batch: DataFrame, number: int) -> None:
-        append_rows(feed.without_key(batch), output, f"{name}_rejected", number=number)
-        sinks.log_changes(batch, feed.latest_amendments, output, name, number)
+        arrived = sinks.replace(batch, output, f"{name}_arrivals", number)
+        rejected = feed.without_key(arrived)
+        sinks.log_changes(rejected, _in_fewer_files, output, f"{name}_rejected", number)
+        deletions = latest_after(arrived, number).where(~feed.is_upsert())
+        sinks.replace(deletions, output, deleted, number)
+        vehicles = latest_after(arrived, number).where(feed.is_upsert()).drop("change_type")
+        sinks.replace(vehicles, output, name, number)
 
     return amendments.writeStream.foreachBatch(update)
-
-
-def current_vehicles(tracked: DataFrame) -> DataFrame:
-    """The vehicles that exist according to the table kept by ``track_amendments``."""
-    return feed.latest_amendments(tracked).where(feed.is_upsert()).drop("change_type")

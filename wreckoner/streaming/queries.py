@@ -75,5 +75,4 @@ def stream_speeding_charges(spark: SparkSession, data_dir: str, **options) -> Da
 def stream_latest_amendments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep every amended vehicle's current row from a feed that is out of order and repeats."""
     amendments = read_stream(spark, data_dir, "unit_amendments", AMENDMENT_COLUMNS)
-    tracked = _run(spark, partial(jobs.track_amendments, amendments), "amended_units", **options)
-    return jobs.current_vehicles(tracked)
+    return _run(spark, partial(jobs.track_amendments, amendments), "amended_units", **options)

@@ -14,7 +14,7 @@ from wreckoner.functions.sql_text import schema_text
 from wreckoner.operators import kernels
 from wreckoner.session import BYTES_PER_BATCH, is_local
 from wreckoner.sources import storage
-from wreckoner.sources.tables import current_paths, table_path
+from wreckoner.sources.tables import table_path
 
 # State grows with the history, so it lies on disk and only its changes are uploaded.
 _STATE_ON_DISK = {
@@ -23,6 +23,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark silently skips a file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = "365000d"
 _STARTING = Lock()
 
 
@@ -31,17 +33,18 @@ def read_stream(
 ) -> DataFrame:
     """A table's Parquet files as a stream with declared ``columns``, those yet to come included.
 
-    Of a table that this library wrote, the stream holds the present content.
+    A file is taken in whatever its modification time, so backfills count. Of a table that this
+    library wrote, the stream holds the present content and every write completed later.
     """
-    if not storage.exists(spark, table_path(folder, name)):
+    source = table_path(folder, name)
+    if not storage.exists(spark, source):
         raise InputError(f"{folder} lacks table {name}")
-    paths = current_paths(spark, folder, name)
-    source = paths[0]
-    if len(paths) > 1 or storage.is_file(spark, source):
-        # A file stream takes one folder or one pattern.
-        names = ",".join(path.rpartition("/")[2] for path in paths)
-        source = f"{source.rpartition('/')[0]}/{{{names}}}"
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH.get(spark))
+    if storage.is_file(spark, source):
+        # A file stream takes a folder or a pattern.
+        source = storage.child(folder, f"{{{name}.parquet}}")
+    reader = spark.readStream.options(
+        maxBytesPerTrigger=BYTES_PER_BATCH.get(spark), maxFileAge=_ANY_FILE_AGE
+    )
     return reader.schema(schema_text(columns)).parquet(source)
 
 

@@ -7,12 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wreckoner.session import BATCHES_PER_COMPACTION
-from wreckoner.sources.tables import append_rows, last_write, read_table, table_path, write_table
+from wreckoner.sources.tables import (
+    append_rows,
+    expire_superseded,
+    last_write,
+    read_table,
+    table_path,
+    write_table,
+)
 
 Step = Callable[[DataFrame, int], object]
 Fold = Callable[[DataFrame], DataFrame]
@@ -49,14 +56,26 @@ def totals_after(
     return changes.groupBy(*keys).agg(*sums)
 
 
-def log_changes(batch: DataFrame, fold: Fold, folder: str, name: str, number: int) -> DataFrame:
-    """Add a micro-batch to a table whose current rows are ``fold`` of all that it holds.
+def replace(rows: DataFrame, folder: str, name: str, number: int) -> DataFrame:
+    """Make ``rows`` the table's content, and expire what no replay can ask for any more."""
+    written = write_table(rows, folder, name, number=number)
+    expire_superseded(rows.sparkSession, folder, name, as_of=number - 1)
+    return written
 
-    Usually only the batch's own rows are written, and returned. Now and then the whole table is
-    folded and rewritten, so that readers never face more than a few batches.
+
+def log_changes(changes: DataFrame, fold: Fold, folder: str, name: str, number: int) -> DataFrame:
+    """Add a micro-batch's ``changes`` to a table, and return just those, as stored.
+
+    Now and then the earlier rows are first rewritten as their ``fold``, so that readers never face
+    more than a few batches. A micro-batch therefore has two write numbers, the first for that.
     """
-    spark = batch.sparkSession
-    if number == 0 or number % BATCHES_PER_COMPACTION.get(spark):
-        return append_rows(fold(batch), folder, name, number=number)
-    everything = read_table(spark, folder, name, as_of=number - 1).unionByName(batch)
-    return write_table(fold(everything), folder, name, number=number)
+    spark = changes.sparkSession
+    if number > 0 and number % BATCHES_PER_COMPACTION.get(spark) == 0:
+        earlier = read_table(spark, folder, name, as_of=2 * number - 1)
+        replace(fold(earlier), folder, name, 2 * number)
+    return append_rows(changes, folder, name, number=2 * number + 1)
+
+
+def logged_before(spark: SparkSession, folder: str, name: str, number: int) -> DataFrame:
+    """What ``log_changes`` had stored before micro-batch ``number``."""
+    return read_table(spark, folder, name, as_of=2 * number)
