@@ -15,7 +15,7 @@ from tests.support import assert_matches_sql, assert_rows, data_dir, rows_of, st
 from wreckoner import cli
 from wreckoner.errors import InputError
 from wreckoner.functions.labels import MISSING_TOKENS
-from wreckoner.plans.ingest import queries
+from wreckoner.plans.ingest import queries, refresh
 from wreckoner.schema import DAMAGES, PERSONS, TABLES, UNITS
 from wreckoner.session import settings
 from wreckoner.sources.csv import DeliveredFiles, StoredFiles, header_faults, read_typed
@@ -25,7 +25,7 @@ from wreckoner.sources.tables import read_dataset, read_table
 HEADERS = {table.source_name: ",".join(table.columns).upper() for table in TABLES}
 
 
-def manifest_of(folder: Path, files: list[tuple[str, str]]) -> str:
+def manifest_of(folder: Path, files: list[tuple[str, str]], by_name: bool = False) -> str:
     """Write the (input name, text) files and a manifest; other inputs get a bare header."""
     given = {source for source, _ in files}
     files = files + [(source, header) for source, header in HEADERS.items() if source not in given]
@@ -33,7 +33,8 @@ def manifest_of(folder: Path, files: list[tuple[str, str]]) -> str:
         (folder / source).mkdir(parents=True, exist_ok=True)
         (folder / source / f"{number}.csv").write_bytes(text.encode())
     locations = {source: str(folder / source) for source in HEADERS}
-    (folder / "inputs.yaml").write_text(yaml.safe_dump({"INPUT_FILENAME": locations}))
+    manifest = {"INPUT_FILENAME": locations, "COLUMNS_BY_NAME": by_name}
+    (folder / "inputs.yaml").write_text(yaml.safe_dump(manifest))
     return str(folder / "inputs.yaml")
 
 
@@ -65,10 +66,10 @@ def test_files_split_over_tasks_load_like_delivered_ones(spark, awkward_dir, awk
     assert_matches_sql(loaded, awkward_dir, "dataset_load")
 
 
-def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
+def test_columns_can_be_matched_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text('\ufeffDamaged_Property,"OWNER, IF ANY",CRASH_ID\nGATE,NA,1\n')
     (tmp_path / "b.csv").write_text("CRASH_ID\n2\n")
-    files = StoredFiles(spark, str(tmp_path), DAMAGES)
+    files = StoredFiles(spark, str(tmp_path), DAMAGES, by_name=True)
     rows = read_typed(files)
     assert rows.columns == ["crash_id", "damaged_property", "owner, if any"]
     assert_rows(rows, [(1, "GATE", "NA"), (2, None, None)])
@@ -77,7 +78,7 @@ def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
 
 def test_tokens_become_null_only_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_text('DRVR_ZIP,PRSN_GNDR_ID,PRSN_AGE\n01234,"NA",NA\n,NA ,+07\n')
-    files = StoredFiles(spark, str(tmp_path / "a.csv"), PERSONS)
+    files = StoredFiles(spark, str(tmp_path / "a.csv"), PERSONS, by_name=True)
     columns = ["drvr_zip", "prsn_gndr_id", "prsn_age"]
     assert_rows(read_typed(files).select(columns), [("01234", "NA", None), (None, "NA ", 7)])
     with_tokens = read_typed(files, null_tokens=MISSING_TOKENS).select(columns)
@@ -87,13 +88,13 @@ def test_tokens_become_null_only_on_request(spark, tmp_path):
 def test_undeclared_columns_tell_vehicle_rows_apart(spark, tmp_path):
     header = ",".join([*list(UNITS.columns)[:15], "trailer.count"]).upper()
     lines = [f"1,1,MOTORCYCLE{',' * 13}{trailers}" for trailers in (0, 1, 1)]
-    manifest = manifest_of(tmp_path, [("Units", "\n".join([header, *lines]))])
+    manifest = manifest_of(tmp_path, [("Units", "\n".join([header, *lines]))], by_name=True)
     report = queries.crash_report_from_csv(spark, "", manifest=manifest)
     assert ("vehicles_by_body_style", None, None, 2) in rows_of(report)
 
 
 def test_a_missing_needed_column_stops_the_report(spark, tmp_path):
-    manifest = manifest_of(tmp_path, [("Damages", "CRASH_ID\n1\n")])
+    manifest = manifest_of(tmp_path, [("Damages", "CRASH_ID\n1\n")], by_name=True)
     with pytest.raises(InputError, match="Damages file.* DAMAGED_PROPERTY.*0.csv"):
         queries.crash_report_from_csv(spark, "", manifest=manifest)
 
@@ -173,11 +174,53 @@ def test_a_delivered_file_without_line_feeds_is_one_faulty_header(spark, tmp_pat
     assert_rows(header_faults(files), [("Damages", "0", "damaged_property")])
 
 
-def test_odd_characters_stay_within_their_line(spark, tmp_path):
-    lines = [HEADERS["Damages"], "1,a\uffffb", '2,""""""', "3,a\rb", "4,\0x", '5,"open', "6,#"]
+def test_stored_and_delivered_files_give_the_same_unaltered_rows(spark, tmp_path):
+    lines = ["CRASH_ID,NOTE", "1,a\uffffb", '2,""""""', "3,a\rb", "4,\0x\r", '5,"open', "6,#"]
+    lines += ["7,wide" + ",x" * 21_000, "\t", "  ", "CRASH_ID,NOTE"]
+    notes = ["a\uffffb", '""', "a\rb", "\0x", "open", "#", "wide"]
+    (tmp_path / "a.csv").write_bytes("\n".join(lines).encode())
     folder = store(tmp_path, csv_files=delivered(("Damages", "\n".join(lines))))
-    rows = read_typed(DeliveredFiles(read_table(spark, folder, "csv_files"), DAMAGES))
-    assert_rows(rows, enumerate(["a\ufffdb", '""', "a\rb", "\0x", "open", "#"], start=1))
+    for files in (
+        DeliveredFiles(read_table(spark, folder, "csv_files"), DAMAGES),
+        StoredFiles(spark, str(tmp_path / "a.csv"), DAMAGES),
+    ):
+        assert_rows(read_typed(files), [*enumerate(notes, start=1), (None, None), (None, "NOTE")])
+        assert_rows(header_faults(files).select("missing_column"), [("damaged_property",)])
+
+
+def test_files_with_many_different_headers_are_read_once(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / f"{n}.csv").write_text(f"EXTRA_{n},CRASH_ID\nx,{n}\n")
+    rows = read_typed(StoredFiles(spark, str(tmp_path), DAMAGES, by_name=True))
+    assert not any(file.endswith(".csv") for file in rows.inputFiles())
+    expected = [(n, "x" if n == 7 else None) for n in range(60)]
+    assert_rows(rows.select("crash_id", "extra_7"), expected)
+
+
+@pytest.mark.parametrize(("tokens_as_null", "ages"), [(False, ["NA", "07"]), (True, [None, 7])])
+def test_one_path_is_read_with_inferred_types(spark, tmp_path, tokens_as_null, ages):
+    (tmp_path / "a.csv").write_text("Name,Age\nA,NA\nB,07\n")
+    options = {"path": str(tmp_path / "a.csv"), "tokens_as_null": tokens_as_null}
+    schema = queries.csv_file_schemas(spark, "", output=str(tmp_path), **options)
+    assert rows_of(schema.drop("file"))[1] == (2, "Age", 0, 1, "string", "int")
+    assert_rows(read_table(spark, str(tmp_path), "csv_rows"), zip("AB", ages))
+    assert queries.csv_scan_inferred(spark, "", **options).count() == 2
+
+
+def test_tokens_are_read_as_null_in_any_input(spark, tmp_path):
+    manifest = manifest_of(tmp_path, [("Damages", f"{HEADERS['Damages']}\n1,N/A\n2,NONE")])
+    rows = queries.csv_scan_null_tokens(spark, "", manifest=manifest, table="damages")
+    assert_rows(rows, [(1, None), (2, "NONE")])
+
+
+def test_a_refresh_that_fails_leaves_the_last_report(spark, awkward_dir, tmp_path, monkeypatch):
+    changes = queries.crash_report_refresh(spark, awkward_dir, output=str(tmp_path))
+    published = changes.where("status != 'left'").drop("status", "detail_before", "measure_before")
+    published = rows_of(published)
+    monkeypatch.setattr(refresh, "compare_reports", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        queries.crash_report_refresh(spark, data_dir("sf0.001"), output=str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/crash_report.parquet"), published)
 
 
 def test_merging_the_same_files_again_adds_nothing(spark, awkward_dir, awkward_manifest, tmp_path):
@@ -195,7 +238,7 @@ def test_merging_the_same_files_again_adds_nothing(spark, awkward_dir, awkward_m
 def test_a_delivery_with_a_new_column_widens_the_table(spark, tmp_path):
     folder = store(tmp_path / "in", damages=[{"crash_id": 1, "damaged_property": "GATE"}] * 2)
     text = "OWNER,CRASH_ID,DAMAGED_PROPERTY\n,1,GATE\nCITY,1,GATE\n"
-    manifest = manifest_of(tmp_path / "files", [("Damages", text)])
+    manifest = manifest_of(tmp_path / "files", [("Damages", text)], by_name=True)
     queries.delivery_append(spark, folder, manifest=manifest, output=str(tmp_path))
     merged = read_table(spark, str(tmp_path), "damages")
     assert_rows(merged, [(1, "GATE", None), (1, "GATE", None), (1, "GATE", "CITY")])

@@ -55,6 +55,12 @@ def new_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def with_new_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``stored`` and the ``new_rows`` of ``incoming``, with the columns of both."""
+    stored = union_all([stored, incoming.where("false")])
+    return stored.union(new_rows(with_columns_of(incoming, stored), stored))
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column.
 

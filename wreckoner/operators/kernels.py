@@ -1,4 +1,4 @@
-"""The three steps that run as Python inside tasks, on Arrow batches.
+"""The few steps that run as Python inside tasks, on Arrow batches.
 
 They depend on NumPy and PyArrow only and travel to the executors with the job, so the library
 needn't be installed there.
@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +30,23 @@ def distinct_per_batch(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
 
+def set_headers_apart(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For (``file``, ``split_start``, ``line``) as scanned: a file's first line as ``header``."""
+    opened = pa.array([""])
+    for batch in filter(len, batches):
+        opening = pc.if_else(pc.equal(batch["split_start"], 0), batch["file"], "")
+        before = pa.concat_arrays([opened.cast(opening.type), opening[:-1]])
+        is_header = pc.and_(pc.not_equal(opening, ""), pc.not_equal(opening, before))
+        opened = opening[-1:]
+        yield pa.record_batch(
+            {
+                "file": batch["file"],
+                "header": pc.if_else(is_header, batch["line"], None),
+                "line": pc.if_else(is_header, None, batch["line"]),
+            }
+        )
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 output function: a one-to-one map of 64-bit numbers that looks random."""
     mixed = values + np.uint64(0x9E3779B97F4A7C15)

@@ -1,26 +1,57 @@
-"""Column types implied by the data, for inputs whose declared types are not to be trusted."""
+"""Column types implied by the data, for inputs whose types are undeclared or not to be trusted.
+
+Every value is tested, not a sample. One 'NA' makes a column text unless tokens are read as null;
+leading zeros don't, so an all-digit ZIP column becomes a number.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wreckoner.functions.labels import MISSING_TOKENS
 from wreckoner.functions.parsing import parsed
-from wreckoner.functions.sql_text import identifier, literal
+from wreckoner.functions.sql_text import identifier, is_one_of, literal
+from wreckoner.operators.cleaning import nulls_for_tokens
 from wreckoner.operators.combining import union_all
 from wreckoner.session import in_parallel
-from wreckoner.sources.csv import CsvInput, with_types
+from wreckoner.sources.csv import CsvInput, split_fields, with_types
 from wreckoner.sources.tables import write_dataset, write_table
 
 # The types to try, narrowest first: the name that is reported and the Spark type that is stored.
-_CANDIDATES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
+_TYPES = {
+    "int": "int",
+    "bigint": "bigint",
+    "double": "double",
+    "timestamp": "timestamp_ntz",
+    "string": "string",
+}
+_INT, _BIGINT, _DOUBLE, _TIME, _TEXT = range(len(_TYPES))
+
+
+def _with_width(cells: DataFrame) -> DataFrame:
+    """Add ``width``: the place in ``_TYPES`` of the first type that holds ``value``."""
+    width = f"""CASE
+        WHEN value IS NULL THEN NULL
+        WHEN whole BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_INT}
+        WHEN whole IS NOT NULL THEN {_BIGINT}
+        WHEN {parsed("value", "double")} IS NOT NULL THEN {_DOUBLE}
+        WHEN {parsed("value", "timestamp_ntz")} IS NOT NULL THEN {_TIME}
+        ELSE {_TEXT} END"""
+    with_whole = cells.selectExpr("*", f"{parsed('value', 'bigint')} AS whole")
+    return with_whole.selectExpr("*", f"{width} AS width")
+
 
+def _narrowest_type(width: Column) -> Column:
+    """Aggregate. Each numeric type holds the narrower ones; only text holds numbers and times."""
+    widest = F.when((F.max(width) < _TIME) | (F.min(width) == _TIME), F.max(width))
+    return F.get(F.lit(list(_TYPES)), widest.otherwise(_TEXT))
 
-def _cells(files: CsvInput) -> DataFrame:
+
+def _cells(files: CsvInput, fields: DataFrame) -> DataFrame:
     """One row per field, plus an uncounted row per file and column so that none goes missing."""
-    fields = files.fields()
     one_per_file = files.headers().selectExpr("false AS _counted")
     rows = union_all([fields.selectExpr("*", "true AS _counted"), one_per_file])
     cells = ", ".join(f"{literal(name.upper())}, {identifier(name)}" for name in fields.columns)
@@ -31,48 +62,66 @@ def _cells(files: CsvInput) -> DataFrame:
     )
 
 
-def infer_types(spark: SparkSession, inputs: Sequence[CsvInput]) -> DataFrame:
-    """Per input with files and per column: the narrowest type that fits all values, and its nulls.
+def load_with_inferred_types(
+    spark: SparkSession, inputs: Sequence[CsvInput], output: str, tokens_as_null: bool = False
+) -> DataFrame:
+    """Write each input that has files with the narrowest types that fit all its values.
 
-    Every value is tested, not a sample. One 'NA' makes a column text; leading zeros don't, so an
-    all-digit ZIP column becomes a number.
+    The table ``column_types``, which is returned, has each column's type and its nulls.
     """
-    names = [*_CANDIDATES, "string"]
-    small, large, decimal, time, text = range(len(names))
-    width = f"""CASE
-        WHEN value IS NULL THEN NULL
-        WHEN whole BETWEEN {-(2**31)} AND {2**31 - 1} THEN {small}
-        WHEN whole IS NOT NULL THEN {large}
-        WHEN {parsed("value", "double")} IS NOT NULL THEN {decimal}
-        WHEN {parsed("value", "timestamp_ntz")} IS NOT NULL THEN {time}
-        ELSE {text} END"""
-    widths = (
-        union_all(in_parallel(spark, _cells, inputs))
-        .selectExpr("*", f"{parsed('value', 'bigint')} AS whole")
-        .selectExpr("*", f"{width} AS width")
-    )
-    # Each numeric type holds the narrower ones, but only text holds both numbers and times.
-    widest = F.when((F.max("width") < time) | (F.min("width") == time), F.max("width"))
-    return widths.groupBy("source_name", "column_name").agg(
-        F.get(F.lit(names), widest.otherwise(text)).alias("inferred_type"),
-        F.count_if(F.col("_counted") & F.col("width").isNull()).alias("null_count"),
-    )
 
+    def as_text(files: CsvInput) -> tuple[CsvInput, DataFrame]:
+        return files, nulls_for_tokens(files.fields()) if tokens_as_null else files.fields()
 
-def load_with_inferred_types(
-    spark: SparkSession, inputs: Sequence[CsvInput], output: str
-) -> DataFrame:
-    """Write ``infer_types`` as the table ``column_types``, and each input with those types."""
-    column_types = write_table(infer_types(spark, inputs), output, "column_types")
+    texts = in_parallel(spark, as_text, inputs)
+    column_types = (
+        _with_width(union_all(_cells(files, fields) for files, fields in texts))
+        .groupBy("source_name", "column_name")
+        .agg(
+            _narrowest_type(F.col("width")).alias("inferred_type"),
+            F.count_if(F.col("_counted") & F.col("width").isNull()).alias("null_count"),
+        )
+    )
+    column_types = write_table(column_types, output, "column_types")
     types: dict[str, dict[str, str]] = {}
     for source, column, inferred, _ in column_types.collect():
-        types.setdefault(source, {})[column] = _CANDIDATES.get(inferred, "string")
-
-    def read(files: CsvInput) -> DataFrame:
-        fields, inferred = files.fields(), types[files.table.source_name]
-        return with_types(fields, {name: inferred[name.upper()] for name in fields.columns})
+        types.setdefault(source, {})[column] = _TYPES[inferred]
 
-    present = [files for files in inputs if files.table.source_name in types]
-    typed = in_parallel(spark, read, present)
-    write_dataset(spark, {files.table.name: rows for files, rows in zip(present, typed)}, output)
+    typed = {
+        files.table.name: with_types(fields, {name: found[name.upper()] for name in fields.columns})
+        for files, fields in texts
+        if (found := types.get(files.table.source_name))
+    }
+    write_dataset(spark, typed, output)
     return column_types
+
+
+def file_schemas(headers: DataFrame, lines: DataFrame, file: str) -> DataFrame:
+    """Per file and header field: its nulls, its missing-value tokens, and its type either way.
+
+    ``headers`` has each file's ``header`` line, ``lines`` the ``cells`` of its data lines, and both
+    name it in the column ``file``. Each task reduces its lines to a row per file and column.
+    """
+    names = headers.select(file, F.posexplode(split_fields(F.col("header"))).alias("place", "name"))
+    values = lines.select(file, F.posexplode("cells").alias("place", "cell"))
+    values = _with_width(values.withColumn("value", F.nullif("cell", F.lit(""))))
+    is_token = F.expr(is_one_of("value", MISSING_TOKENS))
+    columns = values.groupBy(file, "place").agg(
+        F.count("*").alias("cells"),
+        F.count("value").alias("values"),
+        F.count_if(is_token).alias("token_count"),
+        _narrowest_type(F.col("width")).alias("inferred_type"),
+        _narrowest_type(F.when(~is_token, F.col("width"))).alias("type_without_tokens"),
+    )
+    # Every line has a first cell, so the fullest column tells how many lines the file has.
+    line_count = F.max("cells").over(Window.partitionBy(file))
+    named = names.join(columns, [file, "place"], "left").fillna(0).fillna("string")
+    return named.select(
+        file,
+        (F.col("place") + 1).alias("column_nbr"),
+        F.col("name").alias("column_name"),
+        (line_count - F.col("values")).alias("null_count"),
+        "token_count",
+        "inferred_type",
+        "type_without_tokens",
+    )

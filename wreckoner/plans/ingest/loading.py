@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.errors import InputError
 from wreckoner.functions.sql_text import identifier, literal
-from wreckoner.operators.combining import new_rows, union_all, with_columns_of
+from wreckoner.operators.combining import new_rows, union_all, with_columns_of, with_new_rows
 from wreckoner.operators.counting import count_distinct_keys
 from wreckoner.plans.questions import report
 from wreckoner.schema import CRASH_KEY, TABLES, Table
@@ -50,13 +50,13 @@ def _describe_faults(faults: DataFrame) -> list[str]:
 
 
 def _require_needed_columns(inputs: Sequence[CsvInput]) -> None:
-    """Files on storage are matched by header, so a column missing there would be all null."""
+    """Where columns are matched by name, one that a header lacks would be all null."""
     faults = [
         header_faults(files).where(
             F.col("missing_column").isin(report.NEEDED_COLUMNS[files.table.name])
         )
         for files in inputs
-        if isinstance(files, StoredFiles)
+        if isinstance(files, StoredFiles) and files.by_name
     ]
     messages = _describe_faults(union_all(faults)) if faults else []
     if messages:
@@ -116,14 +116,14 @@ def merge_inputs(
         name = files.table.name
         before = stored[name]
         delivered = materialize(with_columns_of(read_typed(files), before), "delivered")
+        stored_rows = before.count()
         if output == stored_dir and delivered.dtypes == before.dtypes:
             after = before.union(append_rows(new_rows(delivered, before), output, name))
         else:
-            widened = with_columns_of(before, delivered)
-            after = write_table(widened.union(new_rows(delivered, widened)), output, name)
+            after = write_table(with_new_rows(before, delivered), output, name)
         return union_all(
             [
-                _tagged(before, files.table, "1 AS stored_rows"),
+                _tagged(spark.range(1), files.table, f"{stored_rows}L AS stored_rows"),
                 _tagged(delivered, files.table, "1 AS delivered_rows"),
                 _tagged(after, files.table, "crash_id", "1 AS merged_rows"),
             ]

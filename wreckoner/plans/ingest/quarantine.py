@@ -30,8 +30,8 @@ def checked_lines(files: DeliveredFiles) -> DataFrame:
         .selectExpr(
             "*",
             f"{literal(files.table.source_name)} AS source_name",
-            """CASE WHEN ragged_line IS NOT NULL THEN 'field_count'
-                    WHEN crash_id IS NULL THEN 'no_crash_id' END AS bad_shape""",
+            f"""CASE WHEN size(cells) != {len(files.table.columns)} THEN 'field_count'
+                     WHEN crash_id IS NULL THEN 'no_crash_id' END AS bad_shape""",
         )
         .selectExpr("*", f"CASE WHEN bad_shape IS NOT NULL THEN NULL {first_bad} END AS bad_column")
         .selectExpr("*", "if(bad_column IS NULL, bad_shape, 'bad_value') AS reason")

@@ -1,22 +1,32 @@
 """Entry points for the CSV files in a dataset's delivery table, ``csv_files``.
 
 ``output`` is the folder to write to; by default it is a new scratch folder. Jobs that take a
-``manifest`` read the CSV files which it names instead of the delivery table.
+``manifest`` read the CSV files which it names instead of the delivery table. A ``path`` is a CSV
+file, folder or pattern with any header; its rows become the table ``csv_rows``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wreckoner.errors import InputError
 from wreckoner.functions.labels import MISSING_TOKENS
-from wreckoner.plans.ingest import inference, loading, quarantine
+from wreckoner.plans.ingest import inference, loading, quarantine, refresh
 from wreckoner.plans.questions.report import Parameters
 from wreckoner.schema import PERSONS, TABLES
-from wreckoner.sources.csv import DeliveredFiles, read_typed
+from wreckoner.sources.csv import (
+    DeliveredFiles,
+    delivered_lines,
+    read_typed,
+    undeclared_files,
+    with_headers,
+)
 from wreckoner.sources.manifest import open_inputs, write_manifest
 from wreckoner.sources.scratch import scratch_folder
 from wreckoner.sources.storage import child
-from wreckoner.sources.tables import read_table, table_path
+from wreckoner.sources.tables import read_dataset, read_table, table_path
+
+_SINGLE_INPUT = "csv_rows"
 
 
 def _delivery_manifest(spark: SparkSession, data_dir: str) -> str:
@@ -44,6 +54,24 @@ def crash_report_from_csv(
     )
 
 
+def crash_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    manifest: str | None = None,
+    output: str | None = None,
+    parameters: Parameters | None = None,
+) -> DataFrame:
+    """Update the stored tables from deliveries and amendments, and show which answers changed."""
+    return refresh.refresh_report(
+        read_dataset(spark, data_dir),
+        open_inputs(spark, manifest or _delivery_manifest(spark, data_dir)),
+        read_table(spark, data_dir, "unit_amendments"),
+        output or scratch_folder(spark, "refreshed"),
+        parameters,
+    )
+
+
 def dataset_load(
     spark: SparkSession, data_dir: str, *, manifest: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -53,18 +81,59 @@ def dataset_load(
 
 
 def csv_scan_inferred(
-    spark: SparkSession, data_dir: str, *, manifest: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    manifest: str | None = None,
+    path: str | None = None,
+    tokens_as_null: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
-    """Load the CSV inputs with the types that their values imply, and list those types."""
-    inputs = open_inputs(spark, manifest or _delivery_manifest(spark, data_dir))
+    """Load the CSV inputs, or one ``path``, with the types that their values imply; list those."""
+    if path:
+        inputs = [undeclared_files(spark, path, _SINGLE_INPUT)]
+    else:
+        inputs = open_inputs(spark, manifest or _delivery_manifest(spark, data_dir))
     output = output or scratch_folder(spark, "inferred")
-    return inference.load_with_inferred_types(spark, inputs, output)
+    return inference.load_with_inferred_types(spark, inputs, output, tokens_as_null)
 
 
-def csv_scan_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered person files, with 'NA', 'NULL' and similar tokens as missing values."""
-    files = DeliveredFiles(read_table(spark, data_dir, "csv_files"), PERSONS)
-    return read_typed(files, null_tokens=MISSING_TOKENS)
+def csv_file_schemas(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    path: str | None = None,
+    tokens_as_null: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Give the column types of each delivered file, or each at ``path``, read on its own.
+
+    Files at a ``path`` are listed by name. With ``output``, their rows are written there too.
+    """
+    if not path:
+        deliveries = read_table(spark, data_dir, "csv_files")
+        return inference.file_schemas(
+            with_headers(deliveries), delivered_lines(deliveries), "file_id"
+        )
+    files = undeclared_files(spark, path, _SINGLE_INPUT)
+    if output:
+        inference.load_with_inferred_types(spark, [files], output, tokens_as_null)
+    return inference.file_schemas(files.headers(), files.lines(), "file")
+
+
+def csv_scan_null_tokens(
+    spark: SparkSession, data_dir: str, *, manifest: str | None = None, table: str = PERSONS.name
+) -> DataFrame:
+    """Read one table's files, with 'NA', 'NULL' and similar tokens as missing values."""
+    if manifest:
+        inputs = open_inputs(spark, manifest)
+    else:
+        deliveries = read_table(spark, data_dir, "csv_files")
+        inputs = [DeliveredFiles(deliveries, declared) for declared in TABLES]
+    for files in inputs:
+        if table in (files.table.name, files.table.source_name):
+            return read_typed(files, null_tokens=MISSING_TOKENS)
+    raise InputError(f"there is no input for a table {table}")
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

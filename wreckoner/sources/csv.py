@@ -1,8 +1,9 @@
 """CSV inputs, either as files on storage or as rows of a delivery table that holds whole files.
 
-Both follow one dialect. A file's first line is its header. Blank lines give no row. Fields are
-separated by commas and not trimmed; a quoted field may hold commas and doubled quotes. Empty and
-absent fields are null, and surplus fields are dropped. No record spans lines.
+Both go through one parser. Lines end in LF or CRLF, and a file's first line is its header. Lines
+that are empty or all spaces give no row. Fields are separated by commas and not trimmed; a quoted
+field may hold commas and doubled quotes. Empty and absent fields are null, and surplus fields are
+dropped. No record spans lines. No character is altered, and no line is too long or too wide.
 
 Fields are first read as text and then converted, so that one bad number costs one value, not its
 row, and a ZIP code keeps its leading zero.
@@ -10,50 +11,56 @@ row, and a ZIP code keeps its leading zero.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckoner.errors import InputError
 from wreckoner.functions.parsing import parsed
-from wreckoner.functions.sql_text import identifier, schema_text
+from wreckoner.functions.sql_text import identifier
 from wreckoner.functions.text import ascii_lower
+from wreckoner.operators import kernels
 from wreckoner.operators.cleaning import nulls_for_tokens
-from wreckoner.operators.combining import union_all
-from wreckoner.operators.skew import with_match
-from wreckoner.schema import Table
+from wreckoner.operators.skew import skew_join
+from wreckoner.schema import TABLES, Table
 from wreckoner.sources.scratch import materialize
 
-_DIALECT = {"escape": '"'}
 # One field, quoted or not. The pattern never backtracks, so it is linear on lines of any length.
 _FIELD = '(?:"[^"]*+")*+[^,]*+'
-_MAX_HEADER_LAYOUTS = 50
-# Spark's CSV parser raises an error on a line with more fields than this.
-_PARSER_MAX_FIELDS = 20_480
 
 
-def _as_text(names: Sequence[str]) -> str:
-    return schema_text(dict.fromkeys(names, "string"))
+def split_fields(line: Column) -> Column:
+    """The fields of a line, without their quotes."""
 
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
 
-def _header_names(line: Column) -> Column:
-    """The lower-case column names in a header line, without quotes or a byte order mark."""
-    names = F.regexp_extract_all(F.concat(F.lit(","), ascii_lower(line)), F.lit(f",({_FIELD})"), 1)
-    return F.transform(names, lambda name: F.btrim(name, F.lit('" \r\ufeff')))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
-def _parsable(line: Column, width: int) -> Column:
-    """The line without the two things that Spark's parser can't take.
+def _with_cells(lines: DataFrame) -> DataFrame:
+    """The lines that aren't blank, each with its fields as ``cells``."""
+    # Behind a generator the line is split once, however many later filters read its fields.
+    cells = F.explode_outer(F.array(split_fields(F.col("line"))))
+    return lines.where("trim(line) != ''").withColumn("cells", cells)
+
+
+def _as_columns(names: Iterable[str], place: str = "{}") -> list[str]:
+    """SQL for one column per name: the cell at ``place``, which is given the name's position."""
+    return [
+        f"nullif(get(cells, {place.format(position)}), '') AS {identifier(name)}"
+        for position, name in enumerate(names)
+    ]
 
-    Too many fields would fail the job, so a very long line's surplus ones are reduced to one. The
-    noncharacter U+FFFF would spill the rest of the line into the next, so it becomes U+FFFD.
-    """
-    shortened = F.regexp_substr(line, F.lit(rf"\A(?:{_FIELD},){{{width}}}"))
-    line = F.coalesce(F.when(F.octet_length(line) >= _PARSER_MAX_FIELDS, shortened), line)
-    return F.replace(line, F.lit("\uffff"), F.lit("\ufffd"))
+
+def _column_names(header: Column) -> Column:
+    """The names in a header line, in lower case and without spaces or a byte order mark."""
+    names = split_fields(F.btrim(ascii_lower(header), F.lit("\ufeff")))
+    return F.transform(names, lambda name: F.trim(name))
 
 
 def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -66,6 +73,30 @@ def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def with_headers(deliveries: DataFrame) -> DataFrame:
+    """A delivery table with each file's first line as ``header``."""
+    if "header" in deliveries.columns:
+        return deliveries
+    first_line = F.substring_index("csv_text", "\n", 1)
+    return deliveries.withColumn("header", F.regexp_replace(first_line, r"\r\z", ""))
+
+
+def delivered_lines(deliveries: DataFrame) -> DataFrame:
+    """The data lines of a delivery table: ``file_id``, ``line_nbr`` from 1, ``line``, ``cells``."""
+    return _with_cells(
+        deliveries.selectExpr("file_id", r"split(replace(csv_text, '\r\n', '\n'), '\n') AS lines")
+        .selectExpr("file_id", "posexplode_outer(lines) AS (place, line)")
+        .where("place > 0")
+        .selectExpr("file_id", "place + 1L AS line_nbr", "line")
+    )
+
+
+def sorted_by_source(deliveries: DataFrame) -> DataFrame:
+    """Read a delivery table once, into a copy in which each input's files and headers lie apart."""
+    known = deliveries.where(F.col("source_name").isin([table.source_name for table in TABLES]))
+    return materialize(with_headers(known), "deliveries", partition_by="source_name")
+
+
 @dataclass(frozen=True)
 class DeliveredFiles:
     """One table's files in a delivery table (``file_id``, ``source_name``, ``csv_text``).
@@ -80,32 +111,12 @@ class DeliveredFiles:
         return self.deliveries.where(F.col("source_name") == self.table.source_name)
 
     def headers(self) -> DataFrame:
-        """One row per file: ``file`` and the column ``names`` in its header."""
-        return self._files().select(
-            F.col("file_id").cast("string").alias("file"),
-            _header_names(F.substring_index("csv_text", "\n", 1)).alias("names"),
-        )
+        """One row per file: ``file`` and its ``header`` line."""
+        return with_headers(self._files()).selectExpr("string(file_id) AS file", "header")
 
     def records(self) -> DataFrame:
-        """One row per data line, with its fields as text and where it came from.
-
-        The further columns are ``file_id``, ``line_nbr`` (from 1), ``line``, and ``ragged_line``,
-        which is null unless the line has too few or too many fields.
-        """
-        lines = (
-            self._files()
-            .selectExpr("file_id", r"split(replace(csv_text, '\r\n', '\n'), '\n') AS lines")
-            .selectExpr("file_id", "posexplode_outer(lines) AS (place, line)")
-            .where("place > 0 AND trim(line) != ''")
-            .selectExpr("file_id", "place + 1L AS line_nbr", "line")
-        )
-        fields = F.from_csv(
-            _parsable(F.col("line"), len(self.table.columns)),
-            _as_text([*self.table.columns, "ragged_line"]),
-            {**_DIALECT, "columnNameOfCorruptRecord": "ragged_line"},
-        )
-        # Behind a generator the line is parsed once, however many later filters read its fields.
-        return lines.select("*", F.inline(F.array(fields)))
+        """``delivered_lines`` with the table's columns as text."""
+        return delivered_lines(self._files()).selectExpr("*", *_as_columns(self.table.columns))
 
     def fields(self) -> DataFrame:
         """The table's columns as text."""
@@ -116,61 +127,57 @@ class DeliveredFiles:
 class StoredFiles:
     """One table's CSV files at ``path``, which may be a file, a folder or a pattern.
 
-    Columns are matched by their names in each file's header, in any order and case. Declared
-    columns that a file lacks are null, and further columns are kept as text. Spark splits large
-    files over many tasks.
+    Fields are in the table's declared order. With ``by_name`` they are instead matched by the
+    names in each file's header, in any order and case: declared columns that a file lacks are
+    null, and further columns are kept as text. Spark splits large files over many tasks, and reads
+    each once.
     """
 
     spark: SparkSession
     path: str
     table: Table
+    by_name: bool = False
 
     @cached_property
-    def _headers(self) -> DataFrame:
-        opening_lines = (
-            self.spark.read.text(self.path)
-            .where("_metadata.file_block_start = 0")
-            .selectExpr(
-                "_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place"
-            )
+    def _lines(self) -> DataFrame:
+        lines = self.spark.read.text(self.path, lineSep="\n").selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split_start",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
-        header = _header_names(F.min_by("value", "place"))
-        return materialize(opening_lines.groupBy("file").agg(header.alias("names")), "headers")
+        columns = "file string, header string, line string"
+        return materialize(lines.mapInArrow(kernels.set_headers_apart, columns), "lines")
 
     def headers(self) -> DataFrame:
-        """One row per file: ``file`` and the column ``names`` in its header."""
-        return self._headers
-
-    def _read_as(self, header: Sequence[str]) -> DataFrame:
-        names = [
-            name if name and name not in header[:place] else f"_c{place}"
-            for place, name in enumerate(header)
-        ]
-        return self.spark.read.csv(self.path, _as_text(names), header=True, **_DIALECT)
+        """One row per file: ``file`` and its ``header`` line."""
+        return self._lines.where("header IS NOT NULL").drop("line")
 
-    def _read_files_with(self, header: Sequence[str]) -> DataFrame:
-        files = self._headers.where(F.col("names") == F.lit(header)).selectExpr("file AS _file")
-        rows = self._read_as(header).selectExpr("*", "_metadata.file_path AS _file")
-        return with_match(rows, files, ["_file"]).drop("_file")
+    def lines(self) -> DataFrame:
+        """The data lines: ``file``, ``line`` and ``cells``."""
+        return _with_cells(self._lines.drop("header"))
 
     def fields(self) -> DataFrame:
-        """The declared columns as text, followed by any others that the files have."""
-        layouts = self._headers.select("names").distinct().take(_MAX_HEADER_LAYOUTS + 1)
-        if len(layouts) > _MAX_HEADER_LAYOUTS:
-            raise InputError(
-                f"input {self.table.source_name} has over {_MAX_HEADER_LAYOUTS} different headers; "
-                f"do the files at {self.path} start with one?"
-            )
-        read = self._read_as if len(layouts) == 1 else self._read_files_with
-        declared = self.spark.range(0).selectExpr(
-            *(f"CAST(NULL AS string) AS {name}" for name in self.table.columns)
-        )
-        return union_all([declared, *(read(layout.names) for layout in sorted(layouts))])
+        """The declared columns as text, and by name also any others that the files have."""
+        if not self.by_name:
+            return self.lines().selectExpr(*_as_columns(self.table.columns))
+        named = self.headers().select("file", _column_names(F.col("header")).alias("names"))
+        found = named.select(F.posexplode("names")).groupBy("col").min("pos").collect()
+        others = [name for name, _ in sorted(found, key=lambda each: each[::-1]) if name]
+        columns = list(dict.fromkeys([*self.table.columns, *others]))
+        places = F.transform(F.lit(columns), lambda name: F.array_position("names", name) - 1)
+        layouts = named.select("file", places.cast("array<int>").alias("places"))
+        lines = skew_join(self.lines(), materialize(layouts, "layouts"), ["file"])
+        return lines.selectExpr(*_as_columns(columns, "places[{}]"))
 
 
 CsvInput = DeliveredFiles | StoredFiles
 
 
+def undeclared_files(spark: SparkSession, path: str, name: str) -> StoredFiles:
+    """The CSV files at ``path`` as an input whose columns are whatever its headers say."""
+    return StoredFiles(spark, path, Table(name, name, {}), by_name=True)
+
+
 def read_typed(files: CsvInput, *, null_tokens: Sequence[str] = ()) -> DataFrame:
     """The input's rows with their declared types. Fields equal to a null token become null."""
     rows = with_types(files.fields(), files.table.columns)
@@ -178,10 +185,15 @@ def read_typed(files: CsvInput, *, null_tokens: Sequence[str] = ()) -> DataFrame
 
 
 def header_faults(files: CsvInput) -> DataFrame:
-    """One row per file and declared column that its header lacks."""
-    declared = F.split(F.lit(",".join(files.table.columns)), ",")
+    """One row per file and declared column that its header lacks.
+
+    Where fields are read by position, a column that the header names elsewhere is lacking too.
+    """
+    declared, names = F.lit(list(files.table.columns)), _column_names(F.col("header"))
+    if not (isinstance(files, StoredFiles) and files.by_name):
+        names = F.filter(names, lambda name, place: name == F.get(declared, place))
     return files.headers().select(
         F.lit(files.table.source_name).alias("source_name"),
         "file",
-        F.explode(F.array_except(declared, "names")).alias("missing_column"),
+        F.explode(F.array_except(declared, names)).alias("missing_column"),
     )

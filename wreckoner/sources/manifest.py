@@ -5,14 +5,19 @@
       Primary_Person: data/persons-*.csv
       Charges: data/csv_files.parquet
       ...
+    COLUMNS_BY_NAME: true
 
 A location is a CSV file, a folder or a pattern. One that ends in ``.parquet`` is a delivery table,
 of which the files with the input's name are taken. Spark resolves relative paths as usual.
+
+Fields are read in their table's declared order. The optional ``COLUMNS_BY_NAME`` has those of files
+on storage matched by their headers instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import yaml
 from pyspark.sql import SparkSession
@@ -20,14 +25,22 @@ from pyspark.sql import SparkSession
 from wreckoner.errors import InputError
 from wreckoner.schema import TABLES
 from wreckoner.sources import storage
-from wreckoner.sources.csv import CsvInput, DeliveredFiles, StoredFiles
+from wreckoner.sources.csv import CsvInput, DeliveredFiles, StoredFiles, sorted_by_source
 from wreckoner.sources.tables import read_table
 
 SECTION = "INPUT_FILENAME"
+BY_NAME = "COLUMNS_BY_NAME"
+
+
+class Manifest(NamedTuple):
+    """The location of each input, and how the columns of files on storage are found."""
+
+    locations: dict[str, str]
+    by_name: bool
 
 
-def read_manifest(spark: SparkSession, path: str) -> dict[str, str]:
-    """The location of each of the six inputs. Stops with an error naming any that is not given."""
+def read_manifest(spark: SparkSession, path: str) -> Manifest:
+    """The manifest at ``path``. Stops with an error naming any of the six inputs that it lacks."""
     if not storage.is_file(spark, path):
         raise InputError(f"there is no manifest at {path}")
     try:
@@ -41,7 +54,7 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, str]:
     missing = [name for name, place in locations.items() if not (place and isinstance(place, str))]
     if missing:
         raise InputError(f"manifest {path} gives no path under {SECTION} for {', '.join(missing)}")
-    return locations
+    return Manifest(locations, document.get(BY_NAME) is True)
 
 
 def write_manifest(spark: SparkSession, path: str, locations: Mapping[str, str]) -> None:
@@ -51,7 +64,7 @@ def write_manifest(spark: SparkSession, path: str, locations: Mapping[str, str])
 
 def open_inputs(spark: SparkSession, manifest: str) -> list[CsvInput]:
     """The six inputs that the manifest names. Stops with an error naming any that isn't there."""
-    locations = read_manifest(spark, manifest)
+    locations, by_name = read_manifest(spark, manifest)
     absent = [
         f"{name} ({location})"
         for name, location in locations.items()
@@ -64,7 +77,7 @@ def open_inputs(spark: SparkSession, manifest: str) -> list[CsvInput]:
     for location in set(locations.values()):
         if location.endswith(".parquet"):
             folder, _, name = location.removesuffix(".parquet").rpartition("/")
-            delivery_tables[location] = read_table(spark, folder or ".", name)
+            delivery_tables[location] = sorted_by_source(read_table(spark, folder or ".", name))
 
     inputs: list[CsvInput] = []
     for table in TABLES:
@@ -72,5 +85,5 @@ def open_inputs(spark: SparkSession, manifest: str) -> list[CsvInput]:
         if location in delivery_tables:
             inputs.append(DeliveredFiles(delivery_tables[location], table))
         else:
-            inputs.append(StoredFiles(spark, location, table))
+            inputs.append(StoredFiles(spark, location, table, by_name))
     return inputs
