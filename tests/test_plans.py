@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tests.support import data_dir
 from wreckoner import catalog
-from wreckoner.plans.questions import report
+from wreckoner.operators import skew
+from wreckoner.plans.questions import queries, report
 from wreckoner.session import settings
 from wreckoner.sources.tables import read_dataset
 
@@ -34,6 +37,22 @@ def test_a_report_stays_in_the_jvm_and_has_only_equality_joins(spark, sections):
     assert not re.search("Python|MapIn|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["crash_report", "crash_report_ties"])
+def test_a_report_pushes_its_filters_and_samples_each_table_once(spark, monkeypatch, name):
+    sampled, sample = [], skew._sample_hot_keys
+
+    def counted(rows, keys):
+        sampled.append(Path(rows.inputFiles()[0]).stem)
+        return sample(rows, keys)
+
+    monkeypatch.setattr(skew, "_sample_hot_keys", counted)
+    monkeypatch.setattr(queries, "write_table", lambda answers, *_: answers)
+    pushed = set(re.findall(r"StringContains\(\w+,(\w+)\)", plan_of(spark, name)))
+    assert pushed >= {"MOTORCYCLE", "ALCOHOL", "SPEED", "CAR", "INSURANCE", "NONE"}
+    # With ties kept, colour and state are join keys of the vehicles too.
+    assert Counter(sampled) == {"charges": 1, "persons": 1, "units": 1 + 2 * name.endswith("ties")}
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_of(spark, "makes_by_injury_rank")
     assert "GreaterThan(death_cnt,0)" in plan

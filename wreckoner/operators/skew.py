@@ -7,6 +7,7 @@ here is of that kind, so hot keys are found and salted explicitly.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 from math import ceil
@@ -20,9 +21,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wreckoner.functions.sql_text import identifier
 from wreckoner.operators.cleaning import drop_nulls
 from wreckoner.session import HOT_KEY_ROWS, shuffle_tasks
+from wreckoner.sources.scratch import materialize
 
 PIECES = "_pieces"
 _SALT = "_salt"
+_CELL = ["_left_block", "_right_block"]
 
 # Pieces land on tasks at random, so they are kept well below a task's fair share of the rows.
 _PIECES_PER_SHARE = 8
@@ -68,12 +71,39 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     two per task; if there are none, the result is None. The list comes from a sample and is held
     as local data, so every use of it sees the same keys even after an executor is lost.
     """
+    noted = rows.select(*keys).schema[0].metadata.get(_note_on(keys))
+    hot = _sample_hot_keys(rows, keys) if noted is None else json.loads(noted)
+    if not hot:
+        return None
+    schema = to_arrow_schema(rows.select(*keys, F.lit(0).alias(PIECES)).schema)
+    return F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot, schema)))
+
+
+def with_hot_keys_noted(rows: DataFrame, *keys: Sequence[str]) -> DataFrame:
+    """Sample a table's hot keys once, for all the selections from it that a job goes on to join.
+
+    The findings travel in the metadata of the first key column, where ``hot_keys`` looks first.
+    Each of the integer ``keys`` extends the one before, so it can only be hot if that one is.
+    """
+    notes, hot = {}, not fits_broadcast(rows)
+    for key in keys:
+        hot = _sample_hot_keys(rows, key) if hot else []
+        notes[_note_on(key)] = json.dumps(hot)
+    return rows.withMetadata(keys[0][0], notes)
+
+
+def _note_on(keys: Sequence[str]) -> str:
+    return f"hot values of {', '.join(keys)}"
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     spark = rows.sparkSession
     tasks, least_rows = shuffle_tasks(spark), HOT_KEY_ROWS.get(spark)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0)
     total_then_largest = (
-        sample.groupingSets([list(keys), []], *keys)
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupingSets([list(keys), []], *keys)
         .agg(F.expr("grouping_id() > 0 AS _is_total"), F.expr("count(*) AS _rows"))
         .where(F.col("_rows") >= fraction * least_rows)
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
@@ -84,10 +114,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         fair_shares = tasks * key["_rows"] / total_then_largest[0]["_rows"]
         if fair_shares > 0.5:
             hot.append({**key.asDict(True), PIECES: ceil(_PIECES_PER_SHARE * fair_shares)})
-    if not hot:
-        return None
-    schema = to_arrow_schema(sample.withColumn(PIECES, F.lit(0)).schema)
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(hot, schema)))
+    return hot
 
 
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -135,6 +162,42 @@ def skew_join(
     return dealt.drop(PIECES).join(copied.drop(PIECES), [*keys, _SALT], how).drop(_SALT)
 
 
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame
+) -> DataFrame:
+    """An inner join of distinct rows in which a key may have many rows on either side, or both.
+
+    ``sizes`` has each key's ``left_rows`` and ``right_rows``. A key is judged by their product,
+    which no sample of one side can show. If that is large, the key's result is cut into a grid
+    whose cells go to different tasks; the longer side is cut the more.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    tasks = shuffle_tasks(spark)
+    wanted = f"double(left_rows) * right_rows / {HOT_KEY_ROWS.get(spark)}"
+    lefts = "int(ceil(least(cells, sqrt(cells * left_rows / right_rows))))"
+    grids = (
+        sizes.selectExpr("*", f"least({wanted}, {_PIECES_PER_SHARE * tasks}) AS cells")
+        .where("cells > 1")
+        .selectExpr(*keys, f"array({lefts}, int(ceil(cells / {lefts}))) AS _grid")
+    )
+    grids = materialize(grids, "grids")
+    if grids.isEmpty():
+        return left.join(right, keys)
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_grid")[at], F.lit(1)) for at in (side, 1 - side))
+        return (
+            skew_join(rows, grids, keys, "left")
+            .withColumn(_CELL[side], F.pmod(F.hash(*map(identifier, rows.columns)), own))
+            .withColumn(_CELL[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("_grid")
+            # The cells' inputs are tiny, so without a stated number Spark would merge their tasks.
+            .repartition(tasks, *keys, *_CELL)
+        )
+
+    return dealt(left, 0).join(dealt(right, 1), [*keys, *_CELL]).drop(*_CELL)
+
+
 def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. Either side may have hot keys; null matches none."""
     return skew_join(rows, _key_list(others, keys), keys, "left_semi")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from wreckoner.functions import conditions, labels
 from wreckoner.operators import ordered
 from wreckoner.operators.cleaning import drop_nulls
-from wreckoner.operators.combining import union_all
+from wreckoner.operators.combining import rows_per_key, union_all
 from wreckoner.operators.ranking import with_rank
-from wreckoner.operators.skew import clustered, skew_join
+from wreckoner.operators.skew import fan_out_join
 from wreckoner.plans.vehicles import casualty_counts, per_vehicle
 from wreckoner.schema import CHARGES, CRASH_KEY, PERSON_KEY, UNIT_KEY
+from wreckoner.session import in_parallel
 from wreckoner.sources.scratch import materialize
 
 
@@ -90,16 +91,29 @@ def charge_details(charges: DataFrame, units: DataFrame, persons: DataFrame) ->
     """Each distinct charge with each description of its vehicle and of the person charged.
 
     A charge that lacks either is dropped. All three sides are made distinct before the joins, so
-    the joins produce no row that would have to be thrown away.
+    the joins produce no row that would have to be thrown away, and are counted per key, so that a
+    key which multiplies is spread over many tasks.
     """
     of_vehicle = ["veh_make_id", "veh_color_id", "veh_lic_state_id"]
     of_person = ["drvr_lic_type_id", "drvr_zip"]
-    charges = drop_nulls(charges, PERSON_KEY).select(*CHARGES.columns)
-    vehicles = clustered(units.select(*UNIT_KEY, *of_vehicle), UNIT_KEY).distinct()
-    people = clustered(persons.select(*PERSON_KEY, *of_person), PERSON_KEY).distinct()
-    details = clustered(charges, PERSON_KEY).distinct()
-    details = skew_join(details, people, PERSON_KEY, sample_from=charges)
-    details = skew_join(details, vehicles, UNIT_KEY, sample_from=charges)
+    sides = [
+        drop_nulls(charges, PERSON_KEY).select(*CHARGES.columns),
+        drop_nulls(persons, PERSON_KEY).select(*PERSON_KEY, *of_person),
+        drop_nulls(units, UNIT_KEY).select(*UNIT_KEY, *of_vehicle),
+    ]
+    charged, people, vehicles = in_parallel(
+        charges.sparkSession, lambda rows: materialize(rows.distinct(), "descriptions"), sides
+    )
+
+    per_person = rows_per_key({"left_rows": charged, "right_rows": people}, PERSON_KEY)
+    per_person = materialize(per_person.where("left_rows > 0 AND right_rows > 0"), "sizes")
+    both_sides = [
+        per_person.selectExpr(*UNIT_KEY, "left_rows * right_rows AS left_rows"),
+        vehicles.selectExpr(*UNIT_KEY, "1L AS right_rows"),
+    ]
+    totals = (F.sum(side).alias(side) for side in ("left_rows", "right_rows"))
+    details = fan_out_join(charged, people, PERSON_KEY, per_person)
+    details = fan_out_join(details, vehicles, UNIT_KEY, per_vehicle(union_all(both_sides), *totals))
     return details.select(*CHARGES.columns, *of_vehicle, *of_person)
 
 

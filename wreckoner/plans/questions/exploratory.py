@@ -33,7 +33,9 @@ def crashes_by_gender(persons: DataFrame, gender: str = "MALE") -> DataFrame:
 
 def vehicles_by_body_style(units: DataFrame, style: str = "MOTORCYCLE") -> DataFrame:
     """Question 2: distinct vehicle rows of a known crash whose body style contains ``style``."""
-    return standard.vehicles_by_body_style(nulls_for_tokens(drop_nulls(units, CRASH_KEY)), style)
+    # Tested on the raw column first, the style reaches the scan.
+    candidates = drop_nulls(units, CRASH_KEY).where(conditions.has_body_style(style))
+    return standard.vehicles_by_body_style(nulls_for_tokens(candidates), style)
 
 
 def top_state_by_gender_ties(persons: DataFrame, gender: str = "FEMALE") -> DataFrame:

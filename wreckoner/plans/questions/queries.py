@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckoner.operators.cleaning import nulls_for_tokens
 from wreckoner.plans.questions import as_worded, exploratory, report, standard
 from wreckoner.sources.scratch import scratch_folder
 from wreckoner.sources.tables import read_dataset, read_table, read_tables, write_table
@@ -34,8 +33,7 @@ def crash_report_ties(
     parameters: report.Parameters | None = None,
 ) -> DataFrame:
     """Write the exploratory report: missing-value tokens read as null, ties kept at the cuts."""
-    tables = {name: nulls_for_tokens(rows) for name, rows in read_dataset(spark, data_dir).items()}
-    answers = report.build_report(tables, report.EXPLORATORY, parameters)
+    answers = report.build_report(read_dataset(spark, data_dir), report.EXPLORATORY, parameters)
     return write_table(answers, output or scratch_folder(spark, "report"), "crash_report_ties")
 
 

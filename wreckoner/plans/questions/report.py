@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.errors import InputError
 from wreckoner.operators.combining import union_all
+from wreckoner.operators.skew import with_hot_keys_noted
 from wreckoner.plans.questions import exploratory, standard
 from wreckoner.schema import PERSON_KEY, UNIT_KEY
 from wreckoner.session import in_parallel
@@ -51,6 +52,7 @@ NEEDED_COLUMNS = {
     "endorsements": [],
     "restrictions": [],
 }
+_JOIN_KEYS = {"units": [UNIT_KEY], "persons": [UNIT_KEY], "charges": [UNIT_KEY, PERSON_KEY]}
 
 
 @dataclass(frozen=True)
@@ -140,6 +142,12 @@ def build_report(
     parameters = parameters or {}
     check_parameters(sections, parameters)
     require_columns(tables, NEEDED_COLUMNS)
+    spark = tables["units"].sparkSession
+
+    def sampled(name: str) -> tuple[str, DataFrame]:
+        return name, with_hot_keys_noted(tables[name], *_JOIN_KEYS[name])
+
+    tables = {**tables, **dict(in_parallel(spark, sampled, _JOIN_KEYS))}
 
     def answer(label: str | int) -> DataFrame:
         section = sections[label]
@@ -151,4 +159,4 @@ def build_report(
             F.expr(f"{section.measure} AS measure"),
         )
 
-    return union_all(in_parallel(tables["units"].sparkSession, answer, sections))
+    return union_all(in_parallel(spark, answer, sections))
