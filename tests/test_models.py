@@ -11,7 +11,8 @@ import pytest
 
 from tests.support import assert_rows, data_dir, rows_of, run_sql, store
 from wreckoner.errors import InputError
-from wreckoner.plans.models import logistic, queries, zip_codes
+from wreckoner.plans.models import logistic, queries, ratings, zip_codes
+from wreckoner.sources.scratch import materialize
 
 COMPLETE_KEY = "crash_id IS NOT NULL AND unit_nbr IS NOT NULL"
 FACTORS = "concat(contrib_factr_1_id, '|', contrib_factr_2_id)"
@@ -81,17 +82,24 @@ def test_make_strengths_leave_no_slope_in_the_penalised_likelihood(spark, folder
     assert all(abs(value) < 1e-8 for value in slope.values())
 
 
-def test_the_cluster_fit_agrees_with_newtons(spark):
-    counts = [({"a": 1.0, "b": -1.0}, 9, 7), ({"b": 1.0, "c": -1.0}, 4, 4), ({"a": 1.0}, 30, 2)]
-    patterns = spark.createDataFrame(counts, "terms map<string, double>, cases long, events long")
-    exact = dict(rows_of(logistic.fit_ridge_logistic(patterns)))
-    spread = dict(rows_of(logistic.fit_ridge_logistic(patterns.coalesce(2), max_patterns=2)))
-    assert spread == pytest.approx(exact, abs=1e-6)
+def test_ratings_of_thousands_of_players_leave_no_slope(spark):
+    random = np.random.default_rng(0)
+    winner, loser = (2_500 * random.random((2, 20_000)) ** [[2], [1]]).astype(int)
+    results = pd.DataFrame({"winner": winner, "loser": loser, "contests": 1 + winner % 7})
+    apart = pd.DataFrame({"winner": [2_500], "loser": [2_501], "contests": [5_000]})
+    results = pd.concat([results.query("winner != loser"), apart])
+    fitted = ratings.fit_ratings(materialize(spark.createDataFrame(results), "contests"))
+    rating = fitted.toPandas().set_index("player").rating
+    assert len(rating) > 2_400
 
+    lead = rating[results.winner].to_numpy() - rating[results.loser].to_numpy()
+    pull = results.contests / (1 + np.exp(lead))
+    slope = np.bincount(results.winner, pull, 2_502) - np.bincount(results.loser, pull, 2_502)
+    assert np.abs(slope[rating.index] - rating).max() < 1e-8
 
-def test_newton_converges_on_a_trillion_one_sided_cases(spark):
-    patterns = spark.sql("SELECT map('a', 1D) AS terms, 1000000000000 AS cases, 0 AS events")
-    [(_, coefficient)] = rows_of(logistic.fit_ridge_logistic(patterns))
+
+def test_newton_converges_on_a_trillion_one_sided_cases():
+    [coefficient] = logistic.fit_ridge_logistic(np.ones((1, 1)), np.array([1e12]), np.zeros(1))
     assert 1e12 / (1 + np.exp(-coefficient)) == pytest.approx(-coefficient)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions, labels
-from wreckoner.functions.sql_text import literal
 from wreckoner.plans.models.logistic import fit_ridge_logistic
+from wreckoner.plans.models.ratings import fit_ratings
 from wreckoner.plans.vehicles import per_vehicle, risk_indicators
 from wreckoner.sources.scratch import materialize
 
@@ -17,28 +19,23 @@ def fatality_odds_ratios(units: DataFrame) -> DataFrame:
 
     The 'intercept' row has the odds with no indicator present.
     """
-    spark = units.sparkSession
     indicators = {"intercept": F.lit(True), **risk_indicators()}
     flags = {**indicators, "fatal": conditions.has_death()}
-    terms = ", ".join(f"{literal(name)}, double({name})" for name in indicators)
-    patterns = (
+    # Five yes-or-no indicators make at most 32 patterns, whatever the size of the table.
+    counts = (
         per_vehicle(units, *(conditions.ever(test).alias(name) for name, test in flags.items()))
         .groupBy(*indicators)
         .agg(F.count("*").alias("cases"), F.count_if("fatal").alias("events"))
+        .toArrow()
     )
-    # Five yes-or-no indicators make at most 32 patterns, which both uses below can share.
-    patterns = spark.createDataFrame(patterns.toArrow())
-    fitted = fit_ridge_logistic(patterns.selectExpr("*", f"map({terms}) AS terms"))
-
-    counts = ", ".join(
-        f"{literal(name)}, coalesce(sum(if({name}, cases, 0)), 0)" for name in indicators
-    )
-    return (
-        patterns.selectExpr(f"map({counts}) AS counts")
-        .selectExpr("explode(counts) AS (term, vehicle_count)")
-        .join(fitted, "term", "left")
-        .selectExpr("term", "vehicle_count", "exp(coalesce(coefficient, 0)) AS odds_ratio")
-    )
+    patterns = np.column_stack([counts[name] for name in indicators]).astype(np.int64)
+    cases, events = counts["cases"].to_numpy(), counts["events"].to_numpy()
+    effects = {
+        "term": list(indicators),
+        "vehicle_count": cases @ patterns,
+        "odds_ratio": np.exp(fit_ridge_logistic(patterns, cases, events)),
+    }
+    return units.sparkSession.createDataFrame(pa.table(effects))
 
 
 def damage_contests(units: DataFrame) -> DataFrame:
@@ -69,14 +66,10 @@ def make_damage_strength(units: DataFrame) -> DataFrame:
     penalty pulls makes with few contests towards 1.
     """
     results = materialize(damage_contests(units), "contests")
-    fitted = fit_ridge_logistic(
-        results.selectExpr(
-            "map(winner, 1D, loser, -1D) AS terms", "contests AS cases", "contests AS events"
-        )
-    )
+    strengths = fit_ratings(results).selectExpr("player AS make", "exp(rating) AS strength")
     return (
         results.selectExpr("contests", "stack(2, winner, contests, loser, 0L) AS (make, wins)")
         .groupBy("make")
         .agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
-        .join(fitted.selectExpr("term AS make", "exp(coefficient) AS strength"), "make")
+        .join(strengths, "make")
     )

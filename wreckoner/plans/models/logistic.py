@@ -1,69 +1,33 @@
-"""Logistic regression on grouped counts, with a unit ridge penalty on every coefficient."""
+"""Logistic regressions with a unit ridge penalty, on tables of counts whose size is bounded."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-# Newton's method holds the patterns and a square matrix of the terms in one process.
-MAX_NEWTON_PATTERNS = 100_000
-MAX_NEWTON_TERMS = 2_000
+INTERCEPT = 0
 
 
-def fit_ridge_logistic(patterns: DataFrame, max_patterns: int = MAX_NEWTON_PATTERNS) -> DataFrame:
-    """The ``coefficient`` of each ``term`` that minimises log loss plus half the summed squares.
+def fit_ridge_logistic(patterns: np.ndarray, cases: np.ndarray, events: np.ndarray) -> np.ndarray:
+    """The coefficients that minimise log loss plus half their summed squares, by Newton's method.
 
-    A row of ``patterns`` has ``terms``, a map from term to value, and the ``cases`` with these
-    values and the ``events`` among them. There is no intercept unless it is a term. Few patterns
-    are solved to full precision by Newton's method; more stay on the cluster, with L-BFGS.
+    A row of ``patterns`` has the terms' values that ``cases`` cases share, ``events`` of them with
+    the outcome. There is no intercept unless it is a term.
     """
-    few = patterns.select("terms", "cases", "events").take(max_patterns + 1)
-    terms = sorted({term for pattern in few for term in pattern.terms})
-    if len(few) <= max_patterns and len(terms) <= MAX_NEWTON_TERMS:
-        coefficients = _newton(few, terms) if terms else []
-    else:
-        terms, coefficients = _distributed_lbfgs(patterns)
-    fitted = {"term": pa.array(terms, "string"), "coefficient": pa.array(coefficients, "float64")}
-    return patterns.sparkSession.createDataFrame(pa.table(fitted))
-
-
-def _newton(patterns: list[Row], terms: list[str]) -> np.ndarray:
-    number = {term: place for place, term in enumerate(terms)}
-    shape = (len(patterns), max(len(pattern.terms) for pattern in patterns))
-    index, value = np.zeros(shape, dtype=int), np.zeros(shape)
-    patterns = sorted(patterns, key=lambda pattern: sorted(pattern.terms.items()))
-    for row, pattern in enumerate(patterns):
-        for slot, (term, amount) in enumerate(sorted(pattern.terms.items())):
-            index[row, slot], value[row, slot] = number[term], amount
-    events = np.array([pattern.events for pattern in patterns], dtype=float)
-    others = np.array([pattern.cases - pattern.events for pattern in patterns], dtype=float)
+    others = cases - events
 
     def chances(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        log_odds = (coefficients[index] * value).sum(axis=1)
+        log_odds = patterns @ coefficients
         return np.exp(-np.logaddexp(0, -log_odds)), np.exp(-np.logaddexp(0, log_odds))
 
     def gradient(coefficients: np.ndarray) -> np.ndarray:
         of_event, of_other = chances(coefficients)
-        excess = (others * of_event - events * of_other)[:, None] * value
-        return coefficients + np.bincount(index.ravel(), excess.ravel(), len(terms))
-
-    def curvature(coefficients: np.ndarray) -> np.ndarray:
-        of_event, of_other = chances(coefficients)
-        weight = ((events + others) * of_event * of_other)[:, None, None]
-        matrix = np.eye(len(terms))
-        cells = (index[:, :, None], index[:, None, :])
-        np.add.at(matrix, cells, weight * value[:, :, None] * value[:, None, :])
-        return matrix
+        return coefficients + patterns.T @ (others * of_event - events * of_other)
 
-    fitted = np.zeros(len(terms))
+    fitted = np.zeros(patterns.shape[1])
     for _ in range(200):
-        slope = gradient(fitted)
-        step = np.linalg.solve(curvature(fitted), slope)
+        slope, weight = gradient(fitted), cases * np.multiply(*chances(fitted))
+        step = np.linalg.solve(np.eye(len(fitted)) + (patterns.T * weight) @ patterns, slope)
         # A full step can overshoot far from the optimum, so it is halved until the slope shrinks.
         while np.linalg.norm(gradient(fitted - step)) > np.linalg.norm(slope):
             step /= 2
@@ -73,26 +37,29 @@ def _newton(patterns: list[Row], terms: list[str]) -> np.ndarray:
     return fitted
 
 
-def _distributed_lbfgs(patterns: DataFrame) -> tuple[list[str], np.ndarray]:
-    named = patterns.select(F.map_keys("terms").alias("names"))
-    terms = CountVectorizer(inputCol="names", vocabSize=2**31 - 1).fit(named).vocabulary
-    number = {term: place for place, term in enumerate(terms)}
-
-    @F.udf(VectorUDT())
-    def as_vector(values):
-        return SparseVector(len(number), {number[term]: value for term, value in values.items()})
+def fit_many_labels(
+    examples: pa.ListArray, labels: np.ndarray, counts: np.ndarray, steps: int = 70
+) -> tuple[np.ndarray, np.ndarray]:
+    """One regression per column of ``labels``, on sparse yes-or-no features, by Adam.
 
-    examples = patterns.select(
-        as_vector("terms").alias("features"),
-        F.expr("stack(2, 1D, events, 0D, cases - events) AS (label, weight)"),
-    )
-    # MLlib averages the loss over the cases, so the penalty is divided by their number too.
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / patterns.agg(F.sum("cases")).first()[0],
-        fitIntercept=False,
-        standardization=False,
-        maxIter=2_000,
-        tol=1e-14,
-    )
-    return terms, regression.fit(examples).coefficients.toArray()
+    Each example lists its features, the unpenalised ``INTERCEPT`` among them, and stands for
+    ``counts`` cases per label. Returns the features that occur and their weights per label.
+    """
+    features, column = np.unique(examples.flatten(), return_inverse=True)
+    by_feature = np.argsort(column, kind="stable")
+    holders = examples.value_parent_indices().to_numpy()[by_feature]
+    feature_starts = np.searchsorted(column[by_feature], np.arange(len(features)))
+    example_starts = examples.offsets.to_numpy()[:-1]
+
+    is_term = (features != INTERCEPT)[:, None]
+    weights, mean, square = np.zeros((3, len(features), labels.shape[1]), dtype=np.float32)
+    for step in range(1, steps + 1):
+        chances = 0.5 + 0.5 * np.tanh(np.add.reduceat(weights[column], example_starts) / 2)
+        excess = ((chances - labels) * counts).astype(np.float32)
+        slope = np.add.reduceat(excess[holders], feature_starts) + is_term * weights
+        mean += 0.2 * (slope - mean)
+        square += 0.1 * (slope**2 - square)
+        # The intercept has further to go than any one of the many terms.
+        rate = np.where(is_term, 0.08, 0.32) * min(1, 2 * (1 - step / (steps + 1)))
+        weights -= rate * mean / (np.sqrt(square / (1 - 0.9**step)) + 0.5)
+    return features, weights
