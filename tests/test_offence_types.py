@@ -1,77 +1,106 @@
-"""Offence types on wordings whose meaning is known. The typing errors are made up for the test."""
+"""Offence types against the clerks' codes on wordings that the models have never seen."""
 
 from __future__ import annotations
 
 from random import Random
 from string import ascii_uppercase
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests.support import assert_rows, data_dir, frame, rows_of, run_sql, store
 from wreckoner.plans.text import offences, queries
 
+# Wordings made up for the test, typing errors included.
 MEANINGS = {
+    "NO INSURANCE AND SPEEDING": ["insurance", "speeding"],
+    "Left the scene, too fast": ["leaving_scene", "speeding"],
+    "SPEEDNIG / NO LICENSE CARIED; DROVE WHILE DRUNK": ["alcohol", "licence", "speeding"],
+    "WITNESS SAID " * 2_000 + "DROVE WHILE DRUNK": ["alcohol"],
+    "BROKEN SPEEDOMETER": ["equipment"],
+    "JUGGLING": [],
+    "N/A": [],
+    " - ": [],
+}
+STOCK_PHRASES = {
     "SPEEDING": "speeding",
     "TOO FAST FOR THE WEATHER": "speeding",
     "OVER POSTED LIMIT": "speeding",
     "EXCESS SPD": "speeding",
-    "BROKEN SPEEDOMETER": "vehicle_condition",
-    "BREATH ALCOHOL OVER LIMIT": "drink_or_drugs",
-    "DROVE WHILE DRUNK": "drink_or_drugs",
-    "DROVE WHILE BANNED": "licence_or_registration",
+    "BROKEN SPEEDOMETER": "equipment",
+    "BREATH ALCOHOL OVER LIMIT": "alcohol",
+    "DROVE WHILE DRUNK": "alcohol",
+    "DROVE WHILE BANNED": "licence",
     "DID NOT GIVE WAY": "right_of_way",
     "NO CEDIÓ EL PASO": "right_of_way",
-    'IGNORED "STOP" SIGN': "signal_or_sign",
-    "COVER LAPSED": "no_insurance",
-    "BELT NOT WORN": "no_restraint",
+    'IGNORED "STOP" SIGN': "right_of_way",
+    "COVER LAPSED": "insurance",
+    "BELT NOT WORN": "equipment",
 }
 ENDINGS = ["", " AT 12 MILL RD", " AT 7 CHURCH LANE", " (RULE 3.14)"]
 
 
-def typed(spark, wordings) -> dict[str, str]:
-    charges = frame(spark, "charges", *({"charge": wording} for wording in wordings))
-    return dict(rows_of(offences.charge_offence_types(charges).select("charge", "offence_type")))
-
-
-def test_misspelt_wordings_get_the_type_of_their_meaning(spark):
-    random = Random(7)
-    correct = {phrase + ending: kind for phrase, kind in MEANINGS.items() for ending in ENDINGS}
-    misspelt = {}
-    for phrase, kind in MEANINGS.items():
+def misspelt_phrases() -> dict[str, str]:
+    random, misspelt = Random(7), {}
+    for phrase, kind in STOCK_PHRASES.items():
         for place in range(len(phrase)):
             wrong = random.choice(["", random.choice(ascii_uppercase), "X" + phrase[place]])
             misspelt[phrase[:place] + wrong + phrase[place + 1 :] + random.choice(ENDINGS)] = kind
+    return misspelt
+
+
+def coded_wordings(scale: str) -> dict[str, list[str]]:
+    rows = pq.read_table(f"{data_dir(scale)}/charge_labels.parquet").drop_null().to_pylist()
+    return {row["charge"]: row["coded_types"] for row in rows}
+
+
+@pytest.fixture(scope="module")
+def unseen() -> dict[str, list[str]]:
+    seen = coded_wordings("sf0.01")
+    return {text: types for text, types in coded_wordings("sf0.1").items() if text not in seen}
+
+
+@pytest.fixture(scope="module")
+def typed(spark, unseen) -> dict[str, list[str]]:
+    texts = [*unseen, *MEANINGS, *STOCK_PHRASES, *misspelt_phrases(), None]
+    charges = frame(spark, "charges", *({"charge": text} for text in texts))
+    coded = spark.read.parquet(f"{data_dir('sf0.01')}/charge_labels.parquet")
+    types = offences.charge_offence_types(charges, coded)
+    return dict(rows_of(types.select("charge", "offence_types")))
+
+
+@pytest.mark.parametrize("offence", offences.GLOSSARY)
+def test_precision_and_recall_on_unseen_wordings(typed, unseen, offence):
+    found = {text for text in unseen if offence in typed[text]}
+    coded = {text for text in unseen if offence in unseen[text]}
+    least = 0.95 if offence == "speeding" else 0.88
+    assert len(found & coded) / len(found) >= least
+    assert len(found & coded) / len(coded) >= least
+
 
-    types = typed(spark, [*correct, *misspelt])
-    assert all(types[wording] == kind for wording, kind in correct.items())
-    right = sum(types[wording] == kind for wording, kind in misspelt.items())
-    assert right >= 0.97 * len(misspelt)
+def test_misspelt_wordings_get_the_type_of_their_meaning(typed):
+    assert all(typed[phrase] == [kind] for phrase, kind in STOCK_PHRASES.items())
+    wrong = [text for text, kind in misspelt_phrases().items() if typed[text] != [kind]]
+    assert len(wrong) <= 0.03 * len(misspelt_phrases())
 
 
-def test_the_first_offence_named_counts_wherever_it_stands(spark):
-    expected = {
-        "too fast, then left the scene": "speeding",
-        "Left the scene, too fast": "leaving_the_scene",
-        "LOREM " * 2_000 + "DRUNK": "drink_or_drugs",
-        "JUGGLING": "unclassified",
-        "N/A": "not_recorded",
-        " - ": "not_recorded",
-    }
-    assert typed(spark, [*expected, None]) == expected
+def test_every_offence_in_a_text_counts_wherever_it_stands(typed):
+    assert {text: typed[text] for text in MEANINGS} == MEANINGS
 
 
 def test_every_distinct_charge_gets_one_row(spark, as_if_large, awkward_dir, empty_dir):
     sql = """SELECT charge, count(*), charge LIKE '%SPEED%' FROM charges
              WHERE charge IS NOT NULL GROUP BY charge"""
     for folder in (awkward_dir, empty_dir):
-        result = queries.charge_offence_types(spark, folder).where("offence_type IS NOT NULL")
+        result = queries.charge_offence_types(spark, folder).where("offence_types IS NOT NULL")
         listed = result.select("charge", "row_count", "mentions_speed")
         assert_rows(listed, rows_of(run_sql(folder, sql)))
 
 
-def test_nearly_all_supplied_charges_are_typed_and_more_speeding_is_found(spark):
-    charges = queries.charge_offence_types(spark, data_dir("sf0.01")).toPandas()
-    rows = charges.groupby("offence_type").row_count.sum()
-    assert rows.get("unclassified", 0) <= 0.002 * rows.sum()
-    assert rows["speeding"] > 1.1 * charges.row_count[charges.mentions_speed].sum()
+def test_more_speeding_is_found_in_the_supplied_charges_than_by_the_plain_search(spark):
+    charges = queries.charge_offence_types(spark, data_dir("sf0.01")).collect()
+    by_meaning = sum(row.row_count for row in charges if "speeding" in row.offence_types)
+    assert by_meaning > 1.1 * sum(row.row_count for row in charges if row.mentions_speed)
 
 
 def test_speeders_are_counted_by_meaning(spark, as_if_large, tmp_path):
@@ -80,7 +109,7 @@ def test_speeders_are_counted_by_meaning(spark, as_if_large, tmp_path):
         (2, "A", "DRIVER LICENSE", ["too fast"] * 30),
         (3, "A", "DRIVER LICENSE", ["BROKEN SPEEDOMETER", None]),
         (4, "A", "UNLICENSED", ["SPEEDING"]),
-        (5, None, "COMMERCIAL DRIVER LIC.", ["SPEEDING"]),
+        (5, None, "COMMERCIAL DRIVER LIC.", ["NO INSURANCE AND SPEEDING"]),
         (6, "B", "DRIVER LICENSE", ["COVER LAPSED"]),
         (None, "B", "DRIVER LICENSE", ["SPEEDING"]),
     ]

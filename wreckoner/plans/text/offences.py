@@ -1,132 +1,131 @@
 """Sort free-text charges into offence types by what they mean.
 
-A short list of cue phrases types the wordings that are spelt correctly. Those then teach which
-character sequences go with which type, and the sequences vote on the rest: misspellings, run-on
-words and wordings that only share their context with a cue (Yarowsky's bootstrapping, 1995).
+One logistic regression per type learns from wordings that clerks have coded, and from a short
+glossary. It sees words, word pairs and character sequences, so it gets past typing errors. A text
+is judged whole and clause by clause, and has every type that any of them shows, so an offence
+counts wherever it stands and whatever else is charged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions
-from wreckoner.functions.labels import MISSING_TOKENS, STAND_INS
-from wreckoner.functions.sql_text import is_one_of, literal
-from wreckoner.operators.cleaning import complete_combinations
+from wreckoner.operators.cleaning import complete_combinations, drop_nulls
 from wreckoner.operators.skew import skew_join
+from wreckoner.plans.models.logistic import INTERCEPT, fit_many_labels
 from wreckoner.plans.text.wordings import rows_per_charge
 from wreckoner.plans.vehicles import per_vehicle
 from wreckoner.schema import PERSON_KEY, UNIT_KEY
 from wreckoner.sources.scratch import materialize
 
-# Per offence type, a regular expression of phrases that name it. A phrase is matched from the
-# start of a word, in upper case, with '#' for a number and single spaces for punctuation.
-OFFENCE_CUES = {
-    "speeding": r"SPEED(ING)?\b|SPD\b|TOO FAST|POSTED LIMIT|# IN A # ZONE|RACING|VELOCIDAD",
-    "drink_or_drugs": r"ALCOHOL|DRUNK|BREATH|INTOXICAT|D[UW]I\b|DRUG|OPEN (BOTTLE|CONTAINER)",
-    "right_of_way": r"GIVE WAY|YIELD|RIGHT OF WAY|CED\S+ EL PASO",
-    "signal_or_sign": r"RED (SIGNAL|LIGHT)|STOP SIGN|TRAFFIC (SIGNAL|LIGHT)",
-    "following_too_close": r"SHORT A GAP|TOO CLOSE|TAILGAT",
-    "unsafe_manoeuvre": r"CHANGED LANE|LANE CHANGE|REVERS|OVERTAK|WRONG WAY|AGAINST THE FLOW",
-    "distraction": r"PHONE|TEXTING|DISTRACT",
-    "leaving_the_scene": r"(LEFT|LEAVING|FLED) THE SCENE|HIT AND RUN",
-    "no_insurance": r"COVER\b|INSURANCE|UNINSURED",
-    "licence_or_registration": r"(UN)?LICEN[CS]E|BANNED|DISQUALIFIED|PLATES?\b|REGISTRATION",
-    "no_restraint": r"(SEAT)?BELT|HELMET|CHILD SEAT",
-    "vehicle_condition": r"BROKEN|DEFECTIVE|SPEEDOMETER|LAMPS?\b|T[YI]RES?\b|BRAKES|LOAD\b",
-    "no_offence": r"NOT CHARGED|NO CHARGE",
+# The offence types, each with some plain English phrases that name it.
+GLOSSARY = {
+    "alcohol": "alcohol; drunk; intoxicated; DWI; DUI; refused a breath test; open container",
+    "distraction": "distracted; using a phone; texting; inattention",
+    "equipment": "defective brakes; broken lamp; faulty speedometer; bald tyre; no belt; no helmet",
+    "insurance": "no insurance; uninsured; insurance expired; lapsed cover",
+    "leaving_scene": "left the scene; hit and run; fled; crash not reported",
+    "licence": "no licence; suspended license; unlicensed; banned; no registration; false plates",
+    "manoeuvre": "followed too closely; unsafe lane change; illegal turn; overtaking; reversing",
+    "parking": "parked; illegal parking",
+    "right_of_way": "failed to yield; did not give way; ran a red light; ignored a stop sign",
+    "speeding": "speeding; excessive speed; too fast; over the speed limit; racing",
 }
 
-_SEQUENCE_LENGTH = 4
-# A sequence speaks for a type if it has been seen in this many wordings, this share of that type.
-_MIN_WORDINGS = 2
-_MIN_PURITY = 0.9
-# A wording takes a type if this many sequences, and this share of the vote, are for it.
-_MIN_VOTES = 2
-_MIN_MAJORITY = 0.6
-# Officers state the offence first and the story after, so a vote this far in counts a quarter.
-_FADE_CHARACTERS = 20
+_CLAUSE_END = r"[,;:/.]\s|\s(?:AND|ALSO)\s"
+# Terms are hashed to this many features, which bounds the table of weights.
+_FEATURES = 2**18
+# Each word, each pair of words, and each run of three and of four characters.
+_TERMS = [r" \S+ ", r" \S+ \S+ ", ".{3}", ".{4}"]
+# Nearly every charge names an offence, so a type this likely counts if it outweighs all others.
+_LEAST_CHANCE = 0.15
 
 
-def _words(charge: Column) -> Column:
-    numbered = F.regexp_replace(F.upper(charge), "[0-9]+", "#")
+def _words(text: Column) -> Column:
+    numbered = F.regexp_replace(text, "[0-9]+", "#")
     return F.regexp_replace(F.concat(F.lit(" "), numbered, F.lit(" ")), r"[^\p{L}\p{M}#]+", " ")
 
 
-def _earliest_cue(cues: Mapping[str, str]) -> Column:
-    found = ", ".join(
-        f"struct(regexp_instr(words, {literal(f' (?:{cue})')}) AS place, {literal(name)} AS type)"
-        for name, cue in cues.items()
-    )
-    return F.expr(f"array_min(filter(array({found}), cue -> cue.place > 0)).type")
+def _passages(wordings: DataFrame) -> DataFrame:
+    """A row for each ``charge`` as a ``whole`` and for each of its clauses, with ``words``."""
+    text = F.upper("charge")
+    whole_then_clauses = F.array_prepend(F.split(text, _CLAUSE_END), text)
+    passages = F.array_distinct(F.transform(whole_then_clauses, _words))
+    listed = wordings.select("*", F.posexplode(passages).alias("place", "words"))
+    return listed.withColumn("whole", F.col("place") == 0)
 
 
-def _sequences() -> Column:
-    """Every run of ``_SEQUENCE_LENGTH`` characters in ``words``, in order, in one linear pass."""
-    return F.regexp_extract_all("words", F.lit(f"(?=(.{{{_SEQUENCE_LENGTH}}}))."), 1)
+def _features() -> Column:
+    """The numbers of the terms in ``words``, and of the intercept."""
+    terms = F.concat(*(F.regexp_extract_all("words", F.lit(f"(?=({term})).")) for term in _TERMS))
+    hashed = F.transform(terms, lambda term: 1 + F.pmod(F.hash(term), _FEATURES))
+    return F.array_prepend(F.array_distinct(hashed), INTERCEPT)
 
 
-def _telling_sequences(cued: DataFrame) -> DataFrame:
-    """The sequences that nearly always go with one type, as ``sequence`` and ``learned_type``."""
-    return (
-        cued.select("cued_type", F.explode(F.array_distinct(_sequences())).alias("sequence"))
-        .groupBy("sequence", "cued_type")
+def _learn_weights(known: DataFrame, max_examples: int) -> DataFrame:
+    """Each ``feature`` of the examples with its weight for every offence type."""
+    identity = ["words", "whole", "coded_types"]
+    examples = (
+        _passages(known)
+        .groupBy(*identity)
         .count()
-        .groupBy("sequence")
-        .agg(F.expr("max(struct(count, cued_type)) AS best"), F.expr("sum(count) AS wordings"))
-        .where(f"wordings >= {_MIN_WORDINGS} AND best.count >= {_MIN_PURITY} * wordings")
-        .selectExpr("sequence", "best.cued_type AS learned_type")
-    )
-
-
-def _vote(uncued: DataFrame, telling: DataFrame) -> DataFrame:
-    """The ``learned_type`` and its ``majority`` for each wording ``id`` with a clear vote."""
-    ballots = uncued.select("id", F.posexplode(_sequences()).alias("place", "sequence"))
-    return (
-        skew_join(ballots, telling, ["sequence"])
-        .groupBy("id", "learned_type")
-        .agg(
-            F.expr(f"sum(bigint(1e9 * pow(1 + place / {_FADE_CHARACTERS}, -2)) + 1) AS weight"),
-            F.expr("count(*) AS votes"),
-        )
-        .groupBy("id")
-        .agg(
-            F.expr("max(struct(weight, votes, learned_type)) AS best"),
-            F.expr("max(weight) / sum(weight) AS majority"),
-        )
-        .where(f"best.votes >= {_MIN_VOTES} AND majority >= {_MIN_MAJORITY}")
-        .select("id", "best.learned_type", "majority")
+        .orderBy(F.desc("count"), F.xxhash64(*identity))
+        .limit(max_examples)
+        .select("whole", "coded_types", "count", _features().alias("features"))
+        .toArrow()
     )
+    coded = examples["coded_types"].to_pylist()
+    labels = np.array([[offence in types for offence in GLOSSARY] for types in coded])
+    # No clause of a text without an offence names it. Of a text with it, nobody knows which does.
+    is_certain = ~labels | examples["whole"].to_numpy()[:, None]
+    counts = is_certain * examples["count"].to_numpy()[:, None]
+    features, weights = fit_many_labels(examples["features"].combine_chunks(), labels, counts)
+    table = pa.table({"feature": features, **dict(zip(GLOSSARY, weights.T.astype(float)))})
+    return known.sparkSession.createDataFrame(table)
+
+
+def charge_offence_types(
+    charges: DataFrame, coded: DataFrame | None = None, max_examples: int = 20_000
+) -> DataFrame:
+    """Each distinct charge with its sorted ``offence_types``, possibly none, and its ``row_count``.
 
-
-def charge_offence_types(charges: DataFrame, cues: Mapping[str, str] = OFFENCE_CUES) -> DataFrame:
-    """Each distinct charge with its ``offence_type`` and ``row_count``.
-
-    ``basis`` is 'cue', 'learned' or, for the types 'not_recorded' and 'unclassified', 'none'.
-    ``confidence`` is 1 for a cue and the share of the vote for a learned type. ``mentions_speed``
-    is what the plain search for 'SPEED' says, for comparison.
+    ``coded`` has wordings (``charge``) with their ``coded_types``; without it only the glossary is
+    known. The models are fitted to at most ``max_examples`` of these wordings and their clauses,
+    the most frequent first. ``confidence`` is the probability of the likeliest type.
+    ``mentions_speed`` is what the plain search for 'SPEED' says, for comparison.
     """
-    wordings = (
-        rows_per_charge(charges)
-        .withColumn("words", _words(F.col("charge")))
-        .withColumns({"cued_type": _earliest_cue(cues), "id": F.monotonically_increasing_id()})
+    glossary = [
+        {"charge": phrase, "coded_types": [offence]}
+        for offence, phrases in GLOSSARY.items()
+        for phrase in phrases.split("; ")
+    ]
+    known = charges.sparkSession.createDataFrame(pa.Table.from_pylist(glossary))
+    if coded is not None:
+        known = known.unionByName(drop_nulls(coded.select(*known.columns)))
+
+    wordings = rows_per_charge(charges).withColumn("id", F.monotonically_increasing_id())
+    wordings = materialize(wordings, "wordings")
+    chances = (
+        _passages(wordings)
+        .select("id", "place", F.explode(_features()).alias("feature"))
+        .join(F.broadcast(_learn_weights(known, max_examples)), "feature")
+        .groupBy("id", "place")
+        .agg(*((1 / (1 + F.exp(-F.sum(offence)))).alias(offence) for offence in GLOSSARY))
     )
-    wordings = materialize(wordings, "wordings").withColumn(
-        "blank", F.expr(f"{is_one_of('charge', MISSING_TOKENS + STAND_INS)} OR words = ' '")
+    needed = F.greatest(F.least(sum(map(F.col, GLOSSARY)), F.lit(1.0)) / 2, F.lit(_LEAST_CHANCE))
+    found = (F.when(F.bool_or(F.col(offence) > needed), offence) for offence in sorted(GLOSSARY))
+    verdicts = chances.groupBy("id").agg(
+        F.array_compact(F.array(*found)).alias("offence_types"),
+        F.max(F.greatest(*GLOSSARY)).alias("confidence"),
     )
-    telling = _telling_sequences(wordings.where("cued_type IS NOT NULL"))
-    telling = materialize(telling, "sequences")
-    learned = _vote(wordings.where("cued_type IS NULL AND NOT blank"), telling)
-    return wordings.join(learned, "id", "left").select(
+    return wordings.join(verdicts, "id").select(
         "charge",
-        F.expr(
-            "coalesce(cued_type, learned_type, if(blank, 'not_recorded', 'unclassified'))"
-        ).alias("offence_type"),
-        F.expr("nvl2(cued_type, 'cue', nvl2(learned_type, 'learned', 'none')) AS basis"),
-        F.expr("nvl2(cued_type, 1D, majority) AS confidence"),
+        "offence_types",
+        "confidence",
         "row_count",
         conditions.is_speeding_charge().alias("mentions_speed"),
     )
@@ -141,7 +140,8 @@ def speeding_makes_by_meaning(
     ``missed_count`` of these vehicles and takes in ``mistaken_count`` others, such as those with a
     broken speedometer.
     """
-    wordings = types.selectExpr("charge", "offence_type = 'speeding' AS meant", "mentions_speed")
+    meant = F.array_contains("offence_types", "speeding").alias("meant")
+    wordings = types.select("charge", meant, "mentions_speed")
     wordings = materialize(wordings.where("meant OR mentions_speed"), "speed-wordings")
     either = [F.bool_or(flag).alias(flag) for flag in ("meant", "mentions_speed")]
     licensed = complete_combinations(persons.where(conditions.is_licensed()), PERSON_KEY)

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.plans.text import offences, search, wordings
-from wreckoner.sources.tables import read_table, read_tables
+from wreckoner.sources.storage import exists
+from wreckoner.sources.tables import read_table, read_tables, table_path
 
 
 def contains_pattern(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -33,12 +34,14 @@ def charge_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_offence_types(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Give each charge an offence type, so that speeding counts however it is worded."""
-    return offences.charge_offence_types(read_table(spark, data_dir, "charges"), **options)
+    """List each charge's offence types, learned from ``charge_labels`` if the dataset has them."""
+    has_labels = exists(spark, table_path(data_dir, "charge_labels"))
+    coded = read_table(spark, data_dir, "charge_labels") if has_labels else None
+    return offences.charge_offence_types(read_table(spark, data_dir, "charges"), coded, **options)
 
 
 def speeding_makes_by_meaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each make's licensed speeders by offence type, and what the plain search gets wrong."""
     units, charges, persons = read_tables(spark, data_dir, "units", "charges", "persons")
-    types = offences.charge_offence_types(charges)
+    types = charge_offence_types(spark, data_dir)
     return offences.speeding_makes_by_meaning(units, charges, persons, types)
