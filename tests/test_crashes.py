@@ -6,9 +6,10 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, frame
-from wreckoner.plans.crashes import outcomes, queries, trails
+from tests.support import assert_rows, data_dir, frame, rows_of, run_sql
+from wreckoner.plans.crashes import outcomes, queries, tables, trails, trends
 from wreckoner.session import settings
 
 VIN = "ABCDEFGHJ01234567"
@@ -17,7 +18,7 @@ VIN = "ABCDEFGHJ01234567"
 def test_the_severity_list_is_written_in_order_by_several_tasks(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         queries.crash_severity_ranking(spark, data_dir("sf0.01"), output=str(tmp_path))
-    files = sorted(tmp_path.glob("*/*/part-*"))
+    files = sorted(tmp_path.glob("*/version-*.parquet"))
     positions = [n for file in files for n in pq.read_table(file)["crash_position"].to_pylist()]
     assert len(files) > 1 and positions == list(range(1, len(positions) + 1))
 
@@ -69,8 +70,39 @@ def test_one_vehicle_in_every_crash_makes_one_group(spark):
 
 
 def test_the_nowcast_foresees_the_reports_that_came_later(spark):
-    months = queries.monthly_crash_nowcast(spark, data_dir("sf0.1"), as_of=date(2024, 6, 30))
-    latest = max(months.collect())
-    assert latest.crash_month == date(2024, 6, 1)
-    assert latest.filed_count < 0.9 * latest.recorded_count
-    assert latest.expected_count == pytest.approx(latest.recorded_count, rel=0.03)
+    def nowcast(**options) -> dict:
+        months = queries.monthly_crash_nowcast(spark, data_dir("sf0.1"), **options)
+        return {month.crash_month: month for month in months.collect()}
+
+    june, then, now = date(2024, 6, 1), nowcast(as_of=date(2024, 6, 30)), nowcast()
+    assert max(then) == june
+    assert then[june].recorded_count < 0.9 * now[june].recorded_count
+    assert then[june].expected_count == pytest.approx(now[june].recorded_count, rel=0.03)
+    assert all(month.expected_count >= month.recorded_count for month in now.values())
+    dated = "SELECT count(DISTINCT crash_id) FROM units WHERE crash_ts - filed_ts IS NOT NULL"
+    [(on_file,)] = rows_of(run_sql(data_dir("sf0.1"), dated))
+    assert sum(month.recorded_count for month in now.values()) == on_file
+
+
+@pytest.mark.parametrize("stray", [datetime(2042, 5, 1), datetime(2025, 1, 2)])
+def test_one_misdated_row_barely_moves_the_nowcast(spark, stray):
+    units = spark.read.parquet(f"{data_dir('sf0.01')}/units.parquet").where("year(filed_ts) < 2025")
+    misdated = frame(spark, "units", {"crash_id": -1, "crash_ts": stray, "filed_ts": stray})
+
+    def expected(rows) -> dict:
+        months = trends.monthly_crash_nowcast(rows).where("year(crash_month) < 2025")
+        return dict(months.select("crash_month", "expected_count").collect())
+
+    assert expected(units.unionByName(misdated)) == pytest.approx(expected(units), rel=0.001)
+
+
+def test_a_key_that_is_hot_only_in_persons_and_units_is_joined_by_many_tasks(spark):
+    key = {"crash_id": 1, "unit_nbr": 1}
+    charges = frame(spark, "charges", *({**key, "prsn_nbr": 1, "charge": c} for c in "abc"))
+    homes = ({**key, "prsn_nbr": 1, "drvr_zip": f"{n}"} for n in range(2_000))
+    persons = frame(spark, "persons", *homes)
+    units = frame(spark, "units", *({**key, "veh_make_id": f"{n}"} for n in range(500)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        details = tables.charge_details(charges, units, persons)
+        per_task = [rows for _, rows in details.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_000_000 and max(per_task) < 3_000_000 / 4

@@ -14,6 +14,8 @@ from wreckoner.operators.counting import count_distinct_keys
 from wreckoner.schema import CRASH_KEY
 from wreckoner.sources.scratch import materialize
 
+_MISDATED_SHARE = 0.0005
+
 _BASELINE_DAYS = 28
 
 
@@ -66,12 +68,13 @@ def weekly_risk_profile(units: DataFrame) -> DataFrame:
 
 
 def monthly_crash_nowcast(units: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Each month's crashes filed by the month ``as_of``, and how many to expect in the end.
+    """Each month's crashes on file, and how many to expect in the end.
 
     Reports come late, so recent months always look safer than they were. The chain-ladder method
     learns from older months what share of a month's crashes is on file at each age, which is its
-    ``completeness``. ``as_of`` is the latest month with a crash unless given. ``recorded_count``
-    includes what was filed after it, so an earlier ``as_of`` shows how well the method does.
+    ``completeness``. All filings count, and the present is the month that filing has reached; a few
+    stray dates beyond it don't move it. With ``as_of``, the estimate is the one that could have
+    been made at the end of that month.
     """
     filings = (
         drop_nulls(units, ["crash_id", "crash_ts", "filed_ts"])
@@ -79,18 +82,22 @@ def monthly_crash_nowcast(units: DataFrame, as_of: date | None = None) -> DataFr
         .agg(F.min("crash_ts").alias("crash_ts"), F.min("filed_ts").alias("filed_ts"))
         .groupBy(
             F.trunc("crash_ts", "month").alias("crash_month"),
-            months_apart(F.col("crash_ts"), F.greatest("crash_ts", "filed_ts")).alias("delay"),
+            F.trunc(F.greatest("crash_ts", "filed_ts"), "month").alias("filed_month"),
         )
         .count()
     )
-    # From here on there is one row per month and delay, so only the calendar limits the windows.
+    if as_of:
+        filings = filings.where(F.col("filed_month") <= as_of)
+    # From here on there is one row per pair of months, so only the calendar limits the windows.
     filings = materialize(filings, "filings")
-    last_month = F.lit(as_of) if as_of else filings.agg(F.max("crash_month")).scalar()
-    months = (
-        filings.groupBy("crash_month")
-        .agg(F.sum("count").alias("recorded_count"))
-        .withColumn("age", months_apart(F.col("crash_month"), last_month))
-        .where("age >= 0")
+    present = F.lit(as_of or _month_reached(filings)).cast("date")
+    age = F.greatest(months_apart(F.col("crash_month"), present), F.lit(0))
+    delay = F.least(months_apart(F.col("crash_month"), F.col("filed_month")), age)
+    filings = filings.groupBy("crash_month", delay.alias("delay")).agg(
+        F.sum("count").alias("count")
+    )
+    months = filings.groupBy("crash_month").agg(
+        F.sum("count").alias("recorded_count"), age.alias("age")
     )
     up_to_delay = Window.partitionBy("crash_month").orderBy("delay")
     triangle = (
@@ -111,9 +118,20 @@ def monthly_crash_nowcast(units: DataFrame, as_of: date | None = None) -> DataFr
         .join(by_delay, "delay")
         .selectExpr(
             "crash_month",
-            "filed AS filed_count",
-            "completeness",
-            "try_divide(filed, completeness) AS expected_count",
             "recorded_count",
+            "completeness",
+            "try_divide(recorded_count, completeness) AS expected_count",
         )
     )
+
+
+def _month_reached(filings: DataFrame) -> date | None:
+    """The latest month in or after which more crashes were filed than misdating can explain."""
+    months = sorted(filings.groupBy("filed_month").agg(F.sum("count")).collect(), reverse=True)
+    strays = max(1, _MISDATED_SHARE * sum(count for _, count in months))
+    month, since = None, 0
+    for month, count in months:
+        since += count
+        if since > strays:
+            break
+    return month
