@@ -29,6 +29,7 @@ STAND_INS = ("UNKNOWN", "NOT REPORTED", "INVALID VALUE", "OTHER  (EXPLAIN IN NAR
 # The labels that stand for "no information", in general and in particular columns.
 NOT_AVAILABLE = "NA"
 UNKNOWN_LABELS = ("NA", "UNKNOWN")
+NO_INFORMATION = ("", "NA", "UNKNOWN", "NOT REPORTED", "INVALID VALUE")
 UNKNOWN_BODY_STYLES = ("NA", "NOT REPORTED", "UNKNOWN", "OTHER  (EXPLAIN IN NARRATIVE)")
 UNKNOWN_DAMAGE_SCALES = ("NA", "INVALID VALUE")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckoner.plans.crashes import outcomes, people, tables, trails, trends
+from wreckoner.plans.crashes import fault, outcomes, people, tables, trails, trends
 from wreckoner.sources.scratch import scratch_folder
 from wreckoner.sources.tables import read_table, read_tables, write_table
 
@@ -77,6 +77,11 @@ def weekly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekly_risk_profile(read_table(spark, data_dir, "units"))
 
 
+def fault_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each group's vehicles at fault in two-vehicle crashes with its blameless ones."""
+    return fault.fault_ratios(*read_tables(spark, data_dir, "units", "persons"))
+
+
 def monthly_crash_nowcast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate each month's final number of crashes, allowing for reports not yet filed."""
     return trends.monthly_crash_nowcast(read_table(spark, data_dir, "units"), **options)

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.operators.cleaning import drop_duplicates
-from wreckoner.plans.quality import links, profiles
+from wreckoner.plans.quality import links, master, profiles
 from wreckoner.schema import PERSON_KEY, UNIT_KEY
-from wreckoner.sources.tables import read_dataset, read_table, read_tables
+from wreckoner.sources.scratch import scratch_folder
+from wreckoner.sources.tables import read_dataset, read_table, read_tables, write_dataset
 
 
 def dedupe_rows(spark: SparkSession, data_dir: str, *, table: str = "units") -> DataFrame:
@@ -28,6 +29,16 @@ def dedupe_by_subset(
     return drop_duplicates(read_table(spark, data_dir, table), keys)
 
 
+def vehicle_master(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write one record of each vehicle's latest known facts, and set keyless rows aside."""
+    units = read_table(spark, data_dir, "units")
+    tables = {
+        "vehicle_master": master.vehicle_master(units),
+        "keyless_units": units.where("crash_id IS NULL OR unit_nbr IS NULL"),
+    }
+    return write_dataset(spark, tables, output or scratch_folder(spark, "master"))["vehicle_master"]
+
+
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each table's grain by counting surplus rows under its candidate keys."""
     return profiles.duplicate_profile(read_dataset(spark, data_dir))
