@@ -11,7 +11,7 @@ import pytest
 from tests.support import data_dir
 from wreckoner import catalog
 from wreckoner.operators import skew
-from wreckoner.plans.questions import queries, report
+from wreckoner.plans.questions import queries, report, standard
 from wreckoner.session import settings
 from wreckoner.sources.tables import read_dataset
 
@@ -47,6 +47,7 @@ def test_a_report_pushes_its_filters_and_samples_each_table_once(spark, monkeypa
 
     monkeypatch.setattr(skew, "_sample_hot_keys", counted)
     monkeypatch.setattr(queries, "write_table", lambda answers, *_: answers)
+    monkeypatch.setattr(standard, "materialize", lambda rows, _: rows)
     pushed = set(re.findall(r"StringContains\(\w+,(\w+)\)", plan_of(spark, name)))
     assert pushed >= {"MOTORCYCLE", "ALCOHOL", "SPEED", "CAR", "INSURANCE", "NONE"}
     # With ties kept, colour and state are join keys of the vehicles too.
@@ -65,6 +66,14 @@ def test_only_the_two_top_lists_are_broadcast_for_question_8(spark):
     assert plan.count("TakeOrderedAndProject") == 3
 
 
+def test_question_8_scans_the_vehicles_once(spark):
+    tables = read_dataset(spark, data_dir("sf0.01"), "units", "charges", "persons")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(standard._vehicle_tallies(**tables))
+    assert len(re.findall("FileScan.*units.parquet", plan)) == 1
+    assert "units.parquet" not in plan_of(spark, "top_speeding_makes")
+
+
 @pytest.mark.parametrize(
     ("name", "scans"),
     [

@@ -9,10 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.plans.questions import as_worded, exploratory, report, standard
-from wreckoner.sources.scratch import scratch_folder
+from wreckoner.sources.scratch import materialize, scratch_folder
 from wreckoner.sources.tables import read_dataset, read_table, read_tables, write_table
 
 
+def _publish(answers: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Write a report. What is returned stays readable when a rerun replaces it."""
+    if not output:
+        return write_table(answers, scratch_folder(answers.sparkSession, "report"), name)
+    return materialize(write_table(answers, output, name), name)
+
+
 def crash_report(
     spark: SparkSession,
     data_dir: str,
@@ -22,7 +29,7 @@ def crash_report(
 ) -> DataFrame:
     """Answer all eight questions in one run and write them as the table ``crash_report``."""
     answers = report.build_report(read_dataset(spark, data_dir), report.STANDARD, parameters)
-    return write_table(answers, output or scratch_folder(spark, "report"), "crash_report")
+    return _publish(answers, output, "crash_report")
 
 
 def crash_report_ties(
@@ -34,7 +41,7 @@ def crash_report_ties(
 ) -> DataFrame:
     """Write the exploratory report: missing-value tokens read as null, ties kept at the cuts."""
     answers = report.build_report(read_dataset(spark, data_dir), report.EXPLORATORY, parameters)
-    return write_table(answers, output or scratch_folder(spark, "report"), "crash_report_ties")
+    return _publish(answers, output, "crash_report_ties")
 
 
 def crashes_by_gender(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions, labels
-from wreckoner.operators.cleaning import complete_combinations, drop_duplicates
+from wreckoner.operators.cleaning import complete_combinations, drop_duplicates, drop_nulls
 from wreckoner.operators.counting import count_distinct_keys
 from wreckoner.operators.ranking import keep_top_n, nth_per_group, rank_band, top_n
 from wreckoner.operators.skew import clustered
 from wreckoner.plans.questions import common
+from wreckoner.plans.vehicles import per_vehicle
 from wreckoner.schema import CRASH_KEY, UNIT_KEY
+from wreckoner.sources.scratch import materialize
 
 
 def crashes_by_gender(persons: DataFrame, gender: str = "MALE") -> DataFrame:
@@ -95,20 +97,51 @@ def top_offence_states(units: DataFrame, charges: DataFrame, n: int = 25) -> Dat
     """The ``n`` non-numeric registration states whose vehicles got most distinct citations."""
     lettered = units.where(conditions.is_non_numeric("veh_lic_state_id"))
     registrations = clustered(lettered.selectExpr(*UNIT_KEY, "veh_lic_state_id AS state"), UNIT_KEY)
-    citations = (
-        clustered(charges.select(*UNIT_KEY, "citation_nbr"), UNIT_KEY)
-        .groupBy(*UNIT_KEY)
-        .agg(F.count_distinct("citation_nbr").alias("citations"))
-    )
     counts = (
         registrations.distinct()
-        .join(citations, UNIT_KEY)
+        .join(_citations_per_vehicle(charges), UNIT_KEY)
         .groupBy("state")
         .agg(F.sum("citations").alias("offence_count"))
     )
     return top_n(counts, "offence_count", "state", n)
 
 
+def _citations_per_vehicle(charges: DataFrame) -> DataFrame:
+    return (
+        clustered(charges.select(*UNIT_KEY, "citation_nbr"), UNIT_KEY)
+        .groupBy(*UNIT_KEY)
+        .agg(F.count_distinct("citation_nbr").alias("citations"))
+    )
+
+
+def _vehicle_tallies(units: DataFrame, charges: DataFrame, persons: DataFrame) -> DataFrame:
+    """All that question 8 needs of ``units``, from one scan and one shuffle of it.
+
+    Three unrelated lists lie side by side: each ``colour`` with its ``vehicles``, each ``state``
+    with its ``citations``, and every description of a ``speeder``. Each task reduces a vehicle's
+    rows to its distinct descriptions before the shuffle.
+    """
+    described = units.selectExpr(
+        *UNIT_KEY, "veh_make_id", "veh_color_id AS colour", "veh_lic_state_id AS state"
+    )
+    speeders = common.licensed_speeders(charges, persons).selectExpr(*UNIT_KEY, "true AS speeding")
+    return (
+        per_vehicle(described, F.collect_set(F.struct("*")).alias("rows"))
+        .join(_citations_per_vehicle(charges), UNIT_KEY, "left")
+        .join(speeders.distinct(), UNIT_KEY, "left")
+        .selectExpr(
+            "citations",
+            "array_distinct(rows.colour) AS colour",
+            "array_distinct(rows.state) AS state",
+            "if(speeding, rows, array()) AS speeder",
+        )
+        .withColumn("citations", F.array_repeat("citations", F.size("state")))
+        .select(F.inline(F.arrays_zip("colour", "state", "citations", "speeder")))
+        .groupBy("colour", "state", "speeder")
+        .agg(F.count("colour").alias("vehicles"), F.sum("citations").alias("citations"))
+    )
+
+
 def top_speeding_makes(
     units: DataFrame,
     charges: DataFrame,
@@ -121,9 +154,13 @@ def top_speeding_makes(
 
     Only vehicles in the top ``colours`` and registered in the top ``states`` by offences count.
     """
-    speeding = common.speeding_vehicle_rows(units, charges, persons)
-    common_colours = top_vehicle_colours(units, colours)
-    offence_states = top_offence_states(units, charges, states)
-    speeding = keep_top_n(speeding, "veh_color_id", common_colours, "colour")
-    speeding = keep_top_n(speeding, "veh_lic_state_id", offence_states, "state")
+    tallies = materialize(_vehicle_tallies(units, charges, persons), "vehicle-tallies")
+    speeding = drop_nulls(tallies, ["speeder"]).select("speeder.*")
+    for label, is_eligible, measure, n in (
+        ("colour", F.col("colour") != labels.NOT_AVAILABLE, "vehicles", colours),
+        ("state", conditions.is_non_numeric("state"), "citations", states),
+    ):
+        counted = drop_nulls(tallies.where(is_eligible), [measure])
+        totals = counted.groupBy(label).agg(F.sum(measure).alias(measure))
+        speeding = keep_top_n(speeding, label, top_n(totals, measure, label, n), label)
     return top_n(common.vehicles_per_make(speeding), "vehicle_count", "make", makes)
