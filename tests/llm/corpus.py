@@ -43,7 +43,7 @@ ODD_DOCUMENTS: list[Document] = [
     (None, prose(9006, 40)),
     (None, prose(9005, 40)),
     (None, None),
-    (-(2**62), "nul \0 and 𝄞, no-break space and 漢字"),
+    (-(2**62), "nul \0 and 𝄞, no-break\u00a0space and 漢字"),
     (2**62, prose(9007, 30_000)),
 ]
 
@@ -53,7 +53,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: Iterable[Document], **more: Sequence) -> DataFrame:
-    """A table of documents in three partitions, with ``more`` text columns and the clashing ones."""
+    """Documents in three partitions, with ``more`` text columns and the clashing ones."""
     rows = list(rows)
     table = pa.table(
         {

@@ -17,7 +17,7 @@ from wreckoner.llm.chat import ChatTemplate, format_conversations, tokens_within
 from wreckoner.llm.tokens import tokenizer_definition
 
 TEMPLATE = ChatTemplate()
-FRAGMENTS = ["\\", "<", "/", "turn>", "<turn>", "<text>", "</turn>", "<|endoftext|>", "\n", " ", "é"]
+FRAGMENTS = [*"\\</\n é", "turn>", "<turn>", "<text>", "</turn>", "<|endoftext|>"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
@@ -82,7 +82,7 @@ def test_odd_rows_read_back(spark):
 
 
 def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(spark, as_if_large):
-    rows = [(1, turn // 2, ["user", "assistant"][turn % 2], prose(turn % 90, 5)) for turn in range(200)]
+    rows = [(1, n // 2, ["user", "assistant"][n % 2], prose(n % 90, 5)) for n in range(200)]
     rows += [(1, 7, "user", "again")] * 50 + [(2, 0, "user", "small")]
     whole, cut = formatted(spark, rows), formatted(spark, rows, part_chars=500)
     assert cut[1][3] > 20 and cut[2][3] == whole[1][3] == 1

@@ -46,7 +46,7 @@ def assert_only_the_leaks_are_found(spark):
     found = decontamination.find_leaks(documents(spark, rows), benchmark(spark, ITEMS))
     assert_rows(
         found.drop("text_key"),
-        [(i, text in LEAKS, int(text in LEAKS), *LEAKS.get(text, (None, 0, 0))) for i, text in rows],
+        [(i, t in LEAKS, int(t in LEAKS), *LEAKS.get(t, (None, 0, 0))) for i, t in rows],
     )
 
 
@@ -70,7 +70,8 @@ def test_supplied_documents_are_flagged_exactly_if_they_hold_an_item(spark):
         (row["doc_id"], any(item in row["text"] for item in items)) for row in supplied("documents")
     ]
     assert any(leaks for _, leaks in expected)
-    assert_rows(benchmark_leaks(spark, data_dir("sf0.01")).select("doc_id", "contaminated"), expected)
+    found = benchmark_leaks(spark, data_dir("sf0.01"))
+    assert_rows(found.select("doc_id", "contaminated"), expected)
 
 
 def test_empty_tables(spark):

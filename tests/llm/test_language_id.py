@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from statistics import fmean
 
 import pytest
 import regex
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, supplied
-from tests.support import data_dir, in_any_order
+from tests.support import assert_rows, data_dir, in_any_order
 from wreckoner.llm import language_id
 from wreckoner.llm.queries import predicted_languages
 
@@ -28,7 +29,8 @@ def ngrams(word, length):
 def plain_scorer():
     levels = []
     for split in [lambda word: [word], *(lambda word, n=n: ngrams(word, n) for n in (4, 3, 2, 1))]:
-        counts = [Counter(f for w in text.lower().split() for f in split(w)) for text in TRAINING.values()]
+        texts = (text.lower().split() for text in TRAINING.values())
+        counts = [Counter(feature for word in text for feature in split(word)) for text in texts]
         levels.append((split, [{f: n / each.total() for f, n in each.items()} for each in counts]))
     most_words = len(TRAINING["en"].split())
     most_ngrams = sum(len(ngrams(word, 2)) for word in TRAINING["en"].split())
@@ -38,7 +40,7 @@ def plain_scorer():
             unseen = 0.1 / (most_ngrams if level else most_words)
             known = [f for f in split(word) if any(f in each for each in shares)]
             if known:
-                return [sum(math.log(s.get(f, unseen) / unseen) for f in known) / len(known) for s in shares]
+                return [fmean(math.log(s.get(f, unseen) / unseen) for f in known) for s in shares]
         return [0, 0]
 
     def predict(text):
@@ -59,13 +61,14 @@ def model(spark):
 
 
 @pytest.mark.parametrize("broadcast_points", [4, 1_000])
-def test_scores_follow_the_backoff_whatever_is_broadcast(spark, as_if_large, model, broadcast_points):
+def test_scores_follow_the_backoff_at_any_broadcast(spark, as_if_large, model, broadcast_points):
     texts = ["THE Weather", "ring", "Rechnung", "bringing bringing", "xöx", "zq", "漢字", "12 + 3!"]
     rows = [*enumerate(texts), *ODD_DOCUMENTS]
     found = language_id.identify(documents(spark, rows), model, broadcast_points)
     found = in_any_order(found.sort("score").select("doc_id", "lang_pred", "score").collect())
     predict = plain_scorer()
-    expected = in_any_order(sorted(((i, *predict(text)) for i, text in rows), key=lambda row: row[2]))
+    expected = [(doc_id, *predict(text)) for doc_id, text in rows]
+    expected = in_any_order(sorted(expected, key=lambda row: row[2]))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], abs=1e-3)
     assert [row[1] for row in found if row[0] in (2, 3, 4, 6, 7)] == ["de", "en", "de", "en", "und"]
@@ -73,7 +76,7 @@ def test_scores_follow_the_backoff_whatever_is_broadcast(spark, as_if_large, mod
 
 def test_texts_in_no_known_language_are_rejected(spark, model):
     docs = documents(spark, enumerate(["the king", "die Zeitung", "漢字", "42", None]))
-    assert sorted(row.doc_id for row in language_id.keep_identified(docs, model).collect()) == [0, 1]
+    assert_rows(language_id.keep_identified(docs, model).select("doc_id"), [(0,), (1,)])
 
 
 def test_accuracy_on_held_out_documents(spark):

@@ -61,7 +61,8 @@ def test_classes_match_brute_force_when_buckets_are_tiled(spark, as_if_large):
     lines = [prose(seed, 20)[:length] for seed, length in enumerate([12, 21, 39, 60, 64])]
     for _ in range(110):
         lines.append(edited(draw.choice(lines), draw.randint(1, 4), draw))
-    places = {(doc, at): draw.choice([lines[3], *draw.sample(lines, 3)]) for doc in range(60) for at in range(5)}
+    grid = [(doc, at) for doc in range(60) for at in range(5)]
+    places = {place: draw.choice([lines[3], *draw.sample(lines, 3)]) for place in grid}
     rows = [(doc, "\n".join(places[doc, at] for at in range(5))) for doc in range(60)]
 
     def match(one, other):
@@ -99,8 +100,8 @@ def test_removal_with_odd_rows(spark):
     assert_rows(
         result.select("doc_id", "n_lines", "text", "n_removed"),
         [
-            (doc_id, 0 if text is None else text.count("\n") + 1, *changed.get((doc_id, text), (text, 0)))
-            for doc_id, text in rows
+            (i, 0 if text is None else text.count("\n") + 1, *changed.get((i, text), (text, 0)))
+            for i, text in rows
         ],
     )
     assert result.where("doc_id = 2").first().removed == [(0, 1, 1), (4, 1, 1)]

@@ -24,7 +24,7 @@ from wreckoner.llm.queries import packed_pieces
 from wreckoner.llm.tokens import TextEncoder, tokenizer_definition
 
 FRAGMENTS = [
-    *"as'. 7\n\t\r\x1c\0é \u0085 　́漢𝄞",
+    *"as'. 7\n\t\r\x1c\0é\u00a0\u0085\u2003\u3000\u0301漢𝄞",
     *["'ll", "'re", "word", " the", "  ", "<|endoftext|>"],
 ]
 
@@ -60,11 +60,12 @@ def count_sound_sequences(placed, capacity):
 def fewest_bins(lengths, rooms, capacity):
     if not lengths:
         return len(rooms)
-    return min(
-        fewest_bins(lengths[1:], tuple(sorted([*rooms[:at], room - lengths[0], *rooms[at + 1 :]])), capacity)
+    choices = (
+        sorted([*rooms[:at], room - lengths[0], *rooms[at + 1 :]])
         for at, room in enumerate([*rooms, capacity])
         if room >= lengths[0]
     )
+    return min(fewest_bins(lengths[1:], tuple(left), capacity) for left in choices)
 
 
 @settings(deadline=None, max_examples=300)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
+from tests.support import assert_rows
 
 # A footer and a benchmark item, both made up for the test.
 FOOTER = "Sign up to our letter and never miss a story again"
@@ -43,11 +44,15 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     planted = [{row.doc_id for row in table.collect()} & set(range(9)) for table in tables]
     assert planted[1:] == [{1, 2, 4, 5, 6, 7}, {1, 2, 5, 6, 7}, {1, 2, 5, 7}, {1, 2, 5}, {1, 2, 5}]
     clean = tables[-2].collect()
-    expected = [rows[0], (2, prose(2, 50)), rows[4], *(ODD_DOCUMENTS[at] for at in (3, 5, 6, 9, 10))]
-    assert len(clean) == len(expected) and {(row.doc_id, row.text) for row in clean} == set(expected)
+    expected = [rows[0], (2, prose(2, 50)), rows[4]]
+    expected += [ODD_DOCUMENTS[at] for at in (3, 5, 6, 9, 10)]
+    assert_rows(tables[-2].select("doc_id", "text"), expected)
     assert all(row.n_chars == len(row.text) and row.text_key == "own text_key" for row in clean)
     assert tables[-1].where("piece = 0").count() == len(clean)
 
 
-def test_no_documents_give_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_dataset(spark, tmp_path, [])).count() == 0
+def test_the_script_turns_no_documents_into_no_sequences(spark, tmp_path, monkeypatch):
+    folder = write_dataset(spark, tmp_path, [])
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, folder])
+    corpus_pipeline.main()
+    assert spark.read.parquet(f"{folder}/sequences.parquet").count() == 0

@@ -18,7 +18,8 @@ from wreckoner.llm.queries import quality_scores
 @pytest.fixture(scope="module")
 def network():
     random = np.random.default_rng(0)
-    return byte_cnn.Network(*(w + random.normal(0, 0.1, w.shape) for w in byte_cnn.untrained(random)))
+    weights = byte_cnn.untrained(random)
+    return byte_cnn.Network(*(each + random.normal(0, 0.1, each.shape) for each in weights))
 
 
 def test_the_gradient_is_the_slope_of_the_loss(network):
@@ -27,7 +28,8 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
     loss, gradient = byte_cnn.loss_and_gradient(network, codes, labels)
     for name, weights in network._asdict().items():
         nudge = random.normal(0, 1e-8, weights.shape)
-        moved, _ = byte_cnn.loss_and_gradient(network._replace(**{name: weights + nudge}), codes, labels)
+        nudged = network._replace(**{name: weights + nudge})
+        moved, _ = byte_cnn.loss_and_gradient(nudged, codes, labels)
         assert moved - loss == pytest.approx((getattr(gradient, name) * nudge).sum(), rel=1e-3)
 
 
@@ -52,7 +54,8 @@ def test_accuracy_on_held_out_documents(spark):
     assert all(row.held_out == (zlib.crc32(b"%d" % i) % 3 == 1) for i, row in scores.items())
     held_out = [row for row in supplied("labels") if scores[row["doc_id"]].held_out]
     for quality in (0, 1):
-        right = [scores[r["doc_id"]].predicted == quality for r in held_out if r["quality"] == quality]
+        ids = [row["doc_id"] for row in held_out if row["quality"] == quality]
+        right = [scores[doc_id].predicted == quality for doc_id in ids]
         assert np.mean(right) >= 0.9
 
 
@@ -74,6 +77,7 @@ def test_odd_rows_are_all_scored(spark, network):
 
 def test_without_labels_or_rows(spark):
     nothing = documents(spark, [])
-    untaught = quality_classifier.train(nothing, spark.createDataFrame([], "doc_id long, label int"))
+    no_labels = spark.createDataFrame([], "doc_id long, label int")
+    untaught = quality_classifier.train(nothing, no_labels)
     assert quality_classifier.score(documents(spark, [(1, "text")]), untaught).first().score == 0.5
     assert quality_classifier.score(nothing, untaught).count() == 0

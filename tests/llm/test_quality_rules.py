@@ -23,7 +23,7 @@ def ledger(spark):
 
 def test_measurements(spark):
     texts = [
-        "é𝄞 <b>\x0bx y\n\n \n \né𝄞 <b>\x0bx y\né𝄞 <b>\x0bx y ",
+        "é𝄞 <b>\x0bx\u00a0y\n\n \n \né𝄞 <b>\x0bx\u00a0y\né𝄞 <b>\x0bx\u00a0y ",
         f"{EIGHT} x {EIGHT} y",
         f"{EIGHT} x a b c d e f g",
         "a " * 9,
@@ -57,7 +57,8 @@ def test_supplied_documents_match_the_sql_and_their_labels(spark):
     verdicts = quality_verdicts(spark, data_dir("sf0.01"))
     assert_matches_sql(verdicts, data_dir("sf0.01"), "quality_verdicts")
     kept = {row.doc_id: row.kept for row in verdicts.where("n_words >= 20").collect()}
-    agree = [kept[row["doc_id"]] == row["quality"] for row in supplied("labels") if row["doc_id"] in kept]
+    labels = [row for row in supplied("labels") if row["doc_id"] in kept]
+    agree = [kept[row["doc_id"]] == row["quality"] for row in labels]
     assert sum(agree) >= 0.99 * len(agree)
 
 
@@ -65,7 +66,7 @@ def test_each_policy_version_reads_the_same_ledger(ledger):
     def kept(policy):
         return {row.doc_id for row in rules.apply_policy(ledger, policy).where("kept").collect()}
 
-    assert [kept(rules.BASE), kept(rules.MARKUP), kept(rules.CURRENT)] == [{0, 1, 2, 3}, {0, 2}, {0}]
+    assert list(map(kept, [rules.BASE, rules.MARKUP, rules.CURRENT])) == [{0, 1, 2, 3}, {0, 2}, {0}]
     both = rules.apply_policy(ledger).where("doc_id = 3").select("failed_rules", "policy_version")
     assert_rows(both, [("many_symbols,shouting", 3)])
     assert_rows(

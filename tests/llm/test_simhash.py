@@ -35,7 +35,8 @@ def plain_groups(rows):
     class_of = classes((mark for _, mark in marked), near)
 
     def smallest(mark):
-        return min((i for i, other in marked if other in class_of[mark] and i is not None), default=None)
+        ids = {doc_id for doc_id, other in marked if other in class_of[mark]}
+        return min(ids - {None}, default=None)
 
     return [(doc_id, f"{mark:016x}", smallest(mark)) for doc_id, mark in marked]
 
@@ -64,7 +65,7 @@ def test_any_plan_keeps_every_link_when_buckets_are_tiled(spark, as_if_large, th
     nodes = np.unique(np.array(values, np.uint64).view(np.int64))
     plan = [Partition(tuple(range(k, 64, len(thresholds))), t) for k, t in enumerate(thresholds)]
     table = spark.createDataFrame(pa.table({"node": nodes}))
-    links = {frozenset(row) for row in simhash.hamming_links(table, plan, 4, block_size=4).collect()}
+    links = set(map(frozenset, simhash.hamming_links(table, plan, 4, block_size=4).collect()))
     found = classes(nodes.tolist(), lambda *pair: frozenset(pair) in links)
     assert found == classes(nodes.tolist(), near)
 

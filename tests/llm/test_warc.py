@@ -32,8 +32,9 @@ PAGES = [
 
 
 def write(spark, pages, folder, **options):
-    table = with_clashing_columns(spark.createDataFrame(pages, "page_id long, url string, html string"))
-    return warc.write_deduplicated(warc.captures_of(table), str(folder), **options)
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    captures = warc.captures_of(with_clashing_columns(table))
+    return warc.write_deduplicated(captures, str(folder), **options)
 
 
 def test_round_trip_with_odd_pages_and_a_hot_payload(spark, tmp_path, as_if_large):
@@ -48,7 +49,7 @@ def test_round_trip_with_odd_pages_and_a_hot_payload(spark, tmp_path, as_if_larg
 
 
 def test_each_record_is_a_gzip_member_with_sound_headers(spark, tmp_path):
-    pages = [(1, "http://example.com/a b\r\nWARC-Type: x", FORGED), (2, "http://example.com", FORGED)]
+    pages = [(1, "http://example.com/a b\r\nWARC-Type: x", FORGED), (2, None, FORGED)]
     paths = write(spark, pages, tmp_path / "out")
     records = {}
     for path in paths:

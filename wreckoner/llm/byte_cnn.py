@@ -55,7 +55,9 @@ def chunk_counts(bounds: np.ndarray) -> np.ndarray:
     return 1 + -(-np.maximum(np.diff(bounds) - CHUNK_BYTES, 0) // CHUNK_STEP)
 
 
-def chunks(content: np.ndarray, bounds: np.ndarray, text: np.ndarray, nth: np.ndarray) -> np.ndarray:
+def chunks(
+    content: np.ndarray, bounds: np.ndarray, text: np.ndarray, nth: np.ndarray
+) -> np.ndarray:
     """The ``nth`` chunk of each ``text``. The last ends with the text, so only short ones pad."""
     end = bounds[text + 1]
     start = np.maximum(bounds[text], np.minimum(bounds[text] + nth * CHUNK_STEP, end - CHUNK_BYTES))

@@ -41,7 +41,7 @@ class Lines:
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Two lines match at one edit per ``chars_per_edit`` of the shorter, and ``max_edits`` at most."""
+    """Lines match at one edit per ``chars_per_edit`` of the shorter, up to ``max_edits``."""
 
     max_edits: int
     chars_per_edit: int
@@ -77,7 +77,8 @@ def substrings_to_probe(lengths: np.ndarray, tolerance: Tolerance) -> np.ndarray
             for segment in range(tolerance.max_edits + 1):
                 index = (cut_as * (MOST_EDITS + 1) + edits) * (MOST_EDITS + 1) + segment
                 start = cut_as * segment // (edits + 1)
-                end = np.where(segment < edits, cut_as * (segment + 1) // (edits + 1), indexed_length)
+                end = cut_as * (segment + 1) // (edits + 1)
+                end = np.where(segment < edits, end, indexed_length)
                 for shift in range(-segment, segment + 1):
                     wanted = (longer_by <= edits) & (abs(longer_by - shift) <= edits - segment)
                     wanted &= (start + shift >= 0) & (end + shift <= lengths)
@@ -108,7 +109,9 @@ class SubstringHashes:
         return scramble((sums[ends - 1] - sums[starts - 1]) * self._inverse_powers[starts])
 
 
-def within_edits(lines: Lines, left: np.ndarray, right: np.ndarray, edits: np.ndarray) -> np.ndarray:
+def within_edits(
+    lines: Lines, left: np.ndarray, right: np.ndarray, edits: np.ndarray
+) -> np.ndarray:
     """For pairs of line numbers, whether their Levenshtein distance is at most ``edits``."""
     swap = lines.lengths[left] < lines.lengths[right]
     longer, shorter = np.where(swap, right, left), np.where(swap, left, right)
@@ -124,7 +127,9 @@ def within_edits(lines: Lines, left: np.ndarray, right: np.ndarray, edits: np.nd
     return _banded(lines.codes, long_at + same_head, short_at + same_head, columns, surplus, edits)
 
 
-def _common_run(codes: np.ndarray, one: np.ndarray, other: np.ndarray, most: np.ndarray) -> np.ndarray:
+def _common_run(
+    codes: np.ndarray, one: np.ndarray, other: np.ndarray, most: np.ndarray
+) -> np.ndarray:
     """How many codes from these places on are equal, up to ``most``."""
     strides = sliding_window_view(codes, _STRIDE)
     run, going = np.zeros(len(one), dtype=np.int64), np.arange(len(one))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wreckoner.operators.skew import estimated_bytes
+from wreckoner.operators.skew import estimated_bytes, null_safe_join
 from wreckoner.session import settings
 from wreckoner.sources.scratch import materialize
 
@@ -44,12 +44,24 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files that led to them.
 
-    A chain of such steps then needs the disk of its largest step, not the sum of all.
+    A chain of such steps then needs the disk of its largest step, not the sum of all. A session's
+    own choice of clean-up or compression stands.
     """
-    with settings(rows.sparkSession, _SPARING_DISK):
+    spark = rows.sparkSession
+    unset = {key: value for key, value in _SPARING_DISK.items() if not spark.conf.get(key, None)}
+    with settings(spark, unset):
         return materialize(rows, purpose)
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to ``findings``, which has at most one row for each.
+
+    Findings about a good share of the documents grow with the corpus, so they are never broadcast.
+    Hashing them per partition spares the texts a sort.
+    """
+    return null_safe_join(rows, store(findings, "findings").hint("shuffle_hash"), DOCUMENT, how)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``rejected`` doesn't list."""
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("rejected.doc_id"))

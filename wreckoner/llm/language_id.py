@@ -53,7 +53,8 @@ def train(docs: DataFrame, longest_ngram: int = 4) -> LanguageModel:
     words = labelled.select("lang", F.explode(_words()).alias("feature"))
     word_counts = store(words.groupBy("lang", "feature").count(), "word-counts")
     sizes = word_counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    languages = [row.lang for row in sizes.orderBy(F.desc("total"), "lang").take(MOST_LANGUAGES + 1)]
+    largest_first = sizes.orderBy(F.desc("total"), "lang")
+    languages = [row.lang for row in largest_first.take(MOST_LANGUAGES + 1)]
     if len(languages) > MOST_LANGUAGES:
         raise InputError(f"the column lang has over {MOST_LANGUAGES} different values")
 
@@ -112,7 +113,8 @@ def identify(docs: DataFrame, model: LanguageModel, broadcast_points: int = 500_
     rows give no rows. ``broadcast_points`` bounds the broadcast and changes no result.
     """
     places = range(max(1, len(model.languages)))
-    frequent = model.words.orderBy(F.desc("count"), "feature").limit(broadcast_points // len(places))
+    most_words = broadcast_points // len(places)
+    frequent = model.words.orderBy(F.desc("count"), "feature").limit(most_words)
     document = [*DOCUMENT, "n_words"]
 
     tallies = (
@@ -129,7 +131,8 @@ def identify(docs: DataFrame, model: LanguageModel, broadcast_points: int = 500_
     )
     tallies = store(tallies, "word-tallies")
     rare = tallies.dropna(subset="feature").drop("sums")
-    rare = skew_join(rare, _word_points(rare.select("feature").distinct(), model), ["feature"], "left")
+    rare_points = _word_points(rare.select("feature").distinct(), model)
+    rare = skew_join(rare, rare_points, ["feature"], "left")
     rare = rare.withColumn("sums", F.transform("points", lambda each: each * F.col("count")))
 
     totals = (
@@ -170,7 +173,8 @@ def _verdicts(totals: DataFrame, languages: list[str]) -> DataFrame:
     best = F.array_max("sums")
     scale = _POINTS_PER_NAT * copies * F.sqrt("n_words")
     odds = F.aggregate("sums", F.lit(0.0), lambda total, each: total + F.exp((each - best) / scale))
-    winner = F.get(F.lit(languages or [UNDETERMINED]), F.array_position("sums", best).cast("int") - 1)
+    place = F.array_position("sums", best).cast("int")
+    winner = F.element_at(F.lit(languages or [UNDETERMINED]), place)
     decided = (F.col("n_words") > 0) & F.lit(bool(languages))
     return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
         *DOCUMENT,

@@ -16,7 +16,8 @@ windows AS (
 ),
 repeated AS (
     SELECT nth, count(DISTINCT place + step) AS words_covered
-    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY nth, phrase) > 1), range(8) AS steps(step)
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY nth, phrase) > 1),
+        range(8) AS steps(step)
     GROUP BY nth
 ),
 measured AS (

@@ -32,9 +32,9 @@ from wreckoner.llm.arrays import (
     whole_groups,
 )
 from wreckoner.llm.families import shared_stretches
-from wreckoner.llm.frames import DOCUMENT, store, texts_of
+from wreckoner.llm.frames import DOCUMENT, store, texts_of, with_findings
 from wreckoner.llm.suffix_array import common_prefixes, sort_suffixes
-from wreckoner.operators.skew import null_safe_join, skew_join
+from wreckoner.operators.skew import skew_join
 from wreckoner.session import shuffle_tasks
 
 _SPAN = pa.schema(dict.fromkeys([*DOCUMENT, "start", "end"], pa.int64()))
@@ -60,13 +60,12 @@ def remove_repeated_passages(
     texts = texts_of(docs)
     found = repeated_spans(texts, min_bytes, shard_bytes)
     spans = found.groupBy(*DOCUMENT).agg(F.collect_list(F.array("start", "end")).alias("found"))
-    return null_safe_join(texts, store(spans, "spans"), DOCUMENT, "left").mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
-    )
+    columns = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
+    return with_findings(texts, spans).mapInArrow(_cut_out, columns)
 
 
 def repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """Spans (``doc_id``, ``text_key``, ``start``, ``end``) that cover the repeats, and may overlap."""
+    """Spans (``doc_id``, ``text_key``, ``start``, ``end``) of the repeats; they may overlap."""
     tasks = shuffle_tasks(texts.sparkSession)
     stretches = store(shared_stretches(texts, window, max(1, shard_bytes // 4)), "stretches")
     large = (

@@ -42,7 +42,7 @@ _SLOT_OF = {
     **dict.fromkeys(SENTENCE_OPENERS),
 }
 # Kana and Han characters, which are written without spaces and count as a word each.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,:/]\d+)*|[{_UNSPACED}$€£¥%°]")
 
 

@@ -6,6 +6,7 @@ import codecs
 import os
 from array import array
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -57,16 +58,16 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = load_tokenizer(definition)
-        self._words = WordCache(self._encode_words, TOKEN_ID)
+        self._words = WordCache(partial(_encode_words, self._tokenizer), TOKEN_ID)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if not self._splits_at_words():
-            return [self._encode(text) for text in texts.to_pylist()]
+            return [_encode(self._tokenizer, text) for text in texts.to_pylist()]
         encoded = binary_column(*self._words(texts)).to_pylist()
         for token in self._tokenizer.get_added_tokens_decoder().values():
             for row in np.flatnonzero(pc.match_substring(texts, token.content)):
-                encoded[row] = self._encode(texts[row].as_py())
+                encoded[row] = _encode(self._tokenizer, texts[row].as_py())
         return encoded
 
     def _splits_at_words(self) -> bool:
@@ -78,17 +79,18 @@ class TextEncoder:
             and not splitter.add_prefix_space
         )
 
-    def _encode(self, text: str) -> bytes:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        return np.array(encoding.ids, dtype=TOKEN_ID).tobytes()
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """A run of one- and two-byte letters needs no splitting, so it goes straight to the model."""
-        merge = self._tokenizer.model.tokenize
-        for word in words:
-            text = word.decode()
-            if text.removeprefix(" ").isalpha() and (text.isascii() or max(word) < 0xE0):
-                spelled, _ = codecs.charmap_decode(word, "strict", _SPELLING)
-                yield array("I", [token.id for token in merge(spelled)]).tobytes()
-            else:
-                yield self._encode(text)
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
+    """A run of one- and two-byte letters needs no splitting, so it goes straight to merging."""
+    merge = tokenizer.model.tokenize
+    for word in words:
+        text = word.decode()
+        if text.removeprefix(" ").isalpha() and (text.isascii() or max(word) < 0xE0):
+            spelled, _ = codecs.charmap_decode(word, "strict", _SPELLING)
+            yield array("I", [token.id for token in merge(spelled)]).tobytes()
+        else:
+            yield _encode(tokenizer, text)

@@ -10,6 +10,7 @@ existing archives, pass ``resolve_revisits(read_archives(...))`` to ``write_dedu
 from __future__ import annotations
 
 import gzip
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
@@ -176,7 +177,7 @@ def _parse_files(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch
                     if held >= _BUNDLE_BYTES or len(records) >= _ROWS_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(records, schema)
                         records, held = [], 0
-            except (ValueError, EOFError, gzip.BadGzipFile) as error:
+            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
     yield pa.RecordBatch.from_pylist(records, schema)
 
