@@ -7,12 +7,16 @@ and empty tables fare as the stage's operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.llm import decontamination, language_id, line_dedup, packing, simhash
 from wreckoner.llm.frames import store
-from wreckoner.sources.tables import read_table
+from wreckoner.session import build_session
+from wreckoner.sources.scratch import discard_intermediates
+from wreckoner.sources.tables import read_table, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """``spark-submit corpus_pipeline.py FOLDER OUTPUT`` writes the table ``sequences``."""
+    parser = argparse.ArgumentParser(description="Pack a corpus into training sequences.")
+    parser.add_argument("folder", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="folder to write the sequences to")
+    arguments = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    try:
+        sequences = packing.assemble_sequences(run(spark, arguments.folder))
+        write_table(sequences, arguments.output, "sequences")
+    finally:
+        discard_intermediates(spark)
+
+
+if __name__ == "__main__":
+    main()
