@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.llm.arrays import (
@@ -33,11 +33,11 @@ from wreckoner.llm.edit_distance import (
     substrings_to_probe,
     within_edits,
 )
-from wreckoner.llm.frames import DOCUMENT, or_empty, store, texts_of
-from wreckoner.operators.skew import null_safe_join, skew_join
+from wreckoner.llm.frames import DOCUMENT, or_empty, store, texts_of, with_findings
+from wreckoner.operators.skew import skew_join
 from wreckoner.session import shuffle_tasks
 
-NOT_BLANK = r"[^\x20\x09-\x0D]"
+MIN_CHARS = 10
 
 _SIGNATURE = np.dtype([("key", "<u4"), ("node", "<i8"), ("shared", "?")])
 _SIGNATURES_PER_GROUP = 1_000_000
@@ -46,11 +46,16 @@ _PORTION_BYTES = 2 * 2**20
 _CHARS_PER_ENTRY = 1_000
 
 
+def is_compared(line: Column, min_chars: int = MIN_CHARS) -> Column:
+    """Whether a line is neither blank nor too short to count as a repeat."""
+    return (F.length(line) >= min_chars) & (F.btrim(line, F.lit(" \t\v\f\r")) != "")
+
+
 def line_classes(
     docs: DataFrame,
     max_edits: int = 3,
     chars_per_edit: int = 20,
-    min_chars: int = 10,
+    min_chars: int = MIN_CHARS,
     block_size: int = 1_024,
 ) -> DataFrame:
     """Every line with the first line of its class; matching lines link classes transitively.
@@ -64,18 +69,16 @@ def line_classes(
     ``class_size`` and ``is_first``. ``block_size`` only changes how the work is spread.
     """
     tolerance = Tolerance(max_edits, chars_per_edit)
+    texts = texts_of(docs)
     lines = (
-        texts_of(docs)
-        .select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where((F.length("line") >= min_chars) & (F.btrim("line", F.lit(" \t\v\f\r")) != ""))
+        texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(is_compared(F.col("line"), min_chars))
         .withColumn("node", F.xxhash64("line"))
     )
     places = store(lines.drop("line"), "line-places")
-    lines = lines.select("node", "line")
-
-    suspects = store(_sharing_a_segment(lines, places.count(), tolerance), "suspects")
-    suspects = skew_join(lines, suspects, ["node"], "left_semi", sample_from=places)
-    links = _edit_links(store(suspects.distinct(), "suspect-lines"), tolerance, block_size)
+    suspects = _sharing_a_segment(lines.select("node", "line"), places.count(), tolerance)
+    suspects = skew_join(places, store(suspects, "suspects"), ["node"], "left_semi")
+    links = _edit_links(_fetch_lines(texts, suspects), tolerance, block_size)
 
     rank = F.struct(F.isnull("doc_id").alias("unnumbered"), *DOCUMENT, "line_no")
     return with_first_of_class(places, links, rank).select(
@@ -111,7 +114,7 @@ def remove_repeated_lines(docs: DataFrame, **matching: int) -> DataFrame:
         F.xxhash64(or_empty("text")).alias("text_key"),
         F.struct("*").alias("row"),
     )
-    split = null_safe_join(rows, store(removals, "removals"), DOCUMENT, "left").select(
+    split = with_findings(rows, removals).select(
         "doc_id",
         "row",
         F.split("row.text", "\n").alias("lines"),
@@ -175,6 +178,22 @@ def _sharing_a_segment(lines: DataFrame, line_count: int, tolerance: Tolerance)
     return sent.groupBy("destination").applyInArrow(meet, "node long").distinct()
 
 
+def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each distinct ``node`` of ``places`` with its ``line``, from one document that has it."""
+    wanted = (
+        places.dropDuplicates(["node"])
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
+    )
+    split = F.explode(F.array(F.split("text", "\n")))
+    lines = (
+        with_findings(texts, wanted, "inner")
+        .select("wanted", split.alias("lines"))
+        .selectExpr("inline(transform(wanted, each -> (each.node, lines[each.line_no] AS line)))")
+    )
+    return store(lines.distinct(), "suspect-lines")
+
+
 def _edit_links(lines: DataFrame, tolerance: Tolerance, block_size: int) -> DataFrame:
     """Edges that connect the distinct (``node``, ``line``) as their matches do."""
 
