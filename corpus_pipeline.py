@@ -25,14 +25,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and recount ``n_chars``. A document that this leaves blank goes."""
+    """Remove repeated lines and recount ``n_chars``.
+
+    A document that loses every line long enough to be compared was a copy, and goes.
+    """
     untouched = F.col("n_removed") == 0
+    has_own_line = F.exists(F.split("text", "\n"), lambda line: line_dedup.is_compared(line))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return (
         line_dedup.remove_repeated_lines(docs)
-        .where(untouched | F.col("text").rlike(line_dedup.NOT_BLANK))
+        .where(untouched | has_own_line)
         .select(F.when(untouched, F.col("row")).otherwise(row).alias("row"))
         .select("row.*")
     )
