@@ -28,7 +28,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         (1, f"{prose(1, 50)}\n{FOOTER}"),
         (2, f"{prose(2, 50)}\n{FOOTER}!"),
         (3, "12 + 30 = 42"),
-        (4, f"{prose(1, 50)}\n{FOOTER}"),
+        (4, f"{prose(1, 50)}\n* * *\n{FOOTER}"),
         (5, prose(5, 3_000)),
         (6, f"{prose(5, 3_000)} appendix"),
         (7, f"{prose(7, 50)} {ITEM} {prose(8, 50)}"),
