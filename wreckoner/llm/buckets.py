@@ -66,7 +66,6 @@ def link_within_tiles(tiles: DataFrame, verifier: Verifier) -> DataFrame:
         tiles.repartition(shuffle_tasks(tiles.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "probing", F.desc("indexed"))
         .mapInArrow(partial(_spanning_forests, verifier=verifier), "a long, b long")
-        .distinct()
     )
 
 

@@ -26,6 +26,7 @@ MOST_LANGUAGES = 1_000
 
 _WORD = r"\p{L}[\p{L}\p{M}]*"
 _POINTS_PER_NAT = 1_000
+_LONGEST_BROADCAST_WORD = 40
 # What a language has never shown counts as this share of one sighting in the largest language.
 _UNSEEN = 0.1
 
@@ -113,8 +114,8 @@ def identify(docs: DataFrame, model: LanguageModel, broadcast_points: int = 500_
     rows give no rows. ``broadcast_points`` bounds the broadcast and changes no result.
     """
     places = range(max(1, len(model.languages)))
-    most_words = broadcast_points // len(places)
-    frequent = model.words.orderBy(F.desc("count"), "feature").limit(most_words)
+    short = model.words.where(F.length("feature") <= _LONGEST_BROADCAST_WORD)
+    frequent = short.orderBy(F.desc("count"), "feature").limit(broadcast_points // len(places))
     document = [*DOCUMENT, "n_words"]
 
     tallies = (

@@ -34,6 +34,7 @@ from wreckoner.llm.edit_distance import (
     within_edits,
 )
 from wreckoner.llm.frames import DOCUMENT, or_empty, store, texts_of, with_findings
+from wreckoner.operators.cleaning import drop_duplicates
 from wreckoner.operators.skew import skew_join
 from wreckoner.session import shuffle_tasks
 
@@ -70,12 +71,9 @@ def line_classes(
     """
     tolerance = Tolerance(max_edits, chars_per_edit)
     texts = texts_of(docs)
-    lines = (
-        texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(is_compared(F.col("line"), min_chars))
-        .withColumn("node", F.xxhash64("line"))
-    )
-    places = store(lines.drop("line"), "line-places")
+    places = store(_lines_of(texts, min_chars).drop("line"), "line-places")
+    # What a task sends depends on the order of its rows, which must be the same on a retry.
+    lines = _lines_of(texts.sortWithinPartitions(*DOCUMENT), min_chars)
     suspects = _sharing_a_segment(lines.select("node", "line"), places.count(), tolerance)
     suspects = skew_join(places, store(suspects, "suspects"), ["node"], "left_semi")
     links = _edit_links(_fetch_lines(texts, suspects), tolerance, block_size)
@@ -131,6 +129,14 @@ def remove_repeated_lines(docs: DataFrame, **matching: int) -> DataFrame:
     )
 
 
+def _lines_of(texts: DataFrame, min_chars: int) -> DataFrame:
+    return (
+        texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(is_compared(F.col("line"), min_chars))
+        .withColumn("node", F.xxhash64("line"))
+    )
+
+
 def _entries(
     batches: Batches, tolerance: Tolerance
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -181,7 +187,7 @@ def _sharing_a_segment(lines: DataFrame, line_count: int, tolerance: Tolerance)
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Each distinct ``node`` of ``places`` with its ``line``, from one document that has it."""
     wanted = (
-        places.dropDuplicates(["node"])
+        drop_duplicates(places, ["node"])
         .groupBy(*DOCUMENT)
         .agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     )
