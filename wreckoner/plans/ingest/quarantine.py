@@ -8,7 +8,7 @@ from wreckoner.functions.parsing import is_unparsable
 from wreckoner.functions.sql_text import literal
 from wreckoner.operators.combining import union_all
 from wreckoner.schema import TABLES
-from wreckoner.sources.csv import DeliveredFiles, with_types
+from wreckoner.sources.csv import DeliveredFiles, sorted_by_source, with_types
 from wreckoner.sources.tables import write_dataset
 
 _QUARANTINE_COLUMNS = ["file_id", "line_nbr", "source_name", "reason", "bad_column", "line"]
@@ -40,7 +40,7 @@ def checked_lines(files: DeliveredFiles) -> DataFrame:
 
 def quarantine_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
     """Write sound lines to the six typed tables and the others to ``quarantine``; return those."""
-    tables, rejected = {}, []
+    deliveries, tables, rejected = sorted_by_source(deliveries), {}, []
     for table in TABLES:
         lines = checked_lines(DeliveredFiles(deliveries, table))
         sound = lines.where("reason IS NULL").selectExpr(*table.columns)

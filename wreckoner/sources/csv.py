@@ -29,6 +29,7 @@ from wreckoner.sources.scratch import materialize
 
 # One field, quoted or not. The pattern never backtracks, so it is linear on lines of any length.
 _FIELD = '(?:"[^"]*+")*+[^,]*+'
+_STORED_HEADER = "_first_line"
 
 
 def split_fields(line: Column) -> Column:
@@ -75,8 +76,8 @@ def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def with_headers(deliveries: DataFrame) -> DataFrame:
     """A delivery table with each file's first line as ``header``."""
-    if "header" in deliveries.columns:
-        return deliveries
+    if _STORED_HEADER in deliveries.columns:
+        return deliveries.withColumn("header", F.col(_STORED_HEADER))
     first_line = F.substring_index("csv_text", "\n", 1)
     return deliveries.withColumn("header", F.regexp_replace(first_line, r"\r\z", ""))
 
@@ -94,7 +95,8 @@ def delivered_lines(deliveries: DataFrame) -> DataFrame:
 def sorted_by_source(deliveries: DataFrame) -> DataFrame:
     """Read a delivery table once, into a copy in which each input's files and headers lie apart."""
     known = deliveries.where(F.col("source_name").isin([table.source_name for table in TABLES]))
-    return materialize(with_headers(known), "deliveries", partition_by="source_name")
+    known = with_headers(known).withColumnRenamed("header", _STORED_HEADER)
+    return materialize(known, "deliveries", partition_by="source_name")
 
 
 @dataclass(frozen=True)
