@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import conditions
@@ -21,6 +21,17 @@ def _sightings(units: DataFrame, *columns: str) -> DataFrame:
     return drop_nulls(units.where(conditions.has_usable_vin()).select("vin", "crash_id", *columns))
 
 
+def _shared_vehicles(sightings: DataFrame) -> DataFrame:
+    """Each ``vin`` that is in several crashes, with the lowest-numbered of them as ``anchor``."""
+    shared = (
+        sightings.groupBy("vin")
+        .agg(F.min("crash_id").alias("anchor"), F.max("crash_id").alias("highest"))
+        .where("anchor < highest")
+        .drop("highest")
+    )
+    return materialize(shared, "shared-vehicles")
+
+
 def repeat_vehicles(units: DataFrame) -> DataFrame:
     """Each vehicle's second and later crashes, with the crash before and the days in between."""
     sightings = _sightings(units, "crash_ts")
@@ -54,29 +65,32 @@ def twice_reported_crashes(units: DataFrame, minutes: float = 30) -> DataFrame:
     """
     limit = int(minutes * 60 * MICROS_PER_SECOND)
     step = (limit // MICROS_PER_SECOND + 1) * MICROS_PER_SECOND
+    sightings = _sightings(units, "crash_ts")
+    shared = _shared_vehicles(sightings).select("vin")
 
     # The nearest two times are in one second, or else the last and the first of their seconds. So
     # a crash needs two times per second, and the window's length bounds its list.
     per_second = (
-        _sightings(units, "crash_ts")
+        skew_join(sightings, shared, ["vin"], "left_semi")
         .withColumn("micros", clock_micros(F.col("crash_ts")))
         .groupBy("vin", "crash_id", floor_to(F.col("micros"), min(limit + 1, MICROS_PER_SECOND)))
         .agg(F.array_distinct(F.array(F.min("micros"), F.max("micros"))).alias("ends"))
         .selectExpr("vin", "crash_id", "explode(ends) AS micros")
     )
     start = floor_to(F.col("micros"), step)
-    window = Window.partitionBy("vin", "window")
+    meeting = ["vin", "window"]
     visits = (
         per_second.withColumn("window", F.explode(F.array(start - step, start)))
-        .withColumn("size", F.count("*").over(window))
-        .where("size > 1")
-        .groupBy("vin", "window", "size", "crash_id")
+        .groupBy(*meeting, "crash_id")
         .agg(F.expr("struct(crash_id, collect_list(struct(micros, crash_id)) AS times) AS entry"))
     )
+    visits = materialize(visits, "visits")
+    sizes = visits.groupBy(*meeting).agg(F.count("*").alias("size")).where("size > 1")
+    meetings = materialize(skew_join(visits, sizes, meeting), "meetings")
     smallest_gap = """array_min(zip_with(merged, slice(merged, 2, size(merged)),
         (this, next) -> if(this.crash_id != next.crash_id, next.micros - this.micros, NULL)))"""
     return (
-        pairs_in_blocks(materialize(visits, "visits"), ["vin", "window"])
+        pairs_in_blocks(meetings, meeting)
         .withColumn("merged", F.sort_array(F.concat("a.times", "b.times")))
         .selectExpr("a.crash_id", "b.crash_id AS other_crash_id", "vin", f"{smallest_gap} AS gap")
         .where(F.col("gap") <= limit)
@@ -95,13 +109,7 @@ def linked_crash_groups(units: DataFrame) -> DataFrame:
     crashes as linking all pairs would.
     """
     sightings = _sightings(units)
-    shared = (
-        sightings.groupBy("vin")
-        .agg(F.min("crash_id").alias("anchor"), F.max("crash_id").alias("highest"))
-        .where("anchor < highest")
-        .drop("highest")
-    )
-    shared = materialize(shared, "shared-vehicles")
+    shared = _shared_vehicles(sightings)
     links = skew_join(sightings, shared, ["vin"]).selectExpr("crash_id AS a", "anchor AS b")
     members = connected_components(links.where("a != b").distinct())
 
