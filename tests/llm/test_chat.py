@@ -5,16 +5,19 @@ All turns here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, supplied, with_clashing_columns
 from wreckoner.llm.chat import ChatTemplate, format_conversations, tokens_within
-from wreckoner.llm.tokens import tokenizer_definition
+from wreckoner.llm.tokens import TextEncoder, tokenizer_definition
 
 TEMPLATE = ChatTemplate()
 FRAGMENTS = [*"\\</\n é", "turn>", "<turn>", "<text>", "</turn>", "<|endoftext|>"]
@@ -56,6 +59,27 @@ def test_tokens_are_masked_where_they_overlap_a_span():
     assert mask.tolist() == [False, True, True, False, True, True]
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_and_offsets_are_those_of_encoding_each_text_in_one_piece(file):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    tokenizer = TEMPLATE.tokenizer(tokenizer_definition(path))
+    encoder = TextEncoder(tokenizer.to_str())
+    fragments = st.sampled_from([*FRAGMENTS, *"𝄞漢\u00a0\t7", "word", "'s"]) | st.text(max_size=3)
+
+    @settings(deadline=None, max_examples=500)
+    @given(st.lists(st.lists(fragments).map("".join), min_size=1))
+    def check(texts):
+        ids, offsets, bounds = encoder.with_offsets(pa.array(texts))
+        before = 0
+        for text, (first, end) in zip(texts, pairwise(bounds), strict=True):
+            expected = tokenizer.encode(text, add_special_tokens=False)
+            assert ids[first:end].tolist() == expected.ids
+            assert list(map(tuple, offsets[first:end] - before)) == expected.offsets
+            before += len(text)
+
+    check()
+
+
 def test_supplied_conversations_read_back(spark):
     rows = [tuple(row.values()) for row in supplied("conversations", "sf0.001")]
     expected = defaultdict(list)

@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from wreckoner.llm.arrays import Batches, slices
+from wreckoner.llm.arrays import Batches, enumerate_counts, slices
 from wreckoner.llm.frames import or_empty, store
-from wreckoner.llm.tokens import load_tokenizer, tokenizer_definition
+from wreckoner.llm.tokens import TextEncoder, load_tokenizer, tokenizer_definition
 from wreckoner.operators.ordered import RunningTotal, scan_in_order
 from wreckoner.operators.skew import null_safe_join
 from wreckoner.session import shuffle_tasks
@@ -57,10 +59,14 @@ class ChatTemplate:
     def _controls(self) -> list[str]:
         return [self.begin, self.speak, self.end, *self.reserved]
 
+    @cached_property
+    def _needs_backslash(self) -> re.Pattern:
+        heads = (f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in self._controls())
+        return re.compile("|".join([r"\\", *heads]))
+
     def escape(self, text: str) -> str:
         """``text`` without any control string in it."""
-        heads = (f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in self._controls())
-        return re.sub("|".join([r"\\", *heads]), r"\g<0>\\", text)
+        return self._needs_backslash.sub(r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
         """The inverse of ``escape``."""
@@ -95,11 +101,30 @@ def tokens_within(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     firsts = np.searchsorted(offsets[:, 1], spans[:, 0], side="right")
     ends = np.searchsorted(offsets[:, 0], spans[:, 1], side="left")
     mask = np.zeros(len(offsets), dtype=bool)
-    for first, end in zip(firsts, ends):
-        mask[first:end] = True
+    span, step = enumerate_counts(ends - firsts)
+    mask[firsts[span] + step] = True
     return mask
 
 
+def _encoded_columns(
+    turns: pa.ListArray, template: ChatTemplate, encoder: TextEncoder, trained: Collection[str]
+) -> list[pa.Array]:
+    """The formatted text, the ids and the loss mask of each list of turns."""
+    roles, texts = (turns.flatten().field(name).to_pylist() for name in ("role", "text"))
+    spoken, rendered, spans, before = zip(roles, texts), [], [], 0
+    for count in turns.value_lengths().to_pylist():
+        conversation, text_spans = template.render(islice(spoken, count))
+        rendered.append(conversation)
+        spans.append(before + text_spans)
+        before += len(conversation)
+
+    formatted = pa.array(rendered)
+    ids, offsets, bounds = encoder.with_offsets(formatted)
+    mask = tokens_within(offsets, np.concatenate(spans)[[role in trained for role in roles]])
+    per_token = ids.astype(np.int32), mask
+    return [formatted, *(pa.ListArray.from_arrays(bounds, values) for values in per_token)]
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -118,23 +143,15 @@ def format_conversations(
     text, and a repeated row is a repeated turn. Rows with a null ``conv_id`` form one conversation.
     Other columns are ignored, and no rows give no rows.
     """
-    definition = tokenizer_definition(tokenizer_path)
-
-    def encode(conversation: dict, tokenizer: Tokenizer) -> dict:
-        spoken = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
-        formatted, spans = template.render(spoken)
-        encoding = tokenizer.encode(formatted, add_special_tokens=False)
-        trained = spans[[role in trained_roles for role, _ in spoken]]
-        mask = tokens_within(np.array(encoding.offsets), trained)
-        ids = np.array(encoding.ids, dtype=np.int32)
-        return {**conversation, "formatted": formatted, "input_ids": ids, "loss_mask": mask}
+    definition = template.tokenizer(tokenizer_definition(tokenizer_path)).to_str()
 
     def per_task(batches: Batches) -> Iterator[pa.RecordBatch]:
-        tokenizer = template.tokenizer(definition)
+        encoder = TextEncoder(definition)
         for batch in batches:
-            for part in slices(batch["chars"].to_numpy(), _CHARS_AT_ONCE):
-                rows = [encode(conversation, tokenizer) for conversation in batch[part].to_pylist()]
-                yield pa.RecordBatch.from_pylist(rows, _FORMATTED)
+            for some in slices(batch["chars"].to_numpy(), _CHARS_AT_ONCE):
+                keys = batch[some].drop_columns(["turns", "chars"]).columns
+                encoded = _encoded_columns(batch["turns"][some], template, encoder, trained_roles)
+                yield pa.record_batch([*keys, *encoded], schema=_FORMATTED)
 
     markers = len(template.begin + template.speak + template.end)
     rows = turns.select(

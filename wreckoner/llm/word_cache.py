@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Collection, Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from wreckoner.llm.arrays import binary_column, bytes_of
+from wreckoner.llm.arrays import binary_column, bytes_of, enumerate_counts
 
 _CACHE_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 130
 
 
-def word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def word_bounds(
+    content: np.ndarray, text_bounds: np.ndarray, markers: Collection[str] = ()
+) -> np.ndarray:
     """Places in UTF-8 texts where one word certainly ends and something else begins.
 
     These are the texts' own bounds, the place between an ASCII letter and any other ASCII
     character, and the start of a run of white space that begins with a space or a line feed.
+    Each of the ``markers`` is a word of its own wherever it stands.
     """
     letter = (content | 0x20) - ord("a") < 26
     blank = (content == ord(" ")) | (content == ord("\n"))
@@ -29,9 +34,25 @@ def word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(content) + 1, dtype=bool)
     cut[1:-1] = letter[:-1] & ~letter[1:] & (content[1:] < 0x80) | blank[1:] & ~may_end_space[:-1]
     cut[text_bounds] = True
+    if markers:
+        starts, ends = _marker_spans(content, text_bounds, markers).T
+        marker, step = enumerate_counts(ends - starts)
+        cut[starts[marker] + step] = False
+        cut[starts] = cut[ends] = True
     return np.flatnonzero(cut)
 
 
+def _marker_spans(
+    content: np.ndarray, text_bounds: np.ndarray, markers: Collection[str]
+) -> np.ndarray:
+    """Rows of (start, end). Of overlapping markers the leftmost counts, and then the longest."""
+    longest_first = sorted(map(str.encode, markers), key=len, reverse=True)
+    find = re.compile(b"|".join(map(re.escape, longest_first))).finditer
+    texts = pairwise(text_bounds.tolist())
+    spans = [found.span() for start, end in texts for found in find(content.data, start, end)]
+    return np.array(spans, dtype=np.int64).reshape(-1, 2)
+
+
 class WordCache:
     """Applies ``convert`` to the pieces between ``word_bounds`` and joins the results per text.
 
@@ -39,8 +60,14 @@ class WordCache:
     values. The cache starts afresh when it is full, which costs time but changes no result.
     """
 
-    def __init__(self, convert: Callable[[list[bytes]], Iterable[bytes]], dtype: np.dtype) -> None:
+    def __init__(
+        self,
+        convert: Callable[[list[bytes]], Iterable[bytes]],
+        dtype: np.dtype,
+        markers: Collection[str] = (),
+    ) -> None:
         self._convert = convert
+        self._markers = markers
         self._dtype = np.dtype(dtype)
         self._known: dict[bytes, bytes] = {}
         self._bytes_held = 0
@@ -48,7 +75,7 @@ class WordCache:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The values of all ``texts`` end to end, and the n + 1 bounds of each text's values."""
         content, text_bounds = bytes_of(texts)
-        cuts = word_bounds(content, text_bounds)
+        cuts = word_bounds(content, text_bounds, self._markers)
         words = binary_column(content, cuts).dictionary_encode()
         converted = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
         values, bounds = bytes_of(converted.take(words.indices))
