@@ -16,6 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, supplied, with_clashing_columns
+from tests.support import data_dir
 from wreckoner.llm.chat import ChatTemplate, format_conversations, tokens_within
 from wreckoner.llm.tokens import TextEncoder, tokenizer_definition
 
@@ -113,5 +114,11 @@ def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(spark, as_if_large
     assert cut[1][:3] == whole[1][:3] and cut[2] == whole[2]
 
 
+def test_texts_are_shuffled_once(spark):
+    turns = spark.read.parquet(f"{data_dir('sf0.001')}/conversations.parquet")
+    plan = format_conversations(turns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert not formatted(spark, [])

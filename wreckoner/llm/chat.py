@@ -25,7 +25,6 @@ from wreckoner.llm.frames import or_empty, store
 from wreckoner.llm.tokens import TextEncoder, load_tokenizer, tokenizer_definition
 from wreckoner.operators.ordered import RunningTotal, scan_in_order
 from wreckoner.operators.skew import null_safe_join
-from wreckoner.session import shuffle_tasks
 
 _FORMATTED = pa.schema(
     {
@@ -164,7 +163,6 @@ def format_conversations(
     order = ["unnumbered", "turn", "role", "text"]
     return (
         _with_parts(rows, order, part_chars)
-        .repartition(shuffle_tasks(turns.sparkSession), "conv_id", "part")
         .groupBy("conv_id", "part")
         .agg(
             F.sort_array(F.collect_list(F.struct(*order))).alias("turns"),
