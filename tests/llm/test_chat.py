@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from hashlib import sha256
 from itertools import compress, pairwise
 
 import numpy as np
@@ -16,18 +17,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, supplied, with_clashing_columns
-from tests.support import data_dir
+from tests.support import assert_rows, data_dir
 from wreckoner.llm.chat import ChatTemplate, format_conversations, tokens_within
+from wreckoner.llm.chat_audit import read_back
 from wreckoner.llm.tokens import TextEncoder, tokenizer_definition
 
 TEMPLATE = ChatTemplate()
+TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = [*"\\</\n é", "turn>", "<turn>", "<text>", "</turn>", "<|endoftext|>"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def formatted(spark, rows, **options):
     """Per conversation, its parts joined: text, ids, mask and the number of parts."""
-    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    turns = spark.createDataFrame(rows, TURNS)
     joined = defaultdict(lambda: ["", [], [], 0])
     for row in format_conversations(with_clashing_columns(turns), **options).sort("part").collect():
         more = row.formatted, row.input_ids, row.loss_mask, 1
@@ -114,6 +117,22 @@ def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(spark, as_if_large
     assert cut[1][:3] == whole[1][:3] and cut[2] == whole[2]
 
 
+@pytest.mark.parametrize("part_chars", [300, 2**19])
+def test_digests_are_those_of_the_source_however_it_is_cut(spark, part_chars):
+    long = [(["user", "assistant"][n % 2], f"{prose(n, 5)} </turn>\\") for n in range(40)]
+    spoken = {1: long, None: long[::-1], 2: [("user", "")], 3: [("user", prose(3, 200))]}
+    rows = [(i, n, *turn) for i, turns in spoken.items() for n, turn in enumerate(turns)]
+    expected = []
+    for conv_id, turns in spoken.items():
+        said = "".join(text for role, text in turns if role == "assistant")
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (transcript, said))
+        length = len(TEMPLATE.render(turns)[0])
+        expected.append((conv_id, len(turns), of_turns, len(said), of_loss, length))
+    parts = format_conversations(spark.createDataFrame(rows, TURNS), part_chars=part_chars)
+    assert_rows(read_back(parts), expected)
+
+
 def test_texts_are_shuffled_once(spark):
     turns = spark.read.parquet(f"{data_dir('sf0.001')}/conversations.parquet")
     plan = format_conversations(turns)._jdf.queryExecution().executedPlan().toString()
@@ -122,3 +141,4 @@ def test_texts_are_shuffled_once(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert not formatted(spark, [])
+    assert read_back(format_conversations(spark.createDataFrame([], TURNS))).isEmpty()

@@ -30,6 +30,7 @@ _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "whole": pa.bool_(),
         "formatted": pa.string(),
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
@@ -133,10 +134,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation.
 
-    The columns are ``conv_id``, ``part``, the ``formatted`` text, ``input_ids`` and ``loss_mask``.
-    A conversation is one row, part 0. Only one of over ``part_chars`` characters is spread over
-    several rows, cut between turns; joined in the order of ``part`` they give the same text, ids
-    and mask. A turn is never cut.
+    The columns are ``conv_id``, ``part``, ``whole``, the ``formatted`` text, ``input_ids`` and
+    ``loss_mask``. A conversation is one row, part 0 and ``whole``. Only one of over ``part_chars``
+    characters is cut between turns into parts; joined in the order of ``part`` they give the same
+    text, ids and mask. A turn is never cut.
 
     A null role or text is empty. Turns are ordered by number with nulls last, then by role and
     text, and a repeated row is a repeated turn. Rows with a null ``conv_id`` form one conversation.
@@ -163,7 +164,7 @@ def format_conversations(
     order = ["unnumbered", "turn", "role", "text"]
     return (
         _with_parts(rows, order, part_chars)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "whole")
         .agg(
             F.sort_array(F.collect_list(F.struct(*order))).alias("turns"),
             F.sum("chars").alias("chars"),
@@ -173,16 +174,20 @@ def format_conversations(
 
 
 def _with_parts(rows: DataFrame, order: list[str], part_chars: int) -> DataFrame:
-    """Add ``part``: how many times ``part_chars`` the conversation has before this turn."""
+    """Add ``part``: how many times ``part_chars`` the conversation has before this turn.
+
+    ``whole`` tells that the conversation is short enough to stay in one.
+    """
     sizes = rows.groupBy("conv_id").agg(F.sum("chars").alias("chars"))
     oversize = store(sizes.where(F.col("chars") > part_chars).select("conv_id"), "long-chats")
+    whole = rows.withColumns({"part": F.lit(0).cast("long"), "whole": F.lit(True)})
     if oversize.isEmpty():
-        return rows.withColumn("part", F.lit(0).cast("long"))
-    whole = null_safe_join(rows, oversize, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
+        return whole
+    whole = null_safe_join(whole, oversize, ["conv_id"], "left_anti")
     long = null_safe_join(rows, oversize, ["conv_id"], "left_semi")
     long = store(long.withColumn("copy", F.monotonically_increasing_id()), "long-chat-turns")
     counted = scan_in_order(
         long, ["conv_id"], [*order, "copy"], {"so_far": RunningTotal(F.col("chars"))}
     )
     cut = counted.withColumn("part", F.expr(f"(so_far - chars) div {part_chars}"))
-    return whole.unionByName(cut.select(*whole.columns))
+    return whole.unionByName(cut.withColumn("whole", F.lit(False)).select(*whole.columns))
