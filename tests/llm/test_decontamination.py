@@ -64,6 +64,24 @@ def test_an_overfull_filter_changes_nothing(spark, monkeypatch):
     assert_only_the_leaks_are_found(spark)
 
 
+def test_a_phrase_in_many_items_and_many_documents_is_aligned_once(spark, monkeypatch):
+    phrase, matches, joined = prose(0, 9), decontamination._matches, []
+    items = [(n, f"{phrase} {prose(n, 10)}") for n in range(1, 101)]
+    rows = [(n, f"{prose(n, n % 30)} {phrase} {prose(n + 500, 5)}") for n in range(200, 700)]
+
+    def counting(shared):
+        joined.append(shared.count())
+        return matches(shared)
+
+    monkeypatch.setattr(decontamination, "_matches", counting)
+    docs = documents(spark, [*rows, items[41]])
+    found = decontamination.find_leaks(docs, benchmark(spark, items))
+    expected = [(n, 100, 1, 9) for n, _ in rows] + [(42, 100, 42, 19)]
+    assert_rows(found.select("doc_id", "n_items", "item_id", "matched_words"), expected)
+    # Two traces, each with two windows that all items have, and ten more in the whole item.
+    assert joined == [2 * 2 * len(items) + 10]
+
+
 def test_supplied_documents_are_flagged_exactly_if_they_hold_an_item(spark):
     items = [item["text"] for item in supplied("benchmark")]
     expected = [

@@ -2,7 +2,8 @@
 
 Both sides are cut into windows of words, each hashed as a template and as it stands, and joined on
 the hash. A Bloom filter of bounded size keeps nearly all windows of the corpus out of that join;
-a benchmark that overfills it only makes the join larger.
+a benchmark that overfills it only makes the join larger. Documents that share the same windows
+with the benchmark are aligned once, so a phrase common to both sides isn't multiplied out.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckoner.llm.arrays import MULTIPLIER, Batches, portions, scramble
 from wreckoner.llm.frames import DOCUMENT, store, texts_of, without
 from wreckoner.llm.templates import NAME, UNIT, WORD, canonical_words
 from wreckoner.llm.word_cache import WordCache
-from wreckoner.operators.skew import null_safe_join, skew_join
+from wreckoner.operators.skew import null_safe_join, skew_join, with_match
 
 _WINDOWS = (
     "doc_id long, text_key long, n_words long, start long, hash long,"
@@ -58,8 +59,10 @@ def find_leaks(
     sizes = [row[0] for row in item_windows.select(F.size("values")).distinct().collect()]
     texts = texts_of(docs)
     candidates = _windows(texts, sizes, partial(_passing, bloom=_bloom_filter(item_windows)))
+    candidates = store(candidates.drop("n_words", "slots"), "candidate-windows")
+    hits = store(_with_traces(with_match(candidates, item_windows, ["hash"])), "shared-windows")
     shared = skew_join(
-        store(candidates.drop("n_words", "slots"), "candidate-windows"),
+        hits.drop(*DOCUMENT).distinct(),
         item_windows.selectExpr(
             "hash",
             "doc_id AS item_id",
@@ -72,11 +75,13 @@ def find_leaks(
         ["hash"],
     )
     longest = F.struct(-F.col("matched_words"), "changed_slots", "item_id", "matched_words")
-    leaks = (
+    verdicts = (
         _matches(shared)
-        .groupBy(*DOCUMENT)
+        .groupBy("trace")
         .agg(F.count_distinct("item_key").alias("n_items"), F.min(longest).alias("best"))
     )
+    traced = hits.select(*DOCUMENT, "trace").distinct()
+    leaks = skew_join(traced, store(verdicts, "verdicts"), ["trace"])
     return null_safe_join(texts.drop("text"), store(leaks, "leaks"), DOCUMENT, "left").select(
         *DOCUMENT,
         F.col("best").isNotNull().alias("contaminated"),
@@ -92,10 +97,23 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, **matching: int) -> DataFr
     return without(docs, find_leaks(docs, benchmark, **matching).where("contaminated"))
 
 
+def _with_traces(hits: DataFrame) -> DataFrame:
+    """Count ``start`` from each document's first hit, and add a hash of all its hits, ``trace``.
+
+    Matching sees nothing else of a document, so equal traces have equal verdicts.
+    """
+    document = Window.partitionBy(*DOCUMENT)
+    return (
+        hits.distinct()
+        .withColumn("start", F.col("start") - F.min("start").over(document))
+        .withColumn("trace", F.bit_xor(F.xxhash64("start", "hash", "values")).over(document))
+    )
+
+
 def _matches(shared: DataFrame) -> DataFrame:
-    """The alignments of an item with a document that have enough words and consistent slots."""
+    """The alignments of an item with a trace that have enough words and consistent slots."""
     aligned = shared.select(
-        *DOCUMENT,
+        "trace",
         "item_id",
         "item_key",
         "needed",
@@ -104,7 +122,7 @@ def _matches(shared: DataFrame) -> DataFrame:
         (F.col("values") == F.col("item_values")).alias("verbatim"),
         F.posexplode(F.arrays_zip("slots", "item_values", "values")).alias("step", "word"),
     )
-    match = [*DOCUMENT, "item_id", "item_key", "needed", "offset"]
+    match = ["trace", "item_id", "item_key", "needed", "offset"]
     words = aligned.groupBy(*match, F.col("item_start") + F.col("step")).agg(
         F.max("word.slots").alias("slot"),
         F.max("word.item_values").alias("was"),
