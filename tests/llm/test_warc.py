@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, data_dir
+from wreckoner.errors import InputError
 from wreckoner.llm import warc
 from wreckoner.llm.queries import archived_pages
 
@@ -94,3 +95,38 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_supplied_pages_match_the_sql(spark):
     folder = data_dir("sf0.01")
     assert_matches_sql(archived_pages(spark, folder), folder, "archived_pages")
+
+
+def foreign_record(number, kind, digest, payload=b""):
+    """A made-up record as other crawlers write them: a SHA-1 digest and no reference by id."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+    head = (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:test:{number}>\r\n"
+        f"Page-ID: {number}\r\nWARC-Date: 2024-01-0{number}T00:00:00Z\r\n"
+        f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Type: application/http\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n"
+    )
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_revisits_that_name_only_a_digest_are_resolved_and_rewritten(spark, as_if_large, tmp_path):
+    page, other = (prose(seed, 40).encode() for seed in (1, 2))
+    crawl = [(3, "response", "AAAA", page), (2, "response", "AAAA", page), (4, "revisit", "aaaa")]
+    crawl += [(5, "response", "BBBB", other), (6, "revisit", "BBBB")]
+    for record in crawl:
+        (tmp_path / f"{record[0]}.warc").write_bytes(foreign_record(*record))
+
+    def read(folder):
+        records = warc.resolve_revisits(warc.read_archives(spark, str(folder)))
+        return {row.page_id: (row.refers_to, row.payload) for row in records.collect()}
+
+    expected = {2: (None, page), 3: (None, page), 4: (2, page), 5: (None, other), 6: (5, other)}
+    assert read(tmp_path) == expected
+    warc.write_deduplicated(warc.captures_in(spark, str(tmp_path)), str(tmp_path / "again"))
+    assert read(tmp_path / "again") == expected | {3: (2, page)}
+
+
+def test_a_revisit_without_a_response_is_not_taken_for_an_empty_page(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(foreign_record(1, "revisit", "AAAA"))
+    with pytest.raises(InputError, match="no response for <urn:test:1>"):
+        warc.captures_in(spark, str(tmp_path))

@@ -4,7 +4,7 @@ Only headers are shuffled by payload digest. Files go through Spark's own writer
 they can lie on any storage that Spark reaches, and a lost task leaves no half-written archive.
 
 A *capture* is a row of ``page_id``, ``url``, ``captured_at`` and ``payload``. To de-duplicate
-existing archives, pass ``resolve_revisits(read_archives(...))`` to ``write_deduplicated``.
+existing archives, pass their ``captures_in`` to ``write_deduplicated``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wreckoner.errors import InputError
 from wreckoner.llm.arrays import Batches, portions
 from wreckoner.llm.frames import or_empty, spread, store
 from wreckoner.llm.warc_format import RESPONSE, REVISIT, format_record, parse_archive
@@ -39,6 +40,7 @@ _RECORD = pa.schema(
         "record_id": pa.string(),
         "original_id": pa.string(),
         "archive": pa.string(),
+        "stated_digest": pa.string(),
         "payload_digest": pa.string(),
         "payload_bytes": pa.int64(),
     }
@@ -185,6 +187,7 @@ def _parse_files(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the size, digest and payload of its response, and add ``refers_to``.
 
+    A revisit that names no record belongs to the earliest response that states the same digest.
     ``refers_to`` is the response's ``page_id``, and null for a response. A revisit whose response
     isn't among ``records`` stays, with nulls for all of these.
     """
@@ -195,5 +198,29 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *inherited
     ).dropDuplicates(["original_id"])
     revisits = records.where(F.col("record_type") == REVISIT).drop(*inherited)
+    revisits = _with_original_ids(revisits, responses)
     resolved = skew_join(revisits, originals, ["original_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
+
+
+def _with_original_ids(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Fill in each missing ``original_id`` by the stated digest. Only headers are shuffled."""
+    unnamed = revisits.where(F.isnull("original_id")).drop("original_id")
+    if unnamed.isEmpty():
+        return revisits
+    earliest = F.min(F.struct(F.isnull("captured_at"), "captured_at", "record_id"))["record_id"]
+    by_digest = responses.groupBy("stated_digest").agg(earliest.alias("original_id"))
+    found = store(skew_join(unnamed, by_digest, ["stated_digest"], "left"), "found-by-digest")
+    return revisits.dropna(subset="original_id").unionByName(found)
+
+
+def captures_in(spark: SparkSession, path: str) -> DataFrame:
+    """Every capture in the archives at ``path``, revisits with the payload of their response.
+
+    Raises ``InputError`` if a revisit has no response there, as it would pass for an empty page.
+    """
+    records = resolve_revisits(read_archives(spark, path))
+    orphan = records.where(F.isnull("payload_bytes")).select("record_id", "archive").first()
+    if orphan:
+        raise InputError(f"{path} has no response for {orphan.record_id} of {orphan.archive}")
+    return records.select("page_id", "url", "captured_at", "payload")

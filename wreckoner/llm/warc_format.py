@@ -55,14 +55,16 @@ def format_record(record: Mapping) -> bytes:
 def parse_archive(content: bytes) -> Iterator[dict]:
     """The responses and revisits of a plain or gzipped archive; other records are passed over.
 
-    A response's size and digest are those of the payload read. Raises ``ValueError`` if the
-    archive is cut short or a payload contradicts its SHA-256 header.
+    A response's size and digest are those of the payload read, while ``stated_digest`` is its
+    digest header in lower case, whatever the algorithm. Raises ``ValueError`` if the archive is cut
+    short or a payload contradicts its SHA-256 header.
     """
     for headers, block in _split_records(content):
         record = {field: headers.get(header.lower()) for field, header in _HEADERS.items()}
         if record["record_type"] not in (RESPONSE, REVISIT):
             continue
-        stated = re.fullmatch("sha256:([0-9a-f]{64})", headers.get("warc-payload-digest", ""))
+        record["stated_digest"] = headers.get("warc-payload-digest", "").lower() or None
+        stated = re.fullmatch("sha256:([0-9a-f]{64})", record["stated_digest"] or "")
         record["payload_digest"] = stated and stated[1]
         record["page_id"] = int(record["page_id"]) if record["page_id"] else None
         record["url"] = None if record["url"] == _NO_URL else record["url"]
