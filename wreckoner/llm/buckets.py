@@ -4,6 +4,10 @@ An entry has a ``bucket`` and a ``node``. Every entry probes its bucket, and som
 ``indexed`` in it. A large bucket is cut into tiles, each a block of its index and a block of its
 probes, so no task holds an unbounded group and no pair is missed. A task hands on only a spanning
 forest of the links it finds, which has fewer edges than the task has rows.
+
+A crowded bucket is usually one group of near copies. So it is first compared with a single block of
+its index, which connects most of that group: the bucket's *core*. Pairs within the core can link
+nothing new, and only the entries outside it are then compared with all.
 """
 
 from __future__ import annotations
@@ -26,47 +30,97 @@ from wreckoner.session import shuffle_tasks
 Verifier = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 _TILE = ["bucket", "index_block", "probe_block"]
+_ENTRY = ["bucket", "node", "indexed", "weight"]
+_OWN_INDEX_BLOCK = "pmod(xxhash64(node, 1), index_blocks)"
+_OWN_PROBE_BLOCK = "pmod(xxhash64(node, 2), probe_blocks)"
+# Up to this many index blocks, comparing all tiles costs less than finding a core.
+_MOST_UNCROWDED_BLOCKS = 8
 _PAIRS_AT_ONCE = 50_000
 
 
-def deal_into_tiles(entries: DataFrame, block_size: int, weight: Column | None = None) -> DataFrame:
-    """The entries that have anything to be compared with, once per tile that they take part in.
+def link_buckets(
+    entries: DataFrame,
+    verifier: Verifier,
+    block_size: int,
+    weight: Column | None = None,
+    contents: DataFrame | None = None,
+) -> DataFrame:
+    """Edges (``a``, ``b``) that connect the nodes as the verified pairs of all buckets do.
 
-    A block holds about ``block_size`` entries, or that much ``weight``.
+    A block holds about ``block_size`` entries, or that much ``weight``. The verifier sees each
+    entry's ``node``, and that node's row of ``contents``. It may be asked about two mere probes.
     """
-    weight = F.lit(1) if weight is None else weight
+
+    def link(gridded: DataFrame) -> DataFrame:
+        tiles = _tiles(gridded) if contents is None else _tiles(gridded).join(contents, "node")
+        return (
+            tiles.repartition(shuffle_tasks(tiles.sparkSession), *_TILE)
+            .sortWithinPartitions(*_TILE, "probing", F.desc("indexed"))
+            .mapInArrow(partial(_spanning_forests, verifier=verifier), "a long, b long")
+        )
+
+    entries = entries.withColumn("weight", F.lit(1) if weight is None else weight).select(*_ENTRY)
+    grids, is_crowded = _grids(entries, block_size), F.col("index_blocks") > _MOST_UNCROWDED_BLOCKS
+    uncrowded = skew_join(entries, grids.where(~is_crowded), ["bucket"])
+    if grids.where(is_crowded).isEmpty():
+        return link(uncrowded)
+
+    crowded = store(skew_join(entries, grids.where(is_crowded), ["bucket"]), "crowded-entries")
+    one_block = {"indexed": F.expr(f"indexed AND {_OWN_INDEX_BLOCK} = 0"), "index_blocks": F.lit(1)}
+    groups = connected_components(link(crowded.withColumns(one_block)))
+    rest = _index_outside_cores(skew_join(crowded, groups, ["node"], "left"))
+    rest = skew_join(rest, _grids(rest, block_size), ["bucket"])
+    known = groups.where("node != component").selectExpr("node AS a", "component AS b")
+    return link(uncrowded.unionByName(rest)).unionByName(known)
+
+
+def _grids(entries: DataFrame, block_size: int) -> DataFrame:
+    """The ``index_blocks`` and ``probe_blocks`` of each bucket that has anything to compare."""
     grids = (
         entries.groupBy("bucket")
         .agg(
-            F.ceil(F.sum(F.when(F.col("indexed"), weight)) / block_size).alias("index_blocks"),
-            F.ceil(F.sum(weight) / block_size).alias("probe_blocks"),
+            F.ceil(F.expr("sum(IF(indexed, weight, 0))") / block_size).alias("index_blocks"),
+            F.ceil(F.sum("weight") / block_size).alias("probe_blocks"),
             (F.min("node") < F.max("node")).alias("shared"),
         )
         .where("shared AND index_blocks > 0")
         .drop("shared")
     )
-    own_index = "pmod(xxhash64(node, 1), index_blocks)"
-    own_probe = "pmod(xxhash64(node, 2), probe_blocks)"
+    return store(grids, "grids")
+
+
+def _tiles(gridded: DataFrame) -> DataFrame:
+    """Each entry, given with its bucket's grid, once per tile that it takes part in."""
     tile = "named_struct('index_block', {}, 'probe_block', {}, 'indexed', {}, 'probing', {})".format
-    as_probe = tile("i", own_probe, f"indexed AND i = {own_index}", "true")
-    other_probe_blocks = f"filter(sequence(0, probe_blocks - 1), j -> indexed AND j != {own_probe})"
-    return skew_join(entries, store(grids, "grids"), ["bucket"]).selectExpr(
+    as_probe = tile("bigint(i)", _OWN_PROBE_BLOCK, f"indexed AND i = {_OWN_INDEX_BLOCK}", "true")
+    as_index = tile(_OWN_INDEX_BLOCK, "j", "true", "false")
+    other_blocks = f"filter(sequence(0, probe_blocks - 1), j -> j != {_OWN_PROBE_BLOCK})"
+    return gridded.selectExpr(
         "bucket",
         "node",
         f"""inline(
             transform(sequence(0, index_blocks - 1), i -> {as_probe})
-            || transform({other_probe_blocks}, j -> {tile(own_index, "j", "true", "false")})
+            || transform(IF(indexed, {other_blocks}, array()), j -> {as_index})
         )""",
     )
 
 
-def link_within_tiles(tiles: DataFrame, verifier: Verifier) -> DataFrame:
-    """Edges (``a``, ``b``) that connect exactly the nodes that verified pairs connect."""
-    return (
-        tiles.repartition(shuffle_tasks(tiles.sparkSession), *_TILE)
-        .sortWithinPartitions(*_TILE, "probing", F.desc("indexed"))
-        .mapInArrow(partial(_spanning_forests, verifier=verifier), "a long, b long")
+def _index_outside_cores(entries: DataFrame) -> DataFrame:
+    """Index just the entries outside a bucket's heaviest ``component``, where that is less work."""
+    entries = store(entries.withColumn("component", F.coalesce("component", "node")), "scouted")
+    cores = (
+        entries.groupBy("bucket", "component")
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(IF(indexed, weight, 0)) AS in_index"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", "weight").alias("core"),
+            F.expr("sum(weight) - max(weight) < sum(in_index) AS saves_work"),
+        )
+        .where("saves_work")
     )
+    indexed = F.coalesce(F.col("component") != F.col("core"), "indexed")
+    with_cores = skew_join(entries, store(cores, "cores"), ["bucket"], "left")
+    return with_cores.withColumn("indexed", indexed).select(*_ENTRY)
 
 
 def _spanning_forests(batches: Batches, verifier: Verifier) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from wreckoner.llm.arrays import (
     scramble,
     unpack,
 )
-from wreckoner.llm.buckets import deal_into_tiles, link_within_tiles, with_first_of_class
+from wreckoner.llm.buckets import link_buckets, with_first_of_class
 from wreckoner.llm.edit_distance import (
     Lines,
     SubstringHashes,
@@ -210,8 +210,8 @@ def _edit_links(lines: DataFrame, tolerance: Tolerance, block_size: int) -> Data
 
     entries = lines.mapInArrow(list_entries, "bucket long, node long, indexed boolean, length long")
     weight = 1 + F.col("length") / _CHARS_PER_ENTRY
-    tiles = deal_into_tiles(store(entries, "segments"), block_size, weight).join(lines, "node")
-    return link_within_tiles(tiles, partial(_matcher, tolerance=tolerance))
+    matcher = partial(_matcher, tolerance=tolerance)
+    return link_buckets(store(entries, "segments"), matcher, block_size, weight, contents=lines)
 
 
 def _matcher(tiles: pa.RecordBatch, tolerance: Tolerance) -> Callable:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wreckoner.llm.arrays import Batches, portions
-from wreckoner.llm.buckets import deal_into_tiles, link_within_tiles, with_first_of_class
+from wreckoner.llm.buckets import link_buckets, with_first_of_class
 from wreckoner.llm.frames import DOCUMENT, or_empty, store, texts_of, without
 from wreckoner.llm.pigeonhole import BITS, Partition, bit_matrix, plan_partitions
 
@@ -69,7 +69,7 @@ def hamming_links(
         .selectExpr("xxhash64(mask, (node & mask) ^ flip) AS bucket", "node", "flip = 0 AS indexed")
     )
     verifier = partial(_within_distance, max_distance=max_distance)
-    return link_within_tiles(deal_into_tiles(entries, block_size), verifier)
+    return link_buckets(entries, verifier, block_size)
 
 
 def _within_distance(tiles: pa.RecordBatch, max_distance: int) -> Callable:
