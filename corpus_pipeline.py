@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines and recount ``n_chars``.
 
-    A document that loses every line long enough to be compared was a copy, and goes.
+    A document that loses every line that is compared was a copy, and goes.
     """
     untouched = F.col("n_removed") == 0
     has_own_line = F.exists(F.split("text", "\n"), lambda line: line_dedup.is_compared(line))

@@ -69,7 +69,6 @@ def test_classes_match_brute_force_when_buckets_are_tiled(spark, as_if_large):
         allowed = min(3, min(len(one), len(other)) // 20)
         return abs(len(one) - len(other)) <= allowed and levenshtein(one, other) <= allowed
 
-    places = {place: line for place, line in places.items() if len(line) >= 10}
     class_of = classes(places.values(), match)
     found = line_dedup.line_classes(documents(spark, rows), block_size=3)
     assert_rows(
@@ -107,5 +106,14 @@ def test_removal_with_odd_rows(spark):
     assert result.where("doc_id = 2").first().removed == [(0, 1, 1), (4, 1, 1)]
 
 
+def test_short_lines_are_removed_unless_they_are_bare_marks(spark):
+    repeated = "Read more\n}\né\n- -\n7\n\n漢字\n------------"
+    rows = [(1, f"{repeated}\nRead more"), (2, f"{repeated}\nRead mor")]
+    assert_rows(
+        line_dedup.remove_repeated_lines(documents(spark, rows)).select("text", "n_removed"),
+        [(repeated, 1), ("}\n- -\n\nRead mor", 5)],
+    )
+
+
 def test_no_rows_give_no_rows(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).count() == 0

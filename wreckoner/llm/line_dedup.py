@@ -48,8 +48,9 @@ _CHARS_PER_ENTRY = 1_000
 
 
 def is_compared(line: Column, min_chars: int = MIN_CHARS) -> Column:
-    """Whether a line is neither blank nor too short to count as a repeat."""
-    return (F.length(line) >= min_chars) & (F.btrim(line, F.lit(" \t\v\f\r")) != "")
+    """Whether a line has a letter or digit, or else is ``min_chars`` long and not blank."""
+    is_long = (F.length(line) >= min_chars) & (F.btrim(line, F.lit(" \t\v\f\r")) != "")
+    return is_long | line.rlike(r"[\p{L}\p{N}]")
 
 
 def line_classes(
@@ -63,8 +64,9 @@ def line_classes(
 
     Lines are split at line feeds and numbered from 0. Two match if their edit distance in code
     points is at most ``max_edits``, and at most one per ``chars_per_edit`` of the shorter. Blank
-    lines and those under ``min_chars``, such as braces and list marks, repeat innocently and have
-    no class. First is the smallest ``doc_id`` (null counts as largest), then the earliest line.
+    lines, and those under ``min_chars`` without a letter or digit, such as braces and list marks,
+    repeat innocently and have no class. First is the smallest ``doc_id`` (null counts as largest),
+    then the earliest line.
 
     The columns are ``doc_id``, ``text_key``, ``line_no``, ``first_doc_id``, ``first_line_no``,
     ``class_size`` and ``is_first``. ``block_size`` only changes how the work is spread.
