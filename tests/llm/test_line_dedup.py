@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,40 @@ def test_the_banded_distance_agrees_with_the_full_table(most_edits):
     assert within_edits(lines, left, left + 1, allowed).tolist() == expected
 
 
+def test_distances_beyond_the_band_agree_with_the_full_table():
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("abx", k=draw.randint(0, 200))) for _ in range(80)]
+    pairs = [*((text, edited(text, 70, draw)) for text in texts), *zip(texts, texts[1:])]
+    lines = Lines(pa.array([line for pair in pairs for line in pair]))
+    distances = np.array([levenshtein(*pair) for pair in pairs])
+    left = 2 * np.arange(len(pairs))
+    assert within_edits(lines, left, left + 1, distances).all()
+    assert not within_edits(lines, left, left + 1, distances - 1).any()
+
+
+@pytest.mark.parametrize("limits", [(None, 20), (None, 10), (None, 3), (12, 20), (3, 20)])
+def test_lines_that_use_all_their_edits_still_meet(limits):
+    tolerance, draw, lines = Tolerance(*limits), random.Random(3), []
+    for length in [*range(20, 420), 639, 640, 767, 768, 1_023, 1_024, 5_000]:
+        text = prose(length, length)[:length]
+        edits, copy = int(tolerance.edits(length)), list(text)
+        spread = range(draw.randrange(length // edits), length, length // edits)[:edits]
+        kept = draw.randint(0, 1)
+        for at in draw.choice([spread, range(edits), draw.sample(range(length), edits)]):
+            copy[at] = "#" + copy[at] * kept
+        lines += [text, "".join(copy)]
+    nodes = [draw.getrandbits(63) for _ in lines]
+    batch = pa.record_batch({"node": nodes, "line": lines})
+    signatures = np.concatenate([found for _, found in line_dedup._signatures([batch], tolerance)])
+    probed, owned = defaultdict(set), defaultdict(set)
+    for entries in line_dedup._entries(signatures, tolerance):
+        for bucket, node, indexed in zip(*(column.tolist() for column in entries)):
+            probed[node].add(bucket)
+            if indexed:
+                owned[node].add(bucket)
+    assert all(owned[short] & probed[long] for short, long in zip(nodes[::2], nodes[1::2]))
+
+
 @pytest.mark.parametrize("tolerance", [Tolerance(3, 20), Tolerance(5, 2)])
 def test_matching_lines_always_meet_in_an_index(tolerance):
     table = substrings_to_probe(np.arange(90), tolerance)
@@ -66,7 +102,7 @@ def test_classes_match_brute_force_when_buckets_are_tiled(spark, as_if_large):
     rows = [(doc, "\n".join(places[doc, at] for at in range(5))) for doc in range(60)]
 
     def match(one, other):
-        allowed = min(3, min(len(one), len(other)) // 20)
+        allowed = min(len(one), len(other)) // 20
         return abs(len(one) - len(other)) <= allowed and levenshtein(one, other) <= allowed
 
     class_of = classes(places.values(), match)
@@ -115,5 +151,20 @@ def test_short_lines_are_removed_unless_they_are_bare_marks(spark):
     )
 
 
+def test_the_edits_allowed_grow_with_the_line(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LEAST_CHARS_PER_RANGE", 1)
+    # Made-up lines, corrupted on purpose: once per 20 characters, and once more than that.
+    rows, expected = [], []
+    for length in (80, 179, 180, 639, 640, 876, 4_000):
+        text = prose(length, length)[:length]
+        near, far = (re.sub("(.{10})(.{10})", marked, text) for marked in (r"\1\2#", r"\1@\2"))
+        rows.append((length, f"{text}\n{near}\n@{far}"))
+        expected.append((length, f"{text}\n@{far}"))
+    draw, text = random.Random(4), prose(1, 60)
+    rows.append((1, "\n".join([text, *(edited(text, 9, draw) for _ in range(300))])))
+    result = line_dedup.remove_repeated_lines(documents(spark, rows), block_size=16)
+    assert_rows(result.select("doc_id", "text"), [*expected, (1, text)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).count() == 0

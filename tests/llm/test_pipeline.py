@@ -24,14 +24,17 @@ def write_dataset(spark, folder, rows):
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
+    # Broken in half, a near copy shares no line with its original and is left to SimHash.
+    rewrapped = prose(5, 3_000).replace(f"{prose(5, 1_500)} ", f"{prose(5, 1_500)}\n")
     rows = [
         (1, f"{prose(1, 50)}\n{FOOTER}"),
         (2, f"{prose(2, 50)}\n{FOOTER}!"),
         (3, "12 + 30 = 42"),
         (4, f"{prose(1, 50)}\n* * *\n{FOOTER}"),
         (5, prose(5, 3_000)),
-        (6, f"{prose(5, 3_000)} appendix"),
+        (6, f"{rewrapped} appendix"),
         (7, f"{prose(7, 50)} {ITEM} {prose(8, 50)}"),
+        (8, f"{prose(5, 3_000)} appendix"),
         *ODD_DOCUMENTS,
     ]
     folder = write_dataset(spark, tmp_path, rows)
@@ -42,7 +45,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     planted = [{row.doc_id for row in table.collect()} & set(range(9)) for table in tables]
-    assert planted[1:] == [{1, 2, 4, 5, 6, 7}, {1, 2, 5, 6, 7}, {1, 2, 5, 7}, {1, 2, 5}, {1, 2, 5}]
+    assert planted[1] == {1, 2, 4, 5, 6, 7, 8}
+    assert planted[2:] == [{1, 2, 5, 6, 7}, {1, 2, 5, 7}, {1, 2, 5}, {1, 2, 5}]
     clean = tables[-2].collect()
     expected = [rows[0], (2, prose(2, 50)), rows[4]]
     expected += [ODD_DOCUMENTS[at] for at in (3, 5, 6, 9, 10)]

@@ -133,7 +133,7 @@ def _spanning_forests(batches: Batches, verifier: Verifier) -> Iterator[pa.Recor
             apart = tree_of_row[left] != tree_of_row[right]
             left, right = left[apart], right[apart]
             linked = are_linked(left, right)
-            leader = _unite(leader, tree_of_row[left[linked]], tree_of_row[right[linked]])
+            leader = unite(leader, tree_of_row[left[linked]], tree_of_row[right[linked]])
         led = leader != np.arange(len(nodes))
         yield pa.record_batch({"a": nodes[led], "b": nodes[leader[led]]})
 
@@ -150,7 +150,7 @@ def _candidate_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.nda
         yield indexed[part][owner], first[part][owner] + step
 
 
-def _unite(leader: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def unite(leader: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the trees with the roots ``left`` and ``right``; every node then points at its root."""
     while len(left):
         np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))

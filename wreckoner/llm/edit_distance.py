@@ -10,14 +10,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wreckoner.llm.arrays import MULTIPLIER, bytes_of, scramble
+from wreckoner.llm.arrays import MULTIPLIER, bytes_of, enumerate_counts, scramble, slices
 
 # The band of 2 * edits + 1 diagonals must fit one 64-bit word.
-MOST_EDITS = 31
+_BAND_EDITS = 31
+# Listing a segment's shifts takes about edits squared probes. Beyond this, sampling takes fewer.
+_FEW_EDITS = 8
+_DIAGONALS_AT_ONCE = 200_000
+# By a sample's offset in its segment, the bits of its surroundings that are part of the segment.
+SEGMENT_BITS = np.array([0xFF00, 0x3F07, 0x073F, 0x00FF], dtype=np.uint16)
 
 _PADDING = 64
 _STRIDE = 16
 _LETTER_BINS = 32
+_TRIGRAM_BITS = 9
 
 
 class Lines:
@@ -32,27 +38,50 @@ class Lines:
 
     def letter_counts(self) -> np.ndarray:
         """Per line, the characters in each of a few bins, modulo 256. An edit changes two."""
-        counts = np.empty((len(self.lengths), _LETTER_BINS), dtype=np.int8)
-        bins = self.codes.astype(np.uint8) % _LETTER_BINS
+        return self._counts(self.codes.astype(np.uint8) % _LETTER_BINS, _LETTER_BINS, 1)
+
+    def trigram_counts(self) -> np.ndarray:
+        """The same for trigrams, in more bins. An edit changes six at most."""
+        return self._counts(_trigrams(self.codes) >> (32 - _TRIGRAM_BITS), 2**_TRIGRAM_BITS, 3)
+
+    def _counts(self, bins: np.ndarray, bin_count: int, size: int) -> np.ndarray:
+        counts = np.empty((len(self.lengths), bin_count), dtype=np.int8)
         for row, (start, length) in enumerate(zip(self.starts.tolist(), self.lengths.tolist())):
-            counts[row] = np.bincount(bins[start : start + length], minlength=_LETTER_BINS)
+            counts[row] = np.bincount(bins[start : start + length - size + 1], minlength=bin_count)
         return counts
 
 
+def _trigrams(codes: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the three codes from each place on."""
+    factor = np.uint32(MULTIPLIER >> 32)
+    return ((codes[:-2] * factor + codes[1:-1]) * factor + codes[2:]) * factor
+
+
 @dataclass(frozen=True)
 class Tolerance:
-    """Lines match at one edit per ``chars_per_edit`` of the shorter, up to ``max_edits``."""
+    """Lines match at one edit per ``chars_per_edit`` of the shorter, up to any ``max_edits``."""
 
-    max_edits: int
+    max_edits: int | None
     chars_per_edit: int
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= MOST_EDITS or self.chars_per_edit < 2:
-            raise ValueError(f"allow 0 to {MOST_EDITS} edits, and at most one per two characters")
+        if (self.max_edits or 0) < 0 or self.chars_per_edit < 2:
+            raise ValueError("allow 0 or more edits, and at most one per two characters")
 
     def edits(self, shorter: np.ndarray) -> np.ndarray:
         """The edits allowed when the shorter line has this length."""
-        return np.minimum(self.max_edits, shorter // self.chars_per_edit)
+        edits = shorter // self.chars_per_edit
+        return edits if self.max_edits is None else np.minimum(self.max_edits, edits)
+
+
+def signatures_of(lines: Lines, tolerance: Tolerance) -> list[np.ndarray]:
+    """The substrings that lines probe with: line, index, start, end, is own, offset, surroundings.
+
+    Of two matching lines, the longer probes an index with a substring that the shorter owns in it,
+    and their surroundings agree in the ``SEGMENT_BITS`` of the owner's offset.
+    """
+    kinds = [_shifted_segments(lines, tolerance), *_sampled_segments(lines, tolerance)]
+    return [np.concatenate(column) for column in zip(*kinds)]
 
 
 def _length_class(lengths: np.ndarray) -> np.ndarray:
@@ -68,19 +97,21 @@ def substrings_to_probe(lengths: np.ndarray, tolerance: Tolerance) -> np.ndarray
     (Li et al., 2011). A line probes the indexes of its own length and the k below it. Some intact
     segment i has at most i edits before it and k - i after it, which bounds how far it can have
     moved. Similar lengths share their cuts and indexes, so most of these probes coincide.
+    Only the indexes of lines that allow few edits are covered.
     """
 
     def probes() -> Iterator[np.ndarray]:
-        for longer_by in range(tolerance.max_edits + 1):
+        for longer_by in range(_FEW_EDITS + 1):
             indexed_length = np.maximum(lengths - longer_by, 0)
             edits, cut_as = tolerance.edits(indexed_length), _length_class(indexed_length)
-            for segment in range(tolerance.max_edits + 1):
-                index = (cut_as * (MOST_EDITS + 1) + edits) * (MOST_EDITS + 1) + segment
+            in_reach = (longer_by <= edits) & (edits <= _FEW_EDITS)
+            for segment in range(edits[in_reach].max(initial=0) + 1):
+                index = (cut_as * (_FEW_EDITS + 1) + edits) * (_FEW_EDITS + 1) + segment
                 start = cut_as * segment // (edits + 1)
                 end = cut_as * (segment + 1) // (edits + 1)
                 end = np.where(segment < edits, end, indexed_length)
                 for shift in range(-segment, segment + 1):
-                    wanted = (longer_by <= edits) & (abs(longer_by - shift) <= edits - segment)
+                    wanted = in_reach & (abs(longer_by - shift) <= edits - segment)
                     wanted &= (start + shift >= 0) & (end + shift <= lengths)
                     own = np.full(len(lengths), longer_by == shift == 0)
                     fields = [np.arange(len(lengths)), index, start + shift, end + shift, own]
@@ -88,10 +119,84 @@ def substrings_to_probe(lengths: np.ndarray, tolerance: Tolerance) -> np.ndarray
 
     found = np.concatenate(list(probes()))
     order = np.lexsort(found[:, 3::-1].T)
-    is_new = np.append(True, np.diff(found[order, :4], axis=0).any(axis=1))
+    is_new = np.diff(found[order, :4], axis=0, prepend=-1).any(axis=1)
     return found[order[is_new]]
 
 
+def _shifted_segments(lines: Lines, tolerance: Tolerance) -> tuple[np.ndarray, ...]:
+    """``substrings_to_probe`` for each line, in the columns of ``signatures_of``."""
+    lengths, kind = np.unique(lines.lengths, return_inverse=True)
+    substrings = substrings_to_probe(lengths, tolerance)
+    bounds = np.searchsorted(substrings[:, 0], np.arange(len(lengths) + 1))
+    line, nth = enumerate_counts(np.diff(bounds)[kind])
+    _, index, start, end, own = substrings[bounds[kind][line] + nth].T
+    nothing = np.zeros(len(line), dtype=np.uint8)
+    return line, index, start, end, own.astype(bool), nothing, nothing
+
+
+def _sampled_segments(lines: Lines, tolerance: Tolerance) -> Iterator[tuple[np.ndarray, ...]]:
+    """The signatures for lines that allow many edits, in the columns of ``signatures_of``.
+
+    A line that allows k edits has k + 1 disjoint segments of one fixed width, so a matching line
+    holds one of them somewhere. Each window of that width picks a sample within itself by its
+    content alone. A line owns the samples of its segments and probes with those of all its windows,
+    which neighbouring windows mostly share.
+    """
+    width = (_FEW_EDITS + 1) * tolerance.chars_per_edit // (_FEW_EDITS + 2)
+    offsets, size = _samples(lines.codes, width)
+    edits = tolerance.edits(lines.lengths)
+    is_sampled = edits > _FEW_EDITS
+
+    probed, owned = np.zeros((2, len(lines.codes)), dtype=bool)
+    own_offsets = np.zeros(len(lines.codes), dtype=np.uint8)
+    probed[np.arange(len(offsets)) + offsets] = True
+    line, nth = enumerate_counts((edits + 1) * is_sampled)
+    segments = lines.starts[line] + lines.lengths[line] * nth // (edits[line] + 1)
+    picked = segments + offsets[segments]
+    owned[picked], own_offsets[picked] = True, offsets[segments]
+    around = _surroundings(lines.codes, size) * (size < width)
+
+    samples = np.flatnonzero(probed)
+    first = np.searchsorted(samples, lines.starts)
+    counts = np.searchsorted(samples, lines.starts + lines.lengths - size, "right") - first
+    own_step, lowest_step = _length_step(lines.lengths), _length_step(lines.lengths - edits)
+    for below in range((own_step - lowest_step).max(initial=0) + 1):
+        line, nth = enumerate_counts(counts * (is_sampled & (own_step - below >= lowest_step)))
+        at = samples[first[line] + nth]
+        start, own = at - lines.starts[line], owned[at] & (below == 0)
+        # These indexes are negative, to keep them apart from those of shifted segments.
+        yield line, ~(own_step - below)[line], start, start + size, own, own_offsets[at], around[at]
+
+
+def _length_step(lengths: np.ndarray) -> np.ndarray:
+    """A rising number for lengths, with two steps from one power of two to the next."""
+    fraction, exponent = np.frexp(lengths)
+    return 2 * exponent.astype(np.int64) + (fraction >= 0.75)
+
+
+def _samples(codes: np.ndarray, width: int) -> tuple[np.ndarray, int]:
+    """How far into each window of ``width`` codes its sample starts, and the size of a sample.
+
+    That is the place of the smallest hash among the window's leading trigrams, modulo 4
+    (mod-sampling; Groot Koerkamp and Pibiri, 2024). Narrow windows are taken whole.
+    """
+    if width < 8:
+        return np.zeros(len(codes), dtype=np.uint8), width
+    least = _trigrams(codes) >> 4 << 4
+    for step in (1, 2, 4, 8):
+        if 2 * step + 2 <= width:
+            least = np.minimum(least[:-step], least[step:] + step)
+    return least[:-1].astype(np.uint8) & 3, width - 3
+
+
+def _surroundings(codes: np.ndarray, size: int) -> np.ndarray:
+    """For a sample at each place, a few bits of the three codes before it and the three after."""
+    bits = codes.astype(np.uint8) & 7
+    before = np.roll(bits, 1) | np.roll(bits, 2) * 8 | np.roll(bits, 3) * 64
+    after = np.roll(bits, -size) | np.roll(bits, -size - 1) * 8 | np.roll(bits, -size - 2) * 64
+    return after.astype(np.uint16) << 8 | before
+
+
 class SubstringHashes:
     """Polynomial hashes of any substrings of an array, from one running sum."""
 
@@ -124,7 +229,14 @@ def within_edits(
         lines.codes[::-1], to_end - long_at - surplus, to_end - short_at, length - same_head
     )
     columns = length - same_head - same_tail
-    return _banded(lines.codes, long_at + same_head, short_at + same_head, columns, surplus, edits)
+    pairs = np.stack([long_at + same_head, short_at + same_head, columns, surplus, edits])
+
+    matched = np.empty(len(left), dtype=bool)
+    narrow, wide = np.flatnonzero(edits <= _BAND_EDITS), np.flatnonzero(edits > _BAND_EDITS)
+    matched[narrow] = _banded(lines.codes, *pairs[:, narrow])
+    for part in slices(2 * edits[wide] + 1, _DIAGONALS_AT_ONCE):
+        matched[wide[part]] = _along_diagonals(lines.codes, *pairs[:, wide[part]])
+    return matched
 
 
 def _common_run(
@@ -174,3 +286,37 @@ def _banded(
         still = (distance[going] <= edits[going]) & (column < columns[going])
         going, rises, falls = going[still], rises[still], falls[still]
     return distance <= edits
+
+
+def _along_diagonals(
+    codes: np.ndarray,
+    long_at: np.ndarray,
+    short_at: np.ndarray,
+    columns: np.ndarray,
+    surplus: np.ndarray,
+    edits: np.ndarray,
+) -> np.ndarray:
+    """The same for any number of edits, given pairs whose first letters differ (Ukkonen, 1985).
+
+    ``reached`` holds, per pair and diagonal, the furthest column that ``spent`` edits lead to. Only
+    diagonals from which the remaining edits can lead to the last cell are followed.
+    """
+    matched = (surplus <= edits) & (columns == 0)
+    going = np.flatnonzero((surplus <= edits) & (columns > 0) & (edits > 0))
+    reached, spent = np.zeros((len(going), 1), dtype=np.int64), 0
+    while len(going):
+        spent += 1
+        before = np.full((len(going), 2 * spent + 3), -1)
+        before[:, 2:-2] = reached
+        reached = np.maximum(before[:, :-2], np.maximum(before[:, 1:-1], before[:, 2:]) + 1)
+        from_last = np.arange(-spent, spent + 1) - surplus[going, None]
+        ends = columns[going, None] - np.maximum(from_last, 0)
+        np.minimum(reached, ends, out=reached)
+        row, at = np.nonzero((np.abs(from_last) <= edits[going, None] - spent) & (reached < ends))
+        pair, column = going[row], reached[row, at]
+        in_long, in_short = long_at[pair] + column + at - spent, short_at[pair] + column
+        reached[row, at] += _common_run(codes, in_long, in_short, ends[row, at] - column)
+        matched[going] = ((from_last == 0) & (reached == ends)).any(axis=1)
+        still = ~matched[going] & (spent < edits[going])
+        going, reached = going[still], reached[still]
+    return matched

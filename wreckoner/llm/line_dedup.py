@@ -8,8 +8,8 @@ buckets and verifies them. Equal lines are one node throughout, known by their 6
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
-from math import ceil
+from functools import partial, reduce
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,16 @@ from wreckoner.llm.arrays import (
     portions,
     runs,
     scramble,
+    slices,
     unpack,
 )
-from wreckoner.llm.buckets import link_buckets, with_first_of_class
+from wreckoner.llm.buckets import link_buckets, unite, with_first_of_class
 from wreckoner.llm.edit_distance import (
+    SEGMENT_BITS,
     Lines,
     SubstringHashes,
     Tolerance,
-    substrings_to_probe,
+    signatures_of,
     within_edits,
 )
 from wreckoner.llm.frames import DOCUMENT, or_empty, store, texts_of, with_findings
@@ -40,9 +42,21 @@ from wreckoner.session import shuffle_tasks
 
 MIN_CHARS = 10
 
-_SIGNATURE = np.dtype([("key", "<u4"), ("node", "<i8"), ("shared", "?")])
-_SIGNATURES_PER_GROUP = 1_000_000
-_PORTION_BYTES = 2 * 2**20
+_SIGNATURE = np.dtype(
+    [("node", "<i8"), ("key", "<u4"), ("around", "<u2"), ("marks", "u1"), ("scale", "u1")]
+)
+# ``marks`` holds how far into its line a signature starts, in 64ths, and two flags above that.
+# ``scale`` holds the fraction of the log2 of the line's length, in 64ths, and the offset above it.
+_STEPS, _INDEXED, _CROWDED = 64, 64, 128
+_CHARS_PER_GROUP = 700_000
+# Lines are joined in ranges of length, one after another, so that few signatures are on disk.
+_LENGTH_RANGES = 4
+_LEAST_CHARS_PER_RANGE = 50_000_000
+# A bucket is split into its pairs unless it is crowded, by one of these measures. Then it is tiled.
+_MOST_SIGNATURES_PER_PORTION = 256
+_MOST_PAIRS_PER_LINE = 8
+_PAIRS_AT_ONCE = 100_000
+_PORTION_BYTES = 2**18
 # A line weighs one entry in a tile, and one more for each so many characters.
 _CHARS_PER_ENTRY = 1_000
 
@@ -55,7 +69,7 @@ def is_compared(line: Column, min_chars: int = MIN_CHARS) -> Column:
 
 def line_classes(
     docs: DataFrame,
-    max_edits: int = 3,
+    max_edits: int | None = None,
     chars_per_edit: int = 20,
     min_chars: int = MIN_CHARS,
     block_size: int = 1_024,
@@ -63,7 +77,7 @@ def line_classes(
     """Every line with the first line of its class; matching lines link classes transitively.
 
     Lines are split at line feeds and numbered from 0. Two match if their edit distance in code
-    points is at most ``max_edits``, and at most one per ``chars_per_edit`` of the shorter. Blank
+    points is at most one per ``chars_per_edit`` of the shorter, and ``max_edits`` if given. Blank
     lines, and those under ``min_chars`` without a letter or digit, such as braces and list marks,
     repeat innocently and have no class. First is the smallest ``doc_id`` (null counts as largest),
     then the earliest line.
@@ -73,12 +87,13 @@ def line_classes(
     """
     tolerance = Tolerance(max_edits, chars_per_edit)
     texts = texts_of(docs)
-    places = store(_lines_of(texts, min_chars).drop("line"), "line-places")
-    # What a task sends depends on the order of its rows, which must be the same on a retry.
-    lines = _lines_of(texts.sortWithinPartitions(*DOCUMENT), min_chars)
-    suspects = _sharing_a_segment(lines.select("node", "line"), places.count(), tolerance)
-    suspects = skew_join(places, store(suspects, "suspects"), ["node"], "left_semi")
-    links = _edit_links(_fetch_lines(texts, suspects), tolerance, block_size)
+    lines = _lines_of(texts, min_chars)
+    places = store(lines.drop("line"), "line-places")
+    entries = _candidates(lines, _length_ranges(places, tolerance), tolerance)
+    places = places.drop("length")
+    suspects = store(entries.select("node").distinct(), "suspects")
+    suspects = skew_join(places, suspects, ["node"], "left_semi")
+    links = _edit_links(entries, _fetch_lines(texts, suspects), tolerance, block_size)
 
     rank = F.struct(F.isnull("doc_id").alias("unnumbered"), *DOCUMENT, "line_no")
     return with_first_of_class(places, links, rank).select(
@@ -135,55 +150,147 @@ def _lines_of(texts: DataFrame, min_chars: int) -> DataFrame:
     return (
         texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(is_compared(F.col("line"), min_chars))
-        .withColumn("node", F.xxhash64("line"))
+        .withColumns({"node": F.xxhash64("line"), "length": F.length("line")})
     )
 
 
-def _entries(
-    batches: Batches, tolerance: Tolerance
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For the substrings that each line probes with: bucket, node, is own segment, line length."""
+def _length_ranges(places: DataFrame, tolerance: Tolerance) -> list[tuple[int, int, int]]:
+    """Overlapping (shortest, longest, characters), so that any two near copies are in one range."""
+    steps = (
+        places.where(F.col("length") >= tolerance.chars_per_edit)
+        .groupBy(F.floor(8 * F.log2("length")))
+        .agg(F.min("length"), F.max("length"), F.sum("length"))
+        .collect()
+    )
+    if not steps:
+        return [(0, 0, 0)]
+    _, shortest, longest, chars = np.array(sorted(steps)).T
+    longest = longest + tolerance.edits(longest)
+    parts = slices(chars, max(_LEAST_CHARS_PER_RANGE, ceil(chars.sum() / _LENGTH_RANGES)))
+    return [(int(shortest[at][0]), int(longest[at][-1]), int(chars[at].sum())) for at in parts]
+
+
+def _candidates(
+    lines: DataFrame, ranges: list[tuple[int, int, int]], tolerance: Tolerance
+) -> DataFrame:
+    """Entries (``bucket``, ``node``, ``indexed``) under which all matching lines meet.
+
+    Near copies share most of their segments, so of buckets with the same entries only one is kept.
+    """
+    found = [
+        _sharing_a_segment(lines.where(F.col("length").between(*lengths)), chars, tolerance)
+        for *lengths, chars in ranges
+    ]
+    entries = reduce(DataFrame.union, found).groupBy("bucket", "node")
+    entries = store(entries.agg(F.max("indexed").alias("indexed")), "segments")
+    kept = (
+        entries.groupBy("bucket")
+        .agg(
+            F.bit_xor(F.xxhash64("node", "indexed")).alias("members"),
+            ((F.count("*") > 1) & F.max("indexed")).alias("shared"),
+        )
+        .where("shared")
+        .groupBy("members")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    kept = store(kept.select("bucket"), "distinct-buckets")
+    return store(skew_join(entries, kept, ["bucket"], "left_semi"), "candidates")
+
+
+def _signatures(batches: Batches, tolerance: Tolerance) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bucket and the signature of the substrings that each line probes with."""
     hash_substrings = SubstringHashes()
     for portion in portions(batches, "line", _PORTION_BYTES):
         nodes, firsts = np.unique(portion["node"].to_numpy(), return_index=True)
         lines = Lines(portion["line"].take(firsts))
-        lengths, kind = np.unique(lines.lengths, return_inverse=True)
-        substrings = substrings_to_probe(lengths, tolerance)
-        first_of_kind, per_kind = runs(substrings[:, 0])
-        line, nth = enumerate_counts(per_kind[kind])
-        _, index, start, end, own = substrings[first_of_kind[kind][line] + nth].T
-        hashes = hash_substrings(lines.codes, lines.starts[line] + start, lines.starts[line] + end)
-        yield hashes ^ scramble(index), nodes[line], own.astype(bool), lines.lengths[line]
+        line, index, start, end, own, offset, around = signatures_of(lines, tolerance)
+        at = lines.starts[line]
+        buckets = hash_substrings(lines.codes, at + start, at + end) ^ scramble(index)
+        scales = (np.log2(lines.lengths) * _STEPS % _STEPS).astype(np.uint8)
+        signatures = np.empty(len(line), _SIGNATURE)
+        signatures["node"], signatures["key"], signatures["around"] = nodes[line], buckets, around
+        signatures["marks"] = start * _STEPS // lines.lengths[line] + own * np.uint8(_INDEXED)
+        signatures["scale"] = scales[line] + offset * _STEPS
+        yield buckets, signatures
 
 
-def _sharing_a_segment(lines: DataFrame, line_count: int, tolerance: Tolerance) -> DataFrame:
-    """The ``node`` of every line that meets a different line in some bucket, and a few more."""
-    signatures = line_count * (tolerance.max_edits + 1) ** 2
-    groups = max(shuffle_tasks(lines.sparkSession), ceil(signatures / _SIGNATURES_PER_GROUP))
+def _sharing_a_segment(lines: DataFrame, chars: int, tolerance: Tolerance) -> DataFrame:
+    """The entries of crowded buckets, and a bucket of its own for each pair from the others."""
+    groups = max(shuffle_tasks(lines.sparkSession), ceil(chars / _CHARS_PER_GROUP))
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for buckets, nodes, _, _ in _entries(batches, tolerance):
+        for buckets, sent in _signatures(batches, tolerance):
             order = np.argsort(buckets)
-            buckets, nodes = buckets[order], nodes[order]
+            buckets, sent = buckets[order], sent.take(order)
             starts, sizes = runs(buckets)
-            sent = np.empty(len(nodes), _SIGNATURE)
-            sent["key"], sent["node"], sent["shared"] = buckets, nodes, np.repeat(sizes > 1, sizes)
-            # One line speaks for each bucket here. The others are known to share it, and scatter.
-            route = nodes.view(np.uint64) >> 32
-            route[starts] = buckets[starts] >> 32
-            yield parcels(sent, (route % groups).astype(np.min_scalar_type(groups)))
+            crowded = np.repeat(sizes > _MOST_SIGNATURES_PER_PORTION, sizes)
+            sent["marks"][crowded] |= _CROWDED
+            # One line speaks for each crowded bucket here. The others need no meeting, and scatter.
+            crowded[starts] = False
+            route = np.where(crowded, sent["node"].view(np.uint64), buckets) >> 32
+            yield parcels(sent, (route * groups >> 32).astype(np.min_scalar_type(groups)))
 
     def meet(received: pa.Table) -> pa.Table:
-        signatures, _ = unpack(received, _SIGNATURE)
-        order = np.argsort(signatures["key"])
-        nodes = signatures["node"][order]
-        starts, sizes = runs(signatures["key"][order])
-        mixed = np.minimum.reduceat(nodes, starts) < np.maximum.reduceat(nodes, starts)
-        shared = np.repeat(mixed, sizes) | signatures["shared"][order]
-        return pa.table({"node": np.unique(nodes[shared])})
+        found = _entries(unpack(received, _SIGNATURE)[0], tolerance)
+        return pa.table(list(map(np.concatenate, zip(*found))), ["bucket", "node", "indexed"])
 
-    sent = lines.mapInArrow(send, "destination long, records binary")
-    return sent.groupBy("destination").applyInArrow(meet, "node long").distinct()
+    # What a task sends depends on the order of its rows, which must be the same on a retry.
+    ordered = lines.sortWithinPartitions("length", "node").select("node", "line")
+    sent = ordered.mapInArrow(send, "destination long, records binary")
+    met = sent.groupBy("destination").applyInArrow(meet, "bucket long, node long, indexed boolean")
+    return store(met.distinct(), "meetings")
+
+
+def _entries(
+    signatures: np.ndarray, tolerance: Tolerance
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bucket, node and is indexed: twice per pair that may match, or once in a crowded bucket."""
+    signatures = signatures.take(np.argsort(signatures["key"]))
+    keys, nodes, marks = signatures["key"], signatures["node"], signatures["marks"]
+    starts, sizes = runs(keys)
+    indexed = marks & _INDEXED > 0
+    owners, owner_counts = np.flatnonzero(indexed), np.add.reduceat(indexed, starts, dtype=np.int64)
+    first_owner, pair_counts = np.cumsum(owner_counts) - owner_counts, owner_counts * sizes
+    crowded = (pair_counts > _PAIRS_AT_ONCE) | (np.maximum.reduceat(marks, starts) >= _CROWDED)
+    shared = np.flatnonzero(~crowded & (pair_counts > 1))
+
+    for part in slices(pair_counts[shared], _PAIRS_AT_ONCE):
+        some = shared[part]
+        run, nth = enumerate_counts(pair_counts[some])
+        owner, probe = np.divmod(nth, sizes[some][run])
+        left, right = owners[first_owner[some][run] + owner], starts[some][run] + probe
+        alike = _may_match(signatures.take(left), signatures.take(right), tolerance)
+        run, one, other = run[alike], nodes[left[alike]], nodes[right[alike]]
+        pairs = scramble(np.minimum(one, other)).view(np.int64) ^ np.maximum(one, other)
+        lines = _distinct_per_run(other, run, len(some))
+        crowded[some] = _distinct_per_run(pairs, run, len(some)) > _MOST_PAIRS_PER_LINE * lines
+        listed = np.flatnonzero(~crowded[some][run])
+        listed = listed[np.unique(pairs[listed], return_index=True)[1]]
+        for end in (one, other):
+            yield pairs[listed], end[listed], np.ones(len(listed), dtype=bool)
+
+    tiled = np.repeat(crowded, sizes)
+    yield keys[tiled].astype(np.int64), nodes[tiled], indexed[tiled]
+
+
+def _distinct_per_run(hashes: np.ndarray, run: np.ndarray, run_count: int) -> np.ndarray:
+    return np.bincount(run[np.unique(hashes + run, return_index=True)[1]], minlength=run_count)
+
+
+def _may_match(owners: np.ndarray, probes: np.ndarray, tolerance: Tolerance) -> np.ndarray:
+    """For pairs of signatures of one bucket, whether they may be a segment that near copies share.
+
+    Edits move a segment, and change a length, by no greater share than they are of the line.
+    """
+    share = 1 / tolerance.chars_per_edit
+    moved = np.abs((probes["marks"] % _STEPS).astype(np.int16) - owners["marks"] % _STEPS)
+    grown = (probes["scale"] - owners["scale"]) % _STEPS
+    return (
+        (owners["node"] != probes["node"])
+        & (moved <= ceil(_STEPS * share))
+        & (grown <= ceil(_STEPS * log2(1 + share)))
+        & ((owners["around"] ^ probes["around"]) & SEGMENT_BITS[owners["scale"] // _STEPS] == 0)
+    )
 
 
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -202,31 +309,41 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     return store(lines.distinct(), "suspect-lines")
 
 
-def _edit_links(lines: DataFrame, tolerance: Tolerance, block_size: int) -> DataFrame:
+def _edit_links(
+    entries: DataFrame, lines: DataFrame, tolerance: Tolerance, block_size: int
+) -> DataFrame:
     """Edges that connect the distinct (``node``, ``line``) as their matches do."""
-
-    def list_entries(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for buckets, *rest in _entries(batches, tolerance):
-            names = ["bucket", "node", "indexed", "length"]
-            yield pa.record_batch([buckets.view(np.int64), *rest], names)
-
-    entries = lines.mapInArrow(list_entries, "bucket long, node long, indexed boolean, length long")
+    lengths = store(lines.select("node", F.length("line").alias("length")), "suspect-lengths")
+    entries = store(skew_join(entries, lengths, ["node"]), "weighed-candidates")
     weight = 1 + F.col("length") / _CHARS_PER_ENTRY
     matcher = partial(_matcher, tolerance=tolerance)
-    return link_buckets(store(entries, "segments"), matcher, block_size, weight, contents=lines)
+    return link_buckets(entries, matcher, block_size, weight, contents=lines)
 
 
 def _matcher(tiles: pa.RecordBatch, tolerance: Tolerance) -> Callable:
-    lines = Lines(tiles["line"])
-    letters = lines.letter_counts()
+    """Tells for pairs of rows whether their lines match, or are linked by matches already found."""
+    _, firsts, line_of_row = np.unique(tiles["node"], return_index=True, return_inverse=True)
+    lines = Lines(tiles["line"].take(firsts))
+    letters, trigrams = lines.letter_counts(), lines.trigram_counts()
+    leader = np.arange(len(firsts))
 
     def match(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        nonlocal leader
+        left, right = line_of_row[left], line_of_row[right]
         edits = tolerance.edits(np.minimum(lines.lengths[left], lines.lengths[right]))
         close = np.flatnonzero(np.abs(lines.lengths[left] - lines.lengths[right]) <= edits)
-        unlike = np.abs(letters[left[close]] - letters[right[close]]).view(np.uint8).sum(axis=1)
-        close = close[unlike <= 2 * edits[close]]
-        matched = np.zeros(len(left), dtype=bool)
-        matched[close] = within_edits(lines, left[close], right[close], edits[close])
-        return matched
+        close = close[_unlike(letters, left[close], right[close]) <= 2 * edits[close]]
+        # A few of its pairs connect a group of near copies, and spare verifying the others.
+        for stride in (31, 7, 1) if len(close) > len(leader) else (1,):
+            tried, close = close[::stride], np.delete(close, np.s_[::stride])
+            tried = tried[_unlike(trigrams, left[tried], right[tried]) <= 6 * edits[tried]]
+            linked = tried[within_edits(lines, left[tried], right[tried], edits[tried])]
+            leader = unite(leader, leader[left[linked]], leader[right[linked]])
+            close = close[leader[left[close]] != leader[right[close]]]
+        return leader[left] == leader[right]
 
     return match
+
+
+def _unlike(counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.abs(counts[left] - counts[right]).view(np.uint8).sum(axis=1)
