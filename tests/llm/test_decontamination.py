@@ -59,6 +59,33 @@ def test_leaks_look_alikes_and_odd_rows(spark, as_if_large):
     assert_only_the_leaks_are_found(spark)
 
 
+def test_a_whole_short_item_is_found_with_other_values(spark):
+    items = [
+        (8, "Add 3 and 4 then take away 5"),
+        (9, "Share 12 pears among 3 boys and 2 girls"),
+        (10, "What is 15% of 240 dollars plus 30 dollars?"),
+        (11, "Tom gives Ann 4 plums and Ann gives Tom 9 figs"),
+        (12, "Sort 8, 3, 5, 1 and 7 from the smallest one up"),
+    ]
+    # Each text with the item that it leaks, the words matched and the slots changed.
+    leaks = {
+        "Quiz: Add 6 and 7 then take away 8 please": (8, 8, 3),
+        "Share 20 pears among 4 boys and 6 girls": (9, 9, 3),
+        "What is 20% of 350 dollars plus 45 dollars?": (10, 10, 3),
+        "Bob gives Eve 2 plums and Eve gives Bob 3 figs": (11, 11, 6),
+        "Sort 9, 4, 6, 2 and 0 from the smallest one up": (12, 12, 5),
+    }
+    partial = "What is 20% of 350 dollars plus 45 pears?"
+    inconsistent = "Bob gives Eve 2 plums and Sam gives Joe 3 figs"
+    too_little_kept = "What is 20 percent of 350 euros plus 45 euros?"
+    rows = list(enumerate([*leaks, partial, inconsistent, too_little_kept]))
+    found = decontamination.find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert_rows(
+        found.select("doc_id", "item_id", "matched_words", "changed_slots"),
+        [(i, *leaks.get(text, (None, 0, 0))) for i, text in rows],
+    )
+
+
 def test_an_overfull_filter_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MOST_FILTER_BITS", 64)
     assert_only_the_leaks_are_found(spark)

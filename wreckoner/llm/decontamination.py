@@ -40,9 +40,10 @@ def find_leaks(
 
     Shared windows at the same offset form a match. A match counts if at least ``window`` of its
     words are unchanged, and if its slots are consistent: where the item repeats a value the
-    document does too, and different names stay different. An item shorter than a window must match
-    whole and keep ``min_item_words`` words; shorter items than that would match innocent text, and
-    are ignored. Case, punctuation and spacing never hide a verbatim copy.
+    document does too, and different names stay different. A consistent match of a whole item need
+    keep only ``min_item_words`` words. An item shorter than a window must match whole; those under
+    ``min_item_words`` would match innocent text, and are ignored. Case, punctuation and spacing
+    never hide a verbatim copy.
 
     The columns are ``doc_id``, ``text_key``, ``contaminated``, ``n_items`` found, and of the
     longest match its ``item_id`` (the smallest on a tie), ``matched_words`` and ``changed_slots``.
@@ -70,7 +71,9 @@ def find_leaks(
             "start AS item_start",
             "values AS item_values",
             "slots",
+            "n_words",
             f"IF(n_words < {window}, {min_item_words}, {window}) AS needed",
+            f"{min(min_item_words, window)} AS needed_if_whole",
         ),
         ["hash"],
     )
@@ -112,17 +115,16 @@ def _with_traces(hits: DataFrame) -> DataFrame:
 
 def _matches(shared: DataFrame) -> DataFrame:
     """The alignments of an item with a trace that have enough words and consistent slots."""
+    item = ["item_id", "item_key", "n_words", "needed", "needed_if_whole"]
     aligned = shared.select(
         "trace",
-        "item_id",
-        "item_key",
-        "needed",
+        *item,
         (F.col("start") - F.col("item_start")).alias("offset"),
         "item_start",
         (F.col("values") == F.col("item_values")).alias("verbatim"),
         F.posexplode(F.arrays_zip("slots", "item_values", "values")).alias("step", "word"),
     )
-    match = ["trace", "item_id", "item_key", "needed", "offset"]
+    match = ["trace", *item, "offset"]
     words = aligned.groupBy(*match, F.col("item_start") + F.col("step")).agg(
         F.max("word.slots").alias("slot"),
         F.max("word.item_values").alias("was"),
@@ -137,6 +139,7 @@ def _matches(shared: DataFrame) -> DataFrame:
     is_slot, is_name = F.col("slot") > 0, F.col("slot") == NAME
     repeats_stay = different(change, is_slot) == different(was, is_slot)
     names_stay_apart = different(change, is_name) == different(now, is_name)
+    needed = "IF(consistent AND matched_words = n_words, needed_if_whole, needed)"
     return (
         words.groupBy(*match)
         .agg(
@@ -147,7 +150,7 @@ def _matches(shared: DataFrame) -> DataFrame:
         )
         # A slip in one slot doesn't excuse a passage that is mostly copied as it stands.
         .where("consistent OR 2 * verbatim_words > matched_words")
-        .where("matched_words - changed_slots >= needed")
+        .where(f"matched_words - changed_slots >= {needed}")
     )
 
 
