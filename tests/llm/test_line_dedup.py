@@ -13,7 +13,7 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, classes, documents, edited, prose
 from tests.support import assert_rows
-from wreckoner.llm import line_dedup
+from wreckoner.llm import edit_distance, line_dedup
 from wreckoner.llm.edit_distance import Lines, Tolerance, substrings_to_probe, within_edits
 from wreckoner.llm.frames import texts_of
 
@@ -206,3 +206,19 @@ def test_buckets_verified_in_waves_lose_no_link(spark):
     links = line_dedup._edit_links(entries, lines, Tolerance(None, 20), 16, wave_chars=2_000)
     assert_rows(links, [(node + 1, node) for node in range(0, 40, 2)])
     assert len({file.rpartition("/")[0] for file in links.inputFiles()}) == 2
+
+
+@pytest.mark.parametrize("letters", [3, 200, 2_000])
+def test_up_to_63_edits_are_verified_in_one_word_out_to_its_edges(monkeypatch, letters):
+    monkeypatch.delattr(edit_distance, "_along_diagonals")
+    # Made-up lines, shifted on purpose as far as their edits allow.
+    draw, alphabet, pairs = random.Random(7), [chr(0x4E00 + n) for n in range(letters)], []
+    for edits in (14, 15, 16, 30, 31, 32, 62, 63):
+        for ahead in (0, 1, edits // 2, edits - edits // 2, edits - 1, edits):
+            text = "".join(draw.choices(alphabet, k=90))
+            pairs.append(("<" * ahead + text, text + ">" * (edits - ahead)))
+    lines = Lines(pa.array([line for pair in pairs for line in pair]))
+    distances = np.array([levenshtein(*pair) for pair in pairs])
+    left = 2 * np.arange(len(pairs))
+    assert within_edits(lines, left, left + 1, distances).all()
+    assert not within_edits(lines, left, left + 1, distances - 1).any()
