@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import data_dir
+from tests.support import assert_rows, data_dir
 from wreckoner import catalog
 from wreckoner.operators import skew
 from wreckoner.plans.questions import queries, report, standard
@@ -106,3 +106,12 @@ def test_the_cube_expands_after_its_last_large_shuffle(spark):
 
 def test_a_ranking_per_group_is_cut_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(spark, "speeding_makes_per_state"))
+
+
+def test_a_key_that_one_side_lacks_is_not_copied_over_a_grid(spark):
+    left, right = spark.range(0, 2), spark.range(1, 3)
+    sizes = [(0, 1, None), (1, 1, 1), (2, None, 1)]
+    sizes = spark.createDataFrame(sizes, "id long, left_rows long, right_rows long")
+    joined = skew.fan_out_join(left, right, ["id"], sizes)
+    assert "Generate" not in final_plan(joined)
+    assert_rows(joined, [(1,)])
