@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, store
 from wreckoner import catalog
 from wreckoner.operators import skew
+from wreckoner.plans.extracts import queries as extracts
 from wreckoner.plans.questions import queries, report, standard
 from wreckoner.session import settings
 from wreckoner.sources.tables import read_dataset
@@ -115,3 +116,16 @@ def test_a_key_that_one_side_lacks_is_not_copied_over_a_grid(spark):
     joined = skew.fan_out_join(left, right, ["id"], sizes)
     assert "Generate" not in final_plan(joined)
     assert_rows(joined, [(1,)])
+
+
+def test_vehicles_without_a_charge_are_not_copied_when_charges_are_counted(spark, tmp_path):
+    driver = {"crash_id": 1, "unit_nbr": 1, "prsn_nbr": 1}
+    folder = store(
+        tmp_path,
+        charges=[{**driver, "charge": "SPEED"}],
+        persons=[{**driver, "drvr_lic_type_id": "FULL"}],
+        units=[{"crash_id": 1, "unit_nbr": n, "veh_make_id": "A"} for n in range(50)],
+    )
+    counts = extracts.charges_per_make_and_licence(spark, folder)
+    assert "Generate" not in final_plan(counts)
+    assert_rows(counts, [("A", "FULL", 1)])
