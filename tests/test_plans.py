@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, data_dir, store
+from tests.support import assert_rows, data_dir, frame, store
 from wreckoner import catalog
 from wreckoner.operators import skew
+from wreckoner.plans.crashes import outcomes
 from wreckoner.plans.extracts import queries as extracts
 from wreckoner.plans.questions import queries, report, standard
 from wreckoner.session import settings
@@ -129,3 +130,13 @@ def test_vehicles_without_a_charge_are_not_copied_when_charges_are_counted(spark
     counts = extracts.charges_per_make_and_licence(spark, folder)
     assert "Generate" not in final_plan(counts)
     assert_rows(counts, [("A", "FULL", 1)])
+
+
+@pytest.mark.parametrize("crashes", [100, 200])
+def test_the_cube_expands_in_more_tasks_as_the_table_grows(spark, crashes):
+    units = frame(spark, "units", *({"crash_id": 64 * n, "unit_nbr": 1} for n in range(crashes)))
+    with settings(spark, {"spark.wreckoner.groupsPerTask": "80"}):
+        cube = outcomes.casualty_cube(units)
+    [tasks] = re.findall(r"(\d+)\), REPARTITION_BY_NUM", final_plan(cube))
+    assert int(tasks) >= 16 * crashes / 80
+    assert_rows(cube, [(level, None, None, None, crashes, crashes, 0) for level in range(8)])

@@ -11,6 +11,7 @@ from wreckoner.functions import conditions, labels
 from wreckoner.operators.cleaning import drop_duplicates, drop_nulls
 from wreckoner.operators.combining import union_all
 from wreckoner.operators.counting import count_distinct_keys, id_bit, id_block
+from wreckoner.operators.skew import grouping_tasks
 from wreckoner.plans.vehicles import casualty_counts, per_vehicle
 from wreckoner.schema import CRASH_KEY, UNIT_KEY
 
@@ -34,7 +35,7 @@ def casualty_cube(units: DataFrame) -> DataFrame:
     ``total_level`` tells a subtotal's nulls from real ones. Distinct counts don't add up, so each
     crash and each vehicle has to be counted once in every cell that it touches. The descriptions
     of a block of crash ids are brought together first, so the eightfold expansion is never
-    shuffled.
+    shuffled, and in enough tasks that it is not spilled either.
     """
     dimensions, counted = list(_CUBE_LEVELS), ["block", "unit_nbr"]
     merged = [F.expr("bit_or(crashes) AS crashes"), F.expr("bit_or(fatal) AS fatal")]
@@ -53,7 +54,7 @@ def casualty_cube(units: DataFrame) -> DataFrame:
         .withColumn("fatal", F.when(conditions.has_death(), F.col("crashes")).otherwise(0))
         .groupBy(*counted, *dimensions)
         .agg(*merged)
-        .repartition(*counted)
+        .repartition(grouping_tasks(units, groups_per_row=2 * 8), *counted)
     )
     cell = {
         name: F.expr(f"if(total_level & {level} = 0, {name}, NULL)")
