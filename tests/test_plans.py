@@ -12,6 +12,7 @@ from tests.support import assert_rows, data_dir, frame, store
 from wreckoner import catalog
 from wreckoner.operators import skew
 from wreckoner.plans.crashes import outcomes
+from wreckoner.plans.crashes.tables import crash_summary
 from wreckoner.plans.extracts import queries as extracts
 from wreckoner.plans.questions import queries, report, standard
 from wreckoner.session import settings
@@ -140,3 +141,18 @@ def test_the_cube_expands_in_more_tasks_as_the_table_grows(spark, crashes):
     [tasks] = re.findall(r"(\d+)\), REPARTITION_BY_NUM", final_plan(cube))
     assert int(tasks) >= 16 * crashes / 80
     assert_rows(cube, [(level, None, None, None, crashes, crashes, 0) for level in range(8)])
+
+
+def test_the_crash_table_groups_each_input_in_bounded_shares(spark):
+    vehicles = [{"crash_id": 1, "unit_nbr": n} for n in range(200)]
+    people = [{**vehicle, "prsn_nbr": 1} for vehicle in vehicles]
+    with settings(spark, {**NO_BROADCAST, "spark.wreckoner.groupsPerTask": "10"}):
+        crashes = crash_summary(
+            frame(spark, "units", *vehicles),
+            frame(spark, "persons", *people),
+            frame(spark, "charges", *({**person, "charge": "SPEED"} for person in people)),
+            frame(spark, "damages", {"crash_id": 1}, {"damaged_property": "FENCE"}),
+        )
+    tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", final_plan(crashes))
+    assert len(tasks) == 3 and min(map(int, tasks)) >= 20
+    assert_rows(crashes, [(1, None, 200, 0, 0, 200, 200, False, True, False)])
