@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -133,6 +134,30 @@ def test_vehicles_without_a_charge_are_not_copied_when_charges_are_counted(spark
     assert_rows(counts, [("A", "FULL", 1)])
 
 
+def test_counting_charges_keeps_neither_uncharged_rows_nor_spent_shuffles_on_disk(spark, tmp_path):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    keys = [{"crash_id": 1, "unit_nbr": n} for n in range(50)]
+    folder = store(
+        tmp_path,
+        charges=[{**keys[0], "prsn_nbr": 1, "charge": "SPEED"}] * 2,
+        persons=[{**key, "prsn_nbr": 1, "drvr_lic_type_id": "FULL"} for key in keys * 2],
+        units=[{**key, "veh_make_id": "A"} for key in keys * 2],
+    )
+    earlier = shuffle_files()
+    with settings(spark, NO_BROADCAST):
+        counts = extracts.charges_per_make_and_licence(spark, folder)
+    assert spark.read.parquet(*counts.inputFiles()).select("crash_id").collect() == [(1,)] * 3
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= earlier
+    assert_rows(counts, [("A", "FULL", 1)])
+
+
 @pytest.mark.parametrize("crashes", [100, 200])
 def test_the_cube_expands_in_more_tasks_as_the_table_grows(spark, crashes):
     units = frame(spark, "units", *({"crash_id": 64 * n, "unit_nbr": 1} for n in range(crashes)))
