@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pytest
 from tests.llm.corpus import ODD_DOCUMENTS, classes, documents, edited, prose
 from tests.support import assert_rows
 from wreckoner.llm import edit_distance, line_dedup
+from wreckoner.llm.arrays import unpack
 from wreckoner.llm.edit_distance import Lines, Tolerance, substrings_to_probe, within_edits
 from wreckoner.llm.frames import texts_of
 
@@ -181,6 +183,80 @@ def test_near_copies_are_listed_per_line_and_not_per_pair(spark):
     assert 15 * 20 <= entries.count() < 2 * 15 * 20
 
 
+def test_a_phrase_that_edits_cannot_move_so_far_makes_no_candidates():
+    # Made-up lines of random letters, which share only a phrase near their starts.
+    draw, tolerance, phrase = random.Random(8), Tolerance(None, 20), prose(8, 20)[:45]
+    fillers = ["".join(draw.choices(ascii_letters, k=955)) for _ in range(2)]
+    lines = [filler[:at] + phrase + filler[at:] for filler, at in zip(fillers, (10, 50))]
+    batch = pa.record_batch({"node": [1, 2], "line": lines})
+    [(_, signatures)] = line_dedup._signatures([batch], tolerance)
+    assert not any(len(nodes) for _, nodes, _ in line_dedup._entries(signatures, tolerance))
+
+
+@pytest.mark.parametrize("length", [180, 199, 260, 383, 1_000, 2_047])
+def test_the_only_intact_segment_is_found_however_far_edits_move_it(length):
+    # A made-up line of random letters, corrupted on purpose in every segment but one.
+    text = "".join(random.Random(length).choices(ascii_letters + "é漢😀", k=length))
+    tolerance, parts = Tolerance(None, 20), length // 20 + 1
+    for intact, before, after in product(range(parts), ["", "#", "##"], ["", "#", "##"]):
+        copy = list(text)
+        for part in set(range(parts)) - {intact}:
+            at = length * part // parts + 9
+            copy[at] = (before if part < intact else after).replace("##", "#" + text[at])
+        copy = "".join(copy)
+        if len(copy) >= length:
+            batch = pa.record_batch({"node": [1, 2], "line": [text, copy]})
+            [(_, signatures)] = line_dedup._signatures([batch], tolerance)
+            _, nodes, indexed = next(line_dedup._entries(signatures, tolerance))
+            assert 1 in nodes[indexed] and 2 in nodes
+
+
+def test_unrelated_long_lines_are_refused_without_following_diagonals(monkeypatch):
+    monkeypatch.delattr(edit_distance, "_along_diagonals")
+    lines = Lines(pa.array([prose(seed, 20_000)[:20_000] for seed in (1, 2)]))
+    assert not within_edits(lines, np.array([0]), np.array([1]), np.array([1_000])).any()
+
+
+def test_characters_that_end_in_the_same_byte_still_differ():
+    lines = Lines(pa.array(["é" * 100, "ĩ" * 100]))
+    left, right = np.zeros(3, dtype=int), np.ones(3, dtype=int)
+    assert within_edits(lines, left, right, np.array([5, 99, 100])).tolist() == [False, False, True]
+
+
+def test_documents_are_read_once_however_many_length_ranges_there_are(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LEAST_CHARS_PER_RANGE", 1)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    short, long, single = prose(1, 40)[:100], prose(2, 99)[:300], prose(3, 99)[:200]
+    docs = documents(spark, [(1, f"{short}\n{long}"), (2, f"{long}!\n{single}\n{short}")])
+    docs = docs.select("doc_id", "text")
+    found = line_dedup.line_classes(docs.mapInArrow(counted, docs.schema)).drop("text_key")
+    firsts = [(1, 0, 1, 0, 2, True), (1, 1, 1, 1, 2, True), (2, 1, 2, 1, 1, True)]
+    assert_rows(found, [*firsts, (2, 0, 1, 1, 2, False), (2, 2, 1, 0, 2, False)])
+    assert rows_read.value == 2
+
+
+@pytest.mark.parametrize(("held_bytes", "most_parcels"), [(2**25, 50), (2**18, 500)])
+def test_parcels_gather_many_portions_and_lose_no_signature(monkeypatch, held_bytes, most_parcels):
+    monkeypatch.setattr(line_dedup, "_PORTION_BYTES", 1_000)
+    monkeypatch.setattr(line_dedup, "_HELD_BYTES", held_bytes)
+    tolerance = Tolerance(None, 20)
+    batch = pa.record_batch({"node": range(300), "line": [prose(seed, 80) for seed in range(300)]})
+    sent = pa.Table.from_batches(line_dedup._send([batch], 50, tolerance))
+    made = np.concatenate([found for _, found in line_dedup._signatures([batch], tolerance)])
+    received, per_parcel = unpack(sent, made.dtype)
+    assert len(sent) <= most_parcels
+    assert sorted(received.tolist()) == sorted(made.tolist())
+    buckets = np.concatenate([found for found, _ in line_dedup._signatures([batch], tolerance)])
+    expected = zip(made.tolist(), ((buckets >> 32) * 50 >> 32).tolist())
+    assert set(zip(received.tolist(), np.repeat(sent["destination"], per_parcel))) == set(expected)
+
+
 def test_thinned_buckets_still_bring_every_pair_together(spark):
     def pairs(entries):
         return {
