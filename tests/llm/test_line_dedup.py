@@ -284,6 +284,60 @@ def test_buckets_verified_in_waves_lose_no_link(spark):
     assert len({file.rpartition("/")[0] for file in links.inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("lengths", [[72], [400], [40, 70, 110, 160, 220, 300]])
+def test_no_shuffle_of_signatures_is_much_larger_than_the_corpus(spark, monkeypatch, lengths):
+    monkeypatch.setattr(line_dedup, "_LEAST_CHARS_PER_RANGE", 1)
+    # Made-up lines, with copies corrupted on purpose once per 20 characters.
+    texts = [prose(seed, 99)[: lengths[seed % len(lengths)]] for seed in range(120)]
+    rows = list(enumerate(texts + [re.sub("(.{20})", r"\1#", text) for text in texts]))
+    docs, shuffles = documents(spark, rows), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def weighing_parcels(frame, function, schema):
+        shuffles.append(sent := spark.sparkContext.accumulator(0))
+
+        def weighed(batches):
+            for batch in function(batches):
+                sent.add(sum(map(len, batch.to_pydict().get("records", []))))
+                yield batch
+
+        return map_in_arrow(frame, weighed, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", weighing_parcels)
+    found = line_dedup.line_classes(docs).select("doc_id", "first_doc_id")
+    assert_rows(found, [(doc, doc % len(texts)) for doc, _ in rows])
+    assert 0 < max(sent.value for sent in shuffles) < 1.2 * sum(len(text) for _, text in rows)
+
+
+@pytest.mark.parametrize("limits", [(None, 20), (None, 5), (12, 20), (3, 20)])
+def test_each_signature_is_in_one_wave_and_their_number_is_foreseen(limits):
+    tolerance, lengths = Tolerance(*limits), np.arange(20, 560)
+    lines = [prose(length, length)[:length] for length in lengths.tolist()]
+    batch = pa.record_batch({"node": lengths, "line": lines})
+    expected = edit_distance.signatures_per_step(lengths, np.ones_like(lengths), tolerance)
+
+    def sent(*wave):
+        lots = line_dedup._signatures([batch], tolerance, *wave)
+        return [signature for _, lot in lots for signature in lot.tolist()]
+
+    in_waves = []
+    for step in np.flatnonzero(expected):
+        waves = (line_dedup._Wave(range(step, step + 1), share, 3) for share in range(3))
+        of_step = [signature for wave in waves for signature in sent(wave)]
+        assert len(of_step) == pytest.approx(expected[step], rel=0.15)
+        in_waves += of_step
+    assert sorted(in_waves) == sorted(sent())
+
+
+def test_near_copies_are_found_at_the_ends_of_length_ranges(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LEAST_CHARS_PER_RANGE", 1)
+    lengths = [end + by for end in (96, 2_048, 3_072) for by in (-12, -4, -3, -1, 0)]
+    texts = {length: prose(length, length)[:length] for length in lengths}
+    docs = documents(spark, [(doc, f"{text}\n...{text}") for doc, text in texts.items()])
+    result = line_dedup.remove_repeated_lines(docs, max_edits=3)
+    assert_rows(result.select("doc_id", "text"), list(texts.items()))
+
+
 @pytest.mark.parametrize("letters", [3, 200, 2_000])
 def test_up_to_63_edits_are_verified_in_one_word_out_to_its_edges(monkeypatch, letters):
     monkeypatch.delattr(edit_distance, "_along_diagonals")
